@@ -1,0 +1,96 @@
+"""Looking after the brand-month table beyond plain merges: a dry run, a repair and a partial refresh."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.aggregates import heaviest, units
+from shelfcast.functions.periods import before, sale_year, sold_in_years
+from shelfcast.operators.partitions import in_partitions, touched_partitions
+from shelfcast.operators.rollups import BRAND_MONTH, group_sales
+from shelfcast.sources.datasets import read_sales, read_table
+from shelfcast.sources.namespaces import Namespace
+from shelfcast.sources.tables import Table
+
+YEARLY_TOTALS = {name: sql_type for name, sql_type in BRAND_MONTH.columns.items() if name != "id"}
+
+
+def brand_month_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging fresh totals into ``stored_brand_month`` would do to each id. Nothing is written.
+
+    The ``action`` is 'insert', 'stale' (no sales back the id any more), 'conflict' (the merge would be
+    refused), 'same' or 'update'.
+    """
+    stored = read_table(spark, data_dir, "stored_brand_month").selectExpr("id", "qtd_venda", "true AS is_stored")
+    source = group_sales(read_sales(spark, data_dir, "id_marca", "data_venda"), [BRAND_MONTH])
+    sides = stored.union(source.selectExpr("id", "qtd_venda", "false")).where("id IS NOT NULL")
+    ids = sides.groupBy("id").agg(
+        F.expr("count_if(is_stored) AS stored_rows"),
+        F.expr("count_if(NOT is_stored) AS source_groups"),
+        F.expr("max(qtd_venda) FILTER (WHERE is_stored) AS old_qtd"),
+        F.expr("sum(qtd_venda) FILTER (WHERE NOT is_stored) AS new_qtd"),
+        F.expr("min(qtd_venda) FILTER (WHERE is_stored) AS least_old_qtd"),
+        F.expr("count_if(is_stored AND qtd_venda IS NULL) AS blank_rows"),
+    )
+    action = """CASE
+        WHEN stored_rows = 0 THEN 'insert'
+        WHEN source_groups = 0 THEN 'stale'
+        WHEN source_groups > 1 THEN 'conflict'
+        WHEN new_qtd IS NULL AND blank_rows = stored_rows THEN 'same'
+        WHEN blank_rows = 0 AND least_old_qtd = new_qtd AND old_qtd = new_qtd THEN 'same'
+        ELSE 'update'
+    END AS action"""
+    return ids.selectExpr("id", action, "stored_rows", "source_groups", "old_qtd", "new_qtd")
+
+
+def sync_brand_month(table: Table, sales: DataFrame) -> DataFrame:
+    """Make the table hold exactly one row per brand and month with sales, under its most frequent label.
+
+    Merges never delete and never relabel, so stale, repeated and null-id rows pile up without this.
+    Returns the rows that were added and removed, with their number of ``copies``.
+    """
+    spellings = group_sales(sales, [BRAND_MONTH]).where("id IS NOT NULL")
+    right_rows = spellings.groupBy("id", "id_marca", "mes_venda", "ano_venda").agg(
+        heaviest("marca", "sale_rows").alias("marca"), units()
+    )
+    old_rows = table.read()
+    table.replace(right_rows)
+    signed = table.read().withColumn("gain", F.lit(1)).unionByName(old_rows.withColumn("gain", F.lit(-1)))
+    return (
+        signed.groupBy(*table.columns)
+        .agg(F.sum("gain").alias("gain"))
+        .where("gain <> 0")
+        .selectExpr("if(gain > 0, 'add', 'remove') AS change_type", *table.columns, "abs(gain) AS copies")
+    )
+
+
+def brand_month_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that repair a copy of ``stored_brand_month``."""
+    table = Namespace.scratch(spark, "totals").table("brand_month_totals", BRAND_MONTH.columns)
+    table.replace(read_table(spark, data_dir, "stored_brand_month"))
+    return sync_brand_month(table, read_sales(spark, data_dir, "id_marca", "data_venda"))
+
+
+def yearly_totals(sales: DataFrame) -> DataFrame:
+    """Units per brand, label and month, without the joined-digits id."""
+    return group_sales(sales, [BRAND_MONTH]).select(*YEARLY_TOTALS)
+
+
+def refresh_touched_years(table: Table, sales: DataFrame, new_sales: DataFrame) -> list[int | None]:
+    """Recompute, from all ``sales``, the years in which ``new_sales`` fall, and return those years.
+
+    The table must be partitioned by ``ano_venda``; the files of other years are not touched. Whole years
+    are recomputed instead of adding the new rows, so repeating a refresh cannot count them twice.
+    """
+    years = touched_partitions(new_sales.select(sale_year()), "ano_venda")
+    if years:
+        table.replace_partitions(yearly_totals(sales.where(sold_in_years(years))))
+    return years
+
+
+def touched_years_refresh(spark: SparkSession, data_dir: str, new_from: str = "2019-12-01") -> DataFrame:
+    """Brand-month totals after taking in the loads since ``new_from``; ``refreshed`` marks rewritten years."""
+    sales, is_old = read_sales(spark, data_dir), before("loaded_at", new_from)
+    table = Namespace.scratch(spark, "totals").table("brand_month_by_year", YEARLY_TOTALS, ["ano_venda"])
+    table.replace(yearly_totals(sales.where(is_old)))
+    years = refresh_touched_years(table, sales, sales.where(~is_old))
+    return table.read().withColumn("refreshed", in_partitions("ano_venda", years))

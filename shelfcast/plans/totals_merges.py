@@ -1,0 +1,158 @@
+"""The totals merges, run on the sales table of a data folder.
+
+Those that take ``first_cutoff`` replay two runs: one over the rows loaded before that day, then one over
+all rows. That shows what a merge does to a table that an earlier run has filled.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.aggregates import heaviest, sale_rows, units
+from shelfcast.functions.periods import before
+from shelfcast.operators.merge import MergeResult, MergeRule, merge_into, merge_outcomes
+from shelfcast.operators.rollups import (
+    BRAND_MONTH,
+    LINE_BRAND,
+    LINE_MONTH,
+    MONTH,
+    ROLLUPS,
+    Rollup,
+    group_sales,
+    rejected_groups,
+)
+from shelfcast.plans.totals import ON_ID, TotalsTables
+from shelfcast.schemas import ddl
+from shelfcast.session import checkpoint, run_together, unique_name
+from shelfcast.sources.datasets import read_sales, read_table
+from shelfcast.sources.namespaces import Namespace
+from shelfcast.sources.tables import Table
+
+FIRST_CUTOFF = "2019-07-01"
+
+PAIR = ["id_linha", "id_marca"]
+ON_PAIR = MergeRule(on=PAIR, update=["qtd_venda"], nulls_match=True)
+PAIR_TOTALS = {
+    "id_linha": "bigint",
+    "id_marca": "bigint",
+    "linha": "string",
+    "marca": "string",
+    "qtd_venda": "bigint",
+    "inserted_in": "bigint",
+}
+CALL_LOG = {
+    "rollup_name": "string",
+    "call_no": "bigint",
+    "status": "string",
+    "source_groups": "bigint",
+    "rejected_groups": "bigint",
+    "updated_rows": "bigint",
+    "inserted_rows": "bigint",
+    "stored_rows": "bigint",
+}
+
+
+def month_totals_merge(spark: SparkSession, data_dir: str, first_cutoff: str = FIRST_CUTOFF) -> DataFrame:
+    """The month table after two merges. Each inserts its own undated row, as a null id matches nothing."""
+    return _merge_in_turn(spark, MONTH, _two_states(read_sales(spark, data_dir), first_cutoff))
+
+
+def line_brand_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line-brand table after its first merge, which inserts even groups that share an id."""
+    return _merge_in_turn(spark, LINE_BRAND, [read_sales(spark, data_dir)])
+
+
+def line_month_totals_merge(spark: SparkSession, data_dir: str, first_cutoff: str = FIRST_CUTOFF) -> DataFrame:
+    """The line-month table after two merges. A stored month with two spellings of its line refuses the second."""
+    return _merge_in_turn(spark, LINE_MONTH, _two_states(read_sales(spark, data_dir), first_cutoff))
+
+
+def brand_month_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of ``stored_brand_month`` after merging fresh totals into it; stored labels are kept."""
+    totals = TotalsTables(Namespace.scratch(spark, "totals"))
+    table = totals.table(BRAND_MONTH)
+    table.replace(read_table(spark, data_dir, "stored_brand_month"))
+    totals.merge(read_sales(spark, data_dir), [BRAND_MONTH])
+    return table.read()
+
+
+def all_rollups_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four totals tables, rebuilt together from one state of the sales table and stacked."""
+    totals = TotalsTables(Namespace.scratch(spark, "totals"))
+    totals.rebuild(read_sales(spark, data_dir))
+    return totals.stacked()
+
+
+def rollup_procedures_by_name(spark: SparkSession, data_dir: str, first_cutoff: str = FIRST_CUTOFF) -> DataFrame:
+    """The log of calling each totals procedure by name twice, one row per call."""
+    totals = TotalsTables(Namespace.scratch(spark, "totals"))
+    view = unique_name("sales")
+    log = []
+    try:
+        for call_no, sales in enumerate(_two_states(read_sales(spark, data_dir), first_cutoff), start=1):
+            sales.createOrReplaceTempView(view)
+            calls = totals.call([rollup.name for rollup in ROLLUPS], view)
+            log += [{"call_no": call_no, **call._asdict()} for call in calls]
+    finally:
+        spark.catalog.dropTempView(view)
+    return spark.createDataFrame(log, ddl(CALL_LOG))
+
+
+def merge_by_pair(table: Table, sales: DataFrame, merge_no: int) -> MergeResult:
+    """Merge line-brand totals on the two ids themselves, which no collision, spelling or null can refuse.
+
+    A pair is inserted under its most frequent labels, and ``inserted_in`` records ``merge_no``.
+    """
+    spellings = sales.groupingSets([[*PAIR, "linha"], [*PAIR, "marca"]], *PAIR, "linha", "marca").agg(
+        units(), sale_rows(), (F.grouping("marca") == 0).alias("by_brand_label")
+    )
+    pairs = spellings.groupBy(*PAIR).agg(
+        heaviest("linha", "sale_rows").alias("linha"),
+        heaviest("marca", "sale_rows").alias("marca"),
+        F.expr("sum(qtd_venda) FILTER (WHERE by_brand_label) AS qtd_venda"),
+        F.lit(merge_no).cast("bigint").alias("inserted_in"),
+    )
+    return merge_into(table, checkpoint(pairs), ON_PAIR)
+
+
+def line_brand_merge_by_pair(spark: SparkSession, data_dir: str, first_cutoff: str = FIRST_CUTOFF) -> DataFrame:
+    """The line-brand table after two merges on the pair of ids: one row per pair."""
+    table = Namespace.scratch(spark, "totals").table("pair_totals", PAIR_TOTALS)
+    for merge_no, sales in enumerate(_two_states(read_sales(spark, data_dir), first_cutoff), start=1):
+        merge_by_pair(table, sales, merge_no)
+    return table.read()
+
+
+def merge_holding_conflicts(totals: TotalsTables, rollup: Rollup, sales: DataFrame) -> DataFrame:
+    """Merge every unambiguous total and quarantine the rest as ``<table>_held_rows``, instead of refusing all.
+
+    Returns the stored and the held rows with their ``outcome``.
+    """
+    table, name, namespace = totals.table(rollup), totals.table_names[rollup.name], totals.namespace
+    groups = checkpoint(group_sales(sales, [rollup]).drop("sale_rows"))
+    outcomes = checkpoint(merge_outcomes(table.read(), rollup.table_rows(groups), ON_ID))
+    run_together(
+        namespace.spark,
+        lambda: table.replace(outcomes.where("outcome <> 'held'").drop("outcome")),
+        lambda: namespace.report(f"{name}_held_rows", outcomes.where("outcome = 'held'").drop("outcome")),
+        lambda: namespace.report(f"{name}_rejected_groups", rejected_groups(groups)),
+    )
+    return outcomes
+
+
+def line_brand_merge_hold_conflicts(spark: SparkSession, data_dir: str, first_cutoff: str = FIRST_CUTOFF) -> DataFrame:
+    """What a second line-brand merge does to each row when ambiguous ids are held back."""
+    totals = TotalsTables(Namespace.scratch(spark, "totals"))
+    earlier_sales, all_sales = _two_states(read_sales(spark, data_dir), first_cutoff)
+    totals.table(LINE_BRAND).replace(LINE_BRAND.table_rows(group_sales(earlier_sales, [LINE_BRAND])))
+    return merge_holding_conflicts(totals, LINE_BRAND, all_sales)
+
+
+def _two_states(sales: DataFrame, first_cutoff: str) -> list[DataFrame]:
+    return [sales.where(before("loaded_at", first_cutoff)), sales]
+
+
+def _merge_in_turn(spark: SparkSession, rollup: Rollup, states: list[DataFrame]) -> DataFrame:
+    totals = TotalsTables(Namespace.scratch(spark, "totals"))
+    for sales in states:
+        totals.merge(sales, [rollup])
+    return totals.table(rollup).read()
