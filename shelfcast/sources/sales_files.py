@@ -18,9 +18,10 @@ HEADER_NAMES = [name.upper() for name in SALE]
 
 
 def header_faults() -> Column:
-    """The required names that the array ``header`` does not hold exactly once."""
+    """The required names that the array ``header`` does not hold exactly once; null without a header."""
     required = ", ".join(f"'{name}'" for name in HEADER_NAMES)
-    return F.expr(f"filter(array({required}), name -> size(filter(header, cell -> cell = name)) <> 1)")
+    faults = F.expr(f"filter(array({required}), name -> size(filter(header, cell -> cell = name)) <> 1)")
+    return F.when(F.isnotnull("header"), faults)
 
 
 def header_positions() -> Column:
