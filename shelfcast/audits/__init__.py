@@ -1,45 +1,4 @@
-"""Checks that find bad input before it reaches a table. Each is a function of ``(spark, data_dir)``."""
+"""Checks that find bad input before it reaches a table.
 
-from shelfcast.audits.crawls import crawl_resume_requests, page_chain_check, page_chain_walk
-from shelfcast.audits.episodes import (
-    phrase_near_misses,
-    repeated_episode_ids,
-    show_episode_reconciliation,
-    stale_phrase_episodes,
-)
-from shelfcast.audits.files import (
-    csv_schema_inference,
-    expected_input_gate,
-    repeated_workbook_uploads,
-    workbook_error_report,
-)
-from shelfcast.audits.replies import episode_field_profile, episode_item_validation, search_truncation_audit
-from shelfcast.audits.sales import (
-    daily_sales_outliers,
-    label_drift_audit,
-    load_quality_profile,
-    repeated_load_audit,
-    rollup_key_audit,
-)
-
-__all__ = [
-    "crawl_resume_requests",
-    "csv_schema_inference",
-    "daily_sales_outliers",
-    "episode_field_profile",
-    "episode_item_validation",
-    "expected_input_gate",
-    "label_drift_audit",
-    "load_quality_profile",
-    "page_chain_check",
-    "page_chain_walk",
-    "phrase_near_misses",
-    "repeated_episode_ids",
-    "repeated_load_audit",
-    "repeated_workbook_uploads",
-    "rollup_key_audit",
-    "search_truncation_audit",
-    "show_episode_reconciliation",
-    "stale_phrase_episodes",
-    "workbook_error_report",
-]
+Each takes frames, such as the files of a landing folder. ``queries`` runs them on the tables of a data folder.
+"""

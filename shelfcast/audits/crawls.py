@@ -1,6 +1,6 @@
 """Checks on the chains of landed episode pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.chains import walk_chains
@@ -8,15 +8,14 @@ from shelfcast.operators.crawls import CRAWL, crawl_addresses, crawl_status, is_
 from shelfcast.operators.keyed import latest, lookup_join
 from shelfcast.schemas import PAGE_REQUEST
 from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_file_table
 from shelfcast.sources.replies import parse_pages
 
 BY_FETCH = ["fetched_at", "page_id"]
 
 
-def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_chain_check(pages: DataFrame) -> DataFrame:
     """Per crawl, whether all of its pages landed and held as many items as the service announced."""
-    return crawl_status(crawl_addresses(_parsed_pages(spark, data_dir))).selectExpr(
+    return crawl_status(crawl_addresses(parse_pages(pages))).selectExpr(
         *CRAWL,
         "fetched_pages",
         "usable_pages",
@@ -31,27 +30,28 @@ def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crawl_resume_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_resume_requests(pages: DataFrame) -> DataFrame:
     """The addresses that each crawl requested or was linked to without getting a usable page from them."""
-    return owed_requests(crawl_addresses(_parsed_pages(spark, data_dir)))
+    return owed_requests(crawl_addresses(parse_pages(pages)))
 
 
-def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_chain_walk(pages: DataFrame) -> DataFrame:
     """Each crawl's pages in the order of their links, from its latest start page, with the items before each.
 
     Of a repeated address the latest usable page counts. The last step's ``ending`` is 'end', 'broken' if
     its link leads nowhere, or 'loop' if it leads back.
     """
-    usable = _parsed_pages(spark, data_dir).where("usable").select(*PAGE_REQUEST, "link", "item_count")
+    usable = parse_pages(pages).where("usable").select(*PAGE_REQUEST, "link", "item_count")
     kept = checkpoint(latest(usable, [*CRAWL, "url"], BY_FETCH))
     starts = latest(kept.where(is_start_address()).select(*CRAWL, *BY_FETCH), CRAWL, BY_FETCH)
     targets = kept.selectExpr(*CRAWL, "url AS link", "page_id AS successor")
-    pages = checkpoint(
+    nodes = checkpoint(
         lookup_join(kept, targets, [*CRAWL, "link"], "left")
         .join(starts.selectExpr("page_id", "true AS is_start"), "page_id", "left")
-        .selectExpr(*CRAWL, "page_id AS node", "successor", "item_count AS weight", "is_start", "link IS NULL AS is_end")
+        .withColumn("is_end", F.isnull("link"))
+        .selectExpr(*CRAWL, "page_id AS node", "successor", "item_count AS weight", "is_start", "is_end")
     )
-    steps = pages.join(walk_chains(pages), "node")
+    steps = checkpoint(nodes.join(walk_chains(nodes), "node"))
     last_steps = steps.groupBy(*CRAWL).agg(F.max_by("node", "step_no").alias("node"))
     ending = "CASE WHEN is_end THEN 'end' WHEN successor IS NULL THEN 'broken' ELSE 'loop' END"
     return steps.join(last_steps.selectExpr("node", "true AS is_last"), "node", "left").selectExpr(
@@ -62,7 +62,3 @@ def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
         "weight_before AS items_before",
         f"if(is_last, {ending}, NULL) AS ending",
     )
-
-
-def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_pages(read_file_table(spark, data_dir, "episode_pages"))

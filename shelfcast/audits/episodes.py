@@ -1,26 +1,27 @@
 """Checks on the loaded episodes and on the phrase table that is merged from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.keys import shortened
 from shelfcast.functions.text import WATCHED_PHRASE, fold, names_phrase
 from shelfcast.operators.episodes import current_rows
-from shelfcast.operators.keyed import latest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
 from shelfcast.schemas import EPISODE_DETAILS, SHOW
-from shelfcast.sources.datasets import read_file_table, read_table
 from shelfcast.sources.replies import parse_searches, typed_items
 
 
-def repeated_episode_ids(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
+def repeated_episode_ids(loads: DataFrame, phrase: str = WATCHED_PHRASE) -> DataFrame:
     """Ids loaded more than once in a run. Two copies that name the phrase are enough to refuse its merge.
 
     The repeated ids are found from the key columns alone, so only their descriptions are compared.
     """
     key = ["run_no", "id"]
-    loads = read_table(spark, data_dir, "episode_loads").where("id IS NOT NULL")
-    repeated = loads.groupBy(*key).count().where("count > 1").select(*key)
+    repeated = loads.where("id IS NOT NULL").groupBy(*key).count().where("count > 1").select(*key)
     return (
-        lookup_join(loads, repeated, key, "left_semi")
+        SizedLookup(repeated)
+        .join_onto(loads, key, "left_semi")
+        .withColumn("description", shortened("description"))
         .groupBy(*key)
         .agg(
             F.count("*").alias("copies"),
@@ -32,27 +33,25 @@ def repeated_episode_ids(spark: SparkSession, data_dir: str, phrase: str = WATCH
     )
 
 
-def phrase_near_misses(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
+def phrase_near_misses(loads: DataFrame, phrase: str = WATCHED_PHRASE) -> DataFrame:
     """Current episodes that mention the phrase in any way.
 
     ``match_kind`` is 'exact' for those the phrase table takes, 'folded' if the name differs in case,
     accents or spacing, and 'description' if only the description mentions it.
     """
-    folded_phrase = spark.range(1, numPartitions=1).select(fold(F.lit(phrase))).scalar()
+    folded_phrase = loads.sparkSession.range(1, numPartitions=1).select(fold(F.lit(phrase))).scalar()
     match_kind = (
         F.when(names_phrase(phrase), "exact")
         .when(fold(F.col("name")).contains(folded_phrase), "folded")
         .when(fold(F.col("description")).contains(folded_phrase), "description")
     )
-    episodes = current_rows(read_table(spark, data_dir, "episode_loads"))
-    matched = episodes.select("row_id", "show_id", "id", "name", match_kind.alias("match_kind"))
+    matched = current_rows(loads).select("row_id", "show_id", "id", "name", match_kind.alias("match_kind"))
     return matched.where("match_kind IS NOT NULL")
 
 
-def stale_phrase_episodes(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
-    """Ids in ``stored_phrase_episodes`` that no merge will refresh: 'renamed', 'removed' or a 'null_id'."""
-    stored = read_table(spark, data_dir, "stored_phrase_episodes").groupBy("id").agg(F.count("*").alias("stored_rows"))
-    loads = read_table(spark, data_dir, "episode_loads")
+def stale_phrase_episodes(phrase_table: DataFrame, loads: DataFrame, phrase: str = WATCHED_PHRASE) -> DataFrame:
+    """Ids in the phrase table that no merge will refresh: 'renamed', 'removed' or a 'null_id'."""
+    stored = phrase_table.groupBy("id").agg(F.count("*").alias("stored_rows"))
     last_runs = loads.groupBy("show_id").agg(F.max("run_no").alias("current_run_no"))
     of_stored_ids = lookup_join(loads.where("id IS NOT NULL"), stored.select("id"), ["id"], "left_semi")
     is_current = F.col("run_no") == F.col("current_run_no")
@@ -78,15 +77,14 @@ def stale_phrase_episodes(spark: SparkSession, data_dir: str, phrase: str = WATC
     )
 
 
-def show_episode_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def show_episode_reconciliation(searches: DataFrame, loads: DataFrame) -> DataFrame:
     """Per show, the episode count that the latest search to list it announced, against the episodes loaded."""
-    replies = parse_searches(read_file_table(spark, data_dir, "search_replies"))
-    items = typed_items(replies.select("reply_id", "fetched_at", "items"), SHOW).where("is_good AND id IS NOT NULL")
+    replies = parse_searches(searches).select("reply_id", "fetched_at", "items")
+    items = typed_items(replies, SHOW).where("is_good AND id IS NOT NULL")
     mentions = items.selectExpr(
         "id AS show_id", "name AS show_name", "total_episodes", "fetched_at", "reply_id", "-item_no AS earliness"
     )
     listings = latest(mentions, ["show_id"], ["fetched_at", "reply_id", "earliness"])
-    loads = read_table(spark, data_dir, "episode_loads")
     runs = loads.groupBy("show_id", "run_no").agg(F.count_distinct("id").alias("loaded_episodes"))
     status = """CASE
         WHEN reply_id IS NULL THEN 'not_listed'

@@ -1,23 +1,23 @@
 """Checks on landed sales files, to be run before they are loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import DAY, DIGITS, convert, parse_day
 from shelfcast.operators.deliveries import delivery_status, expected_paths, path_arrivals
 from shelfcast.operators.keyed import lookup_join
-from shelfcast.operators.twins import fingerprint, later_twins
+from shelfcast.operators.twins import fingerprint, hash_sums, later_twins
 from shelfcast.schemas import SALE, UPLOAD
 from shelfcast.session import checkpoint
 from shelfcast.sources.csv_files import csv_files, csv_rows
-from shelfcast.sources.datasets import read_file_table, read_table
 from shelfcast.sources.workbooks import workbook_records
 
+FINDING = "struct<problem: string, sheet_row: bigint, column_name: string, raw_value: string>"
 
-def expected_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each expected path as 'landed' or 'missing', with whether its delivery may load, and each 'unexpected' one."""
-    expected = read_table(spark, data_dir, "expected_files")
-    arrivals = path_arrivals(read_table(spark, data_dir, "workbook_files"))
+
+def expected_input_gate(expected: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each path as 'landed', 'missing' or 'unexpected', and whether the delivery that expects it may load."""
+    arrivals = path_arrivals(uploads)
     readiness = delivery_status(expected, arrivals).selectExpr("delivery_id", "ready_at IS NOT NULL AS delivery_ready")
     listed = lookup_join(expected_paths(expected), arrivals, ["object_path"], "left")
     strays = arrivals.join(expected.select("object_path").distinct(), "object_path", "left_anti")
@@ -32,33 +32,35 @@ def expected_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def workbook_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_error_report(uploads: DataFrame) -> DataFrame:
     """Why uploads cannot load: they 'cannot_open', their 'header' lacks or repeats a name, or a 'value' is bad."""
-    misfits = ", ".join(
-        f"if({name} IS NULL AND raw.{name} IS NOT NULL, ('value', sheet_row, '{name.upper()}', raw.{name})::{{0}}, NULL)"
-        for name, sql_type in SALE.items()
-        if sql_type != "string"
-    )
+
+    def misfit(name: str) -> str:
+        finding = f"('value', sheet_row, '{name.upper()}', raw.{name})::{FINDING}"
+        return f"if({name} IS NULL AND raw.{name} IS NOT NULL, {finding}, NULL)"
+
+    misfits = ", ".join(misfit(name) for name, sql_type in SALE.items() if sql_type != "string")
+    # Every record of a file carries its header faults; the first one reports them.
     findings = f"""CASE
-        WHEN problem = 'cannot_open' THEN array((problem, NULL, NULL, NULL)::{{0}})
+        WHEN problem = 'cannot_open' THEN array((problem, NULL, NULL, NULL)::{FINDING})
         WHEN problem <> 'header' THEN array_compact(array({misfits}))
-        WHEN coalesce(record_no, 1) = 1 THEN transform(header_faults, name -> (problem, NULL, name, NULL)::{{0}})
-    END""".format("struct<problem: string, sheet_row: bigint, column_name: string, raw_value: string>")
-    records = workbook_records(read_file_table(spark, data_dir, "workbook_files"))
-    return records.select("file_id", F.inline(F.expr(findings)))
+        WHEN coalesce(record_no, 1) = 1 THEN transform(header_faults, name -> (problem, NULL, name, NULL)::{FINDING})
+    END"""
+    return workbook_records(uploads.select("file_id", "file_bytes")).select("file_id", F.inline(F.expr(findings)))
 
 
-def repeated_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_workbook_uploads(uploads: DataFrame) -> DataFrame:
     """Sound uploads with the same typed sale rows as an earlier one, however renamed, reordered or saved again."""
-    uploads = read_file_table(spark, data_dir, "workbook_files")
+    upload = [*UPLOAD, "digest"]
     contents = (
-        workbook_records(uploads)
-        .groupBy("file_id")
-        .agg(fingerprint(SALE), F.expr("every(problem IS NULL AND record_no IS NOT NULL) AS has_sound_rows"))
+        workbook_records(uploads.select(*UPLOAD, F.sha2("file_bytes", 256).alias("digest"), "file_bytes"))
+        .groupBy(*upload)
+        .agg(*hash_sums(SALE), F.expr("every(problem IS NULL AND record_no IS NOT NULL) AS has_sound_rows"))
         .where("has_sound_rows")
+        .groupBy(*upload)
+        .agg(fingerprint())
     )
-    files = read_table(spark, data_dir, "workbook_files").select(*UPLOAD, F.sha2("file_bytes", 256).alias("digest"))
-    return later_twins(checkpoint(contents.join(files, "file_id")), by=["landed_at", "file_id"]).selectExpr(
+    return later_twins(checkpoint(contents), by=["landed_at", "file_id"]).selectExpr(
         "file_id",
         "original.file_id AS original_file_id",
         "fingerprint.row_count",
@@ -67,12 +69,12 @@ def repeated_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_inference(files: DataFrame) -> DataFrame:
     """The type an undeclared load would guess for each column of each sales CSV file, beside the declared one.
 
     A column has ``drifted`` if the two differ or the sales table does not know it.
     """
-    rows = csv_rows(csv_files(read_file_table(spark, data_dir, "sales_csv_files")))
+    rows = csv_rows(csv_files(files))
     intact = F.expr("if(size(cells) = size(header) AND NOT quote_stays_open, cells, array()) AS cells")
     cells = rows.select("file_id", F.posexplode(F.arrays_zip("header", intact)).alias("offset", "cell")).selectExpr(
         "file_id", "offset + 1L AS column_no", "cell.header AS column_name", "cell.cells AS value"

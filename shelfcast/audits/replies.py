@@ -1,20 +1,19 @@
 """Checks on what the catalogue service's replies contain, against what the tables take from them."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.json_values import is_json_blank, json_as, json_type
 from shelfcast.schemas import EPISODE
-from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_file_table
+from shelfcast.session import measured_checkpoint
 from shelfcast.sources.replies import listed_show_ids, parse_pages, parse_searches, raw_items
 
+LEVELS_PER_PASS = 4
+
 
-def search_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_truncation_audit(searches: DataFrame) -> DataFrame:
     """Per search reply, how many of the announced results stay ``unseen`` because only one page is fetched."""
-    replies = parse_searches(read_file_table(spark, data_dir, "search_replies")).select("*", listed_show_ids())
+    replies = parse_searches(searches).select("*", listed_show_ids())
     return replies.selectExpr(
         "reply_id",
         "search_text",
@@ -27,48 +26,53 @@ def search_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def episode_item_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed item that is 'not_object', and each field that is 'missing', 'empty', a 'misfit' or a 'coarse_date'."""
-    pages = parse_pages(read_file_table(spark, data_dir, "episode_pages"))
+def episode_item_validation(pages: DataFrame) -> DataFrame:
+    """Each item that is 'not_object', and each field that is 'missing', 'empty', a 'misfit' or a 'coarse_date'."""
     checks = [F.lit(None).cast("string"), F.when(F.isnull("raw"), "not_object")]
     for name, sql_type in EPISODE.items():
         checks += [F.lit(name), F.when(F.isnotnull("raw"), _field_finding(F.col(f"raw.{name}"), sql_type))]
     findings = F.stack(F.lit(len(checks) // 2), *checks).alias("field_name", "finding")
-    items = raw_items(pages.select("page_id", "items"), EPISODE)
+    items = raw_items(parse_pages(pages).select("page_id", "items"), EPISODE)
     return items.select("page_id", "item_no", findings).where("finding IS NOT NULL")
 
 
-def episode_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_field_profile(pages: DataFrame) -> DataFrame:
     """Every dotted field path in the landed episode items with its JSON types, and whether it is ``declared``.
 
-    Items of the same shape have the same paths and types, so they are counted first and one of each
-    shape and show is then unfolded, one level of nesting per pass.
+    Items of the same shape have the same paths and types, so they are counted first. One of each shape
+    and show is then unfolded, a few levels of nesting per pass, until no object is left.
     """
-    pages = parse_pages(read_file_table(spark, data_dir, "episode_pages"))
-    objects = (
-        pages.select("show_id", "fetched_at", F.explode("items").alias("value"))
-        .groupBy("show_id", F.schema_of_variant("value"))
+    items = parse_pages(pages).select("show_id", "fetched_at", F.explode("items").alias("value"))
+    fields = (
+        items.groupBy("show_id", F.schema_of_variant("value"))
         .agg(F.count("*").alias("copies"), F.min("fetched_at").alias("seen_at"), F.any_value("value").alias("value"))
-        .where(json_type(F.col("value")) == "object")
-        .withColumn("field_path", F.lit(None).cast("string"))
+        .withColumns({"field_path": F.lit(None).cast("string"), "json_type": json_type(F.col("value"))})
+        .where("json_type = 'object'")
+    )
+    has_objects = True
+    while has_objects:
+        for _ in range(LEVELS_PER_PASS):
+            fields = _unfold(fields)
+        fields, found = measured_checkpoint(fields, objects="count_if(json_type = 'object')")
+        has_objects = found["objects"] > 0
+    return fields.groupBy("field_path", "json_type").agg(
+        F.sum("copies").alias("value_count"),
+        F.count_distinct("show_id").alias("show_count"),
+        F.min("seen_at").alias("first_seen_at"),
+        F.col("field_path").isin(*EPISODE).alias("declared"),
     )
-    tallies = ["show_id", "copies", "seen_at"]
-    levels = []
-    while not levels or not objects.isEmpty():
-        members = objects.selectExpr(*tallies, "field_path", "explode(try_cast(value AS map<string, variant>))")
-        path = F.concat_ws(".", "field_path", "key").alias("field_path")
-        levels.append(checkpoint(members.select(*tallies, path, "value", json_type(F.col("value")).alias("json_type"))))
-        objects = levels[-1].where("json_type = 'object'")
-    return (
-        reduce(DataFrame.union, levels)
-        .where("json_type <> 'object'")
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.sum("copies").alias("value_count"),
-            F.count_distinct("show_id").alias("show_count"),
-            F.min("seen_at").alias("first_seen_at"),
-            F.col("field_path").isin(*EPISODE).alias("declared"),
-        )
+
+
+def _unfold(fields: DataFrame) -> DataFrame:
+    """Replace every object by its members. Other fields stay, without their values."""
+    members = fields.selectExpr("*", "explode_outer(try_cast(value AS map<string, variant>)) AS (key, member)")
+    return members.where("key IS NOT NULL OR json_type <> 'object'").select(
+        "show_id",
+        "copies",
+        "seen_at",
+        F.concat_ws(".", "field_path", "key").alias("field_path"),
+        F.when(F.isnull("key"), F.col("json_type")).otherwise(json_type(F.col("member"))).alias("json_type"),
+        F.col("member").alias("value"),
     )
 
 

@@ -1,24 +1,25 @@
 """Checks on the sales table: what would break, split or inflate the totals."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import heaviest, sale_rows, units
+from shelfcast.functions.nulls import filled
+from shelfcast.functions.periods import PERIOD
 from shelfcast.operators.keyed import lookup_join
 from shelfcast.operators.rollups import group_sales
-from shelfcast.operators.twins import fingerprint, later_twins
+from shelfcast.operators.twins import fingerprint, hash_sums, later_twins
 from shelfcast.schemas import SALE
 from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_sales
 
 
-def rollup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_key_audit(sales: DataFrame) -> DataFrame:
     """Joined-digits ids that a merge cannot handle.
 
     A 'null_id' is inserted anew by every merge and 'not_bigint' is rejected. A 'collision' of different
     keys, or 'label_drift' within one key, refuses every merge after the first.
     """
-    keys_differ = " OR ".join(f"min({name}) <> max({name})" for name in ("id_linha", "id_marca", "mes_venda", "ano_venda"))
+    keys_differ = " OR ".join(f"min({name}) <> max({name})" for name in ("id_linha", "id_marca", *PERIOD))
     problem = f"""CASE
         WHEN id_text IS NULL THEN 'null_id'
         WHEN count(id) = 0 THEN 'not_bigint'
@@ -26,7 +27,7 @@ def rollup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN count(*) > 1 THEN 'label_drift'
     END AS problem"""
     return (
-        group_sales(read_sales(spark, data_dir))
+        group_sales(sales)
         .withColumn("id_text", F.expr("coalesce(string(id), id_text)"))
         .groupBy("rollup_name", "id_text")
         .agg(F.expr(problem), F.count("*").alias("group_count"), F.sum("sale_rows").alias("sale_rows"))
@@ -34,10 +35,10 @@ def rollup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling, null included, of each brand and line id that has several; ``is_main`` marks the usual one."""
+def label_drift_audit(sales: DataFrame) -> DataFrame:
+    """Every spelling, null included, of each brand and line id with several; ``is_main`` marks the usual one."""
     member = ["dimension", "member_id"]
-    labelled = read_sales(spark, data_dir).selectExpr(
+    labelled = sales.selectExpr(
         "stack(2, 'brand', id_marca, marca, 'line', id_linha, linha) AS (dimension, member_id, label)", "data_venda"
     )
     spellings = checkpoint(
@@ -50,15 +51,19 @@ def label_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(heaviest("label", "sale_rows").alias("main_label"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
-    return lookup_join(spellings, drifting, member).selectExpr(*spellings.columns, "(label = main_label) IS TRUE AS is_main")
+    is_main = F.expr("(label = main_label) IS TRUE AS is_main")
+    return lookup_join(spellings, drifting, member).select(*spellings.columns, is_main)
 
 
-def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_load_audit(sales: DataFrame) -> DataFrame:
     """Loads that repeat an earlier one row for row, under any file name, with the units they added."""
+    # Grouping by the file as well keeps text out of the first aggregate's state, so the sales need no sorting.
+    first_loaded = F.min("loaded_at").alias("loaded_at")
     loads = (
-        read_sales(spark, data_dir)
+        sales.groupBy("load_id", "source_file")
+        .agg(*hash_sums(SALE), first_loaded, units())
         .groupBy("load_id")
-        .agg(fingerprint(SALE), F.min("loaded_at").alias("loaded_at"), F.min("source_file").alias("source_file"), units())
+        .agg(fingerprint(), first_loaded, F.min("source_file").alias("source_file"), units())
     )
     return later_twins(checkpoint(loads), by=["loaded_at", "load_id"]).selectExpr(
         "load_id",
@@ -69,11 +74,10 @@ def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_quality_profile(sales: DataFrame) -> DataFrame:
     """Per load, how many rows are repeated, lack a key, label or quantity, are negative or lie in the future."""
     distinct_rows = (
-        read_sales(spark, data_dir)
-        .groupBy("load_id", *SALE)
+        sales.groupBy("load_id", *SALE)
         .agg(F.count("*").alias("copies"), F.expr("count_if(data_venda > date(loaded_at)) AS future_rows"))
     )
     flaws = {
@@ -93,25 +97,21 @@ def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_outliers(
-    spark: SparkSession, data_dir: str, lookback_days: int = 28, min_history_days: int = 14, factor: float = 5
+    sales: DataFrame, lookback_days: int = 28, min_history_days: int = 14, factor: float = 5
 ) -> DataFrame:
     """Days on which a brand sold more than ``factor`` times the median of its recent days with sales.
 
     The window runs over day sums, so its frame never holds more than ``lookback_days`` values.
     """
-    sales = read_sales(spark, data_dir, "id_marca", "data_venda", "qtd_venda")
     recent = Window.partitionBy("id_marca").orderBy(F.unix_date("data_venda")).rangeBetween(-lookback_days, -1)
+    median = "get(history, int((size(history) - 1) div 2)) / 2 + get(history, int(size(history) div 2)) / 2"
     return (
-        sales.groupBy("id_marca", "data_venda")
+        sales.where(filled("id_marca", "data_venda", "qtd_venda"))
+        .groupBy("id_marca", "data_venda")
         .agg(units())
         .withColumn("history", F.sort_array(F.collect_list("qtd_venda").over(recent)))
-        .selectExpr(
-            "id_marca",
-            "data_venda",
-            "qtd_venda",
-            "bigint(size(history)) AS history_days",
-            "get(history, int((size(history) - 1) div 2)) / 2 + get(history, int(size(history) div 2)) / 2 AS median_qtd",
-        )
+        .withColumns({"history_days": F.size("history").cast("bigint"), "median_qtd": F.expr(median)})
+        .drop("history")
         .where(F.col("history_days") >= min_history_days)
         .where((F.col("median_qtd") > 0) & (F.col("qtd_venda") > F.col("median_qtd") * factor))
     )

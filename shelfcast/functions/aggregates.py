@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def units() -> Column:
     """``qtd_venda`` summed over the group; null if the group has no quantity."""
-    return F.sum("qtd_venda").alias("qtd_venda")
+    return F.expr("sum(qtd_venda) AS qtd_venda")
 
 
 def sale_rows() -> Column:
     """``sale_rows``, the number of rows in the group."""
-    return F.count("*").alias("sale_rows")
+    return F.expr("count(*) AS sale_rows")
 
 
 def sum_or_zero(value: Column | str) -> Column:

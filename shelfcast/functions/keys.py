@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST_LENGTH = 64
+
 
 def joined_digits(ids: Sequence[str], with_period: bool) -> Column:
     """The ``ids`` written without separator, then MMYYYY if ``with_period``; null if any piece is null.
 
     The text is ambiguous, as (1, 11) and (11, 1) both give '111', and need not be a number ('1-2').
     """
-    pieces = [F.col(name).cast("string") for name in ids]
+    pieces = [f"string({name})" for name in ids]
     if with_period:
-        year = F.col("ano_venda").cast("string")
-        pieces += [F.lpad("mes_venda", 2, "0"), F.lpad(year, F.greatest(F.length(year), F.lit(4)), "0")]
-    return F.concat(*pieces)
+        pieces += ["lpad(mes_venda, 2, '0')", "lpad(ano_venda, greatest(length(ano_venda), 4), '0')"]
+    return F.expr(f"concat({', '.join(pieces)})")
 
 
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -29,3 +30,8 @@ def row_hash(columns: Sequence[str], seed: int) -> Column:
     Spark's hash skips nulls, so each value is preceded by a flag that tells (null, 5) from (5, null).
     """
     return F.xxhash64(F.lit(seed), *(part for name in columns for part in (F.isnull(name), F.col(name))))
+
+
+def shortened(text: str) -> Column:
+    """A short stand-in for a text column that is only compared: the text itself, or its SHA-256 if it is long."""
+    return F.expr(f"if(octet_length({text}) < {DIGEST_LENGTH}, {text}, sha2({text}, 256))")

@@ -10,12 +10,12 @@ PERIOD = ["ano_venda", "mes_venda"]
 
 def sale_year() -> Column:
     """``ano_venda``, the calendar year of ``data_venda``."""
-    return F.year("data_venda").cast("bigint").alias("ano_venda")
+    return F.expr("bigint(year(data_venda)) AS ano_venda")
 
 
 def sale_period() -> list[Column]:
     """``ano_venda`` and ``mes_venda``, the year and month of ``data_venda``."""
-    return [sale_year(), F.month("data_venda").cast("bigint").alias("mes_venda")]
+    return [sale_year(), F.expr("bigint(month(data_venda)) AS mes_venda")]
 
 
 def period_level() -> Column:

@@ -1,16 +1 @@
-"""Estimates and fitted models of the sales. Each is a function of ``(spark, data_dir)``."""
-
-from shelfcast.models.demand import brand_month_forecast, line_brand_trend_fit
-from shelfcast.models.quantities import missing_quantity_estimate
-from shelfcast.models.seasons import brand_season_segments
-from shelfcast.models.sketches import approx_active_brands, approx_frequent_pairs, approx_quantity_quantiles
-
-__all__ = [
-    "approx_active_brands",
-    "approx_frequent_pairs",
-    "approx_quantity_quantiles",
-    "brand_month_forecast",
-    "brand_season_segments",
-    "line_brand_trend_fit",
-    "missing_quantity_estimate",
-]
+"""Estimates and fitted models of a frame of sales. ``queries`` runs them on a data folder."""

@@ -3,13 +3,13 @@
 Both are fitted by aggregates over month totals, so millions of series are fitted at once without Python.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sale_rows, sum_or_zero
+from shelfcast.functions.nulls import filled
 from shelfcast.functions.periods import month_number, sale_period, sold_in_years
-from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_sales
+from shelfcast.session import measured_checkpoint
 
 WORKBOOK_YEARS = range(2017, 2020)
 FORECAST_MONTHS = 3
@@ -19,7 +19,7 @@ LEVEL_DECAY = 0.8
 SEASON_PRIOR_ROWS = 60
 
 
-def brand_month_forecast(spark: SparkSession, data_dir: str, years: range = WORKBOOK_YEARS) -> DataFrame:
+def brand_month_forecast(sales: DataFrame, years: range = WORKBOOK_YEARS) -> DataFrame:
     """Forecast each brand's last quarter of ``years`` from the months before it, beside the actual units.
 
     The forecast is the brand's recent level times a seasonal index. The index blends its own past with
@@ -29,14 +29,14 @@ def brand_month_forecast(spark: SparkSession, data_dir: str, years: range = WORK
     if len(years) < 2:
         raise ValueError("a season can only be learned from at least two years")
     training_months = 12 * len(years) - FORECAST_MONTHS
-    brands = checkpoint(_brand_histories(_month_totals(read_sales(spark, data_dir, "id_marca"), ["id_marca"], years), training_months))
-
     # Decimals add up exactly, so the shared season does not depend on the order of the rows.
-    shared = brands.selectExpr(*(f"avg(CAST(own_season[{month}] AS decimal(20, 12)))" for month in range(12))).first()
+    means = {f"month_{month}": f"avg(CAST(own_season[{month}] AS decimal(20, 12)))" for month in range(12)}
+    histories = _brand_histories(_month_totals(sales, ["id_marca"], years), training_months)
+    brands, shared_season = measured_checkpoint(histories, **means)
     own_share = F.col("training_rows") / (F.col("training_rows") + SEASON_PRIOR_ROWS)
     season = F.zip_with(
         "own_season",
-        F.lit([float(index or 0) for index in shared]),
+        F.lit([float(shared_season[month] or 0) for month in means]),
         lambda own, common: common + own_share * F.coalesce(own - common, F.lit(0)),
     )
     weights = {month: LEVEL_DECAY ** (training_months - 1 - month) for month in range(training_months)}
@@ -56,7 +56,7 @@ def brand_month_forecast(spark: SparkSession, data_dir: str, years: range = WORK
     )
 
 
-def line_brand_trend_fit(spark: SparkSession, data_dir: str, years: range = WORKBOOK_YEARS) -> DataFrame:
+def line_brand_trend_fit(sales: DataFrame, years: range = WORKBOOK_YEARS) -> DataFrame:
     """The least-squares line through each line-brand pair's monthly units in ``years``.
 
     A month without sales is a zero. Those enter through closed forms, so they need no rows.
@@ -65,7 +65,7 @@ def line_brand_trend_fit(spark: SparkSession, data_dir: str, years: range = WORK
     months = 12 * len(years)
     middle, x_spread = (months - 1) / 2, months * (months**2 - 1) / 12
     sums = (
-        _month_totals(read_sales(spark, data_dir, *pair), pair, years)
+        _month_totals(sales, pair, years)
         .groupBy(*pair)
         .agg(
             F.expr("count(*) AS active_months"),
@@ -86,8 +86,8 @@ def line_brand_trend_fit(spark: SparkSession, data_dir: str, years: range = WORK
 
 
 def _month_totals(sales: DataFrame, keys: list[str], years: range) -> DataFrame:
-    """Units and rows per key and month with sales; ``month_no`` is 0 in January of the first year."""
-    in_span = sales.where(sold_in_years(years)).select(*keys, "qtd_venda", *sale_period())
+    """Units and rows per non-null key and month with sales; ``month_no`` is 0 in January of the first year."""
+    in_span = sales.where(filled(*keys) & sold_in_years(years)).select(*keys, "qtd_venda", *sale_period())
     return in_span.groupBy(*keys, month_number(years[0]).alias("month_no")).agg(
         sum_or_zero("qtd_venda").alias("total"), sale_rows()
     )
@@ -100,12 +100,13 @@ def _brand_histories(months: DataFrame, training_months: int) -> DataFrame:
     ``own_season`` the mean demand of each calendar month relative to the mean of all.
     """
     trains = f"month_no < {training_months}"
-    totals = ", ".join(f"coalesce(try_element_at(sold, {month}L), 0)" for month in range(training_months + FORECAST_MONTHS))
+    all_months = f"sequence(0L, {training_months + FORECAST_MONTHS - 1}L)"
 
     def mean_demand(chosen: range) -> str:
         return "(" + " + ".join(f"demand[{month}]" for month in chosen) + f") / {len(chosen)}"
 
-    indexes = ", ".join(f"try_divide({mean_demand(range(month, training_months, 12))}, mean_demand)" for month in range(12))
+    calendar_months = (range(month, training_months, 12) for month in range(12))
+    indexes = ", ".join(f"try_divide({mean_demand(chosen)}, mean_demand)" for chosen in calendar_months)
     return (
         months.groupBy("id_marca")
         .agg(
@@ -114,7 +115,7 @@ def _brand_histories(months: DataFrame, training_months: int) -> DataFrame:
             F.expr(f"sum(total) FILTER (WHERE {trains}) / {training_months} AS baseline_qtd"),
         )
         .where("training_rows > 0")
-        .withColumn("totals", F.expr(f"array({totals})"))
+        .withColumn("totals", F.expr(f"transform({all_months}, month -> coalesce(try_element_at(sold, month), 0))"))
         .withColumn("demand", F.expr(f"transform(slice(totals, 1, {training_months}), total -> greatest(total, 0D))"))
         .withColumn("mean_demand", F.expr(mean_demand(range(training_months))))
         .withColumn("own_season", F.expr(f"array({indexes})"))

@@ -1,13 +1,12 @@
 """Estimating the quantity of a sale whose cell was left blank."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sum_or_zero
 from shelfcast.functions.periods import before
 from shelfcast.operators.keyed import lookup_join
-from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_sales
+from shelfcast.session import measured_checkpoint
 
 # Logarithms are summed as whole multiples of 1 / LOG_UNITS, so the order of the rows cannot change a sum.
 LOG_UNITS = 10_000
@@ -16,7 +15,7 @@ EFFECT_PRIOR_ROWS = 2
 PAIR_PRIOR_ROWS = 5
 
 
-def missing_quantity_estimate(spark: SparkSession, data_dir: str, train_before: str = "2019-07-01") -> DataFrame:
+def missing_quantity_estimate(sales: DataFrame, train_before: str = "2019-07-01") -> DataFrame:
     """The typical quantity of one sale for every line-brand pair, beside its rows without a quantity.
 
     It is learned from the loads before ``train_before`` as a product of effects: overall, line, brand and
@@ -26,18 +25,14 @@ def missing_quantity_estimate(spark: SparkSession, data_dir: str, train_before:
     """
     is_training = F.isnotnull("qtd_venda") & before("loaded_at", train_before)
     log_quantity = F.when(is_training, F.expr(f"bigint(ln(qtd_venda) * {LOG_UNITS} + 0.5D)"))
-    pairs = checkpoint(
-        read_sales(spark, data_dir)
-        .groupBy("id_linha", "id_marca")
-        .agg(
-            F.count_if(F.isnull("qtd_venda")).alias("missing_rows"),
-            F.count_if(is_training).alias("training_rows"),
-            F.count(log_quantity).alias("logs"),
-            sum_or_zero(log_quantity).alias("log_sum"),
-        )
+    pairs = sales.groupBy("id_linha", "id_marca").agg(
+        F.count_if(F.isnull("qtd_venda")).alias("missing_rows"),
+        F.count_if(is_training).alias("training_rows"),
+        F.count(log_quantity).alias("logs"),
+        sum_or_zero(log_quantity).alias("log_sum"),
     )
-    (overall,) = pairs.selectExpr("sum(log_sum) div greatest(sum(logs), 1)").first()
-    fitted = pairs.withColumn("level", F.lit(overall or 0))
+    pairs, overall = measured_checkpoint(pairs, level="coalesce(sum(log_sum) div greatest(sum(logs), 1), 0)")
+    fitted = pairs.withColumn("level", F.lit(overall["level"]))
     for member in ("id_linha", "id_marca"):
         effect = F.expr(f"sum(log_sum - logs * level) div (sum(logs) + {EFFECT_PRIOR_ROWS}) AS effect")
         fitted = lookup_join(fitted, fitted.groupBy(member).agg(effect), [member], "left")

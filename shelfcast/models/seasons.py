@@ -9,12 +9,10 @@ from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.schemas import ddl
-from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_sales
+from shelfcast.session import checkpoint, small_frame
 from shelfcast.sources.namespaces import Namespace
 
 SEGMENTS = 5
@@ -31,13 +29,8 @@ class Cluster(NamedTuple):
     centre: np.ndarray
 
 
-def brand_season_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's peak month and its segment; the centres are stored as ``season_centres``."""
-    return segment_brands(Namespace.scratch(spark, "models"), read_sales(spark, data_dir))
-
-
 def segment_brands(namespace: Namespace, sales: DataFrame) -> DataFrame:
-    """Fit the segments, store their centres in the namespace, and return each brand's segment.
+    """Fit the segments, store their centres as ``season_centres``, and return each brand's segment.
 
     A pass is one aggregation over the brand profiles that brings back five centres.
     """
@@ -52,7 +45,7 @@ def segment_brands(namespace: Namespace, sales: DataFrame) -> DataFrame:
             break
         segment, clusters = nearest, improved
     centres = [(label, cluster.brands, cluster.centre.tolist()) for label, cluster in clusters.items()]
-    namespace.table("season_centres", CENTRES).replace(namespace.spark.createDataFrame(centres, ddl(CENTRES)))
+    namespace.table("season_centres", CENTRES).replace(small_frame(namespace.spark, CENTRES, centres))
     return profiles.select("id_marca", "peak_month", "peak_share", segment.cast("bigint").alias("segment"))
 
 
@@ -63,7 +56,7 @@ def season_profiles(sales: DataFrame) -> DataFrame:
         .groupBy("id_marca", F.month("data_venda").alias("month"))
         .agg(F.sum("qtd_venda").alias("sold"))
     )
-    shares = (F.expr(f"sum(if(month = {month}, sold, 0)) / sum(sold) AS {name}") for month, name in enumerate(SHARES, 1))
+    shares = (F.expr(f"sum(if(month = {month}, sold, 0)) / sum(sold) AS share_{month}") for month in range(1, 13))
     return (
         months.groupBy("id_marca")
         .agg(*shares)
@@ -105,7 +98,8 @@ def _nearest(clusters: dict[int, Cluster]) -> Column:
     """The label of the centre nearest to a profile, ties going to the smallest."""
 
     def squared_distance(centre: np.ndarray) -> str:
-        return " + ".join(f"({name} - {value}D) * ({name} - {value}D)" for name, value in zip(SHARES, centre, strict=True))
+        gaps = (f"({name} - {value}D)" for name, value in zip(SHARES, centre, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    options = ", ".join(f"({squared_distance(cluster.centre)} AS distance, {label} AS label)" for label, cluster in clusters.items())
-    return F.expr(f"array_min(array({options})).label")
+    options = (f"({squared_distance(centre)} AS distance, {label} AS label)" for label, (_, centre) in clusters.items())
+    return F.expr(f"array_min(array({', '.join(options)})).label")

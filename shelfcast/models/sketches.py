@@ -1,12 +1,11 @@
 """Estimates from mergeable summaries, whose size does not grow with the sales."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sale_rows
+from shelfcast.functions.nulls import filled
 from shelfcast.functions.periods import PERIOD, period_level, sale_period, sale_year
-from shelfcast.sources.datasets import read_sales
-from shelfcast.sources.namespaces import Namespace
 
 BRAND_SKETCHES = {"id_linha": "bigint", "ano_venda": "bigint", "mes_venda": "bigint", "brands": "binary"}
 # 2**14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
@@ -19,7 +18,8 @@ MERGING_TASKS = 256
 
 def brand_sketches(sales: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the brand ids per product line and month."""
-    return sales.groupBy("id_linha", *sale_period()).agg(F.hll_sketch_agg("id_marca", HLL_PRECISION).alias("brands"))
+    keyed = sales.where(filled("id_linha", "id_marca", "data_venda"))
+    return keyed.groupBy("id_linha", *sale_period()).agg(F.hll_sketch_agg("id_marca", HLL_PRECISION).alias("brands"))
 
 
 def active_brands(sketches: DataFrame) -> DataFrame:
@@ -32,25 +32,18 @@ def active_brands(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ``brand_sketches`` of the sales table and answer ``active_brands`` from the stored ones."""
-    table = Namespace.scratch(spark, "models").table("brand_sketches", BRAND_SKETCHES)
-    table.replace(brand_sketches(read_sales(spark, data_dir, "id_linha", "id_marca", "data_venda")))
-    return active_brands(table.read())
-
-
-def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of a sale's quantity per line and year, as limits for checking loads."""
+def approx_quantity_quantiles(sales: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of a sale's quantity per line and year."""
     quantiles = F.percentile_approx("qtd_venda", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        read_sales(spark, data_dir, "data_venda", "qtd_venda")
+        sales.where(filled("data_venda", "qtd_venda"))
         .groupBy("id_linha", sale_year())
         .agg(sale_rows(), quantiles.alias("found"))
         .selectExpr("id_linha", "ano_venda", "sale_rows", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
     )
 
 
-def approx_frequent_pairs(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+def approx_frequent_pairs(sales: DataFrame, share: float = 0.002) -> DataFrame:
     """Every line-brand pair with at least ``share`` of the sale rows, and none with less than half of that.
 
     A frequent-items sketch with m counters is off by less than 3.5 / m of all rows. It is sized to keep
@@ -58,7 +51,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, share: float = 0.0
     """
     counters, most_pairs = int(16 / share), int(2 / share)
     partial_sketches = (
-        read_sales(spark, data_dir, "id_linha", "id_marca")
+        sales.where(filled("id_linha", "id_marca"))
         .selectExpr("concat_ws(' ', id_linha, id_marca) AS pair", f"spark_partition_id() % {MERGING_TASKS} AS task")
         .groupBy("task")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {counters}) AS sketch"), sale_rows())
@@ -71,6 +64,8 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, share: float = 0.0
         sketch.selectExpr("all_rows", f"inline(approx_top_k_estimate(sketch, {most_pairs})) AS (pair, estimated_rows)")
         .where(F.col("estimated_rows") >= F.col("all_rows") * (0.75 * share))
         .selectExpr(
-            "bigint(split_part(pair, ' ', 1)) AS id_linha", "bigint(split_part(pair, ' ', 2)) AS id_marca", "estimated_rows"
+            "bigint(split_part(pair, ' ', 1)) AS id_linha",
+            "bigint(split_part(pair, ' ', 2)) AS id_marca",
+            "estimated_rows",
         )
     )

@@ -1,10 +1,12 @@
 """Following linked lists of any length by pointer doubling."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.keyed import lookup_join
-from shelfcast.session import checkpoint
+from shelfcast.session import measured_checkpoint
 
 
 def walk_chains(nodes: DataFrame) -> DataFrame:
@@ -15,7 +17,8 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
     ``step_no``, from 1, and ``weight_before``, the weights of the earlier steps.
 
     Each pass doubles the distance that the pointers jump and so the part of each chain that is known:
-    a chain of n nodes takes log n passes, and is spread over all tasks in every one of them.
+    a chain of n nodes takes log n passes, and is spread over all tasks in every one of them. Visited
+    nodes with nowhere left to jump are set aside, so the later passes handle the long chains only.
     """
     state = nodes.selectExpr(
         "node",
@@ -24,16 +27,16 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
         "if(is_start, 1L, NULL) AS step_no",
         "if(is_start, 0L, NULL) AS weight_before",
     )
-    distance = 1
-    while _may_be_longer(state, distance):
-        state = checkpoint(_double(state, distance))
+    settled, distance, may_be_longer = [], 1, True
+    while may_be_longer:
+        state, found = measured_checkpoint(
+            _double(state, distance), steps="max(step_no)", open_chains="count_if(step_no = 1 AND target IS NOT NULL)"
+        )
         distance *= 2
-    return state.where("step_no IS NOT NULL").select("node", "step_no", "weight_before")
-
-
-def _may_be_longer(state: DataFrame, distance: int) -> bool:
-    """With the first ``distance`` steps known, whether some chain may have more."""
-    return bool(state.selectExpr(f"max(step_no) = {distance} AND any(step_no = 1 AND target IS NOT NULL)").first()[0])
+        may_be_longer = found["steps"] == distance and found["open_chains"] > 0
+        settled.append(state.where("target IS NULL") if may_be_longer else state)
+        state = state.where("target IS NOT NULL")
+    return reduce(DataFrame.union, settled).where("step_no IS NOT NULL").select("node", "step_no", "weight_before")
 
 
 def _double(state: DataFrame, distance: int) -> DataFrame:

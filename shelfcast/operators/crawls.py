@@ -94,30 +94,37 @@ def owed_requests(addresses: DataFrame) -> DataFrame:
     )
 
 
-def completion_times(addresses: DataFrame) -> DataFrame:
-    """``completed_at``, the first moment at which a crawl's pages so far were complete, if there is one.
+def crawl_progress(addresses: DataFrame) -> DataFrame:
+    """One row per crawl with ``completed_at``, the first moment at which its pages so far were complete, if any.
 
     A later page may link to one that never comes, so the moments are swept in order: a link opens a
     debt, and the first usable page at its address settles it.
     """
-    owed = "(linked_at IS NOT NULL AND (usable_at IS NULL OR linked_at < usable_at))"
-    events = addresses.withColumn("is_start", is_start_address()).selectExpr(
+    flags = addresses.withColumns(
+        {
+            "is_start": is_start_address().cast("int"),
+            "was_owed": F.expr("int(linked_at IS NOT NULL AND (usable_at IS NULL OR linked_at < usable_at))"),
+        }
+    )
+    events = flags.selectExpr(
         *CRAWL,
-        f"""stack(3,
-            linked_at, int({owed}),  0,             0,
-            usable_at, -int({owed}), int(is_start), 0,
-            ended_at,  0,            0,             1
-        ) AS (moment, debts, starts, ends)""",
+        """stack(4,
+            linked_at,               was_owed,  0,        0, 0, 0L,
+            usable_at,               -was_owed, is_start, 0, 1, 0L,
+            ended_at,                0,         0,        1, 0, 0L,
+            last_attempt.fetched_at, 0,         0,        0, 0, attempts - usable_pages
+        ) AS (moment, debts, starts, ends, usable_urls, failed_replies)""",
     )
-    counters = ("debts", "starts", "ends")
+    swept = ("debts", "starts", "ends")
+    counts = [F.sum(name).alias(name) for name in ("usable_urls", "failed_replies")]
     moments = (
         events.where("moment IS NOT NULL")
         .groupBy(*CRAWL, "moment")
-        .agg(*(F.sum(name).alias(name) for name in counters))
+        .agg(*(F.sum(name).alias(name) for name in swept), *counts)
     )
+    is_complete = "debts_so_far = 0 AND starts_so_far > 0 AND ends_so_far > 0"
     return (
-        running_sums(moments, CRAWL, ["moment"], {f"{name}_so_far": F.col(name) for name in counters})
-        .where("debts_so_far = 0 AND starts_so_far > 0 AND ends_so_far > 0")
+        running_sums(moments, CRAWL, ["moment"], {f"{name}_so_far": F.col(name) for name in swept})
         .groupBy(*CRAWL)
-        .agg(F.min("moment").alias("completed_at"))
+        .agg(F.expr(f"min(moment) FILTER (WHERE {is_complete}) AS completed_at"), *counts)
     )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.keyed import latest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
 from shelfcast.schemas import EPISODE_DETAILS
 
 
 def current_rows(loads: DataFrame) -> DataFrame:
     """Each show's rows from the last run that loaded it."""
-    last_runs = loads.groupBy("show_id").agg(F.max("run_no").alias("run_no"))
-    return lookup_join(loads, last_runs, ["show_id", "run_no"], "left_semi")
+    last_runs = SizedLookup(loads.groupBy("show_id").agg(F.max("run_no").alias("run_no")))
+    return last_runs.join_onto(loads, ["show_id", "run_no"], "left_semi")
 
 
 def standing_rows(loads: DataFrame) -> DataFrame:

@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import measured_checkpoint
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup``, which has few rows per key, onto ``rows``, where one key may have very many.
@@ -16,7 +20,32 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     aliases = {name: f"_lookup_{name}" for name in on}
     condition = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
-    return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    renamed = lookup.withColumnsRenamed(aliases)
+    if how in ("left_semi", "left_anti"):
+        # Catalyst pushes these joins down, and fails if they then meet the origin of another lookup column.
+        return rows.join(renamed.select(*aliases.values()), condition, how)
+    return rows.join(renamed, condition, how).drop(*aliases.values())
+
+
+class SizedLookup:
+    """A lookup of flat columns that is computed and measured before it is joined to a far larger frame.
+
+    Left to itself, Spark learns that an aggregate is small only after it has shuffled the large side too.
+    Further ``metrics`` are measured in the same pass.
+    """
+
+    def __init__(self, lookup: DataFrame, **metrics: str):
+        widths = (
+            f"16L + coalesce(octet_length(`{name}`), 0)" if sql_type in ("string", "binary") else "8L"
+            for name, sql_type in lookup.dtypes
+        )
+        size = f"coalesce(sum(8L + {' + '.join(widths)}), 0)"
+        self.rows, self.metrics = measured_checkpoint(lookup, size_in_bytes=size, **metrics)
+
+    def join_onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """A ``lookup_join`` that broadcasts up to ``MAX_BROADCAST_BYTES`` and shuffles beyond."""
+        strategy = "broadcast" if self.metrics["size_in_bytes"] <= MAX_BROADCAST_BYTES else "merge"
+        return lookup_join(rows, self.rows.hint(strategy), on, how)
 
 
 def latest(rows: DataFrame, per: Sequence[str], by: Sequence[str]) -> DataFrame:

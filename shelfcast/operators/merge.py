@@ -18,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.nulls import filled
 from shelfcast.operators.keyed import lookup_join
+from shelfcast.operators.partitions import rows_in_touched_partitions
 from shelfcast.schemas import require_columns
+from shelfcast.session import observed
 from shelfcast.sources.tables import Table
 
-IN_CONFLICT = "can_match AND stored_rows > 0 AND source_rows > 1"
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -35,51 +36,48 @@ class MergeRule:
 
     def can_match(self) -> Column:
         """Whether a row's key is able to match at all."""
-        return F.expr("true" if self.nulls_match else " AND ".join(f"`{name}` IS NOT NULL" for name in self.on))
+        return F.lit(True) if self.nulls_match else filled(*self.on)
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What a merge did. ``conflicts`` lists the ``conflict_count`` keys for which it was refused."""
+    """What a merge did to the rows it read. ``conflicts`` lists the keys for which it was ``refused``."""
 
-    source_rows: int
+    refused: bool
     updated_rows: int
     inserted_rows: int
-    stored_rows: int
-    conflict_count: int
+    kept_rows: int
     conflicts: DataFrame
 
     @property
     def status(self) -> str:
         """'merged' or 'refused'."""
-        return "refused" if self.conflict_count else "merged"
+        return "refused" if self.refused else "merged"
 
 
 def merge_into(table: Table, source: DataFrame, rule: MergeRule) -> MergeResult:
     """Merge ``source`` into ``table``. One conflict refuses the whole merge and leaves the table as it was.
 
-    ``source`` is read several times, so cache or checkpoint a costly one.
+    The merged rows are counted while they are written, and published only if none was in conflict. Of a
+    partitioned table, whose partition column must follow from the key, only the source's partitions are
+    read and written. ``source`` is read twice, so checkpoint a costly one.
     """
     require_columns(dict(source.dtypes), table.columns, f"source for {table.folder.path}")
-    stored = table.read()
-    keys = count_keys(stored, source, rule)
-    source_rows, stored_rows, updated, inserted, conflict_count = (
-        count or 0
-        for count in keys.selectExpr(
-            "sum(source_rows)",
-            "sum(stored_rows)",
-            "sum(stored_rows) FILTER (WHERE can_match AND source_rows > 0)",
-            "sum(source_rows) FILTER (WHERE NOT can_match OR stored_rows = 0)",
-            f"count_if({IN_CONFLICT})",
-        ).first()
+    stored = rows_in_touched_partitions(table, source)
+    updated = _apply_updates(stored, source, rule)
+    merged, observation = observed(
+        updated.unionByName(_unmatched(source, stored, rule), allowMissingColumns=True),
+        stored="count(_source_rows)",
+        updated="count_if(_source_rows = 1)",
+        contested="count_if(_source_rows > 1)",
+        inserted="count_if(_source_rows IS NULL)",
     )
-    conflicts = keys.where(IN_CONFLICT).drop("can_match")
-    if conflict_count:
-        return MergeResult(source_rows, 0, 0, stored_rows, conflict_count, conflicts)
-    if source_rows:
-        kept = _apply_updates(stored, source, rule).drop("outcome") if updated else stored
-        table.replace(kept.unionByName(_unmatched(source, stored, rule) if updated else source))
-    return MergeResult(source_rows, updated, inserted, stored_rows + inserted, 0, conflicts)
+    draft = table.draft(merged.drop("_source_rows"), keep_other_partitions=True)
+    rows, conflicts = observation.get, _conflicts(updated, rule)
+    if rows["contested"]:
+        return MergeResult(True, 0, 0, rows["stored"], conflicts)
+    draft.publish()
+    return MergeResult(False, rows["updated"], rows["inserted"], rows["stored"] - rows["updated"], conflicts)
 
 
 def merge_outcomes(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
@@ -89,39 +87,35 @@ def merge_outcomes(stored: DataFrame, source: DataFrame, rule: MergeRule) -> Dat
     source rows in conflict; the stored rows they meet are kept unchanged.
     """
     require_columns(dict(source.dtypes), dict(stored.dtypes), "merge source")
-    conflicts = count_keys(stored, source, rule).where(IN_CONFLICT).select(*rule.on)
-    held = lookup_join(source, conflicts, rule.on, "left_semi")
+    updated = _apply_updates(stored, source, rule)
+    held = lookup_join(source, _conflicts(updated, rule), rule.on, "left_semi")
     return (
-        _apply_updates(stored, source, rule)
+        updated.select(F.expr("if(_source_rows = 1, 'updated', 'kept') AS outcome"), *stored.columns)
         .unionByName(_unmatched(source, stored, rule).withColumn("outcome", F.lit("inserted")))
         .unionByName(held.withColumn("outcome", F.lit("held")))
     )
 
 
-def count_keys(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """One row per key on either side, with ``stored_rows``, ``source_rows`` and ``can_match``."""
-    sides = stored.select(*rule.on, F.lit(True).alias("_stored")).union(source.select(*rule.on, F.lit(False)))
-    return sides.groupBy(*rule.on).agg(
-        F.expr("count_if(_stored) AS stored_rows"),
-        F.expr("count_if(NOT _stored) AS source_rows"),
-        rule.can_match().alias("can_match"),
-    )
-
-
 def _apply_updates(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows with ``_source_rows``, how many each meets, and updated where that is one."""
     updates = (
         source.where(rule.can_match())
         .groupBy(*rule.on)
-        .agg(F.expr("count(*) = 1 AS _sole"), *(F.first(name).alias(f"_new_{name}") for name in rule.update))
+        .agg(F.expr("count(*) AS _source_rows"), *(F.expr(f"first(`{name}`) AS `_new_{name}`") for name in rule.update))
     )
-    sole = F.col("_sole")
-    values = {name: F.when(sole, F.col(f"_new_{name}")).otherwise(F.col(name)).alias(name) for name in rule.update}
-    return lookup_join(stored, updates, rule.on, "left").select(
-        F.when(sole, "updated").otherwise("kept").alias("outcome"),
-        *(values.get(name, name) for name in stored.columns),
+    values = (
+        f"if(_source_rows = 1, `_new_{name}`, `{name}`) AS `{name}`" if name in rule.update else f"`{name}`"
+        for name in stored.columns
     )
+    met = lookup_join(stored, updates, rule.on, "left")
+    return met.selectExpr(*values, "coalesce(_source_rows, 0) AS _source_rows")
 
 
 def _unmatched(source: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
     stored_keys = stored.where(rule.can_match()).select(*rule.on).distinct()
     return lookup_join(source, stored_keys, rule.on, "left_anti")
+
+
+def _conflicts(updated: DataFrame, rule: MergeRule) -> DataFrame:
+    contested = updated.where("_source_rows > 1").groupBy(*rule.on)
+    return contested.agg(F.expr("count(*) AS stored_rows"), F.expr("max(_source_rows) AS source_rows"))

@@ -20,30 +20,27 @@ def running_sums(
     sums: Mapping[str, Column],
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add each of ``sums``, summed over the group's rows up to and including this one.
+    """Add each of ``sums``, a never-null value summed over the group's rows up to and including this one.
 
     ``order`` must leave no ties in a group. ``totals`` names further columns that hold the final value
     of one of the sums. With no ``per`` columns the whole frame is one group.
     """
+    totals = totals or {}
     blocks = _in_blocks(rows, per, order)
     all_blocks = Window.partitionBy(*per)
     earlier_blocks = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocks.groupBy(*per, "_block")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select(
-            *per,
-            "_block",
-            *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in sums),
-            *(F.sum(of).over(all_blocks).alias(name) for name, of in (totals or {}).items()),
-        )
+    summaries = blocks.groupBy(*per, "_block").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    carried = summaries.withColumns(
+        {name: F.sum(name).over(earlier_blocks) for name in sums}
+        | {name: F.sum(of).over(all_blocks) for name, of in totals.items()}
     )
-    so_far = Window.partitionBy(*per, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lookup_join(blocks, carried, [*per, "_block"], "left")
-        .withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in sums.items()})
-        .drop("_block")
+    block = Window.partitionBy(*per, "_block")
+    so_far = block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = _with_carried(blocks, carried, per).withColumns(
+        {name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far) for name, value in sums.items()}
+        | {name: F.coalesce(name, F.sum(sums[of]).over(block)) for name, of in totals.items()}
     )
+    return summed.drop("_block")
 
 
 def with_previous(rows: DataFrame, per: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
@@ -55,10 +52,15 @@ def with_previous(rows: DataFrame, per: Sequence[str], order: Sequence[str], val
         .withColumn(name, F.lag(name).over(Window.partitionBy(*per).orderBy("_block")))
     )
     in_block = F.lag(value).over(Window.partitionBy(*per, "_block").orderBy(*order))
-    joined = lookup_join(blocks, carried, [*per, "_block"], "left")
-    return joined.withColumn(name, F.coalesce(in_block, name)).drop("_block")
+    return _with_carried(blocks, carried, per).withColumn(name, F.coalesce(in_block, name)).drop("_block")
 
 
 def _in_blocks(rows: DataFrame, per: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the blocks. Their bounds come from a sample, so they are frozen before being read twice."""
     return checkpoint(rows.repartitionByRange(*per, *order).withColumn("_block", F.spark_partition_id()))
+
+
+def _with_carried(blocks: DataFrame, carried: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Join on the rows of groups that span blocks. A block has at most two such, so they can be broadcast."""
+    spanning = carried.withColumn("_blocks", F.count("*").over(Window.partitionBy(*per))).where("_blocks > 1")
+    return lookup_join(blocks, F.broadcast(spanning.drop("_blocks")), [*per, "_block"], "left")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.sources.tables import Table
+
 
 def touched_partitions(new_rows: DataFrame, column: str) -> list[int | None]:
     """The values of a partition column, such as a year or a hash bucket, that occur in ``new_rows``."""
@@ -13,3 +15,11 @@ def in_partitions(column: str, values: list[int | None]) -> Column:
     """Whether the column has one of the ``values``; unlike ``isin`` this finds the null partition too."""
     listed = F.isnotnull(column) & F.col(column).isin([value for value in values if value is not None])
     return listed | F.isnull(column) if None in values else listed
+
+
+def rows_in_touched_partitions(table: Table, changes: DataFrame) -> DataFrame:
+    """The stored rows that ``changes`` could meet: those of their partitions, or all of an unpartitioned table."""
+    if not table.partition_by:
+        return table.read()
+    (column,) = table.partition_by
+    return table.read().where(in_partitions(column, touched_partitions(changes, column)))

@@ -3,8 +3,9 @@
 Labels are part of a group but not of its id, nulls form groups, and repeated sale rows count.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import sale_rows, units
 from shelfcast.functions.keys import joined_digits
 from shelfcast.functions.periods import sale_period
+from shelfcast.schemas import BRAND_MONTH_TOTALS
 
 GROUP_COLUMNS = {
     "id_linha": "bigint",
@@ -49,13 +51,22 @@ class Rollup:
         """Whether the totals are split by sale month."""
         return "mes_venda" in self.column_names
 
+    @property
+    def owns_row(self) -> str:
+        """The SQL condition that picks this rollup from the groups of several."""
+        return f"rollup_name = '{self.name}'"
+
     def id_text(self) -> Column:
         """The digits of a group's id."""
         return joined_digits([name for name in self.group_by if name.startswith("id_")], self.by_month)
 
     def table_rows(self, groups: DataFrame) -> DataFrame:
         """This table's rows among ``groups``, leaving out the rejected ones."""
-        return groups.where(f"rollup_name = '{self.name}' AND NOT {IS_REJECTED}").select(*self.column_names)
+        return groups.where(f"{self.owns_row} AND NOT {IS_REJECTED}").selectExpr(*self.column_names)
+
+    def totals(self, sales: DataFrame) -> DataFrame:
+        """This table's rows, computed afresh from ``sales``."""
+        return self.table_rows(group_sales(sales, [self]))
 
     def stackable(self, rows: DataFrame) -> DataFrame:
         """This table's ``rows`` in the columns that all four share; those it lacks are null."""
@@ -65,7 +76,7 @@ class Rollup:
 
 MONTH = Rollup("month", ("id", "qtd_venda", "mes_venda", "ano_venda"))
 LINE_BRAND = Rollup("line_brand", ("id", "id_linha", "linha", "id_marca", "marca", "qtd_venda"))
-BRAND_MONTH = Rollup("brand_month", ("id", "id_marca", "marca", "mes_venda", "ano_venda", "qtd_venda"))
+BRAND_MONTH = Rollup("brand_month", tuple(BRAND_MONTH_TOTALS))
 LINE_MONTH = Rollup("line_month", ("id", "id_linha", "linha", "mes_venda", "ano_venda", "qtd_venda"))
 ROLLUPS = (MONTH, LINE_BRAND, BRAND_MONTH, LINE_MONTH)
 
@@ -88,15 +99,24 @@ def group_sales(sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFr
     used = [name for name in GROUP_COLUMNS if any(name in rollup.group_by for rollup in rollups)]
     dated = sales.select("*", *sale_period())
     if len(rollups) == 1:
-        grouped, rollup_name = dated.groupBy(*used), F.lit(rollups[0].name)
+        grouped, rollup_name, id_text = dated.groupBy(*used), f"'{rollups[0].name}'", rollups[0].id_text()
     else:
         # Real keys may be null too, so only the grouping id tells which rollup a row belongs to.
         grouped = dated.groupingSets([rollup.group_by for rollup in rollups], *used)
-        rollup_name = F.coalesce(*(F.when(F.grouping_id() == _grouping_id(r, used), r.name) for r in rollups))
-    groups = grouped.agg(rollup_name.alias("rollup_name"), units(), sale_rows())
-    id_text = F.coalesce(*(F.when(F.col("rollup_name") == rollup.name, rollup.id_text()) for rollup in rollups))
-    unused = {name: F.lit(None).cast(sql_type) for name, sql_type in GROUP_COLUMNS.items() if name not in used}
-    return groups.withColumns({"id_text": id_text, "id": id_text.try_cast("bigint"), **unused})
+        names = " ".join(f"WHEN {_grouping_id(rollup, used)} THEN '{rollup.name}'" for rollup in rollups)
+        rollup_name = f"CASE grouping_id() {names} END"
+        id_text = F.coalesce(*(F.when(F.expr(rollup.owns_row), rollup.id_text()) for rollup in rollups))
+    unused = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in GROUP_COLUMNS.items() if name not in used)
+    return (
+        grouped.agg(F.expr(f"{rollup_name} AS rollup_name"), units(), sale_rows())
+        .withColumn("id_text", id_text)
+        .selectExpr("*", "try_cast(id_text AS bigint) AS id", *unused)
+    )
+
+
+def stack(tables: Mapping[Rollup, DataFrame]) -> DataFrame:
+    """The rows of several totals tables in one frame, told apart by ``rollup_name``."""
+    return reduce(DataFrame.unionByName, (rollup.stackable(rows) for rollup, rows in tables.items()))
 
 
 def rejected_groups(groups: DataFrame) -> DataFrame:

@@ -1,31 +1,44 @@
-"""Joining texts to the labels they contain, when neither side is small enough to broadcast."""
+"""Joining texts to the labels they contain, however many there are of both."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.keyed import lookup_join
+from shelfcast.operators.keyed import SizedLookup, lookup_join
 
-ANCHOR_LENGTH = 4
+# A label's anchor is its first characters: the greatest of these numbers that it has.
+ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
+STARTS_PER_STRETCH = 256
 
 
-def contained_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct pairs of a ``text`` and a non-empty ``label`` that it contains literally.
+def contained_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace each row's ``text`` by every non-empty ``label`` that it contains literally, once per occurrence.
 
-    Two equi-joins replace comparing every text with every label. A label's anchor is its first
-    characters, or its first one if it is short. The first join tells, for each position in a text,
-    the lengths of the labels that could start there; the second looks up the piece of that length.
-    However many labels share an anchor, a position gives one candidate per length.
+    Two equi-joins replace comparing every text with every label. The first tells, by their anchors, the
+    lengths of the labels that could start at each position of a text; the second looks up the piece of
+    that length. However many labels share an anchor, a position gives one candidate per length.
     """
     labels = labels.select("label").where("label <> ''").distinct()
-    lengths = labels.selectExpr(
-        f"left(label, if(length(label) < {ANCHOR_LENGTH}, 1, {ANCHOR_LENGTH})) AS anchor", "length(label) AS length"
-    ).distinct()
-    ahead = F.regexp_extract_all("text", F.lit(rf"(?s)(?=(.{{1,{ANCHOR_LENGTH}}}))."))
+    cases = " ".join(f"WHEN length(label) >= {length} THEN {length}" for length in ANCHOR_LENGTHS)
+    anchors = SizedLookup(
+        labels.selectExpr(f"left(label, CASE {cases} END) AS _anchor", "length(label) AS _length").distinct(),
+        anchor_lengths="concat_ws(', ', collect_set(string(length(_anchor))))",
+        longest_label="coalesce(max(_length), 1)",
+    )
+    others = [name for name in rows.columns if name != "text"]
     positions = (
-        texts.select("text")
-        .distinct()
-        .select("text", F.posexplode(ahead).alias("offset", "ahead"))
-        .selectExpr("text", "offset", "explode(array(ahead, left(ahead, 1))) AS anchor")
+        _stretches(rows, overlap=anchors.metrics["longest_label"] - 1)
+        .withColumn("_start", F.expr(f"explode(sequence(1, least(length(text), {STARTS_PER_STRETCH})))"))
+        .withColumn("_anchor_length", F.expr(f"explode(array({anchors.metrics['anchor_lengths']})::array<int>)"))
+        .where("_start + _anchor_length - 1 <= length(text)")
+        .selectExpr(*others, "text", "_start", "substr(text, _start, _anchor_length) AS _anchor")
     )
-    pieces = lookup_join(positions, lengths, ["anchor"]).selectExpr("text", "substr(text, offset + 1, length) AS label")
-    return lookup_join(pieces, labels, ["label"]).distinct()
+    candidates = anchors.join_onto(positions, ["_anchor"]).where("_start + _length - 1 <= length(text)")
+    pieces = candidates.selectExpr(*others, "substr(text, _start, _length) AS label")
+    return lookup_join(pieces, labels, ["label"])
+
+
+def _stretches(rows: DataFrame, overlap: int) -> DataFrame:
+    """Cut each whole ``text`` into overlapping stretches, so that a long one is not carried to all its positions."""
+    offsets = F.expr(f"explode(sequence(1, length(text), {STARTS_PER_STRETCH}))")
+    stretch = F.expr(f"substr(text, _offset, {STARTS_PER_STRETCH + overlap})")
+    return rows.where("text <> ''").withColumn("_offset", offsets).withColumn("text", stretch).drop("_offset")

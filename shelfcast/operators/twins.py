@@ -8,15 +8,29 @@ from pyspark.sql import functions as F
 from shelfcast.functions.keys import row_hash
 from shelfcast.operators.keyed import earliest, lookup_join
 
+# Two 64-bit hashes are summed in pieces this short, so that no number of rows can overflow a bigint.
+PIECE_BITS = 16
+PIECES = {f"hash_{seed}_{shift}": (seed, shift) for seed in (1, 2) for shift in range(0, 64, PIECE_BITS)}
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """An aggregate that is equal for equal sets of rows: their count and the sums of two 64-bit row hashes.
+
+def hash_sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that are equal for equal sets of rows: ``row_count`` and the sums of 128 bits of row hash.
 
     Sums ignore order, count repeats and combine across tasks, so a set is never gathered or sorted.
     Different sets agree by chance about once in 2**128.
     """
-    sums = [F.sum(row_hash(columns, seed).cast("decimal(28, 0)")).alias(f"sum_{seed}") for seed in (1, 2)]
-    return F.struct(F.count("*").alias("row_count"), *sums).alias("fingerprint")
+    hashes = {seed: row_hash(columns, seed) for seed in (1, 2)}
+    sums = (
+        F.sum(F.shiftright(hashes[seed], shift).bitwiseAND(2**PIECE_BITS - 1)).alias(name)
+        for name, (seed, shift) in PIECES.items()
+    )
+    return [F.count("*").alias("row_count"), *sums]
+
+
+def fingerprint() -> Column:
+    """An aggregate over the ``hash_sums`` of the parts of a set, giving its ``fingerprint``."""
+    sums = ", ".join(f"sum({name}) AS {name}" for name in ("row_count", *PIECES))
+    return F.expr(f"struct({sums}) AS fingerprint")
 
 
 def later_twins(sets: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Batch jobs that read landed files or tables and keep stored tables up to date.
+"""Batch jobs that read landed files or frames and keep stored tables up to date.
 
-A job takes its folders and tables as arguments. The functions of ``(spark, data_dir)`` beside it run it
-on the tables of a data folder, store into a new scratch namespace, and return the outcome.
+A job takes its input, folders and tables as arguments. ``queries`` runs the jobs on the tables of a data folder.
 """

@@ -39,7 +39,8 @@ class CatalogFetcher:
         """
         receipts = self.landing.pages.receipts().where(F.col("crawl_id") == crawl_id)
         owed = owed_requests(crawl_addresses(parse_pages(self.landing.pages.read(receipts)))).select(*CRAWL, "url")
-        not_begun = shows.select("show_id").distinct().join(receipts.select("show_id").distinct(), "show_id", "left_anti")
+        begun = receipts.select("show_id").distinct()
+        not_begun = shows.select("show_id").distinct().join(begun, "show_id", "left_anti")
         starts = not_begun.select("show_id", F.lit(crawl_id).cast("bigint"), self.service.episodes_url("show_id"))
         _land(self.service.fetch(owed.union(starts), follow_links=True), self.landing.pages)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.text import WATCHED_PHRASE
 from shelfcast.operators.crawls import CRAWL, crawl_addresses, crawl_status, latest_complete_crawls
-from shelfcast.operators.keyed import latest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, latest
 from shelfcast.operators.merge import MergeResult
 from shelfcast.plans.phrase_episodes import PhraseTable
 from shelfcast.schemas import EPISODE, PAGE_REQUEST, SEARCH_REQUEST, SHOW
@@ -67,16 +67,16 @@ class CatalogJob:
     def load_shows(self) -> Table:
         """Replace the shows table and its export ``<table>_csv`` from each search's latest usable reply."""
         name, report = self.settings.shows_table, self.namespace.report
-        table = self.namespace.table(name, FOUND_SHOW)
+        table, export = self.namespace.table(name, FOUND_SHOW), self.namespace.csv_table(f"{name}_csv", FOUND_SHOW)
         with cached(parse_searches(self.landing.searches.read())) as replies:
-            chosen = latest(replies.where("usable").select(*SEARCH_REQUEST), ["search_text"], ["fetched_at", "reply_id"])
-            listings = replies.join(chosen.select("reply_id"), "reply_id", "left_semi")
+            usable = replies.where("usable").select(*SEARCH_REQUEST)
+            chosen = SizedLookup(latest(usable, ["search_text"], ["fetched_at", "reply_id"]).select("reply_id"))
+            listings = chosen.join_onto(replies, ["reply_id"], "left_semi")
             with cached(typed_items(listings.select("reply_id", "search_text", "items"), SHOW)) as items:
-                shows = items.where("is_good").withColumnRenamed("item_no", "result_rank").select(*FOUND_SHOW)
+                table.replace(items.where("is_good").withColumnRenamed("item_no", "result_rank").select(*FOUND_SHOW))
                 run_together(
                     self.spark,
-                    lambda: table.replace(shows),
-                    lambda: self.namespace.csv_table(f"{name}_csv", FOUND_SHOW).replace(shows),
+                    lambda: export.replace(table.read()),
                     lambda: report("bad_show_items", items.where("NOT is_good").select("reply_id", "item_no")),
                     lambda: report("unusable_searches", replies.where("NOT usable").select(*SEARCH_REQUEST, "status")),
                 )
@@ -87,11 +87,11 @@ class CatalogJob:
         table, report = self.namespace.table(self.settings.episodes_table, CRAWLED_EPISODE), self.namespace.report
         with cached(parse_pages(self.landing.pages.read())) as pages:
             crawls = checkpoint(crawl_status(crawl_addresses(pages)))
-            listings = lookup_join(pages.where("usable"), latest_complete_crawls(crawls), CRAWL, "left_semi")
+            listings = SizedLookup(latest_complete_crawls(crawls)).join_onto(pages.where("usable"), CRAWL, "left_semi")
             with cached(typed_items(listings.select(*CRAWL, "page_id", "items"), EPISODE)) as items:
+                table.replace(items.where("is_good").select(*CRAWLED_EPISODE))
                 run_together(
                     self.spark,
-                    lambda: table.replace(items.where("is_good").select(*CRAWLED_EPISODE)),
                     lambda: report("bad_episode_items", items.where("NOT is_good").select("page_id", "item_no")),
                     lambda: report("incomplete_crawls", crawls.where("NOT is_complete")),
                     lambda: report("unusable_pages", pages.where("NOT usable").select(*PAGE_REQUEST, "status")),

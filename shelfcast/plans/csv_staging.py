@@ -3,20 +3,19 @@
 Every load takes a file whole or not at all, and lists the others in the report ``<table>_refused_files``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.episodes import current_rows
-from shelfcast.operators.keyed import latest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
 from shelfcast.schemas import EPISODE, SALE, UPLOAD, Columns
-from shelfcast.session import cached, checkpoint, run_together
+from shelfcast.session import run_together
 from shelfcast.sources.csv_files import catalog_csv_records, sales_csv_records, split_records
-from shelfcast.sources.datasets import read_table
 from shelfcast.sources.landing import Landing
 from shelfcast.sources.namespaces import Namespace
-from shelfcast.sources.sales_files import refused_files, sound_records
+from shelfcast.sources.sales_files import judged_whole
 from shelfcast.sources.tables import AppendTable, CsvTable, Table
-from shelfcast.sources.workbooks import workbook_csv_records
+from shelfcast.sources.workbooks import workbook_csv_text
 
 STAGED_SALE = {"file_id": "bigint", **SALE}
 EXPORTED_EPISODE = {"show_id": "string", **EPISODE}
@@ -28,15 +27,9 @@ def convert_workbooks(landing: Landing, staging: Landing, reports: Namespace) ->
     Uploads that are no workbook are listed in the report ``unopened_workbooks``.
     """
     due = staging.not_landed(landing.receipts())
-    records = workbook_csv_records(landing.read(due)).where("csv_record IS NOT NULL")
-    lines = lookup_join(records, due.select(*UPLOAD), ["file_id"]).withColumns(
-        {
-            "object_path": F.concat(F.regexp_replace("object_path", r"\.xlsx\z", ""), F.lit(".csv")),
-            "body": F.expr(r"if(csv_record = '', '', csv_record || '\n')"),
-        }
-    )
-    # A file has one writer. Its lines are streamed, and a sheet has about a million at most.
-    staging.put(lines.repartition("file_id").sortWithinPartitions("file_id", "record_no"))
+    csv_path = F.concat(F.regexp_replace("object_path", r"\.xlsx\z", ""), F.lit(".csv"))
+    # Nothing is shuffled in between, so a file's pieces reach its writer together and in order.
+    staging.put(workbook_csv_text(landing.read(due)).withColumn("object_path", csv_path))
     reports.report("unopened_workbooks", staging.not_landed(due))
 
 
@@ -49,11 +42,11 @@ def staged_records(staging: Landing) -> DataFrame:
 def append_sales_csv(namespace: Namespace, files: DataFrame, table_name: str = "staged_sales") -> AppendTable:
     """Append the sound sales ``files``. The append is blind: a file given twice is loaded twice."""
     table = namespace.append_table(table_name, STAGED_SALE)
-    with cached(sales_csv_records(files)) as records:
+    with judged_whole(sales_csv_records(files)) as (sound_rows, refused):
         run_together(
             namespace.spark,
-            lambda: table.append(sound_records(records).select(*STAGED_SALE)),
-            lambda: namespace.report(f"{table_name}_refused_files", refused_files(records)),
+            lambda: table.append(sound_rows.select(*STAGED_SALE)),
+            lambda: namespace.report(f"{table_name}_refused_files", refused),
         )
     return table
 
@@ -73,15 +66,14 @@ def replace_from_csv(
     """
     table = namespace.table(table_name, {"object_path": "string", "file_id": "bigint", **fields})
     receipts = staging.receipts() if receipts is None else receipts
-    with cached(catalog_csv_records(staging.read(receipts), fields)) as records:
-        refused = refused_files(records)
+    with judged_whole(catalog_csv_records(staging.read(receipts), fields)) as (sound_rows, refused):
 
         def load() -> None:
-            sound = receipts.select(*UPLOAD).join(refused, "file_id", "left_anti")
-            versions = checkpoint(latest(sound, ["object_path"], ["landed_at", "file_id"]))
-            rows = lookup_join(records.where("record_no IS NOT NULL"), versions, ["file_id"]).select(*table.columns)
+            sound = lookup_join(receipts.select(*UPLOAD), refused, ["file_id"], "left_anti")
+            versions = SizedLookup(latest(sound, ["object_path"], ["landed_at", "file_id"]))
+            rows = versions.join_onto(sound_rows, ["file_id"]).select(*table.columns)
             if keep_other_paths:
-                rows = rows.union(lookup_join(table.read(), versions.select("object_path"), ["object_path"], "left_anti"))
+                rows = rows.union(versions.join_onto(table.read(), ["object_path"], "left_anti"))
             table.replace(rows)
 
         run_together(namespace.spark, load, lambda: namespace.report(f"{table_name}_refused_files", refused))
@@ -93,8 +85,3 @@ def export_episodes(namespace: Namespace, loads: DataFrame, export_name: str = "
     export = namespace.csv_table(export_name, EXPORTED_EPISODE)
     export.replace(current_rows(loads).select(*EXPORTED_EPISODE))
     return export
-
-
-def episodes_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current episodes as they load back from their CSV export; only empty text changes, to null."""
-    return export_episodes(Namespace.scratch(spark, "exports"), read_table(spark, data_dir, "episode_loads")).read()

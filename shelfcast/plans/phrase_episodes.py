@@ -1,14 +1,12 @@
 """The phrase table: every episode that has been seen with the watched phrase in its name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import WATCHED_PHRASE, names_phrase
-from shelfcast.operators.episodes import current_rows
 from shelfcast.operators.merge import MergeResult, MergeRule, merge_into
 from shelfcast.schemas import EPISODE, EPISODE_DETAILS
-from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_table
+from shelfcast.session import checkpoint, small_frame
 from shelfcast.sources.namespaces import Namespace
 
 ON_EPISODE_ID = MergeRule(on=["id"], update=EPISODE_DETAILS)
@@ -28,18 +26,10 @@ class PhraseTable:
         """Upsert the ``episodes`` that name the phrase, updating every field. Nothing is ever removed."""
         source = checkpoint(episodes.where(names_phrase(self.phrase)).select(*EPISODE))
         result = merge_into(self.table, source, ON_EPISODE_ID)
-        self.namespace.report(f"{self.table_name}_refused_ids", result.conflicts, result.conflict_count)
+        self.namespace.report(f"{self.table_name}_refused_ids", result.conflicts, known_empty=not result.refused)
         return result
 
 
-def phrase_episodes_merge(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
-    """A copy of ``stored_phrase_episodes`` after merging the current episodes that name the phrase."""
-    phrases = PhraseTable(Namespace.scratch(spark, "catalog"), phrase)
-    phrases.table.replace(read_table(spark, data_dir, "stored_phrase_episodes"))
-    phrases.merge(current_rows(read_table(spark, data_dir, "episode_loads")))
-    return phrases.table.read()
-
-
 class RunReplay:
     """Works through catalogue runs in order: replace the episodes table, merge the phrase table, log the run.
 
@@ -66,16 +56,5 @@ class RunReplay:
             self._log_run(run_no, self.phrases.merge(self.episodes.read()).status)
 
     def _log_run(self, run_no: int, status: str) -> None:
-        values = {"run_no": run_no, "status": status, "phrase_table_version": self.phrases.table.version().number}
-        columns = ", ".join(f"CAST(:{name} AS {sql_type}) AS {name}" for name, sql_type in RUN_LOG.items())
-        self.log.append(self.spark.sql(f"SELECT {columns}", values))
-
-
-def phrase_episodes_run_replay(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
-    """The phrase table after replaying all runs of ``episode_loads``, with a restart after the second."""
-    loads = read_table(spark, data_dir, "episode_loads")
-    namespace = Namespace.scratch(spark, "catalog")
-    RunReplay(namespace, phrase).run(loads, stop_after=2)
-    restarted = RunReplay(namespace, phrase)
-    restarted.run(loads)
-    return restarted.phrases.table.read()
+        entry = run_no, status, self.phrases.table.version().number
+        self.log.append(small_frame(self.spark, RUN_LOG, [entry]))

@@ -1,21 +1,25 @@
 """The whole sales job: await the expected workbooks, append them, and merge the four totals tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.deliveries import delivery_status, expected_paths, path_arrivals
 from shelfcast.operators.keyed import latest, lookup_join
-from shelfcast.operators.rollups import ROLLUPS
+from shelfcast.operators.rollups import ROLLUPS, rollups_named
 from shelfcast.plans.totals import ProcedureCall, TotalsTables
-from shelfcast.schemas import SALE, SALES_FACT
-from shelfcast.session import cached, checkpoint, run_together
+from shelfcast.schemas import SALE, SALES_FACT, UPLOAD
+from shelfcast.session import checkpoint, run_together
 from shelfcast.sources.landing import WORKBOOKS, Landing
 from shelfcast.sources.namespaces import Namespace
-from shelfcast.sources.sales_files import refused_files, sound_records
+from shelfcast.sources.sales_files import judged_whole
+from shelfcast.sources.tables import AppendTable
 from shelfcast.sources.workbooks import workbook_records
 
+# Every upload is one load of the sales table.
+LOAD_COLUMNS = {"file_id": "load_id", "object_path": "source_file", "landed_at": "loaded_at"}
+
 
 @dataclass(frozen=True)
 class SalesSettings:
@@ -48,39 +52,42 @@ class SalesJob:
             Namespace(spark, f"{settings.warehouse_folder}/{name}", name)
             for name in (settings.processing_namespace, settings.refined_namespace)
         )
-        self.sales = self.processing.append_table(settings.sales_table, SALES_FACT)
         self.totals = TotalsTables(self.refined, settings.totals_tables)
 
     def run(self, expected_files: DataFrame) -> list[ProcedureCall]:
         """Load the deliveries whose ``expected_files`` have all landed, then merge the totals."""
+        sales = self.processing.append_table(self.settings.sales_table, SALES_FACT)
         receipts = self.landing.receipts()
         deliveries = checkpoint(delivery_status(expected_files, path_arrivals(receipts)))
         ready = deliveries.where("ready_at IS NOT NULL").select("delivery_id")
         ready_paths = lookup_join(expected_paths(expected_files), ready, ["delivery_id"], "left_semi")
         run_together(
             self.spark,
-            lambda: self._load(self._due_uploads(receipts, ready_paths)),
+            lambda: self._load(sales, self._due_uploads(sales, receipts, ready_paths)),
             lambda: self.processing.report("held_deliveries", deliveries.where("ready_at IS NULL").drop("ready_at")),
         )
-        return self.totals.call([rollup.name for rollup in ROLLUPS], self.sales.catalog_name)
+        return self.call(rollup.name for rollup in ROLLUPS)
+
+    def call(self, procedure_names: Iterable[str]) -> list[ProcedureCall]:
+        """Merge the totals chosen by name from the stored sales table; raise ``MissingTableError`` without one."""
+        rollups = rollups_named(procedure_names)
+        return self.totals.merge(self.processing.read(self.settings.sales_table), rollups)
 
-    def _due_uploads(self, receipts: DataFrame, ready_paths: DataFrame) -> DataFrame:
+    def _due_uploads(self, sales: AppendTable, receipts: DataFrame, ready_paths: DataFrame) -> DataFrame:
         """The latest upload of each path to load, chosen before any workbook is opened."""
         paths = ready_paths.select("object_path").distinct()
         if not self.settings.reload_paths:
-            loaded = self.sales.read().selectExpr("source_file AS object_path").distinct()
+            loaded = sales.read().selectExpr("source_file AS object_path").distinct()
             paths = paths.join(loaded, "object_path", "left_anti")
         uploads = latest(receipts, ["object_path"], ["landed_at", "file_id"])
-        return checkpoint(uploads.join(paths, "object_path", "left_semi"))
-
-    def _load(self, uploads: DataFrame) -> None:
-        origins = uploads.selectExpr("file_id", "file_id AS load_id", "object_path AS source_file", "landed_at AS loaded_at")
-        checked = workbook_records(self.landing.read(uploads)).select("file_id", "record_no", "problem", *SALE)
-        with cached(checked) as records:
-            rows = lookup_join(sound_records(records), origins, ["file_id"]).select(*SALES_FACT)
-            unsound = refused_files(records).join(uploads.select("file_id", "object_path"), "file_id")
+        return uploads.join(paths, "object_path", "left_semi")
+
+    def _load(self, sales: AppendTable, uploads: DataFrame) -> None:
+        records = workbook_records(self.landing.read(uploads)).select(*UPLOAD, "record_no", "problem", *SALE)
+        with judged_whole(records, "object_path") as (sound_rows, unsound):
+            rows = sound_rows.withColumnsRenamed(LOAD_COLUMNS).select(*SALES_FACT)
             run_together(
                 self.spark,
-                lambda: self.sales.append(rows),
+                lambda: sales.append(rows),
                 lambda: self.processing.report("unsound_workbooks", unsound),
             )

@@ -1,14 +1,13 @@
 """Rewriting the sales table that blind appends have built: compacting it and removing what came twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sale_rows, units
 from shelfcast.functions.periods import PERIOD, sale_period
-from shelfcast.operators.keyed import latest, lookup_join
-from shelfcast.schemas import SALE, SALES_FACT
+from shelfcast.operators.keyed import SizedLookup, latest
+from shelfcast.schemas import SALES_FACT
 from shelfcast.session import run_together
-from shelfcast.sources.datasets import read_sales
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.tables import Table
 
@@ -30,52 +29,29 @@ def compact_sales(namespace: Namespace, sales: DataFrame, table_name: str = "sal
         lambda: table.draft(sales.select(*SALES_FACT, *sale_period())),
         sales.agg(sale_rows(), units()).first,
     )
-    written = draft.rows.agg(sale_rows(), units()).first()
+    written = draft.read().agg(sale_rows(), units()).first()
     if written != expected:
         raise LossyRewriteError(f"wrote {written.asDict()} from an input of {expected.asDict()}")
     draft.publish()
     return table
 
 
-def sales_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per month folder of the compacted sales table, taken from the written files."""
-    table = compact_sales(Namespace.scratch(spark, "sales"), read_sales(spark, data_dir))
-    return (
-        table.read()
-        .groupBy(*PERIOD)
-        .agg(
-            sale_rows(),
-            F.count_distinct("load_id").alias("load_count"),
-            units(),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )
+def month_folders(compacted: Table) -> DataFrame:
+    """What each month folder of the compacted sales table holds."""
+    load_count, last_loaded_at = F.expr("count(DISTINCT load_id)"), F.max("loaded_at")
+    months = compacted.read().groupBy(*PERIOD)
+    return months.agg(sale_rows(), load_count.alias("load_count"), units(), last_loaded_at.alias("last_loaded_at"))
 
 
 def without_superseded_loads(sales: DataFrame) -> DataFrame:
     """The rows of each file's latest load. A renamed copy is another file and stays."""
     loads = sales.groupBy("source_file", "load_id").agg(F.max("loaded_at").alias("loaded_at"))
-    winners = latest(loads, ["source_file"], ["loaded_at", "load_id"]).drop("loaded_at")
-    return lookup_join(sales, winners, ["source_file", "load_id"], "left_semi")
-
-
-def superseded_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sales table without its superseded loads, and compare each month before and after."""
-    sales = read_sales(spark, data_dir)
-    repaired = Namespace.scratch(spark, "sales").table("sales_fact", SALES_FACT)
-    repaired.replace(without_superseded_loads(sales))
-    return _compare_months(sales, repaired.read())
-
-
-def deduplicated_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each distinct sale row once, whatever load brought it, and compare the month totals."""
-    sales = read_sales(spark, data_dir)
-    distinct = Namespace.scratch(spark, "sales").table("distinct_sales", SALE)
-    distinct.replace(sales.select(*SALE).distinct())
-    return _compare_months(sales, distinct.read()).toDF(*PERIOD, "all_rows", "distinct_rows", "all_qtd", "distinct_qtd")
+    winners = SizedLookup(latest(loads, ["source_file"], ["loaded_at", "load_id"]).drop("loaded_at"))
+    return winners.join_onto(sales, ["source_file", "load_id"], "left_semi")
 
 
-def _compare_months(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+def compare_months(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Each sale month's rows and units before and after a rewrite."""
     old, new = (
         rows.select(*sale_period(), "qtd_venda", F.lit(is_old).alias("is_old"))
         for rows, is_old in ((old_rows, True), (new_rows, False))

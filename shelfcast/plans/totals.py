@@ -1,17 +1,16 @@
 """Keeping the four totals tables: merging fresh totals into them, or rebuilding them together."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.operators.merge import MergeRule, merge_into
-from shelfcast.operators.rollups import IS_REJECTED, ROLLUPS, Rollup, group_sales, rejected_groups, rollups_named
-from shelfcast.session import checkpoint, run_together
+from shelfcast.operators.merge import MergeRule, merge_into, merge_outcomes
+from shelfcast.operators.rollups import IS_REJECTED, ROLLUPS, Rollup, group_sales, rejected_groups, rollups_named, stack
+from shelfcast.session import checkpoint, measured_checkpoint, run_together
 from shelfcast.sources.namespaces import Namespace
-from shelfcast.sources.tables import MissingTableError, Table
+from shelfcast.sources.tables import Draft, MissingTableError, Table
 
 # A merge replaces the quantity and nothing else, so labels stay as they were first inserted.
 ON_ID = MergeRule(on=["id"], update=["qtd_venda"])
@@ -33,20 +32,43 @@ class ProcedureCall(NamedTuple):
     stored_rows: int
 
 
+class FreshTotals:
+    """The groups of some rollups, computed from one scan of the sales and counted on the way."""
+
+    def __init__(self, sales: DataFrame, rollups: Sequence[Rollup]):
+        self.groups, self._counts = measured_checkpoint(
+            group_sales(sales, rollups).drop("sale_rows"),
+            **{rollup.name: f"count_if({rollup.owns_row})" for rollup in rollups},
+            **{f"{rollup.name}_rejected": f"count_if({rollup.owns_row} AND {IS_REJECTED})" for rollup in rollups},
+        )
+
+    def group_count(self, rollup: Rollup) -> int:
+        """How many groups the rollup has, rejected ones included."""
+        return self._counts[rollup.name]
+
+    def rejected_count(self, rollup: Rollup) -> int:
+        """How many of the rollup's groups have joined digits that are no bigint."""
+        return self._counts[f"{rollup.name}_rejected"]
+
+
 class TotalsTables:
     """The totals tables of a namespace, called ``<rollup>_totals`` unless ``table_names`` renames them.
 
     Beside each table lie two reports: ``<table>_rejected_groups``, whose joined digits are no bigint,
-    and ``<table>_refused_ids``, for which its last merge was refused.
+    and ``<table>_refused_ids``, for which its last merge was refused. With ``by_year`` the monthly tables
+    are stored by sale year, and a merge reads and writes only the years that it is given.
     """
 
-    def __init__(self, namespace: Namespace, table_names: Mapping[str, str] | None = None):
+    def __init__(self, namespace: Namespace, table_names: Mapping[str, str] | None = None, by_year: bool = False):
+        self.spark = namespace.spark
         self.namespace = namespace
         self.table_names = {rollup.name: f"{rollup.name}_totals" for rollup in ROLLUPS} | dict(table_names or {})
+        self.by_year = by_year
 
     def table(self, rollup: Rollup) -> Table:
         """One of the tables, created if absent."""
-        return self.namespace.table(self.table_names[rollup.name], rollup.columns)
+        partition_by = ["ano_venda"] if self.by_year and rollup.by_month else []
+        return self.namespace.table(self.table_names[rollup.name], rollup.columns, partition_by)
 
     def stacked(self) -> DataFrame:
         """The rows of all four stored tables, told apart by ``rollup_name``."""
@@ -55,63 +77,74 @@ class TotalsTables:
     def call(self, procedure_names: Iterable[str], sales_table: str) -> list[ProcedureCall]:
         """Merge the totals that are chosen by name from a sales table or view in the Spark catalog."""
         rollups = rollups_named(procedure_names)
-        spark = self.namespace.spark
-        if not spark.catalog.tableExists(sales_table):
+        if not self.spark.catalog.tableExists(sales_table):
             raise MissingTableError(f"the sales table {sales_table} does not exist")
-        return self.merge(spark.table(sales_table), rollups)
+        return self.merge(self.spark.table(sales_table), rollups)
 
     def merge(self, sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> list[ProcedureCall]:
-        """Merge the totals of ``sales``, which must be all sales so far: totals replace, they do not add.
+        """Merge the totals of ``sales``. Totals replace instead of adding, so each group needs all its sales so far.
 
         The sales are scanned once and the tables are merged side by side. A refusal leaves its table
         unchanged and does not stop the others.
         """
-        groups = checkpoint(group_sales(sales, rollups).drop("sale_rows"))
-        return run_together(self.namespace.spark, *(partial(self._merge, rollup, groups) for rollup in rollups))
+        fresh = FreshTotals(sales, rollups)
+        return run_together(self.spark, *(partial(self._merge, rollup, fresh) for rollup in rollups))
+
+    def merge_holding_conflicts(self, sales: DataFrame, rollup: Rollup) -> DataFrame:
+        """Merge every unambiguous total and quarantine the rest as ``<table>_held_rows``, instead of refusing all.
+
+        Returns the stored and the held rows with their ``outcome``.
+        """
+        table, fresh = self.table(rollup), FreshTotals(sales, [rollup])
+        outcomes = checkpoint(merge_outcomes(table.read(), rollup.table_rows(fresh.groups), ON_ID))
+        run_together(
+            self.spark,
+            lambda: table.replace(outcomes.where("outcome <> 'held'").drop("outcome")),
+            lambda: self._report(rollup, "held_rows", outcomes.where("outcome = 'held'").drop("outcome")),
+            lambda: self._report_rejected(rollup, fresh),
+        )
+        return outcomes
 
     def rebuild(self, sales: DataFrame) -> None:
         """Replace all four tables from one scan of ``sales``; none is replaced unless they agree."""
-        spark = self.namespace.spark
-        groups = checkpoint(group_sales(sales).drop("sale_rows"))
-        drafts = run_together(spark, *(partial(self._draft, rollup, groups) for rollup in ROLLUPS))
-        written = stack({rollup: draft.rows for rollup, draft in zip(ROLLUPS, drafts, strict=True)})
-        require_equal_grand_totals(written.unionByName(groups.where(IS_REJECTED).drop("id_text")))
-        run_together(spark, *(draft.publish for draft in drafts))
-
-    def _merge(self, rollup: Rollup, groups: DataFrame) -> ProcedureCall:
-        result, rejected = run_together(
-            self.namespace.spark,
-            lambda: merge_into(self.table(rollup), rollup.table_rows(groups), ON_ID),
-            lambda: self._report_rejected(rollup, groups),
+        fresh = FreshTotals(sales, ROLLUPS)
+        drafts = run_together(self.spark, *(partial(self._draft, rollup, fresh) for rollup in ROLLUPS))
+        written = stack({rollup: draft.read() for rollup, draft in zip(ROLLUPS, drafts, strict=True)})
+        require_equal_grand_totals(written.unionByName(fresh.groups.where(IS_REJECTED).drop("id_text")))
+        run_together(self.spark, *(draft.publish for draft in drafts))
+
+    def _merge(self, rollup: Rollup, fresh: FreshTotals) -> ProcedureCall:
+        result, _ = run_together(
+            self.spark,
+            lambda: merge_into(self.table(rollup), rollup.table_rows(fresh.groups), ON_ID),
+            lambda: self._report_rejected(rollup, fresh),
         )
-        self.namespace.report(f"{self.table_names[rollup.name]}_refused_ids", result.conflicts, result.conflict_count)
+        self._report(rollup, "refused_ids", result.conflicts, known_empty=not result.refused)
         return ProcedureCall(
             rollup_name=rollup.name,
             status=result.status,
-            source_groups=result.source_rows + rejected,
-            rejected_groups=rejected,
+            source_groups=fresh.group_count(rollup),
+            rejected_groups=fresh.rejected_count(rollup),
             updated_rows=result.updated_rows,
             inserted_rows=result.inserted_rows,
-            stored_rows=result.stored_rows,
+            stored_rows=result.updated_rows + result.inserted_rows + result.kept_rows,
         )
 
-    def _draft(self, rollup: Rollup, groups: DataFrame):
-        self._report_rejected(rollup, groups)
-        return self.table(rollup).draft(rollup.table_rows(groups))
-
-    def _report_rejected(self, rollup: Rollup, groups: DataFrame) -> int:
-        rejected = rejected_groups(groups).where(F.col("rollup_name") == rollup.name)
-        return self.namespace.report(f"{self.table_names[rollup.name]}_rejected_groups", rejected)
+    def _draft(self, rollup: Rollup, fresh: FreshTotals) -> Draft:
+        self._report_rejected(rollup, fresh)
+        return self.table(rollup).draft(rollup.table_rows(fresh.groups))
 
+    def _report_rejected(self, rollup: Rollup, fresh: FreshTotals) -> None:
+        rejected = rejected_groups(fresh.groups).where(rollup.owns_row)
+        self._report(rollup, "rejected_groups", rejected, known_empty=fresh.rejected_count(rollup) == 0)
 
-def stack(tables: Mapping[Rollup, DataFrame]) -> DataFrame:
-    """The rows of several totals tables in one frame, told apart by ``rollup_name``."""
-    return reduce(DataFrame.unionByName, (rollup.stackable(rows) for rollup, rows in tables.items()))
+    def _report(self, rollup: Rollup, subject: str, findings: DataFrame, known_empty: bool = False) -> None:
+        self.namespace.report(f"{self.table_names[rollup.name]}_{subject}", findings, known_empty)
 
 
 def require_equal_grand_totals(stacked: DataFrame) -> None:
     """Raise ``TotalsDisagreeError`` unless the quantities of all four rollups add up to the same."""
-    sums = (f"sum(qtd_venda) FILTER (WHERE rollup_name = '{rollup.name}') AS {rollup.name}" for rollup in ROLLUPS)
+    sums = (f"sum(qtd_venda) FILTER (WHERE {rollup.owns_row}) AS {rollup.name}" for rollup in ROLLUPS)
     grand_totals = stacked.selectExpr(*sums).first()
     if len(set(grand_totals)) > 1:
         raise TotalsDisagreeError(f"grand totals differ: {grand_totals.asDict()}")

@@ -1,28 +1,28 @@
-"""Looking after the brand-month table beyond plain merges: a dry run, a repair and a partial refresh."""
+"""Looking after totals tables beyond plain merges: a dry run, a repair, and refreshes of single years."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import heaviest, units
-from shelfcast.functions.periods import before, sale_year, sold_in_years
-from shelfcast.operators.partitions import in_partitions, touched_partitions
-from shelfcast.operators.rollups import BRAND_MONTH, group_sales
-from shelfcast.sources.datasets import read_sales, read_table
-from shelfcast.sources.namespaces import Namespace
+from shelfcast.functions.periods import sale_year, sold_in_years
+from shelfcast.operators.partitions import touched_partitions
+from shelfcast.operators.rollups import BRAND_MONTH, Rollup, group_sales
+from shelfcast.plans.totals import ProcedureCall, TotalsTables
 from shelfcast.sources.tables import Table
 
 YEARLY_TOTALS = {name: sql_type for name, sql_type in BRAND_MONTH.columns.items() if name != "id"}
 
 
-def brand_month_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging fresh totals into ``stored_brand_month`` would do to each id. Nothing is written.
+def preview_merge(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """What merging the totals in ``source`` would do to each non-null id of a totals table.
 
     The ``action`` is 'insert', 'stale' (no sales back the id any more), 'conflict' (the merge would be
     refused), 'same' or 'update'.
     """
-    stored = read_table(spark, data_dir, "stored_brand_month").selectExpr("id", "qtd_venda", "true AS is_stored")
-    source = group_sales(read_sales(spark, data_dir, "id_marca", "data_venda"), [BRAND_MONTH])
-    sides = stored.union(source.selectExpr("id", "qtd_venda", "false")).where("id IS NOT NULL")
+    stored_side = stored.selectExpr("id", "qtd_venda", "true AS is_stored")
+    sides = stored_side.union(source.selectExpr("id", "qtd_venda", "false")).where("id IS NOT NULL")
     ids = sides.groupBy("id").agg(
         F.expr("count_if(is_stored) AS stored_rows"),
         F.expr("count_if(NOT is_stored) AS source_groups"),
@@ -63,13 +63,6 @@ def sync_brand_month(table: Table, sales: DataFrame) -> DataFrame:
     )
 
 
-def brand_month_full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that repair a copy of ``stored_brand_month``."""
-    table = Namespace.scratch(spark, "totals").table("brand_month_totals", BRAND_MONTH.columns)
-    table.replace(read_table(spark, data_dir, "stored_brand_month"))
-    return sync_brand_month(table, read_sales(spark, data_dir, "id_marca", "data_venda"))
-
-
 def yearly_totals(sales: DataFrame) -> DataFrame:
     """Units per brand, label and month, without the joined-digits id."""
     return group_sales(sales, [BRAND_MONTH]).select(*YEARLY_TOTALS)
@@ -87,10 +80,11 @@ def refresh_touched_years(table: Table, sales: DataFrame, new_sales: DataFrame)
     return years
 
 
-def touched_years_refresh(spark: SparkSession, data_dir: str, new_from: str = "2019-12-01") -> DataFrame:
-    """Brand-month totals after taking in the loads since ``new_from``; ``refreshed`` marks rewritten years."""
-    sales, is_old = read_sales(spark, data_dir), before("loaded_at", new_from)
-    table = Namespace.scratch(spark, "totals").table("brand_month_by_year", YEARLY_TOTALS, ["ano_venda"])
-    table.replace(yearly_totals(sales.where(is_old)))
-    years = refresh_touched_years(table, sales, sales.where(~is_old))
-    return table.read().withColumn("refreshed", in_partitions("ano_venda", years))
+def merge_touched_years(
+    totals: TotalsTables, rollups: Sequence[Rollup], sales: DataFrame, new_sales: DataFrame
+) -> list[ProcedureCall]:
+    """Merge into monthly tables the totals of those years of all ``sales`` in which ``new_sales`` fall."""
+    if not all(rollup.by_month for rollup in rollups):
+        raise ValueError("totals over all time cannot be merged from single years")
+    years = touched_partitions(new_sales.select(sale_year()), "ano_venda")
+    return totals.merge(sales.where(sold_in_years(years)), rollups)

@@ -1,14 +1,12 @@
 """Loading workbooks without a delivery gate: each path once ever, or whatever rows can be saved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import units
-from shelfcast.functions.periods import before
-from shelfcast.operators.keyed import earliest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, earliest, lookup_join
 from shelfcast.schemas import SALE, UPLOAD
 from shelfcast.session import cached, checkpoint
-from shelfcast.sources.datasets import read_file_table
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.workbooks import workbook_records
 
@@ -37,13 +35,15 @@ class WorkbookLoader:
     def append_new(self, uploads: DataFrame) -> DataFrame | None:
         """The first half of a run: append the rows and return the outcomes to record, if anything is new."""
         handled = self.handled.read()
-        pending = uploads.join(handled.select("file_id"), "file_id", "left_anti")
-        if pending.isEmpty():
+        unhandled = lookup_join(uploads.select(*UPLOAD), handled, ["file_id"], "left_anti")
+        pending = SizedLookup(unhandled, uploads="count(*)")
+        if not pending.metrics["uploads"]:
             return None
-        with cached(workbook_records(pending).select(*UPLOADED_SALE, "problem")) as records:
-            outcomes = checkpoint(self._outcomes(pending, records, handled))
-            due = outcomes.where("status = 'loaded' AND is_new").select("file_id")
-            rows = lookup_join(records.where("sheet_row IS NOT NULL"), due, ["file_id"], "left_semi")
+        workbooks = pending.join_onto(uploads.select("file_id", "file_bytes"), ["file_id"], "left_semi")
+        with cached(workbook_records(workbooks).select(*UPLOADED_SALE, "problem")) as records:
+            outcomes = checkpoint(self._outcomes(pending.rows, records, handled))
+            due = SizedLookup(outcomes.where("status = 'loaded' AND is_new").select("file_id"))
+            rows = due.join_onto(records.where("sheet_row IS NOT NULL"), ["file_id"], "left_semi")
             self.sales.append(rows.drop("problem"))
         return outcomes.drop("is_new")
 
@@ -53,12 +53,13 @@ class WorkbookLoader:
         return self.handled.read().join(stored, "file_id", "left").fillna({"stored_rows": 0})
 
     def _outcomes(self, pending: DataFrame, records: DataFrame, handled: DataFrame) -> DataFrame:
+        """Each pending upload's ``status``, and whether it ``is_new`` or has its rows stored already."""
         unrecorded = self.sales.read_after(max(self.handled.version().last_batch, 0))
         facts = records.selectExpr("file_id", "problem IS NULL AS is_sound", "true AS is_new").union(
             unrecorded.selectExpr("file_id", "true", "false")
         )
         verdicts = facts.groupBy("file_id").agg(*(F.bool_and(name).alias(name) for name in ("is_sound", "is_new")))
-        uploads = pending.select(*UPLOAD).join(verdicts, "file_id")
+        uploads = pending.join(verdicts, "file_id")
         # A path goes to the upload on record, else to one whose rows are stored, else to the earliest.
         claims = uploads.where("is_sound").selectExpr(*UPLOAD, "if(is_new, 3, 2) AS precedence")
         on_record = handled.where("status = 'loaded'").selectExpr("file_id", "object_path", "1 AS precedence")
@@ -69,32 +70,14 @@ class WorkbookLoader:
         return judged.selectExpr("file_id", "object_path", f"{status} AS status", "is_new")
 
 
-def sales_job_restart(spark: SparkSession, data_dir: str, stopped_on: str = "2020-02-01") -> DataFrame:
-    """Rehearse the worst stop, between appending and recording, and account for every upload afterwards.
-
-    The first run sees the uploads before ``stopped_on``. A new loader then restarts from stored state
-    over all uploads, and a third run finds nothing to do.
-    """
-    uploads = read_file_table(spark, data_dir, "workbook_files")
-    namespace = Namespace.scratch(spark, "sales")
-    WorkbookLoader(namespace).append_new(uploads.where(before("landed_at", stopped_on)))
-    restarted = WorkbookLoader(namespace)
-    restarted.run(uploads)
-    restarted.run(uploads)
-    return restarted.account()
-
-
 def salvage_rows(namespace: Namespace, uploads: DataFrame) -> DataFrame:
     """The good rows of every readable upload, even of those that a strict load would refuse.
 
     Bad rows go to the quarantine ``bad_workbook_rows`` with their file, sheet row and raw values.
     """
-    records = workbook_records(uploads).where("size(header_faults) = 0 AND sheet_row IS NOT NULL")
-    rows = checkpoint(records.selectExpr(*UPLOADED_SALE, "problem", "if(problem IS NULL, NULL, raw) AS raw"))
-    namespace.report("bad_workbook_rows", rows.where("problem IS NOT NULL").select("file_id", "sheet_row", "problem", "raw.*"))
+    records = workbook_records(uploads.select("file_id", "file_bytes"))
+    data_rows = records.where("size(header_faults) = 0 AND sheet_row IS NOT NULL")
+    rows = checkpoint(data_rows.selectExpr(*UPLOADED_SALE, "problem", "if(problem IS NULL, NULL, raw) AS raw"))
+    bad_rows = rows.where("problem IS NOT NULL").select("file_id", "sheet_row", "problem", "raw.*")
+    namespace.report("bad_workbook_rows", bad_rows)
     return rows.where("problem IS NULL").select(*UPLOADED_SALE)
-
-
-def workbook_rows_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sale rows that can be saved from ``workbook_files``."""
-    return salvage_rows(Namespace.scratch(spark, "sales"), read_file_table(spark, data_dir, "workbook_files"))

@@ -1,51 +1 @@
-"""Analyses of the sales and the catalogue. Each is a function of ``(spark, data_dir)``."""
-
-from shelfcast.reports.brands import (
-    brand_identity_groups,
-    brand_label_history,
-    brand_running_totals,
-    brand_share_of_line,
-    brand_year_over_year,
-)
-from shelfcast.reports.catalog import (
-    episode_run_changes,
-    episode_version_history,
-    search_rank_changes,
-    show_release_profile,
-)
-from shelfcast.reports.mentions import brand_mentions_by_month, current_phrase_episodes, sales_around_mentions
-from shelfcast.reports.totals import (
-    late_sales_restatement,
-    line_brand_concentration,
-    sales_by_brand_month,
-    sales_by_line_brand,
-    sales_by_line_month,
-    sales_by_month,
-    sales_rollups_one_pass,
-    sales_subtotals,
-    top_lines_per_month,
-)
-
-__all__ = [
-    "brand_identity_groups",
-    "brand_label_history",
-    "brand_mentions_by_month",
-    "brand_running_totals",
-    "brand_share_of_line",
-    "brand_year_over_year",
-    "current_phrase_episodes",
-    "episode_run_changes",
-    "episode_version_history",
-    "late_sales_restatement",
-    "line_brand_concentration",
-    "sales_around_mentions",
-    "sales_by_brand_month",
-    "sales_by_line_brand",
-    "sales_by_line_month",
-    "sales_by_month",
-    "sales_rollups_one_pass",
-    "sales_subtotals",
-    "search_rank_changes",
-    "show_release_profile",
-    "top_lines_per_month",
-]
+"""Analyses of the sales and the catalogue, from frames to frames. ``queries`` runs them on a data folder."""

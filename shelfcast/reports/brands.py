@@ -4,41 +4,48 @@ The windows here run over one brand's months after summing, so a brand with a th
 them no more than any other.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import heaviest, sale_rows, sum_or_zero, units
+from shelfcast.functions.nulls import filled
 from shelfcast.functions.periods import month_number, sale_period, sale_year
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.keyed import lookup_join
 from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_sales
 
 
-def brand_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_year_over_year(sales: DataFrame) -> DataFrame:
     """Each brand's month beside the calendar month before and the same month a year earlier."""
-    months = read_sales(spark, data_dir, "id_marca", "data_venda").groupBy("id_marca", *sale_period()).agg(units())
+    months = sales.where(filled("id_marca", "data_venda")).groupBy("id_marca", *sale_period()).agg(units())
     calendar = Window.partitionBy("id_marca").orderBy("month_no")
     earlier = {
         name: F.max("qtd_venda").over(calendar.rangeBetween(-distance, -distance))
         for name, distance in (("prev_month_qtd", 1), ("prev_year_qtd", 12))
     }
     growth = F.expr("if(prev_year_qtd > 0, (double(qtd_venda) - prev_year_qtd) / prev_year_qtd, NULL)")
-    return months.withColumn("month_no", month_number()).withColumns(earlier).withColumn("yoy_growth", growth).drop("month_no")
+    compared = months.withColumn("month_no", month_number()).withColumns(earlier).drop("month_no")
+    return compared.withColumn("yoy_growth", growth)
 
 
-def brand_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_running_totals(sales: DataFrame) -> DataFrame:
     """All twelve months of every year in which a brand sold, with year-to-date and trailing twelve-month units."""
-    years = (
-        read_sales(spark, data_dir, "id_marca", "data_venda")
+    calendar = F.array(*(F.expr(f"max(if(mes_venda = {month}, qtd_venda, NULL))") for month in range(1, 13)))
+    months = (
+        sales.where(filled("id_marca", "data_venda"))
         .groupBy("id_marca", *sale_period())
         .agg(sum_or_zero("qtd_venda").alias("qtd_venda"))
         .repartition("id_marca")
         .groupBy("id_marca", "ano_venda")
-        .agg(F.array(*(F.expr(f"max(if(mes_venda = {month}, qtd_venda, NULL))") for month in range(1, 13))).alias("months"))
-    )
-    months = years.select("id_marca", "ano_venda", F.posexplode("months").alias("offset", "sold")).selectExpr(
-        "id_marca", "ano_venda", "offset + 1L AS mes_venda", "sold IS NOT NULL AS has_sales", "coalesce(sold, 0) AS qtd_venda"
+        .agg(calendar.alias("calendar"))
+        .select("id_marca", "ano_venda", F.posexplode("calendar").alias("offset", "sold"))
+        .selectExpr(
+            "id_marca",
+            "ano_venda",
+            "offset + 1L AS mes_venda",
+            "sold IS NOT NULL AS has_sales",
+            "coalesce(sold, 0) AS qtd_venda",
+        )
     )
     year_so_far = Window.partitionBy("id_marca", "ano_venda").orderBy("mes_venda")
     twelve_months = Window.partitionBy("id_marca").orderBy(month_number()).rangeBetween(-11, 0)
@@ -47,10 +54,10 @@ def brand_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def brand_share_of_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_share_of_line(sales: DataFrame) -> DataFrame:
     """Per year, each brand's share of a product line and that line's share of the brand."""
-    sales = read_sales(spark, data_dir, "data_venda", "qtd_venda")
-    pairs = checkpoint(sales.groupBy(sale_year(), "id_linha", "id_marca").agg(units()))
+    counted = sales.where(filled("data_venda", "qtd_venda"))
+    pairs = checkpoint(counted.groupBy(sale_year(), "id_linha", "id_marca").agg(units()))
     shares = pairs
     # A line may carry every brand, so the divisors are joined on instead of taken from a window.
     for share, member in (("share_of_line", "id_linha"), ("share_of_brand", "id_marca")):
@@ -60,10 +67,10 @@ def brand_share_of_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares
 
 
-def brand_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_label_history(sales: DataFrame) -> DataFrame:
     """A brand dimension with validity periods: a version starts whenever a month's usual label changes."""
     months = (
-        read_sales(spark, data_dir, "id_marca", "marca", "data_venda")
+        sales.where(filled("id_marca", "marca", "data_venda"))
         .groupBy("id_marca", F.trunc("data_venda", "month").alias("month"), "marca")
         .agg(sale_rows())
         .groupBy("id_marca", "month")
@@ -80,13 +87,13 @@ def brand_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.select("id_marca", "version_no", "marca", "valid_from", valid_to.alias("valid_to"), "month_count")
 
 
-def brand_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_identity_groups(sales: DataFrame) -> DataFrame:
     """Groups of brand ids that are connected through shared labels, with the units of each whole group.
 
     Each id is linked to the smallest id of its label, so a label shared by n ids gives n links, not n².
     """
-    spellings = read_sales(spark, data_dir, "id_marca").groupBy("id_marca", F.trim("marca").alias("label")).agg(units())
-    spellings = checkpoint(spellings)
+    branded = sales.where(filled("id_marca"))
+    spellings = checkpoint(branded.groupBy("id_marca", F.trim("marca").alias("label")).agg(units()))
     labelled = spellings.where("label <> ''")
     first_ids = labelled.groupBy("label").agg(F.min("id_marca").alias("first_id"))
     roots = smallest_connected(lookup_join(labelled, first_ids, ["label"]).select("id_marca", "first_id"))

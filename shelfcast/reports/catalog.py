@@ -1,27 +1,25 @@
 """How the podcast catalogue changes from run to run and from search to search."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import heaviest
+from shelfcast.functions.keys import shortened
 from shelfcast.operators.episodes import current_rows, episode_timeline, standing_rows
 from shelfcast.operators.ordered import with_previous
 from shelfcast.schemas import EPISODE_DETAILS, SEARCH_REQUEST
 from shelfcast.session import checkpoint
-from shelfcast.sources.datasets import read_file_table, read_table
-from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.replies import listed_show_ids, parse_searches
 
 
-def episode_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_run_changes(loads: DataFrame) -> DataFrame:
     """The change feed that replace loads discard: episodes added, removed or edited since a show's previous run."""
     differing = ", ".join(f"if(details.{name} <=> prev_details.{name}, NULL, '{name}')" for name in EPISODE_DETAILS)
-    compared = episode_timeline(read_table(spark, data_dir, "episode_loads")).withColumns(
-        {
-            "on_arrival": F.expr("CASE WHEN prev_details IS NULL THEN 'added' WHEN details <> prev_details THEN 'edited' END"),
-            "edits": F.expr(f"if(prev_details IS NULL, NULL, concat_ws(',', {differing}))"),
-            "afterwards": F.expr("if(next_details IS NULL, 'removed', NULL)"),
-        }
+    compared = episode_timeline(loads.withColumn("description", shortened("description"))).selectExpr(
+        "*",
+        "CASE WHEN prev_details IS NULL THEN 'added' WHEN details <> prev_details THEN 'edited' END AS on_arrival",
+        f"if(prev_details IS NULL, NULL, concat_ws(',', {differing})) AS edits",
+        "if(next_details IS NULL, 'removed', NULL) AS afterwards",
     )
     changes = compared.selectExpr(
         "show_id",
@@ -45,22 +43,13 @@ def episode_versions(loads: DataFrame) -> DataFrame:
     )
 
 
-def episode_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ``episode_versions`` of ``episode_loads`` as a table and return it."""
-    versions = episode_versions(read_table(spark, data_dir, "episode_loads"))
-    history = Namespace.scratch(spark, "catalog").table("episode_history", dict(versions.dtypes))
-    history.replace(versions)
-    return history.read()
-
-
-def show_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def show_release_profile(loads: DataFrame) -> DataFrame:
     """Each show's current catalogue in one row: size, listening time, main language and release rhythm.
 
     The window and the median see a show's distinct release days, which the calendar bounds.
     """
-    loads = read_table(spark, data_dir, "episode_loads").drop("name", "description", "type", "loaded_at")
     tallies = checkpoint(
-        standing_rows(current_rows(loads))
+        standing_rows(current_rows(loads.drop("name", "description", "type", "loaded_at")))
         .groupBy("show_id", "language", "release_date")
         .agg(
             F.count("*").alias("episode_count"),
@@ -89,13 +78,16 @@ def show_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(rhythms, "show_id", "left")
 
 
-def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_rank_changes(searches: DataFrame) -> DataFrame:
     """Shows that entered, left or moved within a search's first page since its previous usable reply."""
-    replies = parse_searches(read_file_table(spark, data_dir, "search_replies")).where("usable")
+    replies = parse_searches(searches).where("usable")
     listings = checkpoint(replies.select(*SEARCH_REQUEST, listed_show_ids()))
     pairs = with_previous(listings, ["search_text"], ["fetched_at", "reply_id"], "show_ids", "old_ids")
     places = pairs.where("old_ids IS NOT NULL").selectExpr(
-        "reply_id", "search_text", "size(old_ids) AS old_size", "posexplode(concat(old_ids, show_ids)) AS (offset, show_id)"
+        "reply_id",
+        "search_text",
+        "size(old_ids) AS old_size",
+        "posexplode(concat(old_ids, show_ids)) AS (offset, show_id)",
     )
     ranks = (
         places.where("show_id IS NOT NULL")

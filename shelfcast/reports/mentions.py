@@ -1,59 +1,60 @@
 """Where the two halves meet: episodes that name a brand or the watched phrase, beside the sales of that time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sum_or_zero, units
+from shelfcast.functions.nulls import filled
 from shelfcast.functions.text import WATCHED_PHRASE, names_phrase
 from shelfcast.operators.episodes import current_rows
 from shelfcast.operators.keyed import lookup_join
 from shelfcast.operators.substrings import contained_labels
-from shelfcast.schemas import EPISODE
-from shelfcast.session import checkpoint, run_together
-from shelfcast.sources.datasets import read_sales, read_table
+from shelfcast.operators.unions import union_sizes
+from shelfcast.session import checkpoint
 
 
-def current_phrase_episodes(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
-    """The current episodes whose name holds the phrase exactly: what the phrase merge would be given."""
-    return current_rows(read_table(spark, data_dir, "episode_loads")).where(names_phrase(phrase)).select("show_id", *EPISODE)
-
-
-def brand_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_mentions_by_month(loads: DataFrame, sales: DataFrame) -> DataFrame:
     """Per brand and month, the current episodes whose name holds any of its labels, and the units it sold."""
-    sales = read_sales(spark, data_dir, "id_marca")
-    sale_months = sales.groupBy("id_marca", "marca", F.trunc("data_venda", "month").alias("release_month")).agg(units())
-    names = _dated_episodes(spark, data_dir).selectExpr(
-        "name AS text", "trunc(release_date, 'month') AS release_month", "id", "show_id"
+    sale_months = checkpoint(
+        sales.where(filled("id_marca"))
+        .groupBy("id_marca", "marca", F.trunc("data_venda", "month").alias("release_month"))
+        .agg(units())
     )
-    sale_months, names = run_together(spark, lambda: checkpoint(sale_months), lambda: checkpoint(names))
-
-    brand_labels = sale_months.where("trim(marca) <> ''").selectExpr("marca AS label", "id_marca").distinct()
-    labelled = lookup_join(names, contained_labels(names, brand_labels), ["text"])
-    mentions = (
-        lookup_join(labelled.drop("text"), brand_labels, ["label"])
-        .groupBy("id_marca", "release_month")
-        .agg(F.count_distinct("id").alias("episode_count"), F.count_distinct("show_id").alias("show_count"))
+    labels = checkpoint(sale_months.where("trim(marca) <> ''").selectExpr("marca AS label", "id_marca").distinct())
+    names = _dated_episodes(loads).selectExpr("name AS text", "release_date", "id", "show_id")
+    mentions = contained_labels(names, labels).selectExpr(
+        "label AS set_name",
+        "trunc(release_date, 'month') AS release_month",
+        "stack(2, 'episode', id, 'show', show_id) AS (counted, member)",
+    )
+    counts = (
+        union_sizes(mentions, labels.toDF("set_name", "owner"), per=["release_month", "counted"])
+        .groupBy(F.col("owner").alias("id_marca"), "release_month")
+        .agg(
+            F.expr("sum(size) FILTER (WHERE counted = 'episode') AS episode_count"),
+            F.expr("sum(size) FILTER (WHERE counted = 'show') AS show_count"),
+        )
     )
     sold = sale_months.groupBy("id_marca", "release_month").agg(units())
-    return mentions.join(sold, ["id_marca", "release_month"], "left")
+    return counts.join(sold, ["id_marca", "release_month"], "left")
 
 
-def sales_around_mentions(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE, days: int = 7) -> DataFrame:
+def sales_around_mentions(loads: DataFrame, sales: DataFrame, phrase: str = WATCHED_PHRASE, days: int = 7) -> DataFrame:
     """Each line's units in the ``days`` before, and from, every day on which an episode named the phrase.
 
     Both sides are reduced to days first and each release day lists the days around it, which turns the
     range join into an equi-join with a fixed fan-out.
     """
     releases = (
-        _dated_episodes(spark, data_dir)
+        _dated_episodes(loads)
         .where(names_phrase(phrase))
         .groupBy("release_date")
         .agg(F.count_distinct("id").alias("episode_count"))
         .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
         .withColumn("data_venda", F.date_add("release_date", "offset"))
     )
-    sales = read_sales(spark, data_dir, "id_linha", "data_venda", "qtd_venda")
-    line_days = sales.groupBy("data_venda", "id_linha").agg(units())
+    counted = sales.where(filled("id_linha", "data_venda", "qtd_venda"))
+    line_days = counted.groupBy("data_venda", "id_linha").agg(units())
     return (
         lookup_join(line_days, releases, ["data_venda"])
         .groupBy("release_date", "id_linha", "episode_count")
@@ -64,6 +65,5 @@ def sales_around_mentions(spark: SparkSession, data_dir: str, phrase: str = WATC
     )
 
 
-def _dated_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    episodes = current_rows(read_table(spark, data_dir, "episode_loads"))
-    return episodes.where("id IS NOT NULL AND release_date IS NOT NULL AND name IS NOT NULL")
+def _dated_episodes(loads: DataFrame) -> DataFrame:
+    return current_rows(loads).where(filled("id", "release_date", "name"))

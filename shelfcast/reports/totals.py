@@ -1,57 +1,22 @@
 """Units sold along the three dimensions of a sale: brand, product line and time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import heaviest, sale_rows, sum_or_zero, units
+from shelfcast.functions.nulls import filled
 from shelfcast.functions.periods import PERIOD, period_level, sale_period
 from shelfcast.operators.ordered import running_sums
-from shelfcast.operators.rollups import (
-    BRAND_MONTH,
-    IS_REJECTED,
-    LINE_BRAND,
-    LINE_MONTH,
-    MONTH,
-    STACKED,
-    Rollup,
-    group_sales,
-)
-from shelfcast.sources.datasets import read_sales
 
 
-def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh units per month, as a merge would be given them. Nothing is stored."""
-    return _fresh_totals(read_sales(spark, data_dir), MONTH)
-
-
-def sales_by_line_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh units per product line and brand, as a merge would be given them. Nothing is stored."""
-    return _fresh_totals(read_sales(spark, data_dir), LINE_BRAND)
-
-
-def sales_by_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh units per brand and month, as a merge would be given them. Nothing is stored."""
-    return _fresh_totals(read_sales(spark, data_dir), BRAND_MONTH)
-
-
-def sales_by_line_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh units per product line and month, as a merge would be given them. Nothing is stored."""
-    return _fresh_totals(read_sales(spark, data_dir), LINE_MONTH)
-
-
-def sales_rollups_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four fresh totals from one scan, stacked under ``rollup_name``. Nothing is stored."""
-    return group_sales(read_sales(spark, data_dir)).where(f"NOT {IS_REJECTED}").select(*STACKED)
-
-
-def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_subtotals(sales: DataFrame) -> DataFrame:
     """Rows and units with or without brand, with or without line, and by month, by year or over all time.
 
     ``by_brand``, ``by_line`` and ``period_level`` tell a subtotal from a group whose key is really null.
     The twelve groupings expand the month detail, not the sales.
     """
     keys = ["id_marca", "id_linha", *PERIOD]
-    detail = read_sales(spark, data_dir).groupBy("id_marca", "id_linha", *sale_period()).agg(sale_rows(), units())
+    detail = sales.groupBy("id_marca", "id_linha", *sale_period()).agg(sale_rows(), units())
     groupings = [
         [*brand, *line, *period]
         for brand in (["id_marca"], [])
@@ -68,10 +33,10 @@ def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return subtotals.select("by_brand", "by_line", "period_level", *keys, "sale_rows", "qtd_venda")
 
 
-def top_lines_per_month(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def top_lines_per_month(sales: DataFrame, top: int = 3) -> DataFrame:
     """The best-selling lines of each month, ties included, each with the brand that sold most of it."""
-    sales = read_sales(spark, data_dir, "id_linha", "data_venda", "qtd_venda")
-    brands = sales.groupBy(*sale_period(), "id_linha", "id_marca").agg(units())
+    counted = sales.where(filled("id_linha", "data_venda", "qtd_venda"))
+    brands = counted.groupBy(*sale_period(), "id_linha", "id_marca").agg(units())
     lines = brands.groupBy(*PERIOD, "id_linha").agg(
         units(),
         heaviest("id_marca", "qtd_venda").alias("top_id_marca"),
@@ -84,10 +49,10 @@ def top_lines_per_month(spark: SparkSession, data_dir: str, top: int = 3) -> Dat
     )
 
 
-def line_brand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_brand_concentration(sales: DataFrame) -> DataFrame:
     """Line-brand pairs with positive units, ranked, with the running share that shows how few make up most sales."""
-    sales = read_sales(spark, data_dir, "id_linha", "id_marca", "qtd_venda")
-    pairs = sales.groupBy("id_linha", "id_marca").agg(units()).where("qtd_venda > 0")
+    counted = sales.where(filled("id_linha", "id_marca", "qtd_venda"))
+    pairs = counted.groupBy("id_linha", "id_marca").agg(units()).where("qtd_venda > 0")
     ranked = running_sums(
         pairs,
         per=[],
@@ -98,10 +63,10 @@ def line_brand_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr(*pairs.columns, "pair_rank", "running_qtd", "running_qtd / all_qtd AS running_share")
 
 
-def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_sales_restatement(sales: DataFrame) -> DataFrame:
     """How each line's month total grew as its rows arrived: one row per sale month and month of loading."""
     arrivals = (
-        read_sales(spark, data_dir, "data_venda")
+        sales.where(filled("data_venda"))
         .groupBy(
             "id_linha",
             F.trunc("data_venda", "month").alias("sale_month"),
@@ -121,7 +86,3 @@ def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         known.alias("known_qtd"),
         F.when(final > 0, known / final).alias("known_share"),
     )
-
-
-def _fresh_totals(sales: DataFrame, rollup: Rollup) -> DataFrame:
-    return rollup.table_rows(group_sales(sales, [rollup]))

@@ -19,6 +19,14 @@ SALE = {
     "qtd_venda": "bigint",
 }
 SALES_FACT = {"load_id": "bigint", "source_file": "string", "loaded_at": "timestamp_ntz", **SALE}
+BRAND_MONTH_TOTALS = {
+    "id": "bigint",
+    "id_marca": "bigint",
+    "marca": "string",
+    "mes_venda": "bigint",
+    "ano_venda": "bigint",
+    "qtd_venda": "bigint",
+}
 EXPECTED_FILES = {"delivery_id": "bigint", "input_name": "string", "object_path": "string"}
 
 UPLOAD = {"file_id": "bigint", "object_path": "string", "landed_at": "timestamp_ntz"}
@@ -46,6 +54,19 @@ PAGE_REQUEST = {
     "fetched_at": "timestamp_ntz",
 }
 
+INPUT_TABLES = {
+    "expected_files": EXPECTED_FILES,
+    "workbook_files": {**UPLOAD, "file_bytes": "binary"},
+    "sales_csv_files": {**UPLOAD, "body": "string"},
+    "sales_fact": SALES_FACT,
+    "stored_brand_month": BRAND_MONTH_TOTALS,
+    "search_replies": {**SEARCH_REQUEST, "body": "string"},
+    "episode_pages": {**PAGE_REQUEST, "body": "string"},
+    "catalog_csv_files": {**UPLOAD, "kind": "string", "body": "string"},
+    "episode_loads": EPISODE_LOADS,
+    "stored_phrase_episodes": EPISODE,
+}
+
 
 class SchemaMismatchError(ValueError):
     """A table or a frame has other columns or types than were declared for it."""

@@ -3,13 +3,19 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shelfcast.schemas import Columns, ddl
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +30,16 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A reply that repeats a key is still JSON: the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Sketches are kept per line and month; with the default of 128 groups a task would sort its sales instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Stream state grows with the catalogue, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every batch of a stream runs the same plans; these two let their generated code be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -63,19 +79,36 @@ def unique_name(stem: str) -> str:
     return f"{stem}_{uuid.uuid4().hex[:12]}"
 
 
+def small_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
+    """A few ``rows``, such as log entries, as a frame that needs no Python tasks to be read."""
+    schema = StructType.fromDDL(ddl(columns))
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """``frame``, and SQL aggregates that its first action computes on the way instead of in a pass of their own."""
+    observation = Observation()
+    return frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, where losing an executor cannot harm it."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def measured_checkpoint(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``checkpoint`` of ``frame``, and the values of SQL aggregates over its rows."""
+    frame, observation = observed(frame, **metrics)
+    return checkpoint(frame), observation.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``frame`` now and hold it on the executors while several writes read it."""
-    frame.persist()
+    """Hold ``frame`` on the executors from its first action until the block ends; lost parts are recomputed."""
     try:
-        frame.count()
-        yield frame
+        yield frame.persist()
     finally:
         frame.unpersist()
 

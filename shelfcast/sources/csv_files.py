@@ -22,6 +22,13 @@ FIELD_AFTER_COMMA = rf",({_FIELD})"
 EMPTY_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
 ENDS_IN_OPEN_QUOTE = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 
+CATALOG_PARSERS = {
+    "string": lambda text: text,
+    "bigint": parse_integer,
+    "date": parse_release_date,
+    "boolean": parse_boolean,
+}
+
 
 def split_records(body: Column) -> Column:
     """The records of a file as written, without line ends, blank lines or byte order mark."""
@@ -85,12 +92,11 @@ def sales_csv_records(files: DataFrame) -> DataFrame:
 
 def catalog_csv_records(files: DataFrame, columns: Columns) -> DataFrame:
     """Show or episode files as checked records. The header is skipped and ``columns`` go by position."""
-    parsers = {"bigint": parse_integer, "date": parse_release_date, "boolean": parse_boolean, "string": lambda text: text}
     raw = F.expr("struct(" + ", ".join(f"get(cells, {index}) AS {name}" for index, name in enumerate(columns)) + ")")
     return (
         csv_rows(csv_files(files).drop("header"))
         .withColumn("raw", raw)
-        .withColumns({name: parsers[sql_type](F.col(f"raw.{name}")) for name, sql_type in columns.items()})
+        .withColumns({name: CATALOG_PARSERS[sql_type](F.col(f"raw.{name}")) for name, sql_type in columns.items()})
         .select("file_id", "record_no", *columns, _record_problem(F.lit(len(columns)), columns).alias("problem"))
     )
 

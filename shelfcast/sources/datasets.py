@@ -1,7 +1,9 @@
-"""The input tables of the reports, audits and models, found by name in a data folder."""
+"""The input tables of the named queries, found by name in a data folder and read under their declared columns."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.schemas import INPUT_TABLES, ddl
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import StoredTable
 
 # Below this many stored bytes per core, a table has too few row groups to give every core one.
@@ -10,23 +12,28 @@ SMALL_TABLE_BYTES_PER_CORE = 32 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that a job keeps at ``data_dir/name``, or else the Parquet data at ``data_dir/name.parquet``."""
-    stored = StoredTable.find(spark, f"{data_dir}/{name}")
-    return stored.read() if stored else spark.read.parquet(f"{data_dir}/{name}.parquet")
+    if stored := StoredTable.find(spark, f"{data_dir}/{name}"):
+        return stored.read()
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_sales(spark: SparkSession, data_dir: str, *filled: str) -> DataFrame:
-    """The rows of ``sales_fact`` in which none of the ``filled`` columns is null."""
-    sales = read_table(spark, data_dir, "sales_fact")
-    return sales.where(" AND ".join(f"{name} IS NOT NULL" for name in filled)) if filled else sales
+def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``sales_fact``."""
+    return read_table(spark, data_dir, "sales_fact")
+
+
+def read_episode_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``episode_loads``."""
+    return read_table(spark, data_dir, "episode_loads")
 
 
 def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that holds one whole file per row, keyed by its first column.
+    """The Parquet data at ``data_dir/name.parquet``, which holds one whole file per row, keyed by its first column.
 
     Parsing costs far more than the stored size suggests, so a small table is dealt out to all cores.
     A large one has enough splits of its own and is not shuffled.
     """
-    files = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    stored_bytes = int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return files.repartition(cores, files.columns[0]) if stored_bytes < cores * SMALL_TABLE_BYTES_PER_CORE else files
+    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if Folder(spark, data_dir).byte_count(f"{name}.parquet") < cores * SMALL_TABLE_BYTES_PER_CORE:
+        return files.repartition(cores, files.columns[0])
+    return files

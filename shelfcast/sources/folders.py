@@ -36,6 +36,10 @@ class Folder:
         found = self._system.globStatus(self._child(pattern))
         return self._relative(found[-1]) if found else None
 
+    def byte_count(self, name: str) -> int:
+        """The size of a file, or of everything in a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

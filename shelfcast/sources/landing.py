@@ -1,14 +1,14 @@
 """Landing and staging folders: whole files as they arrived, each with a receipt.
 
-``files/`` holds one file per upload or reply, named by its id. ``receipts/`` is a Parquet table that says
-where each came from and when. A receipt is committed only after its file is complete.
+``files/<month of arrival>/`` holds one file per upload or reply, named by its id. ``receipts/`` is a Parquet
+table that says where each came from and when. A receipt is committed only after its file is complete.
 """
 
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.keyed import lookup_join
+from shelfcast.operators.keyed import SizedLookup, lookup_join
 from shelfcast.schemas import PAGE_REQUEST, SEARCH_REQUEST, UPLOAD, Columns, ddl
 from shelfcast.sources.folders import Folder
 
@@ -29,7 +29,7 @@ RECEIPTS_PER_BATCH = 1024
 
 @dataclass(frozen=True)
 class FileKind:
-    """What a folder holds. The first of the ``described_by`` columns is a file's unique bigint id."""
+    """What a folder holds. The columns it is ``described_by`` begin with a unique bigint id and end with a time."""
 
     extension: str
     described_by: Columns
@@ -41,6 +41,11 @@ class FileKind:
         """The column that names a file."""
         return next(iter(self.described_by))
 
+    @property
+    def month_folder(self) -> str:
+        """SQL for the name of a file's subfolder: its month of arrival as YYYY-MM."""
+        return f"left(string({list(self.described_by)[-1]}), 7)"
+
     @property
     def receipt_schema(self) -> str:
         """The schema of the receipts."""
@@ -70,27 +75,51 @@ class Landing:
         """
         receipt = StructType.fromDDL(self.kind.receipt_schema)
         write = partial(_write_files, f"{self.folder.uri}/files", self.kind, to_arrow_schema(receipt))
-        receipts = files.select(*self.kind.described_by, self.kind.content_column).mapInArrow(write, receipt)
-        receipts.write.parquet(self.folder / "receipts", mode="append")
+        month = f"{self.kind.month_folder} AS month"
+        pieces = files.selectExpr(*self.kind.described_by, self.kind.content_column, month)
+        pieces.mapInArrow(write, receipt).write.parquet(self.folder / "receipts", mode="append")
+
+    def take_in(self, path: str) -> int:
+        """Land the workbooks or CSV files that senders have newly left under an ordinary folder; return how many.
+
+        ``object_path`` is the path below that folder. The id follows from it and the modification time, so
+        a file that is overwritten counts as a new upload. Files that are still empty are not picked up.
+        """
+        dropped = self._dropped_files(Folder(self.spark, path))
+        new = SizedLookup(
+            self.not_landed(dropped.select("file_id", "modificationTime")),
+            files="count(*)",
+            oldest="min(unix_micros(modificationTime))",
+        )
+        if new.metrics["files"]:
+            # The scan opens no file that is older than this.
+            recent = dropped.where(f"modificationTime >= timestamp_micros({new.metrics['oldest']})")
+            self.put(new.join_onto(recent, ["file_id"], "left_semi"))
+        return new.metrics["files"]
 
     def not_landed(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` that have no receipt here yet."""
-        return lookup_join(files, self.receipts().select(self.kind.id_column), [self.kind.id_column], "left_anti")
+        return lookup_join(files, self.receipts(), [self.kind.id_column], "left_anti")
 
     def receipts(self) -> DataFrame:
         """One row per landed file, without opening any."""
         return self.spark.read.schema(self.kind.receipt_schema).parquet(self.folder / "receipts")
 
     def read(self, receipts: DataFrame | None = None) -> DataFrame:
-        """The files of the given ``receipts``, by default all, with their content."""
-        receipts = self.receipts() if receipts is None else receipts
-        contents = self._contents(self.spark.read.format("binaryFile").load(self.folder / "files"))
-        return self._with_empty_files(contents.join(receipts, self.kind.id_column).drop("byte_count"), receipts)
+        """The files of the given ``receipts``, by default all, with their content. Other months are not listed."""
+        wanted = SizedLookup(
+            self.receipts() if receipts is None else receipts,
+            months=f"concat_ws(' ', collect_set({self.kind.month_folder}))",
+        )
+        folders = [self.folder / f"files/{month}" for month in wanted.metrics["months"].split()]
+        contents = self._contents(self.spark.read.format("binaryFile").schema(BINARY_FILE).load(folders))
+        files = wanted.join_onto(contents, [self.kind.id_column]).drop("byte_count")
+        return self._with_empty_files(files, wanted.rows)
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the id and the content of each file that lands."""
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE)
-        files = reader.load(self.folder / "files", **batch_limit(max_files_per_batch))
+        files = reader.load(self.folder / "files", recursiveFileLookup=True, **batch_limit(max_files_per_batch))
         return self._with_empty_files(self._contents(files), self.watch_receipts())
 
     def watch_receipts(self) -> DataFrame:
@@ -109,46 +138,42 @@ class Landing:
         empty = receipts.where("byte_count = 0").withColumn(self.kind.content_column, nothing)
         return files.unionByName(empty.select(*files.columns))
 
+    def _dropped_files(self, folder: Folder) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*.{self.kind.extension}")
+        object_path = f"substr(path, {len(folder.path) + 2})"
+        return reader.load(folder.path, recursiveFileLookup=True).selectExpr(
+            f"shiftrightunsigned(xxhash64({object_path}, modificationTime), 1) AS file_id",
+            f"{object_path} AS object_path",
+            "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
+            f"CAST(content AS {self.kind.content_type}) AS {self.kind.content_column}",
+            "modificationTime",
+        )
+
 
 def batch_limit(max_files_per_batch: int | None) -> dict[str, int]:
     """Options for a file stream; files beyond the limit wait for the next batch."""
     return {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
 
 
-def dropped_files(spark: SparkSession, path: str, kind: FileKind) -> DataFrame:
-    """The workbooks or CSV files that senders left under an ordinary folder, ready for ``Landing.put``.
-
-    ``object_path`` is the path below the folder. The id follows from that and the modification time, so
-    a file that is overwritten counts as a new upload. Files that are still empty are not picked up.
-    """
-    folder = Folder(spark, path)
-    files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{kind.extension}")
-    object_path = F.substr("path", F.lit(len(folder.path) + 2))
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64(object_path, "modificationTime"), 1).alias("file_id"),
-        object_path.alias("object_path"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at"),
-        F.col("content").cast(kind.content_type).alias(kind.content_column),
-    )
-
-
 def _write_files(
     uri: str, kind: FileKind, receipt: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Runs in a task. Each file gets its name only when it is whole, so a repeated task does no harm."""
-    system, folder = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+    system, root = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+    make_folder = cache(system.create_dir)
 
-    def write(file_id: int, pieces: Iterable[dict]) -> dict:
-        draft = f"{folder}/_draft_{uuid.uuid4().hex}"
+    def write(month: str, file_id: int, pieces: Iterable[dict]) -> dict:
+        make_folder(f"{root}/{month}")
+        draft = f"{root}/{month}/_draft_{uuid.uuid4().hex}"
         byte_count = 0
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             for piece in pieces:
                 content = piece.pop(kind.content_column)
                 byte_count += stream.write(content.encode() if isinstance(content, str) else content)
-        system.move(draft, f"{folder}/{file_id}.{kind.extension}")
+        system.move(draft, f"{root}/{month}/{file_id}.{kind.extension}")
         return piece | {"byte_count": byte_count}
 
     rows = (row for batch in batches for row in batch.to_pylist())
-    receipts = (write(file_id, pieces) for file_id, pieces in groupby(rows, itemgetter(kind.id_column)))
+    receipts = (write(*name, pieces) for name, pieces in groupby(rows, itemgetter("month", kind.id_column)))
     for some in batched(receipts, RECEIPTS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), receipt)

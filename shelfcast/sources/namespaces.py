@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import Columns
-from shelfcast.session import scratch_folder
+from shelfcast.session import observed, scratch_folder
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import AppendTable, CsvTable, MissingTableError, StoredTable, Table, sql_text
 
@@ -28,7 +29,7 @@ class Namespace:
         self.name = name
         if name:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(name)} LOCATION {sql_text(self.folder.path)}")
-            location = spark.catalog.getDatabase(_quoted(name)).locationUri
+            location = unquote(spark.catalog.getDatabase(_quoted(name)).locationUri)
             if location != self.folder.path:
                 raise ValueError(f"namespace {name} is kept at {location}, not at {self.folder.path}")
 
@@ -58,19 +59,19 @@ class Namespace:
             raise MissingTableError(f"there is no table at {self.folder / name}")
         return table.read()
 
-    def report(self, name: str, findings: DataFrame, count: int | None = None) -> int:
+    def report(self, name: str, findings: DataFrame, known_empty: bool = False) -> None:
         """Keep what the latest run could not use as the table ``name``, and warn if there is any.
 
-        Returns the number of findings; pass it as ``count`` if it is known already.
+        ``findings`` that are ``known_empty`` are not computed.
         """
         table = Table(self.spark, self.folder / name, dict(findings.dtypes)).create_if_absent()
-        count = findings.count() if count is None else count
-        if count:
-            table.replace(findings)
-            log.warning("%s: %d, listed in %s", name.replace("_", " "), count, table.folder.path)
-        else:
+        if known_empty:
             table.clear()
-        return count
+            return
+        findings, observation = observed(findings, findings="count(*)")
+        table.replace(findings)
+        if count := observation.get["findings"]:
+            log.warning("%s: %d, listed in %s", name.replace("_", " "), count, table.folder.path)
 
     def _catalog_name(self, table: str) -> str | None:
         return f"{_quoted(self.name)}.{_quoted(table)}" if self.name else None

@@ -5,14 +5,17 @@ typed columns and ``problem``, which is null for a good row. A file without data
 with a null ``record_no``, so that every file gets a verdict. A file is sound if it has no problem.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import parse_day, parse_integer
-from shelfcast.operators.keyed import earliest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, earliest
 from shelfcast.schemas import SALE
+from shelfcast.session import cached
 
 HEADER_NAMES = [name.upper() for name in SALE]
 
@@ -51,13 +54,21 @@ def misfit_problem(columns: Mapping[str, str]) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-def refused_files(records: DataFrame) -> DataFrame:
-    """One row per unsound file among checked ``records``, with its first ``problem`` and that ``record_no``."""
-    problems = records.where("problem IS NOT NULL").select("file_id", "record_no", "problem")
-    return earliest(problems, ["file_id"], ["record_no"])
+class Verdicts(NamedTuple):
+    """The data rows of the sound files, and one row per unsound file with its first ``problem`` and ``record_no``."""
 
+    sound_rows: DataFrame
+    refused_files: DataFrame
 
-def sound_records(records: DataFrame) -> DataFrame:
-    """The data rows of the sound files among checked ``records``: a file counts whole or not at all."""
-    unsound = records.where("problem IS NOT NULL").select("file_id").distinct()
-    return lookup_join(records.where("record_no IS NOT NULL"), unsound, ["file_id"], "left_anti")
+
+@contextmanager
+def judged_whole(records: DataFrame, *reported: str) -> Iterator[Verdicts]:
+    """Accept or refuse each file among checked ``records`` whole. Within the block, no file is parsed twice.
+
+    ``reported`` names further columns to keep for the refused files.
+    """
+    with cached(records):
+        problems = records.where("problem IS NOT NULL").select("file_id", *reported, "record_no", "problem")
+        refused = SizedLookup(earliest(problems, ["file_id"], ["record_no"]))
+        data_rows = records.where("record_no IS NOT NULL")
+        yield Verdicts(refused.join_onto(data_rows, ["file_id"], "left_anti"), refused.rows)

@@ -14,7 +14,7 @@ from functools import partial
 from http.client import HTTPException
 from itertools import batched
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def http_get(url: str, token: str) -> Reply:
     except urllib.error.HTTPError as error:
         pause = error.headers.get("Retry-After", "")
         return Reply(error.code, error.read().decode(errors="replace"), int(pause) if pause.isdecimal() else None)
-    except (OSError, HTTPException) as error:
+    except (OSError, HTTPException, UnicodeError) as error:
         return error_reply(NO_ANSWER, str(error))
 
 
@@ -89,7 +89,7 @@ class CatalogService:
 
     def get(self, url: str) -> str:
         """The body at ``url``, after pausing and trying again while the service is busy."""
-        if urlsplit(url)[:2] != urlsplit(self.base_url)[:2]:
+        if not url.startswith(urljoin(self.base_url, "/")):
             return error_reply(421, "the link leaves the service, so it was not sent the token").body
         reply = self.transport(url, self.token)
         for retry in range(self.attempts - 1):

@@ -128,7 +128,8 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> str:
         """Write ``rows`` to a subfolder that is not yet part of the table, and return its name."""
         require_columns(dict(rows.dtypes), self.columns, f"rows for {self.folder.path}")
-        rows = rows.select(*self.columns)
+        if rows.columns != list(self.columns):
+            rows = rows.select(*self.columns)
         if self.partition_by:
             # Few files per partition, while a large partition is still written by many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -158,6 +159,14 @@ class StoredTable:
         raise NotImplementedError
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Written rows, which ``read`` gives back, that enter their table once ``publish`` is called."""
+
+    read: Callable[[], DataFrame]
+    publish: Callable[[], None]
+
+
 class Table(StoredTable):
     """A table that is replaced, whole or partition by partition.
 
@@ -169,23 +178,32 @@ class Table(StoredTable):
         self._change(batch_id, lambda _: [self._write(rows)])
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the files of all others as they are."""
-
-        def overlay(folders: list[str]) -> list[str]:
-            leaves = [leaf for name in [*folders, self._write(rows)] for leaf in self._partition_folders(name)]
-            return sorted({leaf.partition("/")[2]: leaf for leaf in leaves}.values())
+        """Replace the partitions that occur in ``rows`` and leave the files of all others as they are.
 
-        self._change(batch_id, overlay)
+        An unpartitioned table is one partition.
+        """
+        self._change(batch_id, lambda folders: self._overlay(folders, self._write(rows)))
 
     def clear(self) -> None:
         """Make the table empty."""
         if self.version().folders:
             self._change(None, lambda _: [])
 
-    def draft(self, rows: DataFrame) -> "Draft":
+    def draft(self, rows: DataFrame, keep_other_partitions: bool = False) -> Draft:
         """Write a replacement that can be checked before any reader sees it."""
         name = self._write(rows)
-        return Draft(self._read([name]), publish=lambda: self._change(None, lambda _: [name]))
+
+        def new_folders(folders: list[str]) -> list[str]:
+            return self._overlay(folders, name) if keep_other_partitions else [name]
+
+        return Draft(read=lambda: self._read([name]), publish=lambda: self._change(None, new_folders))
+
+    def _overlay(self, folders: list[str], written: str) -> list[str]:
+        """The partition folders of ``written``, and those among ``folders`` for which it has none."""
+        if not self.partition_by:
+            return [written]
+        leaves = [leaf for name in [*folders, written] for leaf in self._partition_folders(name)]
+        return sorted({leaf.partition("/")[2]: leaf for leaf in leaves}.values())
 
     def _partition_folders(self, name: str) -> list[str]:
         return [name] if "/" in name else self.folder.find(name + "/*=*" * len(self.partition_by))
@@ -200,14 +218,6 @@ class Table(StoredTable):
         ]
 
 
-@dataclass(frozen=True)
-class Draft:
-    """Written rows that replace their table once ``publish`` is called."""
-
-    rows: DataFrame
-    publish: Callable[[], None]
-
-
 class CsvTable(Table):
     """A table kept as UTF-8 CSV files with a header, for tools that cannot read Parquet."""
 

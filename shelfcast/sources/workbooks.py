@@ -1,14 +1,19 @@
-"""Reading many xlsx workbooks at once. Each task unzips its own; nothing is shuffled."""
+"""Reading many xlsx workbooks at once. Each task unzips its own; nothing is shuffled.
+
+The readers take uploads with a ``file_id`` and ``file_bytes``. All columns but the bytes are passed through.
+"""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.parsing import parse_day_number
-from shelfcast.schemas import SALE
+from shelfcast.schemas import SALE, ddl
 from shelfcast.sources.csv_files import csv_field
 from shelfcast.sources.sales_files import (
     header_faults,
@@ -21,29 +26,31 @@ from shelfcast.sources.xlsx import first_sheet
 
 ROWS_PER_CHUNK = 4096
 
-_ROW = pa.struct({"sheet_row": pa.int64(), "cells": pa.list_(pa.string()), "is_number": pa.list_(pa.bool_())})
-_CHUNK = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "from_1904": pa.bool_(),
-        "records_before": pa.int64(),
-        "rows": pa.list_(_ROW),
-    }
-)
+CHUNK = {
+    "header": "array<string>",
+    "from_1904": "boolean",
+    "records_before": "bigint",
+    "rows": "array<struct<sheet_row: bigint, cells: array<string>, is_number: array<boolean>>>",
+}
 
 
 def sheet_chunks(uploads: DataFrame) -> DataFrame:
-    """The first sheet of each upload (``file_id``, ``file_bytes``), as chunks of data rows beside its header.
+    """The first sheet of each upload, as consecutive chunks of data rows beside its header.
 
     Every upload gives at least one chunk. Its ``header`` is null if it does not open.
     """
-    return uploads.select("file_id", "file_bytes").mapInArrow(_unpack, from_arrow_schema(_CHUNK))
+    schema = StructType.fromDDL(ddl(_passed_through(uploads) | CHUNK))
+    return uploads.mapInArrow(partial(_unpack, to_arrow_schema(schema)), schema)
 
 
 def workbook_records(uploads: DataFrame) -> DataFrame:
     """The uploads as checked records (see ``sales_files``), with ``sheet_row``, ``raw`` and ``header_faults``."""
-    cells = _sheet_rows(sheet_chunks(uploads).select("*", header_positions(), header_faults().alias("header_faults")))
+    rows = (
+        sheet_chunks(uploads)
+        .select("*", header_positions(), header_faults().alias("header_faults"))
+        .select("*", F.posexplode_outer("rows").alias("offset", "row"))
+        .selectExpr("*", "records_before + offset + 1 AS record_no", "row.*")
+    )
     typed = typed_sale_cells()
     day_number = parse_day_number(F.col("raw.data_venda"), F.col("from_1904"))
     is_day_number = F.expr("get(is_number, positions.data_venda)")
@@ -52,67 +59,64 @@ def workbook_records(uploads: DataFrame) -> DataFrame:
         F.when(F.isnull("header_faults"), "cannot_open")
         .when(F.isnull("positions"), "header")
         .otherwise(misfit_problem(SALE))
+        .alias("problem")
     )
     return (
-        cells.select("*", raw_sale_cells())
+        rows.select("*", raw_sale_cells())
         .withColumns(typed)
-        .select("file_id", "record_no", "sheet_row", *SALE, problem.alias("problem"), "raw", "header_faults")
+        .select(*_passed_through(uploads), "record_no", "sheet_row", *SALE, problem, "raw", "header_faults")
     )
 
 
-def workbook_csv_records(uploads: DataFrame) -> DataFrame:
-    """The uploads as CSV text: ``file_id``, ``record_no`` (0 is the header) and ``csv_record``, in order.
+def workbook_csv_text(uploads: DataFrame) -> DataFrame:
+    """The uploads that open as CSV text: consecutive rows whose ``body`` values make up one file each.
 
     All columns up to the header's last are kept as they are, except that day numbers under DATA_VENDA
-    become dates. An upload that does not open gives one null record, an empty sheet one empty record.
+    become dates. An empty sheet gives an empty body.
     """
 
-    def field(name, index):
-        cell = F.get("cells", index)
-        is_day_number = (name == "DATA_VENDA") & F.get("is_number", index)
-        day = F.when(is_day_number, parse_day_number(cell, F.col("from_1904")).cast("string"))
-        return csv_field(F.coalesce(day, cell))
-
-    header_row = "named_struct('sheet_row', NULL, 'cells', header, 'is_number', NULL)"
-    chunks = sheet_chunks(uploads).withColumns(
-        {
-            "rows": F.expr(f"if(records_before = 0, concat(array({header_row}), rows), rows)"),
-            "records_before": F.expr("if(records_before = 0, -1, records_before)"),
-        }
-    )
-    record = F.array_join(F.transform("header", field), ",", "")
-    return _sheet_rows(chunks).select("file_id", "record_no", record.alias("csv_record"))
+    def line(fields: Column) -> Column:
+        return F.concat(F.array_join(fields, ",", ""), F.lit("\n"))
+
+    def data_line(row: Column) -> Column:
+        def field(name: Column, index: Column) -> Column:
+            cell = F.get(row["cells"], index)
+            is_day_number = (name == "DATA_VENDA") & F.get(row["is_number"], index)
+            day = F.when(is_day_number, parse_day_number(cell, F.col("from_1904")).cast("string"))
+            return csv_field(F.coalesce(day, cell))
+
+        return line(F.transform("header", field))
+
+    header_line = F.when(F.expr("records_before = 0 AND size(header) > 0"), line(F.transform("header", csv_field)))
+    body = F.concat_ws("", header_line, F.transform("rows", data_line))
+    return sheet_chunks(uploads).where("header IS NOT NULL").select(*_passed_through(uploads), body.alias("body"))
 
 
-def _sheet_rows(chunks: DataFrame) -> DataFrame:
-    kept = [name for name in chunks.columns if name != "rows"]
-    numbered = chunks.select(*kept, F.posexplode_outer("rows").alias("offset", "row"))
-    return numbered.selectExpr(*kept, "records_before + offset + 1 AS record_no", "row.*")
+def _passed_through(uploads: DataFrame) -> dict[str, str]:
+    return {name: sql_type for name, sql_type in uploads.dtypes if name != "file_bytes"}
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunks, waiting_rows = [], 0
-    for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"], strict=True):
-            for chunk in _chunks(file_id, content.as_py()):
-                chunks.append(chunk)
-                waiting_rows += 1 + len(chunk["rows"])
-                if waiting_rows >= ROWS_PER_CHUNK:
-                    yield pa.RecordBatch.from_pylist(chunks, _CHUNK)
-                    chunks, waiting_rows = [], 0
+    for upload in (row for batch in batches for row in batch.to_pylist()):
+        for chunk in _chunks(upload.pop("file_bytes")):
+            chunks.append(upload | chunk)
+            waiting_rows += 1 + len(chunk["rows"])
+            if waiting_rows >= ROWS_PER_CHUNK:
+                yield pa.RecordBatch.from_pylist(chunks, schema)
+                chunks, waiting_rows = [], 0
     if chunks:
-        yield pa.RecordBatch.from_pylist(chunks, _CHUNK)
+        yield pa.RecordBatch.from_pylist(chunks, schema)
 
 
-def _chunks(file_id: int, content: bytes) -> Iterator[dict]:
+def _chunks(content: bytes) -> Iterator[dict]:
     sheet = first_sheet(content)
     if sheet is None or not sheet.rows:
-        yield {"file_id": file_id, "header": None if sheet is None else [], "records_before": 0, "rows": []}
+        yield {"header": None if sheet is None else [], "records_before": 0, "rows": []}
         return
     header, *data = sheet.rows
     for start in range(0, max(len(data), 1), ROWS_PER_CHUNK):
         yield {
-            "file_id": file_id,
             "header": header.cells,
             "from_1904": sheet.from_1904,
             "records_before": start,

@@ -4,6 +4,7 @@ Cells come out as text. Finding columns, typing and validating are left to Spark
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -17,7 +18,21 @@ from xml.etree import ElementTree
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+XML_BLOCK_BYTES = 1 << 16
+
+# What damaged bytes raise. They are in memory, so even an OSError comes from a decompressor.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -46,7 +61,7 @@ def first_sheet(content: bytes) -> Sheet | None:
             tab = {key.rpartition("}")[2]: value for key, value in book.findall("{*}sheets/{*}sheet")[0].items()}
             strings = []
             if "sharedStrings" in parts:
-                strings = [_text(item, prefix) for item, prefix in _elements(archive, parts["sharedStrings"], "si")]
+                strings = [_text(item) for item in _children(archive, parts["sharedStrings"], "{*}sst")]
             from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
             return Sheet(list(_rows(archive, parts[tab["id"]], strings)), from_1904)
     except DAMAGE:
@@ -63,32 +78,39 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return related
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Stream the elements called ``name``, each with its namespace prefix, without keeping the tree."""
-    ending = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of the element at ``path``. Each is dropped from the tree once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element, element.tag.removesuffix(name)
-                element.clear()
+        while block := stream.read(XML_BLOCK_BYTES):
+            parser.feed(block)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
 def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[SheetRow]:
     column_index = cache(_column_index)
     number = 0
-    for count, (row, prefix) in enumerate(_elements(archive, part, "row"), start=1):
+    for count, row in enumerate(_children(archive, part, "*/{*}sheetData"), start=1):
         number = int(row.get("r", number + 1))
         if not 0 < number <= MAX_ROWS or count > MAX_ROWS:
             raise ValueError("no sheet has such a row")
+        namespace = row.tag.removesuffix("row")
+        value_tag = namespace + "v"
         cells, is_number, column = [], [], -1
-        for cell in row.findall(prefix + "c"):
-            address = cell.get("r")
+        for cell in row.findall(namespace + "c"):
+            address, kind, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
             column = column_index(address.rstrip("0123456789")) if address else column + 1
-            if value := _value(cell, prefix, strings):
-                gap = column + 1 - len(cells)
-                cells += [None] * gap
-                is_number += [False] * gap
-                cells[column], is_number[column] = value, cell.get("t", "n") == "n"
+            if value := stored if kind == "n" else _cell_text(cell, kind, stored, strings):
+                while len(cells) <= column:
+                    cells.append(None)
+                    is_number.append(False)
+                cells[column], is_number[column] = value, kind == "n"
         if cells:
             yield SheetRow(number, cells, is_number)
 
@@ -100,11 +122,10 @@ def _column_index(letters: str) -> int:
     return index
 
 
-def _value(cell: ElementTree.Element, prefix: str, strings: list[str]) -> str | None:
-    """A cell's text or stored digits; a formula gives its stored result."""
-    kind, stored = cell.get("t"), cell.findtext(prefix + "v")
+def _cell_text(cell: ElementTree.Element, kind: str, stored: str | None, strings: list[str]) -> str | None:
+    """The text of a cell that is no number; a formula gives its ``stored`` result."""
     if kind == "inlineStr":
-        return "".join(_text(item, prefix) for item in cell.findall(prefix + "is"))
+        return "".join(_text(item) for item in cell if item.tag.endswith("is"))
     if not stored:
         return None
     if kind == "s":
@@ -114,7 +135,10 @@ def _value(cell: ElementTree.Element, prefix: str, strings: list[str]) -> str |
     return stored.partition("T")[0] if kind == "d" else stored
 
 
-def _text(item: ElementTree.Element, prefix: str) -> str:
+def _text(item: ElementTree.Element) -> str:
     """Plain text, or rich text with its runs joined; pronunciation hints are left out."""
-    text = "".join(holder.findtext(prefix + "t", "") for holder in (item, *item.findall(prefix + "r")))
-    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    namespace = item.tag[: item.tag.find("}") + 1]
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as loads, uploads and pages arrive.
 
-No row is ever too late for these jobs, so they use no watermark, and their state is the stored tables
-themselves. Arrival order, batch boundaries, restarts and replayed batches do not change their results.
+No row is ever too late for these jobs, so they use no watermark. Arrival order, batch boundaries, restarts
+and replayed batches do not change their results.
 """

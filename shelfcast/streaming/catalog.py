@@ -1,27 +1,24 @@
 """Jobs on the streams of episode loads and landed episode pages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.text import WATCHED_PHRASE, names_phrase
-from shelfcast.operators.crawls import (
-    ADDRESSES,
-    CRAWL,
-    combine_addresses,
-    completion_times,
-    crawl_addresses,
-    crawl_status,
-)
+from shelfcast.operators.crawls import ADDRESSES, CRAWL, combine_addresses, crawl_addresses, crawl_progress
 from shelfcast.operators.keyed import earliest, latest, lookup_join
 from shelfcast.schemas import EPISODE, EPISODE_LOADS
-from shelfcast.session import cached, run_together
+from shelfcast.session import cached, checkpoint, run_together
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.replies import parse_pages
 from shelfcast.streaming.jobs import BucketedTable, StreamJob
 
 DEFAULT_BUCKETS = 4
+BY_LOADING = ["loaded_at", "row_id"]
 
 PHRASE_VERSION = {**EPISODE, "run_no": "bigint", "row_id": "bigint"}
-SIGHTING = {name: EPISODE_LOADS[name] for name in ("id", "show_id", "run_no", "name", "release_date", "loaded_at", "row_id")}
+SIGHTING = {
+    name: EPISODE_LOADS[name] for name in ("id", "show_id", "run_no", "name", "release_date", "loaded_at", "row_id")
+}
 CRAWL_PROGRESS = {
     "show_id": "string",
     "crawl_id": "bigint",
@@ -51,11 +48,8 @@ class PhraseStream(StreamJob):
             return latest(stored.unionByName(changes), ["id"], ["run_no", "row_id"])
 
         with cached(batch.where(names_phrase(self.phrase))) as rows:
-            run_together(
-                self.spark,
-                lambda: self.versions.fold(rows.where("id IS NOT NULL").select(*PHRASE_VERSION), newest, batch_id),
-                lambda: self.without_id.append(rows.where("id IS NULL"), batch_id),
-            )
+            self.without_id.append(rows.where("id IS NULL"), batch_id)
+            self.versions.fold(rows.where("id IS NOT NULL").select(*PHRASE_VERSION), newest, batch_id)
 
     def episodes(self) -> DataFrame:
         """The stored episodes, each with the run it is from."""
@@ -65,8 +59,8 @@ class PhraseStream(StreamJob):
 class NewEpisodeStream(StreamJob):
     """Turns repeated full episode lists into ``episode_feed``, which names each id once, when it first arrives.
 
-    An earlier row of a known id goes to ``earlier_sightings`` instead. A batch thus writes only what is
-    news, and neither table is ever rewritten.
+    An earlier row of a known id goes to ``earlier_sightings`` instead. The stream's state holds each id's
+    earliest row, so a batch reads neither table and writes only what is news.
     """
 
     name = "new_episodes"
@@ -76,23 +70,29 @@ class NewEpisodeStream(StreamJob):
         self.feed = namespace.append_table("episode_feed", SIGHTING)
         self.corrections = namespace.append_table("earlier_sightings", SIGHTING)
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The earliest row of each id if this batch has brought it, and whether the id ``is_new``."""
+        # In a stream the current time is that of the batch, also when it is replayed, and so tells batches apart.
+        sightings = stream.where("id IS NOT NULL").withColumn("batch_time", F.current_timestamp())
+        known = sightings.groupBy("id").agg(
+            F.min_by(F.struct(*SIGHTING, "batch_time"), F.struct(*BY_LOADING)).alias("earliest"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
+        return known.where("earliest.batch_time = current_timestamp()").select("earliest.*", "is_new")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = _first_per_id(batch.where("id IS NOT NULL").select(*SIGHTING))
-        known = _first_per_id(self._stored().select("id", "loaded_at", "row_id"))
-        compared = sightings.join(known.selectExpr("id", "struct(loaded_at, row_id) AS known_from"), "id", "left")
-        with cached(compared.where("known_from IS NULL OR struct(loaded_at, row_id) < known_from")) as news:
-            run_together(
-                self.spark,
-                lambda: self.feed.append(news.where("known_from IS NULL").select(*SIGHTING), batch_id),
-                lambda: self.corrections.append(news.where("known_from IS NOT NULL").select(*SIGHTING), batch_id),
-            )
+        # The state moves on only if the batch is computed, even in a replay that both tables skip.
+        news = checkpoint(batch)
+        run_together(
+            self.spark,
+            lambda: self.feed.append(news.where("is_new").select(*SIGHTING), batch_id),
+            lambda: self.corrections.append(news.where("NOT is_new").select(*SIGHTING), batch_id),
+        )
 
     def register(self) -> DataFrame:
         """One row per id ever seen, from its earliest row, even if that arrived last."""
-        return _first_per_id(self._stored()).drop("row_id").withColumnRenamed("loaded_at", "first_seen_at")
-
-    def _stored(self) -> DataFrame:
-        return self.feed.read().union(self.corrections.read())
+        first_rows = earliest(self.feed.read().union(self.corrections.read()), ["id"], BY_LOADING)
+        return first_rows.drop("row_id").withColumnRenamed("loaded_at", "first_seen_at")
 
 
 class CrawlStream(StreamJob):
@@ -116,11 +116,5 @@ class CrawlStream(StreamJob):
             return
         self.addresses.append(crawl_addresses(parse_pages(batch)), batch_id)
         touched = self.addresses.read_after(self.addresses.version().number - 1).select(*CRAWL).distinct()
-        with cached(combine_addresses(lookup_join(self.addresses.read(), touched, CRAWL, "left_semi"))) as addresses:
-            counts = crawl_status(addresses).selectExpr(*CRAWL, "usable_urls", "fetched_pages - usable_pages AS failed_replies")
-            with cached(counts.join(completion_times(addresses), CRAWL, "left")) as crawls:
-                self.progress.fold(crawls, overwrite, batch_id)
-
-
-def _first_per_id(sightings: DataFrame) -> DataFrame:
-    return earliest(sightings, ["id"], ["loaded_at", "row_id"])
+        addresses = combine_addresses(lookup_join(self.addresses.read(), touched, CRAWL, "left_semi"))
+        self.progress.fold(checkpoint(crawl_progress(addresses)), overwrite, batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.keys import hash_bucket
-from shelfcast.operators.partitions import in_partitions, touched_partitions
+from shelfcast.operators.partitions import rows_in_touched_partitions
 from shelfcast.schemas import Columns, ddl
 from shelfcast.sources.landing import batch_limit
 from shelfcast.sources.namespaces import Namespace
@@ -17,7 +17,9 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Makes a table's new rows from its stored rows and a batch's changes."""
 
 
-def parquet_stream(spark: SparkSession, path: str, columns: Columns, max_files_per_batch: int | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, columns: Columns, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that appear under ``path``, with the declared ``columns``."""
     reader = spark.readStream.schema(ddl(columns)).options(**batch_limit(max_files_per_batch))
     return reader.parquet(path, recursiveFileLookup=True)
@@ -37,14 +39,18 @@ class StreamJob(ABC):
         self.spark = namespace.spark
         self.progress_folder = namespace.folder / f"{self.name}_progress"
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches go to ``apply``. If it aggregates, a batch holds the groups that got new rows."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch; applying it again changes nothing."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from saved progress, with a Spark trigger such as ``processingTime='1 minute'``."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", self.progress_folder)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self.progress_folder)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -56,12 +62,8 @@ def fold_into(table: Table, changes: DataFrame, combine: Combine, batch_id: int)
 
     Of a table that is partitioned by a part of its key, only the touched partitions are read and written.
     """
-    if not table.partition_by:
-        table.replace(combine(table.read(), changes), batch_id)
-    elif not table.has_batch(batch_id):
-        (column,) = table.partition_by
-        if touched := touched_partitions(changes, column):
-            table.replace_partitions(combine(table.read().where(in_partitions(column, touched)), changes), batch_id)
+    if not table.has_batch(batch_id):
+        table.replace_partitions(combine(rows_in_touched_partitions(table, changes), changes), batch_id)
 
 
 class BucketedTable:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sum_or_zero
-from shelfcast.operators.rollups import BRAND_MONTH, REJECTED, ROLLUPS, group_sales, rejected_groups
-from shelfcast.plans.totals import stack
+from shelfcast.functions.periods import sale_year
+from shelfcast.operators.rollups import BRAND_MONTH, REJECTED, ROLLUPS, rejected_groups, stack
+from shelfcast.plans.totals import FreshTotals
 from shelfcast.schemas import SALES_FACT
 from shelfcast.session import cached, run_together
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.streaming.jobs import Combine, StreamJob, fold_into
 
 DAILY_MEASURES = ["timely_rows", "late_rows", "timely_qtd", "late_qtd"]
-DAILY_TOTALS = {"data_venda": "date", "id_linha": "bigint", **dict.fromkeys(DAILY_MEASURES, "bigint")}
+DAILY_TOTALS = {"data_venda": "date", **dict.fromkeys(["id_linha", *DAILY_MEASURES, "ano_venda"], "bigint")}
 
 
 def add_up(*measures: str) -> Combine:
@@ -38,17 +39,20 @@ class RollupStream(StreamJob):
 
     def __init__(self, namespace: Namespace):
         super().__init__(namespace)
+        partitions = {BRAND_MONTH: ["ano_venda"]}
         self.tables = {
-            rollup: namespace.table(f"{rollup.name}_totals", rollup.columns, ["ano_venda"] if rollup is BRAND_MONTH else [])
+            rollup: namespace.table(f"{rollup.name}_totals", rollup.columns, partitions.get(rollup, ()))
             for rollup in ROLLUPS
         }
         self.rejected = namespace.table("rejected_groups", REJECTED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(group_sales(batch).drop("sale_rows")) as groups:
-            changes = [(table, rollup.table_rows(groups)) for rollup, table in self.tables.items()]
-            changes.append((self.rejected, rejected_groups(groups)))
-            run_together(self.spark, *(partial(fold_into, *change, add_up("qtd_venda"), batch_id) for change in changes))
+        fresh = FreshTotals(batch, ROLLUPS)
+        additions = {table: rollup.table_rows(fresh.groups) for rollup, table in self.tables.items()}
+        if any(map(fresh.rejected_count, ROLLUPS)):
+            additions[self.rejected] = rejected_groups(fresh.groups)
+        add = partial(fold_into, combine=add_up("qtd_venda"), batch_id=batch_id)
+        run_together(self.spark, *(partial(add, table, rows) for table, rows in additions.items()))
 
     def stacked(self) -> DataFrame:
         """The rows of all four stored tables, told apart by ``rollup_name``."""
@@ -59,7 +63,8 @@ class DailyTotalsStream(StreamJob):
     """Keeps rows and units per sale day and product line, apart for timely and late rows.
 
     A row is late if it was loaded more than ``grace_days`` after its sale. That is judged by the row's
-    own dates, so a mistyped future date closes no day. Undated rows go to ``undated_sales``.
+    own dates, so a mistyped future date closes no day. A batch rewrites only the years that it touches.
+    Undated rows go to ``undated_sales``.
     """
 
     name = "daily_totals"
@@ -67,24 +72,32 @@ class DailyTotalsStream(StreamJob):
     def __init__(self, namespace: Namespace, grace_days: int = 7):
         super().__init__(namespace)
         self.grace_days = grace_days
-        self.totals = namespace.table("daily_totals", DAILY_TOTALS)
+        self.totals = namespace.table("daily_totals", DAILY_TOTALS, ["ano_venda"])
         self.undated = namespace.append_table("undated_sales", SALES_FACT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._day_sums(batch)) as days:
+            run_together(
+                self.spark,
+                lambda: fold_into(self.totals, days, add_up(*DAILY_MEASURES), batch_id),
+                lambda: self.undated.append(batch.where("data_venda IS NULL"), batch_id),
+            )
+
+    def days(self) -> DataFrame:
+        """The stored totals, one row per sale day and product line."""
+        return self.totals.read().drop("ano_venda")
+
+    def _day_sums(self, sales: DataFrame) -> DataFrame:
         is_late = F.datediff(F.to_date("loaded_at"), "data_venda") > self.grace_days
         quantity = F.col("qtd_venda")
-        days = (
-            batch.where("data_venda IS NOT NULL")
+        return (
+            sales.where("data_venda IS NOT NULL")
             .groupBy("data_venda", "id_linha")
             .agg(
                 F.count_if(~is_late).alias("timely_rows"),
                 F.count_if(is_late).alias("late_rows"),
                 sum_or_zero(F.when(~is_late, quantity)).alias("timely_qtd"),
                 sum_or_zero(F.when(is_late, quantity)).alias("late_qtd"),
+                sale_year(),
             )
         )
-        run_together(
-            self.spark,
-            lambda: fold_into(self.totals, days, add_up(*DAILY_MEASURES), batch_id),
-            lambda: self.undated.append(batch.where("data_venda IS NULL"), batch_id),
-        )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.operators.deliveries import delivery_status, path_arrivals
 from shelfcast.operators.keyed import lookup_join
 from shelfcast.plans.workbook_loads import UPLOADED_SALE
-from shelfcast.session import cached, run_together
+from shelfcast.session import run_together
 from shelfcast.sources.namespaces import Namespace
-from shelfcast.sources.sales_files import refused_files, sound_records
+from shelfcast.sources.sales_files import judged_whole
 from shelfcast.sources.workbooks import workbook_records
 from shelfcast.streaming.jobs import StreamJob
 
@@ -31,11 +31,12 @@ class WorkbookStream(StreamJob):
         self.unsound = namespace.append_table("unsound_uploads", UNSOUND_UPLOAD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(workbook_records(batch).select(*UPLOADED_SALE, "record_no", "problem")) as records:
+        records = workbook_records(batch).select(*UPLOADED_SALE, "record_no", "problem")
+        with judged_whole(records) as (sound_rows, unsound):
             run_together(
                 self.spark,
-                lambda: self.sales.append(sound_records(records).select(*UPLOADED_SALE), batch_id),
-                lambda: self.unsound.append(refused_files(records), batch_id),
+                lambda: self.sales.append(sound_rows.select(*UPLOADED_SALE), batch_id),
+                lambda: self.unsound.append(unsound, batch_id),
             )
 
 

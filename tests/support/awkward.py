@@ -16,7 +16,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LARGEST = 2**63 - 1
 
 LABELS = [None, "", " ", "Flor", "flor", " Flor ", "Flora", "É", "E\N{COMBINING ACUTE ACCENT}", "1_0%", "ｚ", "🌿a"]
-TEXTS = ["plain", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "back\\", '\\"', "#1", "ção 🌿", "null"]
+TEXTS = [
+    "plain", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "back\\", '\\"', "#1", "ção 🌿", "null"
+]
 NAMES = [
     None,
     "",
@@ -68,7 +70,9 @@ def awkward_tables(seed):
         "episode_pages": episode_pages(rng),
         "catalog_csv_files": catalog_csv_files(rng),
         "episode_loads": episode_loads(rng),
-        "stored_phrase_episodes": [(key, PHRASE, *episode(rng)[2:]) for key in [None, None, "e1", "e1", "e5", "e8", "x"]],
+        "stored_phrase_episodes": [
+            (key, PHRASE, *episode(rng)[2:]) for key in [None, None, "e1", "e1", "e5", "e8", "x"]
+        ],
     }
 
 
@@ -82,7 +86,9 @@ def sales_fact(rng):
             line = rng.choice([None, -1, 0, 1, 11, 999_999])
             sale = rng.choice(brands), rng.choice(LABELS), line, rng.choice(LABELS[:5]), rng.choice(days)
             quantity = rng.choice([None, -9, 0, 1, 1, 2, 5])
-            rows += [(load_id, f"file {rng.randrange(12)}", rng.choice(MOMENTS), *sale, quantity)] * rng.choice([1, 1, 2])
+            rows += [
+                (load_id, f"file {rng.randrange(12)}", rng.choice(MOMENTS), *sale, quantity)] * rng.choice([1, 1, 2]
+            )
     for load_id, original in enumerate([3, 3, 4, 5], 30):
         rows += [(load_id, row[1], rng.choice(MOMENTS), *row[3:]) for row in rows if row[0] == original]
     # Loads that differ only in where their null stands, or in how often a row repeats.
@@ -94,7 +100,9 @@ def sales_fact(rng):
         rows.append((50, "daily", MOMENTS[0], 7, "Sete", 1, "Um", day, quantity))
     chain = rng.sample(range(100, 112), 12)
     for position, brand in enumerate(chain):
-        rows += [(51, "chain", MOMENTS[4], brand, f"link {position + n} ", 2, "Dois", days[7], n or None) for n in (0, 1)]
+        rows += [
+            (51, "chain", MOMENTS[4], brand, f"link {position + n} ", 2, "Dois", days[7], n or None) for n in (0, 1)
+        ]
     rng.shuffle(rows)
     return rows
 
@@ -108,12 +116,18 @@ def stored_brand_month(rng, sales):
 
 
 def expected_files(rng):
-    return [(delivery, name, f"in/{rng.randrange(18)} é.xlsx") for delivery in range(12) for name in "abc"[: 1 + delivery % 3]]
+    return [
+        (delivery, name, f"in/{rng.randrange(18)} é.xlsx")
+        for delivery in range(12)
+        for name in "abc"[: 1 + delivery % 3]
+    ]
 
 
 def uploads(rng, contents):
     ids = rng.sample(range(-5, 500), len(contents))
-    return [(file_id, f"in/{rng.randrange(2, 22)} é.xlsx", rng.choice(MOMENTS[3:]), c) for file_id, c in zip(ids, contents)]
+    return [
+        (file_id, f"in/{rng.randrange(2, 22)} é.xlsx", rng.choice(MOMENTS[3:]), c) for file_id, c in zip(ids, contents)
+    ]
 
 
 def sales_grid(rng, good, bad):
@@ -122,7 +136,8 @@ def sales_grid(rng, good, bad):
     kinds = ["date" if name == "DATA_VENDA" else "integer" if "_" in name else "text" for name in header]
     bad_share = rng.choice([0, 0, 0.15])
     rows = [
-        [rng.choice((bad if rng.random() < bad_share else good)[kind]) for kind in kinds] for _ in range(rng.randrange(6))
+        [rng.choice((bad if rng.random() < bad_share else good)[kind]) for kind in kinds]
+        for _ in range(rng.randrange(6))
     ]
     rows.insert(rng.randint(0, len(rows)), rng.choice([[], [""] * len(header)]))
     if rng.random() < 0.15:
@@ -151,7 +166,9 @@ def workbooks(rng):
         workbook([HEADER, first, second, second]),
     ]
     broken = [b"", b"ID_MARCA,MARCA\n", books[0][:200], zipped({"notes.txt": "no workbook"})]
-    return [*books, *twins, *broken, workbook([]), workbook([HEADER]), workbook([[], HEADER]), workbook([["only"], [1, 2]])]
+    return [
+        *books, *twins, *broken, workbook([]), workbook([HEADER]), workbook([[], HEADER]), workbook([["only"], [1, 2]])
+    ]
 
 
 def csv_text(rng, grid):
@@ -170,9 +187,15 @@ def sales_csv_bodies(rng):
         "date": ["", "2017-01-02", "2020-02-29", "2019-12-31 23:59:59"],
         "text": ["", "12", *TEXTS],
     }
-    bad = {"integer": ["2.5", " 5", "5.", "1e3", str(LARGEST + 1)], "date": ["2019-02-29", "2019-01", "42737"], "text": [""]}
+    bad = {
+        "integer": ["2.5", " 5", "5.", "1e3", str(LARGEST + 1)],
+        "date": ["2019-02-29", "2019-01", "42737"],
+        "text": [""],
+    }
     bodies = [csv_text(rng, sales_grid(rng, good, bad)) for _ in range(40)]
-    return [*bodies, bodies[0], "", "\n\n", BYTE_ORDER_MARK, ",".join(HEADER), ",".join(HEADER) + '\n1,5" pipe,2,a\rb,,3']
+    return [
+        *bodies, bodies[0], "", "\n\n", BYTE_ORDER_MARK, ",".join(HEADER), ",".join(HEADER) + '\n1,5" pipe,2,a\rb,,3'
+    ]
 
 
 def catalog_csv_files(rng):
@@ -182,7 +205,12 @@ def catalog_csv_files(rng):
         "date": ["", "2019", "2019-07", "2019-07-31"],
         "boolean": ["", "True", "FALSE", "true"],
     }
-    bad = {"string": [""], "bigint": ["1.5", "x"], "date": ["2019-13", "19", "2019-07-01 00:00:00"], "boolean": ["yes", "1"]}
+    bad = {
+        "string": [""],
+        "bigint": ["1.5", "x"],
+        "date": ["2019-13", "19", "2019-07-01 00:00:00"],
+        "boolean": ["yes", "1"],
+    }
     files = []
     for file_id in range(70):
         kind = rng.choice(["shows", "episodes"])
@@ -192,7 +220,9 @@ def catalog_csv_files(rng):
             for _ in range(rng.randrange(4))
         ]
         body = rng.choice([csv_text(rng, [["any", "head\ner"], *rows])] * 12 + ["", '"open header\n'])
-        files.append((file_id, f"path {rng.randrange(12)}", rng.choice(MOMENTS[2:]), rng.choice([kind] * 9 + ["Shows"]), body))
+        files.append(
+            (file_id, f"path {rng.randrange(12)}", rng.choice(MOMENTS[2:]), rng.choice([kind] * 9 + ["Shows"]), body)
+        )
     return files
 
 
@@ -246,7 +276,9 @@ def episode_pages(rng):
         fetches = list(zip(urls, links))
         if crawl:
             strays = [("v?offset=0", urls[-1]), ("stray", None), ("stray", "lost"), (urls[-1], None)]
-            fetches = [fetch for fetch in fetches if rng.random() < 0.95] + rng.sample(fetches + strays, rng.randrange(3))
+            fetches = [
+                fetch for fetch in fetches if rng.random() < 0.95] + rng.sample(fetches + strays, rng.randrange(3)
+            )
         for url, link in fetches:
             content = {"items": json_items(rng, EPISODE), "next": link, "total": rng.choice([None, 2, 5, 8, "5"])}
             body = json_body(rng, content) if crawl else json.dumps(content)

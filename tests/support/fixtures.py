@@ -4,10 +4,11 @@ import os
 
 import pytest
 
+from shelfcast.schemas import INPUT_TABLES
 from shelfcast.session import build_session
 from shelfcast.sources.namespaces import Namespace
 from tests.support.awkward import awkward_tables
-from tests.support.tables import TABLES, write_tables
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.driver.memory": "6g",
         # No result may depend on the session's time zone, so the tests use an unhandy one.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -61,7 +63,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])

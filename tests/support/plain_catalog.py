@@ -31,7 +31,9 @@ def dig(value, *path, sql_type=None):
 def good_items(reply, columns):
     """The good items of a reply by their position."""
     objects = {number: item for number, item in enumerate(reply.items, 1) if isinstance(item, dict)}
-    rows = {number: {name: typed(item.get(name), to) for name, to in columns.items()} for number, item in objects.items()}
+    rows = {
+        number: {name: typed(item.get(name), to) for name, to in columns.items()} for number, item in objects.items()
+    }
     return {number: row for number, row in rows.items() if MISFIT not in row.values()}
 
 

@@ -7,21 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast import schemas
-from shelfcast.operators.rollups import BRAND_MONTH
-
-TABLES = {
-    "expected_files": schemas.EXPECTED_FILES,
-    "workbook_files": {**schemas.UPLOAD, "file_bytes": "binary"},
-    "sales_csv_files": {**schemas.UPLOAD, "body": "string"},
-    "sales_fact": schemas.SALES_FACT,
-    "stored_brand_month": BRAND_MONTH.columns,
-    "search_replies": {**schemas.SEARCH_REQUEST, "body": "string"},
-    "episode_pages": {**schemas.PAGE_REQUEST, "body": "string"},
-    "catalog_csv_files": {**schemas.UPLOAD, "kind": "string", "body": "string"},
-    "episode_loads": schemas.EPISODE_LOADS,
-    "stored_phrase_episodes": schemas.EPISODE,
-}
+from shelfcast.schemas import INPUT_TABLES
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -38,15 +25,10 @@ def arrow_table(columns, rows):
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
 
-def frame(spark, columns, rows):
-    """A frame of tuples with the given columns."""
-    return spark.createDataFrame(arrow_table(columns, rows), schemas.ddl(columns))
-
-
 def write_tables(folder, **tables):
     """Write lists of tuples as the named input tables, and return the data folder."""
     for name, rows in tables.items():
-        pq.write_table(arrow_table(TABLES[name], rows), Path(folder, f"{name}.parquet"))
+        pq.write_table(arrow_table(INPUT_TABLES[name], rows), Path(folder, f"{name}.parquet"))
     return str(folder)
 
 
@@ -60,6 +42,11 @@ def rows_of(result):
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
+def kept_folders(old_paths, table):
+    """The names of the table's partition folders that are still those under ``old_paths``."""
+    return sorted(path.rpartition("/")[2] for path in table.paths() if path.startswith(tuple(old_paths)))
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -61,7 +61,9 @@ def workbook(rows, from_1904=False, addresses=True):
         return f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
 
     def relationships(*targets):
-        links = (f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        links = (
+            f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(links)}</Relationships>'
 
     parts = {

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from shelfcast import models
+from shelfcast.models import queries as models
 from shelfcast.models.seasons import segment_brands
 from shelfcast.sources.datasets import read_sales
 from tests.support.tables import assert_matches_sql, rows_of, run_sql, table_rows, write_tables
@@ -79,7 +79,8 @@ def test_forecast_lists_every_trained_brand_with_its_actuals(spark, data_dir):
         forecast.drop("forecast_qtd"),
         data_dir,
         """SELECT id_marca, make_date(2019, m, 1) AS forecast_month,
-            coalesce(sum(qtd_venda) FILTER (year(data_venda) = 2019 AND month(data_venda) = m), 0)::BIGINT AS actual_qtd,
+            coalesce(sum(qtd_venda) FILTER (year(data_venda) = 2019 AND month(data_venda) = m), 0)::BIGINT
+                AS actual_qtd,
             coalesce(sum(qtd_venda) FILTER (trains), 0) / 33 AS baseline_qtd
         FROM (SELECT *, data_venda BETWEEN '2017-01-01' AND '2019-09-30' AS trains FROM sales_fact), range(10, 13) r(m)
         WHERE id_marca IS NOT NULL GROUP BY id_marca, m HAVING bool_or(trains)""",
@@ -87,7 +88,8 @@ def test_forecast_lists_every_trained_brand_with_its_actuals(spark, data_dir):
 
 
 def test_forecast_beats_the_mean_on_the_held_out_quarter(spark, sample_dir):
-    actual, baseline, forecast = np.array([row[2:] for row in rows_of(models.brand_month_forecast(spark, sample_dir))]).T
+    rows = rows_of(models.brand_month_forecast(spark, sample_dir))
+    actual, baseline, forecast = np.array([row[2:] for row in rows]).T
     assert np.abs(forecast - actual).sum() <= 0.8 * np.abs(baseline - actual).sum()
 
 

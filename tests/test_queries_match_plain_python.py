@@ -2,14 +2,15 @@
 
 import pytest
 
-from shelfcast import audits, reports
-from shelfcast.plans import phrase_episodes, workbook_loads
+from shelfcast.audits import queries as audits
+from shelfcast.plans import queries as plans
+from shelfcast.reports import queries as reports
 from tests.support import plain_catalog, plain_files
 from tests.support.tables import assert_rows
 
 CASES = [
-    (workbook_loads.workbook_rows_salvage, plain_files.workbook_rows_salvage),
-    (workbook_loads.sales_job_restart, plain_files.sales_job_restart),
+    (plans.workbook_rows_salvage, plain_files.workbook_rows_salvage),
+    (plans.sales_job_restart, plain_files.sales_job_restart),
     (audits.workbook_error_report, plain_files.workbook_error_report),
     (audits.repeated_workbook_uploads, plain_files.repeated_workbook_uploads),
     (audits.csv_schema_inference, plain_files.csv_schema_inference),
@@ -21,7 +22,7 @@ CASES = [
     (audits.search_truncation_audit, plain_catalog.search_truncation_audit),
     (audits.show_episode_reconciliation, plain_catalog.show_episode_reconciliation),
     (reports.search_rank_changes, plain_catalog.search_rank_changes),
-    (phrase_episodes.phrase_episodes_run_replay, plain_catalog.phrase_episodes_run_replay),
+    (plans.phrase_episodes_run_replay, plain_catalog.phrase_episodes_run_replay),
 ]
 
 

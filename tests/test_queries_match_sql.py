@@ -1,7 +1,6 @@
 """Every query that has a SQL statement beside it returns what DuckDB makes of that statement."""
 
 import importlib
-import pkgutil
 from pathlib import Path
 
 import pytest
@@ -13,10 +12,7 @@ STATEMENTS = sorted(Path(shelfcast.__file__).parent.glob("*/sql/*.sql"))
 
 
 def query_beside(statement):
-    package = statement.parent.parent
-    names = (f"shelfcast.{package.name}.{found.name}" for found in pkgutil.iter_modules([str(package)]))
-    (query,) = {getattr(importlib.import_module(name), statement.stem, None) for name in names} - {None}
-    return query
+    return getattr(importlib.import_module(f"shelfcast.{statement.parent.parent.name}.queries"), statement.stem)
 
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
