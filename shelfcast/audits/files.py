@@ -13,6 +13,8 @@ from shelfcast.sources.csv_files import csv_files, csv_rows
 from shelfcast.sources.workbooks import workbook_records
 
 FINDING = "struct<problem: string, sheet_row: bigint, column_name: string, raw_value: string>"
+# The types that a column may be inferred as before 'string', narrowest first, with the values each can hold.
+HELD_BY = {"bigint": ["bigint"], "double": ["bigint", "double"], "date": ["date"], "timestamp": ["date", "timestamp"]}
 
 
 def expected_input_gate(expected: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -77,21 +79,26 @@ def csv_schema_inference(files: DataFrame) -> DataFrame:
     rows = csv_rows(csv_files(files))
     intact = F.expr("if(size(cells) = size(header) AND NOT quote_stays_open, cells, array()) AS cells")
     cells = rows.select("file_id", F.posexplode(F.arrays_zip("header", intact)).alias("offset", "cell")).selectExpr(
-        "file_id", "offset + 1L AS column_no", "cell.header AS column_name", "cell.cells AS value"
+        "file_id",
+        "offset + 1L AS column_no",
+        "nullif(cell.header, '') AS column_name",
+        "nullif(cell.cells, '') AS value",
     )
     value = F.col("value")
-    narrowest_first = {
-        "bigint": convert(value, "bigint", DIGITS).isNotNull(),
-        "double": value.rlike(rf"\A{DIGITS}(?:\.[0-9]+)?\z"),
-        "date": convert(value, "date", DAY).isNotNull(),
-        "timestamp": parse_day(value).isNotNull(),
-        "string": value.isNotNull(),
-    }
-    filled = F.count(value)
-    inferred = F.coalesce(*(F.when(F.count_if(fits) == filled, name) for name, fits in narrowest_first.items()))
+    narrowest_type = (
+        F.when(convert(value, "bigint", DIGITS).isNotNull(), "bigint")
+        .when(value.rlike(rf"\A{DIGITS}(?:\.[0-9]+)?\z"), "double")
+        .when(convert(value, "date", DAY).isNotNull(), "date")
+        .when(parse_day(value).isNotNull(), "timestamp")
+        .when(value.isNotNull(), "string")
+    )
+    filled = F.count("value_type")
+    fitting = (F.when(F.count_if(F.col("value_type").isin(*held)) == filled, name) for name, held in HELD_BY.items())
+    inferred = F.coalesce(*fitting, F.lit("string"))
     declared = F.coalesce(*(F.when(F.col("column_name") == name.upper(), sql_type) for name, sql_type in SALE.items()))
     return (
-        cells.groupBy("file_id", "column_no", "column_name")
+        cells.withColumn("value_type", narrowest_type)
+        .groupBy("file_id", "column_no", "column_name")
         .agg(filled.alias("filled_values"), F.when(filled > 0, inferred).alias("inferred_type"))
         .withColumn("declared_type", declared)
         .withColumn("drifted", F.expr("declared_type IS NULL OR (inferred_type <> declared_type) IS TRUE"))

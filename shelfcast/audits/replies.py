@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.json_values import is_json_blank, json_as, json_type
+from shelfcast.functions.parsing import once
 from shelfcast.schemas import EPISODE
 from shelfcast.session import measured_checkpoint
 from shelfcast.sources.replies import listed_show_ids, parse_pages, parse_searches, raw_items
@@ -28,12 +29,11 @@ def search_truncation_audit(searches: DataFrame) -> DataFrame:
 
 def episode_item_validation(pages: DataFrame) -> DataFrame:
     """Each item that is 'not_object', and each field that is 'missing', 'empty', a 'misfit' or a 'coarse_date'."""
-    checks = [F.lit(None).cast("string"), F.when(F.isnull("raw"), "not_object")]
-    for name, sql_type in EPISODE.items():
-        checks += [F.lit(name), F.when(F.isnotnull("raw"), _field_finding(F.col(f"raw.{name}"), sql_type))]
-    findings = F.stack(F.lit(len(checks) // 2), *checks).alias("field_name", "finding")
+    fields = ", ".join(f"('{name}' AS field_name, raw.{name} AS value)" for name in EPISODE)
     items = raw_items(parse_pages(pages).select("page_id", "items"), EPISODE)
-    return items.select("page_id", "item_no", findings).where("finding IS NOT NULL")
+    values = items.selectExpr("page_id", "item_no", f"inline_outer(if(raw IS NULL, NULL, array({fields})))")
+    findings = values.select("page_id", "item_no", "field_name", once(_finding()).alias("finding"))
+    return findings.where("finding IS NOT NULL")
 
 
 def episode_field_profile(pages: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ def _unfold(fields: DataFrame) -> DataFrame:
     )
 
 
-def _field_finding(value: Column, sql_type: str) -> Column:
-    finding = (
-        F.when(value.isNull(), "missing")
-        .when(is_json_blank(value), "empty")
-        .when(json_as(value, sql_type).isNull(), "misfit")
-    )
-    if sql_type == "date":
-        return finding.when(F.length(value.try_cast("string")) < len("YYYY-MM-DD"), "coarse_date")
-    return finding
+def _finding() -> Column:
+    """What is wrong with the ``value`` of the episode field in ``field_name``, if anything."""
+    name, value = F.col("field_name"), F.col("value")
+    finding = F.when(name.isNull(), "not_object").when(value.isNull(), "missing").when(is_json_blank(value), "empty")
+    for sql_type in sorted(set(EPISODE.values())):
+        has_type = name.isin(*(field for field in EPISODE if EPISODE[field] == sql_type))
+        finding = finding.when(has_type & json_as(value, sql_type).isNull(), "misfit")
+    is_short = F.length(value.try_cast("string")) < len("YYYY-MM-DD")
+    return finding.when((name == "release_date") & is_short, "coarse_date")

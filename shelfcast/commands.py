@@ -18,7 +18,7 @@ from shelfcast.plans.csv_staging import append_sales_csv, convert_workbooks, rep
 from shelfcast.plans.sales_job import SalesJob, SalesSettings
 from shelfcast.plans.totals import ProcedureCall
 from shelfcast.reports import queries as reports
-from shelfcast.schemas import EPISODE, EPISODE_LOADS, EXPECTED_FILES, INPUT_TABLES, SALES_FACT, SHOW
+from shelfcast.schemas import EPISODE, EPISODE_LOADS, EXPECTED_FILES, SALES_FACT, SHOW
 from shelfcast.session import small_frame
 from shelfcast.sources.landing import CSV_FILES, WORKBOOKS, Landing
 from shelfcast.sources.namespaces import Namespace
@@ -161,6 +161,6 @@ def _stream_job(namespace: Namespace, arguments: Arguments) -> tuple[StreamJob,
         case "new-episodes":
             return NewEpisodeStream(namespace), parquet_stream(spark, source, EPISODE_LOADS, limit)
         case "crawls":
-            job = CrawlStream(namespace, arguments.buckets)
-            return job, parquet_stream(spark, source, INPUT_TABLES["episode_pages"], limit)
+            pages = ReplyLanding(spark, source).pages
+            return CrawlStream(namespace, arguments.buckets, pages), pages.watch_receipts()
     raise UsageError(f"there is no stream job {arguments.name}")

@@ -65,8 +65,9 @@ def merge_into(table: Table, source: DataFrame, rule: MergeRule) -> MergeResult:
     require_columns(dict(source.dtypes), table.columns, f"source for {table.folder.path}")
     stored = rows_in_touched_partitions(table, source)
     updated = _apply_updates(stored, source, rule)
+    # Counted in the writing tasks, after the last shuffle, a row counts once even if a stage is repeated.
     merged, observation = observed(
-        updated.unionByName(_unmatched(source, stored, rule), allowMissingColumns=True),
+        table.clustered(updated.unionByName(_unmatched(source, stored, rule), allowMissingColumns=True)),
         stored="count(_source_rows)",
         updated="count_if(_source_rows = 1)",
         contested="count_if(_source_rows > 1)",

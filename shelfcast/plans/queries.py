@@ -18,7 +18,7 @@ from shelfcast.plans.phrase_episodes import PhraseTable, RunReplay
 from shelfcast.plans.totals import TotalsTables
 from shelfcast.plans.workbook_loads import WorkbookLoader, salvage_rows
 from shelfcast.schemas import SALE, SALES_FACT
-from shelfcast.session import small_frame, unique_name
+from shelfcast.session import scratch_folder, small_frame, unique_name
 from shelfcast.sources.datasets import read_episode_loads, read_file_table, read_sales, read_table
 from shelfcast.sources.namespaces import Namespace
 
@@ -78,7 +78,7 @@ def all_rollups_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_procedures_by_name(spark: SparkSession, data_dir: str, first_cutoff: str = FIRST_CUTOFF) -> DataFrame:
     """The log of calling each totals procedure by name twice, one row per call."""
-    totals = TotalsTables(Namespace.scratch(spark, "totals"))
+    totals = TotalsTables(Namespace(spark, scratch_folder(spark, "totals"), unique_name("refined")))
     view = unique_name("sales")
     log = []
     try:

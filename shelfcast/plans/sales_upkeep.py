@@ -26,7 +26,7 @@ def compact_sales(namespace: Namespace, sales: DataFrame, table_name: str = "sal
     table = namespace.table(table_name, SALES_BY_MONTH, partition_by=PERIOD)
     draft, expected = run_together(
         namespace.spark,
-        lambda: table.draft(sales.select(*SALES_FACT, *sale_period())),
+        lambda: table.draft(table.clustered(sales.select(*SALES_FACT, *sale_period()))),
         sales.agg(sale_rows(), units()).first,
     )
     written = draft.read().agg(sale_rows(), units()).first()

@@ -2,16 +2,18 @@
 
 Spark's CSV source cannot give that verdict: it assumes one column order for all files, closes an open
 quote silently and rewrites line ends inside quotes. Files are therefore read as text and cut into
-records and fields by patterns, still in the JVM and without a shuffle. All repetitions in the patterns
-are possessive, so their time is linear and a long field needs no stack.
+records and fields by patterns, still in the JVM. All repetitions in the patterns are possessive, so their
+time is linear and a long field needs no stack. Only the cutting into records takes one task per file;
+fields are split and typed by many.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import once, parse_boolean, parse_integer, parse_release_date
+from shelfcast.operators.balance import explode_spread
 from shelfcast.schemas import SALE, Columns
-from shelfcast.sources.sales_files import header_positions, misfit_problem, raw_sale_cells, typed_sale_cells
+from shelfcast.sources.sales_files import header_positions, misfit_problem, raw_cells, raw_sale_cells, typed_sale_cells
 
 # A quote is special only at the start of a field. A backslash and a CR without LF are ordinary text.
 _OPENED = r'"(?:[^"]++|"")*+'
@@ -22,6 +24,8 @@ FIELD_AFTER_COMMA = rf",({_FIELD})"
 EMPTY_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
 ENDS_IN_OPEN_QUOTE = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 
+RECORDS_PER_CHUNK = 4096
+
 CATALOG_PARSERS = {
     "string": lambda text: text,
     "bigint": parse_integer,
@@ -36,14 +40,14 @@ def split_records(body: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The values of a record. An empty field is null, quoted or not."""
+    """The values of a record. An empty field gives empty text, quoted or not."""
 
-    def value(field: Column) -> Column:
-        unquoted = F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
-        return F.when(~field.isin("", '""'), unquoted)
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field, r'\A"|"("?)', "$1")
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA))
-    return F.transform(F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ",")), value)
+    return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(record, ","))
 
 
 def csv_field(text: Column) -> Column:
@@ -74,7 +78,7 @@ def csv_rows(files: DataFrame) -> DataFrame:
     A file without data records gives one row with a null ``record_no``.
     """
     kept = [name for name in files.columns if name != "records"]
-    return files.select(*kept, F.posexplode_outer("records").alias("offset", "record")).select(
+    return explode_spread(files, "file_id", "records", "record", RECORDS_PER_CHUNK).select(
         *kept,
         F.expr("offset + 1L AS record_no"),
         F.expr("open_record_no <=> coalesce(offset + 1, 0) AS quote_stays_open"),
@@ -92,10 +96,9 @@ def sales_csv_records(files: DataFrame) -> DataFrame:
 
 def catalog_csv_records(files: DataFrame, columns: Columns) -> DataFrame:
     """Show or episode files as checked records. The header is skipped and ``columns`` go by position."""
-    raw = F.expr("struct(" + ", ".join(f"get(cells, {index}) AS {name}" for index, name in enumerate(columns)) + ")")
     return (
         csv_rows(csv_files(files).drop("header"))
-        .withColumn("raw", raw)
+        .select("*", raw_cells({name: index for index, name in enumerate(columns)}))
         .withColumns({name: CATALOG_PARSERS[sql_type](F.col(f"raw.{name}")) for name, sql_type in columns.items()})
         .select("file_id", "record_no", *columns, _record_problem(F.lit(len(columns)), columns).alias("problem"))
     )

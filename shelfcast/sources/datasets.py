@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.balance import dealt_out_if_small
 from shelfcast.schemas import INPUT_TABLES, ddl
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import StoredTable
 
-# Below this many stored bytes per core, a table has too few row groups to give every core one.
-SMALL_TABLE_BYTES_PER_CORE = 32 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that a job keeps at ``data_dir/name``, or else the Parquet data at ``data_dir/name.parquet``."""
@@ -28,12 +26,6 @@ def read_episode_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet data at ``data_dir/name.parquet``, which holds one whole file per row, keyed by its first column.
-
-    Parsing costs far more than the stored size suggests, so a small table is dealt out to all cores.
-    A large one has enough splits of its own and is not shuffled.
-    """
-    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if Folder(spark, data_dir).byte_count(f"{name}.parquet") < cores * SMALL_TABLE_BYTES_PER_CORE:
-        return files.repartition(cores, files.columns[0])
-    return files
+    """The Parquet data at ``data_dir/name.parquet``, with one whole file to parse in each row, on all cores."""
+    files = read_table(spark, data_dir, name)
+    return dealt_out_if_small(files, files.columns[0], Folder(spark, data_dir).byte_count(f"{name}.parquet"))

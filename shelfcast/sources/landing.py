@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.balance import dealt_out_if_small
 from shelfcast.operators.keyed import SizedLookup, lookup_join
 from shelfcast.schemas import PAGE_REQUEST, SEARCH_REQUEST, UPLOAD, Columns, ddl
 from shelfcast.sources.folders import Folder
@@ -110,11 +111,13 @@ class Landing:
         wanted = SizedLookup(
             self.receipts() if receipts is None else receipts,
             months=f"concat_ws(' ', collect_set({self.kind.month_folder}))",
+            stored_bytes="coalesce(sum(byte_count), 0)",
         )
         folders = [self.folder / f"files/{month}" for month in wanted.metrics["months"].split()]
         contents = self._contents(self.spark.read.format("binaryFile").schema(BINARY_FILE).load(folders))
         files = wanted.join_onto(contents, [self.kind.id_column]).drop("byte_count")
-        return self._with_empty_files(files, wanted.rows)
+        files = self._with_empty_files(files, wanted.rows)
+        return dealt_out_if_small(files, self.kind.id_column, wanted.metrics["stored_bytes"])
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the id and the content of each file that lands."""

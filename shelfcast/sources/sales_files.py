@@ -33,9 +33,15 @@ def header_positions() -> Column:
     return F.when(F.size(header_faults()) == 0, F.expr(f"struct({found})")).alias("positions")
 
 
+def raw_cells(positions: Mapping[str, int | str]) -> Column:
+    """``raw``: a struct of the text at each of the named ``positions`` in the array ``cells``; null if empty."""
+    texts = ", ".join(f"nullif(get(cells, {position}), '') AS {name}" for name, position in positions.items())
+    return F.expr(f"struct({texts}) AS raw")
+
+
 def raw_sale_cells() -> Column:
-    """``raw``: the text of the six sale columns, picked from the array ``cells`` by ``positions``."""
-    return F.expr("struct(" + ", ".join(f"get(cells, positions.{name}) AS {name}" for name in SALE) + ") AS raw")
+    """The ``raw_cells`` of the six sale columns, found by the column ``positions``."""
+    return raw_cells({name: f"positions.{name}" for name in SALE})
 
 
 def typed_sale_cells() -> dict[str, Column]:

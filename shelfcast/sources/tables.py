@@ -130,9 +130,6 @@ class StoredTable:
         require_columns(dict(rows.dtypes), self.columns, f"rows for {self.folder.path}")
         if rows.columns != list(self.columns):
             rows = rows.select(*self.columns)
-        if self.partition_by:
-            # Few files per partition, while a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         name = unique_name("rows")
         writer = rows.write.format(self.file_format).options(**self.file_options)
         writer.save(self.folder / name, partitionBy=self.partition_by or None)
@@ -175,22 +172,26 @@ class Table(StoredTable):
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._change(batch_id, lambda _: [self._write(rows)])
+        self._change(batch_id, lambda _: [self._write(self.clustered(rows))])
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others as they are.
 
         An unpartitioned table is one partition.
         """
-        self._change(batch_id, lambda folders: self._overlay(folders, self._write(rows)))
+        self._change(batch_id, lambda folders: self._overlay(folders, self._write(self.clustered(rows))))
 
     def clear(self) -> None:
         """Make the table empty."""
         if self.version().folders:
             self._change(None, lambda _: [])
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` arranged to give few files per partition, while a large partition is still written by many tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def draft(self, rows: DataFrame, keep_other_partitions: bool = False) -> Draft:
-        """Write a replacement that can be checked before any reader sees it."""
+        """Write ``clustered`` rows as a replacement that can be checked before any reader sees it."""
         name = self._write(rows)
 
         def new_folders(folders: list[str]) -> list[str]:

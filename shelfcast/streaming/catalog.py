@@ -8,6 +8,7 @@ from shelfcast.operators.crawls import ADDRESSES, CRAWL, combine_addresses, craw
 from shelfcast.operators.keyed import earliest, latest, lookup_join
 from shelfcast.schemas import EPISODE, EPISODE_LOADS
 from shelfcast.session import cached, checkpoint, run_together
+from shelfcast.sources.landing import Landing
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.replies import parse_pages
 from shelfcast.streaming.jobs import BucketedTable, StreamJob
@@ -99,12 +100,14 @@ class CrawlStream(StreamJob):
     """Keeps ``crawl_progress``, which tells when each crawl first became complete, so that its load can start.
 
     Pages are parsed once and only counts per address are kept. A batch recomputes the crawls it touches.
+    The stream holds pages with their ``body`` or, if a ``landing`` folder is given, its receipts.
     """
 
     name = "crawls"
 
-    def __init__(self, namespace: Namespace, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, namespace: Namespace, buckets: int = DEFAULT_BUCKETS, landing: Landing | None = None):
         super().__init__(namespace)
+        self.landing = landing
         self.addresses = namespace.append_table("crawl_addresses", ADDRESSES)
         self.progress = BucketedTable(namespace, "crawl_progress", CRAWL_PROGRESS, CRAWL, buckets)
 
@@ -114,7 +117,8 @@ class CrawlStream(StreamJob):
 
         if self.progress.table.has_batch(batch_id):
             return
-        self.addresses.append(crawl_addresses(parse_pages(batch)), batch_id)
+        pages = self.landing.read(batch) if self.landing else batch
+        self.addresses.append(crawl_addresses(parse_pages(pages)), batch_id)
         touched = self.addresses.read_after(self.addresses.version().number - 1).select(*CRAWL).distinct()
         addresses = combine_addresses(lookup_join(self.addresses.read(), touched, CRAWL, "left_semi"))
         self.progress.fold(checkpoint(crawl_progress(addresses)), overwrite, batch_id)

@@ -66,10 +66,13 @@ def test_workbooks_load_alike_through_csv_and_as_a_stream(spark, run, tmp_path):
         assert_rows(loaded, [(date(2017, 1, 2), 1), (date(2017, 1, 2), 11)])
 
 
-def test_a_search_is_fetched_and_loaded(spark, run, zone, monkeypatch):
+def test_a_search_is_fetched_watched_and_loaded(spark, run, zone, tmp_path, monkeypatch):
     monkeypatch.setenv(commands.TOKEN_VARIABLE, GOOD_TOKEN)
     monkeypatch.setattr(commands, "CatalogService", partial(CatalogService, transport=transport()))
     run("fetch", "--search", "data & café", "--crawl-id", "1", settings="jobs.toml")
+    run("stream", "crawls", source="replies", tables="watch")
+    progress = read_table(spark, str(tmp_path / "watch"), "crawl_progress")
+    assert_rows(progress.selectExpr("show_id", "completed_at IS NOT NULL"), [("long", True), ("loop", False)])
     assert run("catalog-job", settings="jobs.toml") == 0
     for table, ids in {"shows": ["long", "loop"], "episodes": "abcd", "phrase_episodes": "c"}.items():
         assert_rows(spark.table(f"{zone}.{table}").select("id"), zip(ids))

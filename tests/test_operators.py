@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import keyed
+from shelfcast.operators.balance import explode_spread
 from shelfcast.operators.chains import walk_chains
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.ordered import running_sums, with_previous
@@ -102,3 +103,11 @@ def test_union_sizes_count_a_member_of_several_sets_once(spark, rng):
         per=["month"],
     )
     assert_rows(sizes, [(*key, len(union)) for key, union in unions.items()])
+
+
+def test_a_long_array_is_exploded_by_many_tasks(spark):
+    arrays = {1: list(range(100, 0, -1)), 2: [7] * 4, 3: []}
+    rows = small_frame(spark, {"id": "bigint", "numbers": "array<bigint>"}, arrays.items())
+    exploded = explode_spread(rows, "id", "numbers", "number", chunk_size=4)
+    assert_rows(exploded, [(3, None, None), *((key, *item) for key in arrays for item in enumerate(arrays[key]))])
+    assert exploded.withColumn("task", F.spark_partition_id()).where("id = 1").select("task").distinct().count() > 4
