@@ -1,6 +1,6 @@
 """Checks on the chains of landed episode pages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.chains import walk_chains
@@ -62,3 +62,34 @@ def page_chain_walk(pages: DataFrame) -> DataFrame:
         "weight_before AS items_before",
         f"if(is_last, {ending}, NULL) AS ending",
     )
+
+
+def fetch_outages(pages: DataFrame, quiet_minutes: int = 60) -> DataFrame:
+    """Spells of failed page requests with one error ``status``, such as 401 for an expired token or 429 for a limit.
+
+    A spell ends when no such failure follows within ``quiet_minutes`` on the clock. Failures are counted
+    per minute first, so the calendar bounds the window however many there are.
+    """
+    unusable = parse_pages(pages).where("NOT usable")
+    failures = unusable.selectExpr(
+        "status",
+        "1440L * unix_date(date(fetched_at)) + 60 * hour(fetched_at) + minute(fetched_at) AS minute",
+        "fetched_at AS started_at",
+        "fetched_at AS ended_at",
+        "1 AS failed_replies",
+    )
+    summary = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("failed_replies").alias("failed_replies"),
+    ]
+    in_time = Window.partitionBy("status").orderBy("minute")
+    return (
+        failures.groupBy("status", "minute")
+        .agg(*summary)
+        .withColumn("after_quiet", F.col("minute") - F.lag("minute").over(in_time) > quiet_minutes)
+        .withColumn("spell", F.count_if("after_quiet").over(in_time))
+        .groupBy("status", "spell")
+        .agg(*summary)
+        .drop("spell")
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import DAY, DIGITS, convert, parse_day
+from shelfcast.functions.text import loose_path
 from shelfcast.operators.deliveries import delivery_status, expected_paths, path_arrivals
-from shelfcast.operators.keyed import lookup_join
+from shelfcast.operators.keyed import latest, lookup_join
 from shelfcast.operators.twins import fingerprint, hash_sums, later_twins
 from shelfcast.schemas import SALE, UPLOAD
 from shelfcast.session import checkpoint
@@ -34,6 +35,18 @@ def expected_input_gate(expected: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def misnamed_uploads(expected: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The missing paths that seem to have landed under a near name, each with the latest such unexpected upload."""
+    missing = lookup_join(expected_paths(expected), path_arrivals(uploads), ["object_path"], "left_anti")
+    listed = expected.select("object_path").distinct()
+    strays = lookup_join(uploads.select(*UPLOAD), listed, ["object_path"], "left_anti")
+    near_name = loose_path(F.col("object_path"))
+    candidates = latest(strays.withColumn("near_name", near_name), ["near_name"], ["landed_at", "file_id"])
+    candidates = candidates.withColumnRenamed("object_path", "landed_as")
+    matches = lookup_join(missing.withColumn("near_name", near_name), candidates, ["near_name"])
+    return matches.select("delivery_id", "object_path", "landed_as", "file_id", "landed_at")
+
+
 def workbook_error_report(uploads: DataFrame) -> DataFrame:
     """Why uploads cannot load: they 'cannot_open', their 'header' lacks or repeats a name, or a 'value' is bad."""
 

@@ -13,6 +13,12 @@ def expected_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.expected_input_gate(expected, read_table(spark, data_dir, "workbook_files"))
 
 
+def misnamed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing workbooks that have landed under a near name, and so hold back their delivery for nothing."""
+    expected = read_table(spark, data_dir, "expected_files")
+    return files.misnamed_uploads(expected, read_table(spark, data_dir, "workbook_files"))
+
+
 def workbook_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why workbooks cannot load, down to the cell, for their senders."""
     return files.workbook_error_report(read_file_table(spark, data_dir, "workbook_files"))
@@ -43,6 +49,16 @@ def repeated_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.repeated_load_audit(read_sales(spark, data_dir))
 
 
+def restated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and units by which each further load of a file differs from the one before it."""
+    return sales.restated_loads(read_sales(spark, data_dir))
+
+
+def mistyped_sale_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale days that cannot be right for their load and open stray months, with the day that was likely meant."""
+    return sales.mistyped_sale_years(read_sales(spark, data_dir))
+
+
 def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, repeated rows and implausible values in every append."""
     return sales.load_quality_profile(read_sales(spark, data_dir))
@@ -83,6 +99,11 @@ def crawl_resume_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.crawl_resume_requests(read_file_table(spark, data_dir, "episode_pages"))
 
 
+def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long page requests failed, by error status, to tune token renewal and request rates."""
+    return crawls.fetch_outages(read_file_table(spark, data_dir, "episode_pages"))
+
+
 def repeated_episode_ids(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
     """Episode ids loaded more than once in a run, and whether they would refuse the phrase merge."""
     return episodes.repeated_episode_ids(read_episode_loads(spark, data_dir), phrase)

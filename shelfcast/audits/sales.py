@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import heaviest, sale_rows, units
 from shelfcast.functions.nulls import filled
 from shelfcast.functions.periods import PERIOD
-from shelfcast.operators.keyed import lookup_join
+from shelfcast.operators.keyed import SizedLookup, lookup_join
+from shelfcast.operators.ordered import with_previous
 from shelfcast.operators.rollups import group_sales
 from shelfcast.operators.twins import fingerprint, hash_sums, later_twins
 from shelfcast.schemas import SALE
@@ -74,6 +75,55 @@ def repeated_load_audit(sales: DataFrame) -> DataFrame:
     )
 
 
+def restated_loads(sales: DataFrame) -> DataFrame:
+    """What each further load of a file changed against the one before it, in rows and in units.
+
+    The rows of both loads are counted with opposite signs, so what they share cancels out. A corrected
+    row shows as one removed and one added. Files that were loaded once are never shuffled.
+    """
+    load = ["source_file", "load_id"]
+    loads = sales.groupBy(*load).agg(F.min("loaded_at").alias("loaded_at"))
+    reloads = with_previous(loads, ["source_file"], ["loaded_at", "load_id"], "load_id", "prev_load_id")
+    sides = reloads.where("prev_load_id IS NOT NULL").selectExpr(
+        "source_file",
+        "load_id AS later_load_id",
+        "prev_load_id",
+        "stack(2, load_id, 1, prev_load_id, -1) AS (load_id, sign)",
+    )
+    return (
+        SizedLookup(sides)
+        .join_onto(sales, load)
+        .groupBy("source_file", "later_load_id", "prev_load_id", *SALE)
+        .agg(F.sum("sign").alias("gain"))
+        .groupBy("source_file", F.col("later_load_id").alias("load_id"), "prev_load_id")
+        .agg(
+            F.expr("sum(greatest(gain, 0)) AS added_rows"),
+            F.expr("sum(greatest(-gain, 0)) AS removed_rows"),
+            F.expr("coalesce(sum(gain * qtd_venda), 0) AS qtd_change"),
+        )
+    )
+
+
+def mistyped_sale_years(sales: DataFrame, max_years_late: int = 4) -> DataFrame:
+    """Sale days that lie after their load, or more than ``max_years_late`` years before it, with their rows and units.
+
+    ``likely_date`` is the last day with the same month and day up to the load. It is null for 1970-01-01,
+    which is what a blank becomes when it is read as zero.
+    """
+    in_load_year = "add_months(data_venda, 12 * (year(load_day) - year(data_venda)))"
+    likely_date = f"""CASE
+        WHEN data_venda = DATE '1970-01-01' THEN NULL
+        WHEN {in_load_year} <= load_day THEN {in_load_year}
+        ELSE add_months(data_venda, 12 * (year(load_day) - year(data_venda) - 1))
+    END AS likely_date"""
+    return (
+        sales.withColumn("load_day", F.to_date("loaded_at"))
+        .where(f"data_venda NOT BETWEEN add_months(load_day, {-12 * max_years_late}) AND load_day")
+        .groupBy("load_id", "data_venda", F.expr(likely_date))
+        .agg(sale_rows(), units())
+    )
+
+
 def load_quality_profile(sales: DataFrame) -> DataFrame:
     """Per load, how many rows are repeated, lack a key, label or quantity, are negative or lie in the future."""
     distinct_rows = (

@@ -9,6 +9,8 @@ WATCHED_PHRASE = "Casa Verdúmia"
 ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 COMBINING_ACCENTS = r"[\x{0300}-\x{036F}]"
 WHITESPACE_RUN = r"[ \t\r\n\x{00A0}]+"
+# What browsers and file managers put before the extension of a copy, once folded: " (2)", " - copy", " - copia".
+COPY_MARKS = r"(?: ?\([0-9]+\)| - cop(?:y|ia))++(?=\.\w+\z)"
 
 
 def names_phrase(phrase: str) -> Column:
@@ -20,3 +22,8 @@ def fold(text: Column) -> Column:
     """The text without accents, in lower case and with single spaces, for forgiving comparisons."""
     decomposed = F.when(text.isNotNull(), F.reflect(F.lit(ICU_NORMALIZER), F.lit("decompose"), text, F.lit(False)))
     return F.regexp_replace(F.lower(F.regexp_replace(decomposed, COMBINING_ACCENTS, "")), WHITESPACE_RUN, " ")
+
+
+def loose_path(path: Column) -> Column:
+    """A file's path without what senders change by accident: case, accents, copy marks and word separators."""
+    return F.translate(F.regexp_replace(fold(path), COPY_MARKS, ""), " _-", "")

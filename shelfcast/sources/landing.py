@@ -142,7 +142,8 @@ class Landing:
         return files.unionByName(empty.select(*files.columns))
 
     def _dropped_files(self, folder: Folder) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*.{self.kind.extension}")
+        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in self.kind.extension)
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*.{any_case}")
         object_path = f"substr(path, {len(folder.path) + 2})"
         return reader.load(folder.path, recursiveFileLookup=True).selectExpr(
             f"shiftrightunsigned(xxhash64({object_path}, modificationTime), 1) AS file_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import WATCHED_PHRASE, names_phrase
 from shelfcast.operators.crawls import ADDRESSES, CRAWL, combine_addresses, crawl_addresses, crawl_progress
-from shelfcast.operators.keyed import earliest, latest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, earliest, latest
 from shelfcast.schemas import EPISODE, EPISODE_LOADS
 from shelfcast.session import cached, checkpoint, run_together
 from shelfcast.sources.landing import Landing
@@ -120,5 +120,5 @@ class CrawlStream(StreamJob):
         pages = self.landing.read(batch) if self.landing else batch
         self.addresses.append(crawl_addresses(parse_pages(pages)), batch_id)
         touched = self.addresses.read_after(self.addresses.version().number - 1).select(*CRAWL).distinct()
-        addresses = combine_addresses(lookup_join(self.addresses.read(), touched, CRAWL, "left_semi"))
+        addresses = combine_addresses(SizedLookup(touched).join_onto(self.addresses.read(), CRAWL, "left_semi"))
         self.progress.fold(checkpoint(crawl_progress(addresses)), overwrite, batch_id)

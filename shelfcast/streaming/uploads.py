@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.deliveries import delivery_status, path_arrivals
-from shelfcast.operators.keyed import lookup_join
+from shelfcast.operators.keyed import SizedLookup, lookup_join
 from shelfcast.plans.workbook_loads import UPLOADED_SALE
 from shelfcast.session import run_together
 from shelfcast.sources.namespaces import Namespace
@@ -43,7 +43,8 @@ class WorkbookStream(StreamJob):
 class DeliveryGateStream(StreamJob):
     """Adds each delivery to ``released_deliveries`` once, in the batch that brings its last expected path.
 
-    It reads ``Landing.watch_receipts`` and opens no workbook. Both of its tables only grow.
+    It reads ``Landing.watch_receipts`` and opens no workbook. Both of its tables only grow, and a batch
+    judges only the deliveries that are still waiting.
     """
 
     name = "delivery_gate"
@@ -56,13 +57,11 @@ class DeliveryGateStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.arrivals.append(path_arrivals(batch).select(*ARRIVAL), batch_id)
-        waiting = lookup_join(self.expected_files, self.releases.read(), ["delivery_id"], "left_anti")
-        ready = self._status_of(waiting).where("ready_at IS NOT NULL")
+        waiting = SizedLookup(lookup_join(self.expected_files, self.releases.read(), ["delivery_id"], "left_anti"))
+        arrivals = path_arrivals(waiting.join_onto(self.arrivals.read(), ["object_path"], "left_semi"))
+        ready = delivery_status(waiting.rows, arrivals).where("ready_at IS NOT NULL")
         self.releases.append(ready.select("delivery_id", F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
 
     def status(self) -> DataFrame:
         """One row per expected delivery: how many of its paths have landed, and when it became ready."""
-        return self._status_of(self.expected_files)
-
-    def _status_of(self, expected_files: DataFrame) -> DataFrame:
-        return delivery_status(expected_files, path_arrivals(self.arrivals.read()))
+        return delivery_status(self.expected_files, path_arrivals(self.arrivals.read()))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -234,3 +235,14 @@ def phrase_episodes_run_replay(data_dir):
             updates = {row[0]: row for row in source if row[0] in stored_ids}
             table = [updates.get(row[0], row) for row in table] + [row for row in source if row[0] not in stored_ids]
     return table
+
+
+def fetch_outages(data_dir):
+    spells, open_spells = [], {}
+    for page in (page for page in pages(data_dir) if not page.usable):
+        times = open_spells.get(page.status)
+        if not times or page.fetched_at.replace(second=0, microsecond=0) - timedelta(hours=1) > times[-1]:
+            times = open_spells[page.status] = []
+            spells.append((page.status, times))
+        times.append(page.fetched_at)
+    return [(status, times[0], times[-1], len(times)) for status, times in spells]

@@ -38,7 +38,7 @@ def run(spark, tmp_path, zone):
         base_url = "{BASE_URL}"
     """)
     (tmp_path / "drop").mkdir()
-    for name, line, brand in [("Base 2017 (1).xlsx", 1, 11), ("Base_2018.xlsx", 11, 1)]:
+    for name, line, brand in [("Vendas 2017 (2).xlsx", 1, 11), ("Vendas_2018.xlsx", 11, 1)]:
         (tmp_path / "drop" / name).write_bytes(workbook([HEADER, [brand, "Flor", line, "Solar", 42737, line]]))
 
     def run_command(*words, **paths):
@@ -49,7 +49,7 @@ def run(spark, tmp_path, zone):
 
 def test_dropped_workbooks_become_totals_and_a_refused_merge_sets_the_exit_status(spark, run, zone, tmp_path):
     run("land", "workbooks", source="drop", landing="landing")
-    assert run("sales-job", "--expect", "Base 2017 (1).xlsx", "Base_2018.xlsx", settings="jobs.toml") == 0
+    assert run("sales-job", "--expect", "Vendas 2017 (2).xlsx", "Vendas_2018.xlsx", settings="jobs.toml") == 0
     assert_rows(spark.table(f"{zone}_refined.month_totals"), [(12017, 12, 1, 2017)])
     assert run("call", "month", "line_brand", settings="jobs.toml") == commands.MERGE_REFUSED
     run("query", "rollup_key_audit", data=zone, out="audit")

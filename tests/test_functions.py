@@ -11,7 +11,7 @@ from shelfcast.functions import parsing
 from shelfcast.functions.aggregates import heaviest, units
 from shelfcast.functions.keys import joined_digits, shortened
 from shelfcast.functions.periods import sold_in_years
-from shelfcast.functions.text import fold, names_phrase
+from shelfcast.functions.text import fold, loose_path, names_phrase
 from shelfcast.session import small_frame
 from tests.support.tables import rows_of
 
@@ -89,6 +89,12 @@ def test_folding_drops_accents_case_and_extra_spacing(spark):
     assert_values(spark, {"text": "string"}, fold(F.col("text")), expected)
 
 
+def test_a_loose_path_forgives_copies_but_not_other_years(spark):
+    near_names = ["in/Relatório 2017.xlsx", "in/RELATORIO_2017 (1).XLSX", "in/Relatório-2017 (2) - cópia.xlsx"]
+    expected = dict.fromkeys(near_names, "in/relatorio2017.xlsx") | {"in (1)/R 2018.xlsx": "in(1)/r2018.xlsx"}
+    assert_values(spark, {"path": "string"}, loose_path(F.col("path")), expected)
+
+
 def test_shortened_texts_are_equal_only_if_the_whole_texts_are(spark):
     texts = [None, "", "short", "x" * 63, "x" * 64, "x" * 9000 + "a", "x" * 9000 + "b"]
     stand_ins = rows_of(small_frame(spark, {"text": "string"}, zip(texts * 2)).select(shortened("text")))

@@ -40,14 +40,14 @@ def test_only_new_and_overwritten_files_are_taken_in(staging, tmp_path):
         os.utime(path, (modified, modified))
         return staging.take_in(str(tmp_path / "drop here"))
 
-    assert drop("sales/Base 2017 (1).csv", "first", 86_400) == 1
+    assert drop("sales/Vendas 2017 (2).CSV", "first", 86_400) == 1
     assert drop("notes.txt", "no CSV file", 86_400) == 0
-    assert drop("sales/Base 2017 (1).csv", "corrected", 2 * 86_400) == 1
+    assert drop("sales/Vendas 2017 (2).CSV", "corrected", 2 * 86_400) == 1
     assert_rows(
         staging.read().select("object_path", "landed_at", "body"),
         [
-            ("sales/Base 2017 (1).csv", datetime(1970, 1, 2), "first"),
-            ("sales/Base 2017 (1).csv", datetime(1970, 1, 3), "corrected"),
+            ("sales/Vendas 2017 (2).CSV", datetime(1970, 1, 2), "first"),
+            ("sales/Vendas 2017 (2).CSV", datetime(1970, 1, 3), "corrected"),
         ],
     )
 

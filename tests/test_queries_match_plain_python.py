@@ -17,6 +17,7 @@ CASES = [
     (audits.page_chain_check, plain_catalog.page_chain_check),
     (audits.page_chain_walk, plain_catalog.page_chain_walk),
     (audits.crawl_resume_requests, plain_catalog.crawl_resume_requests),
+    (audits.fetch_outages, plain_catalog.fetch_outages),
     (audits.episode_field_profile, plain_catalog.episode_field_profile),
     (audits.episode_item_validation, plain_catalog.episode_item_validation),
     (audits.search_truncation_audit, plain_catalog.search_truncation_audit),
