@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 from shelfcast import commands
 from shelfcast.functions.text import WATCHED_PHRASE
 from shelfcast.operators.rollups import ROLLUPS
+from shelfcast.schemas import SchemaMismatchError
 from shelfcast.session import build_session
+from shelfcast.sources.tables import MissingTableError
 from shelfcast.streaming.catalog import DEFAULT_BUCKETS
 
 PATH_OPTIONS = {
@@ -32,6 +34,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return arguments.command(spark or build_session(arguments.master, dict(arguments.conf)), arguments) or 0
     except commands.UsageError as error:
         parser.error(str(error))
+    except (MissingTableError, SchemaMismatchError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -14,7 +14,7 @@ from shelfcast.models import queries as models
 from shelfcast.plans import queries as plans
 from shelfcast.plans.catalog_fetch import CatalogFetcher, found_shows
 from shelfcast.plans.catalog_job import CatalogJob, CatalogSettings, ReplyLanding
-from shelfcast.plans.csv_staging import append_sales_csv, convert_workbooks, replace_from_csv
+from shelfcast.plans.csv_staging import append_new_sales_csv, convert_workbooks, replace_from_csv
 from shelfcast.plans.sales_job import SalesJob, SalesSettings
 from shelfcast.plans.totals import ProcedureCall
 from shelfcast.reports import queries as reports
@@ -78,10 +78,10 @@ def convert(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def load_csv(spark: SparkSession, arguments: Arguments) -> None:
-    """Append staged sales files to the table staged_sales, or replace the table shows or episodes from theirs."""
+    """Append the new staged sales files to staged_sales, or replace the table shows or episodes from theirs."""
     namespace, staging = Namespace(spark, arguments.tables), Landing(spark, arguments.staging, CSV_FILES)
     if arguments.kind == "sales":
-        append_sales_csv(namespace, staging.read())
+        append_new_sales_csv(namespace, staging)
     else:
         replace_from_csv(namespace, arguments.kind, CATALOG_FIELDS[arguments.kind], staging)
 

@@ -51,6 +51,13 @@ def append_sales_csv(namespace: Namespace, files: DataFrame, table_name: str = "
     return table
 
 
+def append_new_sales_csv(namespace: Namespace, staging: Landing, table_name: str = "staged_sales") -> AppendTable:
+    """Append the sound staged files of which the table holds no rows yet, so that a rerun doubles nothing."""
+    loaded = namespace.append_table(table_name, STAGED_SALE).read().select("file_id").distinct()
+    due = lookup_join(staging.receipts(), loaded, ["file_id"], "left_anti")
+    return append_sales_csv(namespace, staging.read(due), table_name)
+
+
 def replace_from_csv(
     namespace: Namespace,
     table_name: str,

@@ -40,6 +40,8 @@ SETTINGS = {
     # Every batch of a stream runs the same plans; these two let their generated code be compiled once.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Observed counts arrive as listener events, which Spark drops if a very wide stage fills this queue.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use an unhandy one.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

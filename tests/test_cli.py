@@ -59,7 +59,8 @@ def test_dropped_workbooks_become_totals_and_a_refused_merge_sets_the_exit_statu
 def test_workbooks_load_alike_through_csv_and_as_a_stream(spark, run, tmp_path):
     run("land", "workbooks", source="drop", landing="landing")
     run("convert", landing="landing", staging="staging", tables="tables")
-    run("load-csv", "sales", staging="staging", tables="tables")
+    for _ in range(2):
+        run("load-csv", "sales", staging="staging", tables="tables")
     run("stream", "workbooks", "--max-files", "1", source="landing", tables="tables")
     for name in ("staged_sales", "streamed_sales"):
         loaded = read_table(spark, str(tmp_path / "tables"), name).select("data_venda", "qtd_venda")
@@ -78,7 +79,7 @@ def test_a_search_is_fetched_watched_and_loaded(spark, run, zone, tmp_path, monk
         assert_rows(spark.table(f"{zone}.{table}").select("id"), zip(ids))
 
 
-def test_missing_settings_and_tokens_are_explained(run, monkeypatch, capsys):
+def test_missing_settings_tokens_and_tables_are_explained(run, monkeypatch, capsys):
     monkeypatch.delenv(commands.TOKEN_VARIABLE, raising=False)
     with pytest.raises(SystemExit):
         run("fetch", "--crawl-id", "1", settings="jobs.toml")
@@ -86,6 +87,9 @@ def test_missing_settings_and_tokens_are_explained(run, monkeypatch, capsys):
     with pytest.raises(SystemExit):
         run("catalog-job", settings="absent.toml")
     assert "cannot use [catalog]" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        run("call", "month", settings="jobs.toml")
+    assert "there is no table" in capsys.readouterr().err
 
 
 def test_help_lists_every_query(run, capsys):
