@@ -26,6 +26,20 @@ ADDRESSES = {
     "ended_at": "timestamp_ntz",
     "linked_at": "timestamp_ntz",
 }
+CRAWL_STATUS = {
+    "show_id": "string",
+    "crawl_id": "bigint",
+    "fetched_pages": "bigint",
+    "usable_pages": "bigint",
+    "usable_urls": "bigint",
+    "has_start": "boolean",
+    "has_end": "boolean",
+    "missing_links": "bigint",
+    "item_count": "bigint",
+    "announced_total": "bigint",
+    "last_fetched_at": "timestamp_ntz",
+    "is_complete": "boolean",
+}
 
 
 def is_start_address() -> Column:
@@ -66,7 +80,7 @@ def combine_addresses(addresses: DataFrame) -> DataFrame:
 
 
 def crawl_status(addresses: DataFrame) -> DataFrame:
-    """One row per crawl: what it landed, what it lacks, and whether it ``is_complete``."""
+    """One row of ``CRAWL_STATUS`` per crawl: what it landed, what it lacks, and whether it ``is_complete``."""
     crawls = addresses.groupBy(*CRAWL).agg(
         F.expr("sum(attempts) AS fetched_pages"),
         F.expr("sum(usable_pages) AS usable_pages"),

@@ -24,6 +24,7 @@ GROUP_COLUMNS = {
     "ano_venda": "bigint",
 }
 STACKED = {"rollup_name": "string", "id": "bigint", **GROUP_COLUMNS, "qtd_venda": "bigint"}
+GROUPS = {**STACKED, "id_text": "string"}
 REJECTED = {"rollup_name": "string", "id_text": "string", **GROUP_COLUMNS, "qtd_venda": "bigint"}
 
 IS_REJECTED = "(id IS NULL AND id_text IS NOT NULL)"
@@ -93,8 +94,8 @@ def rollups_named(names: Iterable[str]) -> list[Rollup]:
 def group_sales(sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFrame:
     """The groups of all ``rollups`` from one scan and one shuffle of partial sums.
 
-    Gives the ``STACKED`` columns, ``id_text`` and ``sale_rows``. Ids are formed after summing, so the
-    string work is done per group and not per sale.
+    Gives the ``GROUPS`` columns and ``sale_rows``. Ids are formed after summing, so the string
+    work is done per group and not per sale.
     """
     used = [name for name in GROUP_COLUMNS if any(name in rollup.group_by for rollup in rollups)]
     dated = sales.select("*", *sale_period())
@@ -114,6 +115,12 @@ def group_sales(sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFr
     )
 
 
+def add_up(totals: DataFrame, additions: DataFrame, measures: Sequence[str] = ("qtd_venda",)) -> DataFrame:
+    """Combine rows that agree in all other columns, null ones included, by summing the ``measures``."""
+    keys = [name for name in totals.columns if name not in measures]
+    return totals.unionByName(additions).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def stack(tables: Mapping[Rollup, DataFrame]) -> DataFrame:
     """The rows of several totals tables in one frame, told apart by ``rollup_name``."""
     return reduce(DataFrame.unionByName, (rollup.stackable(rows) for rollup, rows in tables.items()))

@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.text import WATCHED_PHRASE
-from shelfcast.operators.crawls import CRAWL, crawl_addresses, crawl_status, latest_complete_crawls
-from shelfcast.operators.keyed import SizedLookup, latest
+from shelfcast.operators.crawls import CRAWL, CRAWL_STATUS, crawl_addresses, crawl_status, latest_complete_crawls
+from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
 from shelfcast.operators.merge import MergeResult
 from shelfcast.plans.phrase_episodes import PhraseTable
 from shelfcast.schemas import EPISODE, PAGE_REQUEST, SEARCH_REQUEST, SHOW
-from shelfcast.session import cached, checkpoint, run_together
+from shelfcast.session import cached, run_together
 from shelfcast.sources.landing import EPISODE_PAGES, SEARCH_REPLIES, Landing
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.replies import parse_pages, parse_searches, typed_items
@@ -45,8 +45,9 @@ class ReplyLanding:
 class CatalogJob:
     """Creates its namespace and tables if absent. A failed fetch never replaces good rows.
 
-    What it cannot use is kept in the reports ``unusable_searches``, ``bad_show_items``,
-    ``unusable_pages``, ``incomplete_crawls`` and ``bad_episode_items``.
+    It remembers its ``chosen_searches`` and ``judged_crawls``, so a run parses the new and the current
+    replies, not all that ever landed. What it cannot use of them is kept in the reports ``unusable_searches``,
+    ``bad_show_items``, ``unusable_pages``, ``incomplete_crawls`` and ``bad_episode_items``.
     """
 
     def __init__(self, spark: SparkSession, settings: CatalogSettings):
@@ -68,10 +69,11 @@ class CatalogJob:
         """Replace the shows table and its export ``<table>_csv`` from each search's latest usable reply."""
         name, report = self.settings.shows_table, self.namespace.report
         table, export = self.namespace.table(name, FOUND_SHOW), self.namespace.csv_table(f"{name}_csv", FOUND_SHOW)
-        with cached(parse_searches(self.landing.searches.read())) as replies:
+        chosen = self.namespace.table("chosen_searches", SEARCH_REQUEST)
+        with cached(parse_searches(self._searches_since(chosen.read()))) as replies:
             usable = replies.where("usable").select(*SEARCH_REQUEST)
-            chosen = SizedLookup(latest(usable, ["search_text"], ["fetched_at", "reply_id"]).select("reply_id"))
-            listings = chosen.join_onto(replies, ["reply_id"], "left_semi")
+            chosen.replace(latest(usable, ["search_text"], ["fetched_at", "reply_id"]))
+            listings = replies.join(chosen.read().select("reply_id"), "reply_id", "left_semi")
             with cached(typed_items(listings.select("reply_id", "search_text", "items"), SHOW)) as items:
                 table.replace(items.where("is_good").withColumnRenamed("item_no", "result_rank").select(*FOUND_SHOW))
                 run_together(
@@ -85,8 +87,13 @@ class CatalogJob:
     def load_episodes(self) -> Table:
         """Replace the episodes table from all usable pages of each show's latest complete crawl."""
         table, report = self.namespace.table(self.settings.episodes_table, CRAWLED_EPISODE), self.namespace.report
-        with cached(parse_pages(self.landing.pages.read())) as pages:
-            crawls = checkpoint(crawl_status(crawl_addresses(pages)))
+        judged = self.namespace.table("judged_crawls", CRAWL_STATUS)
+        receipts = self.landing.pages.receipts()
+        ruled_out = _ruled_out_crawls(judged.read(), receipts)
+        due = lookup_join(receipts, ruled_out, CRAWL, "left_anti")
+        with cached(parse_pages(self.landing.pages.read(due))) as pages:
+            judged.replace(crawl_status(crawl_addresses(pages)).unionByName(ruled_out))
+            crawls = judged.read()
             listings = SizedLookup(latest_complete_crawls(crawls)).join_onto(pages.where("usable"), CRAWL, "left_semi")
             with cached(typed_items(listings.select(*CRAWL, "page_id", "items"), EPISODE)) as items:
                 table.replace(items.where("is_good").select(*CRAWLED_EPISODE))
@@ -108,3 +115,17 @@ class CatalogJob:
         ]
         stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
         return stacked.select("table_name", "source_key", *EPISODE, "total_episodes")
+
+    def _searches_since(self, chosen: DataFrame) -> DataFrame:
+        """The landed replies to each search, from the one ``chosen`` last time on."""
+        starts = chosen.selectExpr("search_text", "struct(fetched_at, reply_id) AS start")
+        receipts = lookup_join(self.landing.searches.receipts(), starts, ["search_text"], "left")
+        due = receipts.where("start IS NULL OR struct(fetched_at, reply_id) >= start")
+        return self.landing.searches.read(due.drop("start"))
+
+
+def _ruled_out_crawls(judged: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The ``judged`` crawls that have got no new page, and are incomplete or superseded by another such crawl."""
+    page_counts = receipts.groupBy(*CRAWL).count().withColumnRenamed("count", "fetched_pages")
+    unchanged = judged.join(page_counts, page_counts.columns, "left_semi")
+    return lookup_join(unchanged, latest_complete_crawls(unchanged), CRAWL, "left_anti")

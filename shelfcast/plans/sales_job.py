@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.deliveries import delivery_status, expected_paths, path_arrivals
 from shelfcast.operators.keyed import latest, lookup_join
-from shelfcast.operators.rollups import ROLLUPS, rollups_named
-from shelfcast.plans.totals import ProcedureCall, TotalsTables
+from shelfcast.operators.rollups import GROUPS, ROLLUPS, add_up, group_sales, rollups_named
+from shelfcast.plans.totals import FreshTotals, ProcedureCall, TotalsTables
 from shelfcast.schemas import SALE, SALES_FACT, UPLOAD
 from shelfcast.session import checkpoint, run_together
 from shelfcast.sources.landing import WORKBOOKS, Landing
@@ -69,9 +69,20 @@ class SalesJob:
         return self.call(rollup.name for rollup in ROLLUPS)
 
     def call(self, procedure_names: Iterable[str]) -> list[ProcedureCall]:
-        """Merge the totals chosen by name from the stored sales table; raise ``MissingTableError`` without one."""
-        rollups = rollups_named(procedure_names)
-        return self.totals.merge(self.processing.read(self.settings.sales_table), rollups)
+        """Merge the totals chosen by name from the stored sales table, which must exist.
+
+        The table only grows, so its sums are kept as ``<table>_sums`` and only the later appends are read.
+        """
+        rollups, name = rollups_named(procedure_names), self.settings.sales_table
+        sales = AppendTable.open(self.spark, self.processing.folder / name)
+        sums = self.processing.table(f"{name}_sums", GROUPS)
+        fresh = FreshTotals(add_up(sums.read(), group_sales(sales.unseen_by(sums)).drop("sale_rows")))
+        calls, _ = run_together(
+            self.spark,
+            lambda: self.totals.merge_fresh(fresh, rollups),
+            lambda: sums.replace(fresh.groups, batch_id=sales.version().number),
+        )
+        return calls
 
     def _due_uploads(self, sales: AppendTable, receipts: DataFrame, ready_paths: DataFrame) -> DataFrame:
         """The latest upload of each path to load, chosen before any workbook is opened."""

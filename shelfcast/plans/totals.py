@@ -33,13 +33,13 @@ class ProcedureCall(NamedTuple):
 
 
 class FreshTotals:
-    """The groups of some rollups, computed from one scan of the sales and counted on the way."""
+    """The ``groups`` that ``group_sales`` gives, computed once and counted on the way."""
 
-    def __init__(self, sales: DataFrame, rollups: Sequence[Rollup]):
+    def __init__(self, groups: DataFrame):
         self.groups, self._counts = measured_checkpoint(
-            group_sales(sales, rollups).drop("sale_rows"),
-            **{rollup.name: f"count_if({rollup.owns_row})" for rollup in rollups},
-            **{f"{rollup.name}_rejected": f"count_if({rollup.owns_row} AND {IS_REJECTED})" for rollup in rollups},
+            groups.drop("sale_rows"),
+            **{rollup.name: f"count_if({rollup.owns_row})" for rollup in ROLLUPS},
+            **{f"{rollup.name}_rejected": f"count_if({rollup.owns_row} AND {IS_REJECTED})" for rollup in ROLLUPS},
         )
 
     def group_count(self, rollup: Rollup) -> int:
@@ -87,7 +87,10 @@ class TotalsTables:
         The sales are scanned once and the tables are merged side by side. A refusal leaves its table
         unchanged and does not stop the others.
         """
-        fresh = FreshTotals(sales, rollups)
+        return self.merge_fresh(FreshTotals(group_sales(sales, rollups)), rollups)
+
+    def merge_fresh(self, fresh: FreshTotals, rollups: Sequence[Rollup]) -> list[ProcedureCall]:
+        """As ``merge``, from totals that have been computed already."""
         return run_together(self.spark, *(partial(self._merge, rollup, fresh) for rollup in rollups))
 
     def merge_holding_conflicts(self, sales: DataFrame, rollup: Rollup) -> DataFrame:
@@ -95,7 +98,7 @@ class TotalsTables:
 
         Returns the stored and the held rows with their ``outcome``.
         """
-        table, fresh = self.table(rollup), FreshTotals(sales, [rollup])
+        table, fresh = self.table(rollup), FreshTotals(group_sales(sales, [rollup]))
         outcomes = checkpoint(merge_outcomes(table.read(), rollup.table_rows(fresh.groups), ON_ID))
         run_together(
             self.spark,
@@ -107,7 +110,7 @@ class TotalsTables:
 
     def rebuild(self, sales: DataFrame) -> None:
         """Replace all four tables from one scan of ``sales``; none is replaced unless they agree."""
-        fresh = FreshTotals(sales, ROLLUPS)
+        fresh = FreshTotals(group_sales(sales))
         drafts = run_together(self.spark, *(partial(self._draft, rollup, fresh) for rollup in ROLLUPS))
         written = stack({rollup: draft.read() for rollup, draft in zip(ROLLUPS, drafts, strict=True)})
         require_equal_grand_totals(written.unionByName(fresh.groups.where(IS_REJECTED).drop("id_text")))

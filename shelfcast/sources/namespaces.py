@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.schemas import Columns
 from shelfcast.session import observed, scratch_folder
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import AppendTable, CsvTable, MissingTableError, StoredTable, Table, sql_text
+from shelfcast.sources.tables import AppendTable, CsvTable, StoredTable, Table, sql_text
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +54,7 @@ class Namespace:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a Parquet table or a report."""
-        table = StoredTable.find(self.spark, self.folder / name)
-        if table is None:
-            raise MissingTableError(f"there is no table at {self.folder / name}")
-        return table.read()
+        return StoredTable.open(self.spark, self.folder / name).read()
 
     def report(self, name: str, findings: DataFrame, known_empty: bool = False) -> None:
         """Keep what the latest run could not use as the table ``name``, and warn if there is any.

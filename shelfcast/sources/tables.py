@@ -74,6 +74,13 @@ class StoredTable:
         version = Version.load(Folder(spark, path))
         return cls(spark, path, version.columns, version.partition_by) if version else None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """As ``find``, but the table must exist."""
+        if table := cls.find(spark, path):
+            return table
+        raise MissingTableError(f"there is no table at {path}")
+
     def create_if_absent(self) -> Self:
         """Create the empty table, or make sure that the existing one has the declared columns."""
         version = Version.load(self.folder)
@@ -248,6 +255,10 @@ class AppendTable(StoredTable):
         earlier = Version.load(self.folder, version_number)
         return self._read(self.version().folders[len(earlier.folders) :])
 
+    def unseen_by(self, follower: StoredTable) -> DataFrame:
+        """The rows that a ``follower``, which takes this table's version numbers as batch ids, does not cover yet."""
+        return self.read_after(max(follower.version().last_batch, 0))
+
     def _catalog_statements(self, version: Version) -> list[str]:
         create = (
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({ddl(self.columns)}, append_no bigint) "

@@ -7,27 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sum_or_zero
 from shelfcast.functions.periods import sale_year
-from shelfcast.operators.rollups import BRAND_MONTH, REJECTED, ROLLUPS, rejected_groups, stack
+from shelfcast.operators.rollups import BRAND_MONTH, REJECTED, ROLLUPS, add_up, group_sales, rejected_groups, stack
 from shelfcast.plans.totals import FreshTotals
 from shelfcast.schemas import SALES_FACT
 from shelfcast.session import cached, run_together
 from shelfcast.sources.namespaces import Namespace
-from shelfcast.streaming.jobs import Combine, StreamJob, fold_into
+from shelfcast.streaming.jobs import StreamJob, fold_into
 
 DAILY_MEASURES = ["timely_rows", "late_rows", "timely_qtd", "late_qtd"]
 DAILY_TOTALS = {"data_venda": "date", **dict.fromkeys(["id_linha", *DAILY_MEASURES, "ano_venda"], "bigint")}
 
 
-def add_up(*measures: str) -> Combine:
-    """Combine rows that agree in all other columns, null ones included, by summing the ``measures``."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        keys = [name for name in stored.columns if name not in measures]
-        return stored.unionByName(changes).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
-
-    return combine
-
-
 class RollupStream(StreamJob):
     """Keeps the four totals tables, and ``rejected_groups``, equal to a rebuild from all rows seen so far.
 
@@ -47,12 +37,12 @@ class RollupStream(StreamJob):
         self.rejected = namespace.table("rejected_groups", REJECTED)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = FreshTotals(batch, ROLLUPS)
+        fresh = FreshTotals(group_sales(batch))
         additions = {table: rollup.table_rows(fresh.groups) for rollup, table in self.tables.items()}
         if any(map(fresh.rejected_count, ROLLUPS)):
             additions[self.rejected] = rejected_groups(fresh.groups)
-        add = partial(fold_into, combine=add_up("qtd_venda"), batch_id=batch_id)
-        run_together(self.spark, *(partial(add, table, rows) for table, rows in additions.items()))
+        folds = (partial(fold_into, table, rows, add_up, batch_id) for table, rows in additions.items())
+        run_together(self.spark, *folds)
 
     def stacked(self) -> DataFrame:
         """The rows of all four stored tables, told apart by ``rollup_name``."""
@@ -79,7 +69,7 @@ class DailyTotalsStream(StreamJob):
         with cached(self._day_sums(batch)) as days:
             run_together(
                 self.spark,
-                lambda: fold_into(self.totals, days, add_up(*DAILY_MEASURES), batch_id),
+                lambda: fold_into(self.totals, days, partial(add_up, measures=DAILY_MEASURES), batch_id),
                 lambda: self.undated.append(batch.where("data_venda IS NULL"), batch_id),
             )
 

@@ -24,10 +24,13 @@ def episode_loads(spark, *described):
     return small_frame(spark, EPISODE_LOADS, rows)
 
 
-def test_failed_fetches_are_reported_and_replace_nothing(spark, tmp_path):
+@pytest.fixture
+def job(spark, tmp_path):
     folders = str(tmp_path / "landing"), str(tmp_path / "warehouse")
-    job = CatalogJob(spark, CatalogSettings(*folders, unique_name("podcasts"), phrase="Episode a"))
+    return CatalogJob(spark, CatalogSettings(*folders, unique_name("podcasts"), phrase="Episode a"))
 
+
+def test_failed_fetches_are_reported_and_replace_nothing(spark, job):
     def run(searches, pages):
         job.landing.searches.put(small_frame(spark, INPUT_TABLES["search_replies"], searches))
         job.landing.pages.put(small_frame(spark, INPUT_TABLES["episode_pages"], pages))
@@ -54,6 +57,26 @@ def test_failed_fetches_are_reported_and_replace_nothing(spark, tmp_path):
     assert_rows(job.namespace.csv_table("shows_csv", FOUND_SHOW).read(), [("data", 2, None, None, "one", None)])
 
 
+def test_superseded_searches_are_not_parsed_again(spark, job):
+    searches = [(1, "data", MONDAY, BUSY), (2, "data", TUESDAY, search_reply({"id": "one"}))]
+    job.landing.searches.put(small_frame(spark, INPUT_TABLES["search_replies"], searches))
+    for unusable in (1, 0):
+        assert_rows(job.load_shows().read().select("id"), [("one",)])
+        assert job.namespace.read("unusable_searches").count() == unusable
+
+
+def test_a_superseded_crawl_rests_until_a_late_page_breaks_its_successor(spark, job):
+    def load(*pages):
+        job.landing.pages.put(small_frame(spark, INPUT_TABLES["episode_pages"], pages))
+        (episode,) = job.load_episodes().read().collect()
+        return episode.id, job.namespace.read("unusable_pages").count()
+
+    older = [(1, 1, "one", "?offset=0", MONDAY, BUSY), (2, 1, "one", "?offset=0", MONDAY, page("a"))]
+    assert load(*older, (3, 2, "one", "?offset=0", TUESDAY, page("b"))) == ("b", 1)
+    assert load() == ("b", 0)
+    assert load((4, 2, "one", "stray", TUESDAY, page("c", "never lands"))) == ("a", 1)
+
+
 def test_a_replay_logs_refusals_and_repeats_no_merge_after_a_stop_before_its_log(spark, namespace, monkeypatch):
     loads = episode_loads(spark, (1, None, "hit"), (1, "a", "hit 1"), *[(2, "a", "hit 2")] * 2, (5, "a", "hit 5"))
     stopping = RunReplay(namespace, "hit")

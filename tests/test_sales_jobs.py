@@ -5,8 +5,8 @@ from datetime import date, datetime
 
 import pytest
 
-from shelfcast.operators.rollups import LINE_BRAND, MONTH, STACKED
-from shelfcast.plans import sales_upkeep, totals_upkeep
+from shelfcast.operators.rollups import LINE_BRAND, MONTH, STACKED, group_sales
+from shelfcast.plans import sales_job, sales_upkeep, totals_upkeep
 from shelfcast.plans.csv_staging import append_sales_csv
 from shelfcast.plans.pair_totals import PAIR_TOTALS, merge_by_pair
 from shelfcast.plans.sales_job import SalesJob, SalesSettings
@@ -65,6 +65,23 @@ def test_a_delivery_loads_once_when_its_workbooks_are_all_there(spark, settings)
     assert units_after_run(SalesJob(spark, replace(settings, reload_paths=True))) == 2222
 
 
+def test_sales_are_summed_once_even_if_the_job_stops_before_merging(spark, settings, monkeypatch):
+    def stop(fresh, rollups):
+        raise InterruptedError
+
+    job = SalesJob(spark, settings)
+    job.landing.put(uploads(spark, (1, "a", 1, 5)))
+    monkeypatch.setattr(job.totals, "merge_fresh", stop)
+    with pytest.raises(InterruptedError):
+        job.run(small_frame(spark, EXPECTED_FILES, [(1, "x", "a")]))
+
+    summed = []
+    monkeypatch.setattr(sales_job, "group_sales", lambda rows: summed.append(rows.count()) or group_sales(rows))
+    SalesJob(spark, settings).call(["month"])
+    assert summed == [0]
+    assert_rows(job.refined.read("monthly"), [(12017, 5, 1, 2017)])
+
+
 def test_procedures_need_a_known_name_and_a_sales_table(spark, settings, namespace):
     with pytest.raises(MissingTableError):
         SalesJob(spark, settings).call(["month"])
