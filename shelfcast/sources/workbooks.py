@@ -5,6 +5,7 @@ The readers take uploads with a ``file_id`` and ``file_bytes``. All columns but
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,10 @@ from shelfcast.sources.sales_files import (
     raw_sale_cells,
     typed_sale_cells,
 )
-from shelfcast.sources.xlsx import first_sheet
+from shelfcast.sources.xlsx import DAMAGE, first_sheet
 
 ROWS_PER_CHUNK = 4096
+CHUNKS_PER_BATCH = 64
 
 CHUNK = {
     "header": "array<string>",
@@ -97,28 +99,24 @@ def _passed_through(uploads: DataFrame) -> dict[str, str]:
 
 
 def _unpack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks, waiting_rows = [], 0
-    for upload in (row for batch in batches for row in batch.to_pylist()):
-        for chunk in _chunks(upload.pop("file_bytes")):
-            chunks.append(upload | chunk)
-            waiting_rows += 1 + len(chunk["rows"])
-            if waiting_rows >= ROWS_PER_CHUNK:
-                yield pa.RecordBatch.from_pylist(chunks, schema)
-                chunks, waiting_rows = [], 0
-    if chunks:
-        yield pa.RecordBatch.from_pylist(chunks, schema)
-
-
-def _chunks(content: bytes) -> Iterator[dict]:
-    sheet = first_sheet(content)
-    if sheet is None or not sheet.rows:
-        yield {"header": None if sheet is None else [], "records_before": 0, "rows": []}
-        return
-    header, *data = sheet.rows
-    for start in range(0, max(len(data), 1), ROWS_PER_CHUNK):
-        yield {
-            "header": header.cells,
-            "from_1904": sheet.from_1904,
-            "records_before": start,
-            "rows": data[start : start + ROWS_PER_CHUNK],
-        }
+    chunks = (chunk for batch in batches for upload in batch.to_pylist() for chunk in _chunks(upload, schema))
+    for some in batched(chunks, CHUNKS_PER_BATCH):
+        yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+
+
+def _chunks(upload: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """Damage in the last row voids the whole sheet, so its chunks wait for it, in Arrow's compact form."""
+
+    def chunk(**content) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([upload | {"records_before": 0, "rows": []} | content], schema)
+
+    try:
+        rows, from_1904 = first_sheet(upload["file_bytes"])
+        header = next((row.cells for row in rows), [])
+        chunks = [
+            chunk(header=header, from_1904=from_1904, records_before=number * ROWS_PER_CHUNK, rows=some)
+            for number, some in enumerate(batched(rows, ROWS_PER_CHUNK))
+        ]
+    except DAMAGE:
+        return [chunk(header=None)]
+    return chunks or [chunk(header=header)]

@@ -47,25 +47,22 @@ class SheetRow(NamedTuple):
 class Sheet(NamedTuple):
     """The non-empty rows of a sheet, and whether its day numbers count from 1904."""
 
-    rows: list[SheetRow]
+    rows: Iterator[SheetRow]
     from_1904: bool
 
 
-def first_sheet(content: bytes) -> Sheet | None:
-    """The first sheet in tab order, or None if the bytes are no intact xlsx workbook."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            book_part = _related_parts(archive, "")["officeDocument"]
-            book = ElementTree.fromstring(archive.read(book_part))
-            parts = _related_parts(archive, book_part)
-            tab = {key.rpartition("}")[2]: value for key, value in book.findall("{*}sheets/{*}sheet")[0].items()}
-            strings = []
-            if "sharedStrings" in parts:
-                strings = [_text(item) for item in _children(archive, parts["sharedStrings"], "{*}sst")]
-            from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
-            return Sheet(list(_rows(archive, parts[tab["id"]], strings)), from_1904)
-    except DAMAGE:
-        return None
+def first_sheet(content: bytes) -> Sheet:
+    """The first sheet in tab order. Bytes that are no intact workbook raise ``DAMAGE``, now or as the rows are read."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    book_part = _related_parts(archive, "")["officeDocument"]
+    book = ElementTree.fromstring(archive.read(book_part))
+    parts = _related_parts(archive, book_part)
+    tab = {key.rpartition("}")[2]: value for key, value in book.findall("{*}sheets/{*}sheet")[0].items()}
+    strings = []
+    if "sharedStrings" in parts:
+        strings = [_text(item) for item in _children(archive, parts["sharedStrings"], "{*}sst")]
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
+    return Sheet(_rows(archive, parts[tab["id"]], strings), from_1904)
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:

@@ -11,7 +11,7 @@ from shelfcast.session import small_frame
 from shelfcast.sources.csv_files import catalog_csv_records
 from shelfcast.sources.landing import CSV_FILES, WORKBOOKS, Landing
 from shelfcast.sources.workbooks import ROWS_PER_CHUNK
-from shelfcast.sources.xlsx import first_sheet
+from shelfcast.sources.xlsx import DAMAGE, first_sheet
 from tests.support.tables import assert_rows
 from tests.support.workbooks import HEADER, Cell, formula, inline, rich, workbook
 
@@ -83,9 +83,15 @@ def test_every_kind_of_cell_gives_its_text(addresses):
 
 
 def test_a_damaged_workbook_does_not_open_or_is_read_unharmed():
+    def read(content):
+        try:
+            return list(first_sheet(content).rows)
+        except DAMAGE:
+            return None
+
     # The damage is made up for the test: every cut, and every single changed byte.
     whole = workbook([HEADER, [1, "a", 2, "b", 42737, 3]])
-    assert all(first_sheet(whole[:length]) is None for length in range(len(whole)))
+    assert all(read(whole[:length]) is None for length in range(len(whole)))
     for position, byte in enumerate(whole):
         changed = whole[:position] + bytes([byte ^ 0x04]) + whole[position + 1 :]
-        assert first_sheet(changed) in (None, first_sheet(whole))
+        assert read(changed) in (None, read(whole))
