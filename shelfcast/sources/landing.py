@@ -122,7 +122,7 @@ class Landing:
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the id and the content of each file that lands."""
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE)
-        files = reader.load(self.folder / "files", recursiveFileLookup=True, **batch_limit(max_files_per_batch))
+        files = reader.load(self.folder / "files", recursiveFileLookup=True, **file_stream_options(max_files_per_batch))
         return self._with_empty_files(self._contents(files), self.watch_receipts())
 
     def watch_receipts(self) -> DataFrame:
@@ -154,9 +154,12 @@ class Landing:
         )
 
 
-def batch_limit(max_files_per_batch: int | None) -> dict[str, int]:
-    """Options for a file stream; files beyond the limit wait for the next batch."""
-    return {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+def file_stream_options(max_files_per_batch: int | None = None) -> dict[str, str | int]:
+    """Options for a file stream that skips no file; those beyond the limit wait for the next batch.
+
+    By default Spark ignores a file whose modification time is a week behind that of the newest.
+    """
+    return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {})
 
 
 def _write_files(

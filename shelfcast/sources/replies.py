@@ -19,7 +19,7 @@ LISTING_FIELDS = "items: array<variant>, next: variant, total: variant"
 EPISODE_PAGE = f"struct<{LISTING_FIELDS}, error: variant>"
 SEARCH_REPLY = f"struct<shows: struct<{LISTING_FIELDS}>, error: variant>"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -77,20 +77,21 @@ def _is_good(raw: Column, typed: Column, columns: Columns) -> Column:
 
 
 def _parse(replies: DataFrame, schema: str, listing: str) -> DataFrame:
-    # Spark stops reading after the first JSON value and keeps what it got from a cut one. A marker
-    # behind the body is reached only if the body is exactly one whole value.
-    wrapped = F.concat(F.lit('{"reply":'), "body", F.lit(',"whole":true}'))
-    parsed = F.from_json(wrapped, f"reply {schema}, whole boolean", STRICT_JSON)
-    usable = F.expr(f"parsed.whole IS TRUE AND parsed.{listing}.items IS NOT NULL")
-    content = F.when(usable, F.col(f"parsed.{listing}"))
-    error = F.when(F.col("parsed.whole"), F.col("parsed.reply.error"))
+    # Spark reads on after some errors, which it notes as damage, and stops after the first JSON value.
+    # So the body is put in an array before a marker, which is reached only if nothing trails the body.
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"marker":true}'))
+    parsed = F.from_json(wrapped, f"values array<{schema}>, marker boolean, damage string", STRICT_JSON)
+    reply = "if(parsed.marker AND parsed.damage IS NULL AND size(parsed.values) = 1, parsed.values[0], NULL) AS reply"
+    usable = F.isnotnull(f"{listing}.items")
+    content = F.when(usable, F.col(listing))
     kept = [name for name in replies.columns if name != "body"]
-    return replies.select(*kept, once(parsed).alias("parsed")).select(
+    whole = replies.select(*kept, once(parsed).alias("parsed")).selectExpr(*kept, reply)
+    return whole.select(
         *kept,
         usable.alias("usable"),
         content["items"].alias("items"),
         F.array_size(content["items"]).cast("bigint").alias("item_count"),
         json_as(content["next"], "string").alias("link"),
         json_as(content["total"], "bigint").alias("total"),
-        json_as(json_field(error, "status"), "bigint").alias("status"),
+        json_as(json_field(F.col("reply.error"), "status"), "bigint").alias("status"),
     )

@@ -230,11 +230,12 @@ class CsvTable(Table):
     """A table kept as UTF-8 CSV files with a header, for tools that cannot read Parquet."""
 
     file_format = "csv"
-    # By default Spark trims text, escapes quotes with a backslash and splits records at quoted line
-    # breaks. A fixed line end keeps it from turning a quoted CRLF into LF.
+    # By default Spark trims text, escapes quotes with a backslash, drops a NUL beside a quote and splits
+    # records at quoted line breaks. A fixed line end keeps it from turning a quoted CRLF into LF.
     file_options = {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "emptyValue": "",

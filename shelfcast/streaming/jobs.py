@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.functions.keys import hash_bucket
 from shelfcast.operators.partitions import rows_in_touched_partitions
 from shelfcast.schemas import Columns, ddl
-from shelfcast.sources.landing import batch_limit
+from shelfcast.sources.landing import file_stream_options
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.tables import Table
 
@@ -21,7 +21,7 @@ def parquet_stream(
     spark: SparkSession, path: str, columns: Columns, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear under ``path``, with the declared ``columns``."""
-    reader = spark.readStream.schema(ddl(columns)).options(**batch_limit(max_files_per_batch))
+    reader = spark.readStream.schema(ddl(columns)).options(**file_stream_options(max_files_per_batch))
     return reader.parquet(path, recursiveFileLookup=True)
 
 

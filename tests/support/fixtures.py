@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.driver.memory": "6g",
+        # The tests are many and short, so the JVM's slower optimising compiler would not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # No result may depend on the session's time zone, so the tests use an unhandy one.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

@@ -1,6 +1,7 @@
 """The catalogue jobs over several runs. All replies and files, the broken ones included, are made up."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -11,6 +12,7 @@ from shelfcast.plans.phrase_episodes import RunReplay
 from shelfcast.schemas import EPISODE_LOADS, INPUT_TABLES, SHOW
 from shelfcast.session import small_frame, unique_name
 from shelfcast.sources.landing import CSV_FILES, Landing
+from shelfcast.sources.replies import parse_pages
 from tests.support.service import page, search_reply
 from tests.support.tables import assert_rows
 
@@ -110,6 +112,25 @@ def test_an_export_has_a_header_doubles_quotes_and_replaces_the_last_one(spark,
     assert_rows(spark.read.text(export.paths()).distinct(), [(header,), ('show,b," say ""hi"", \\",,,,,,',)])
 
 
+def test_any_short_text_survives_the_export(spark, namespace):
+    texts = ["".join(text) for length in (1, 2, 3) for text in product('a ,"\\\r\n\0#\ufeff', repeat=length)]
+    export = export_episodes(namespace, episode_loads(spark, *((1, "id", text) for text in texts)))
+    assert_rows(export.read().select("name"), zip(texts))
+
+
+def test_a_page_that_is_only_nearly_json_is_unusable(spark):
+    bodies = [
+        '{"items": []}, "more": 1',
+        '{"items": []}, {"items": []}',
+        '{"items": []}]} and more',
+        '{"items": [], "next": "\\u", "total": 2}',
+        '{"items": [], "next": "never closed\n, "total": 2}',
+        '{"items": [1',
+    ]
+    pages = parse_pages(small_frame(spark, {"body": "string"}, zip(bodies)))
+    assert_rows(pages.select("usable", "total"), [(False, None)] * len(bodies))
+
+
 def test_fields_are_profiled_at_any_depth(spark):
     depth = 11
     body = '{"items": [' + '{"flat": 1, "in": ' * depth + "null" + "}" * depth + "]}"

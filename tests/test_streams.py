@@ -1,5 +1,6 @@
 """Whatever the batches and wherever a stream job stops, it ends with the tables of one unbroken batch."""
 
+import os
 from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
@@ -93,6 +94,17 @@ def test_stops_and_replays_change_nothing(spark, awkward_dir, tmp_path, monkeypa
         assert_rows(found, expected)
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, namespace, awkward_dir, tmp_path):
+    sales, feed = read_table(spark, awkward_dir, "sales_fact"), tmp_path / "feed"
+    job = DailyTotalsStream(namespace)
+    for wave, modified in (("recent", None), ("moved_in_from_an_archive", (86_400, 86_400))):
+        sales.write.parquet(str(feed / wave))
+        for file in (feed / wave).iterdir():
+            os.utime(file, modified)
+        job.catch_up(parquet_stream(spark, str(feed), INPUT_TABLES["sales_fact"]))
+    assert job.undated.read().count() == 2 * sales.where("data_venda IS NULL").count()
+
+
 def test_a_bucketed_table_refuses_another_number_of_buckets(namespace):
     PhraseStream(namespace, buckets=4)
     with pytest.raises(SchemaMismatchError):
