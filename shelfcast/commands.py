@@ -20,6 +20,7 @@ from shelfcast.plans.totals import ProcedureCall
 from shelfcast.reports import queries as reports
 from shelfcast.schemas import EPISODE, EPISODE_LOADS, EXPECTED_FILES, SALES_FACT, SHOW
 from shelfcast.session import small_frame
+from shelfcast.sources.datasets import require_declared_columns
 from shelfcast.sources.landing import CSV_FILES, WORKBOOKS, Landing
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.service import CatalogService
@@ -117,6 +118,7 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named job, report, audit or model on the tables of a data folder."""
+    require_declared_columns(spark, arguments.data)
     result = named_queries()[arguments.name](spark, arguments.data)
     if arguments.out:
         result.write.parquet(arguments.out)

@@ -76,11 +76,12 @@ class SalesJob:
         rollups, name = rollups_named(procedure_names), self.settings.sales_table
         sales = AppendTable.open(self.spark, self.processing.folder / name)
         sums = self.processing.table(f"{name}_sums", GROUPS)
-        fresh = FreshTotals(add_up(sums.read(), group_sales(sales.unseen_by(sums)).drop("sale_rows")))
+        new_sales, batch_id = sales.unseen_by(sums)
+        fresh = FreshTotals(add_up(sums.read(), group_sales(new_sales).drop("sale_rows")))
         calls, _ = run_together(
             self.spark,
             lambda: self.totals.merge_fresh(fresh, rollups),
-            lambda: sums.replace(fresh.groups, batch_id=sales.version().number),
+            lambda: sums.replace(fresh.groups, batch_id),
         )
         return calls
 
@@ -88,11 +89,17 @@ class SalesJob:
         """The latest upload of each path to load, chosen before any workbook is opened."""
         paths = ready_paths.select("object_path").distinct()
         if not self.settings.reload_paths:
-            loaded = sales.read().selectExpr("source_file AS object_path").distinct()
-            paths = paths.join(loaded, "object_path", "left_anti")
+            paths = paths.join(self._loaded_paths(sales), "object_path", "left_anti")
         uploads = latest(receipts, ["object_path"], ["landed_at", "file_id"])
         return uploads.join(paths, "object_path", "left_semi")
 
+    def _loaded_paths(self, sales: AppendTable) -> DataFrame:
+        """The paths that the sales table holds, kept as ``<table>_paths`` so that old appends are not read again."""
+        paths = self.processing.append_table(f"{self.settings.sales_table}_paths", {"object_path": "string"})
+        new_sales, batch_id = sales.unseen_by(paths)
+        paths.append(new_sales.selectExpr("source_file AS object_path").distinct(), batch_id)
+        return paths.read()
+
     def _load(self, sales: AppendTable, uploads: DataFrame) -> None:
         records = workbook_records(self.landing.read(uploads)).select(*UPLOAD, "record_no", "problem", *SALE)
         with judged_whole(records, "object_path") as (sound_rows, unsound):

@@ -54,7 +54,7 @@ class WorkbookLoader:
 
     def _outcomes(self, pending: DataFrame, records: DataFrame, handled: DataFrame) -> DataFrame:
         """Each pending upload's ``status``, and whether it ``is_new`` or has its rows stored already."""
-        unrecorded = self.sales.unseen_by(self.handled)
+        unrecorded, _ = self.sales.unseen_by(self.handled)
         facts = records.selectExpr("file_id", "problem IS NULL AS is_sound", "true AS is_new").union(
             unrecorded.selectExpr("file_id", "true", "false")
         )

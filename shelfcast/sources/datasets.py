@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.balance import dealt_out_if_small
-from shelfcast.schemas import INPUT_TABLES, ddl
+from shelfcast.schemas import INPUT_TABLES, SchemaMismatchError, ddl
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import StoredTable
 
 
+def require_declared_columns(spark: SparkSession, data_dir: str) -> None:
+    """Refuse a data folder in which a table lacks a declared column, which would otherwise be read as null."""
+    for file in Folder(spark, data_dir).find("*.parquet"):
+        if declared := INPUT_TABLES.get(file.removesuffix(".parquet")):
+            found = {name.lower() for name in spark.read.parquet(f"{data_dir}/{file}").columns}
+            if missing := [name for name in declared if name not in found]:
+                raise SchemaMismatchError(f"{data_dir}/{file} lacks the columns {', '.join(missing)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that a job keeps at ``data_dir/name``, or else the Parquet data at ``data_dir/name.parquet``."""
     if stored := StoredTable.find(spark, f"{data_dir}/{name}"):

@@ -251,14 +251,15 @@ class AppendTable(StoredTable):
         """Add all of ``rows`` or, after a stop, none. A ``batch_id`` applied before is skipped."""
         self._change(batch_id, lambda folders: [*folders, self._write(rows)])
 
-    def read_after(self, version_number: int) -> DataFrame:
-        """The rows appended after an earlier version."""
-        earlier = Version.load(self.folder, version_number)
-        return self._read(self.version().folders[len(earlier.folders) :])
-
-    def unseen_by(self, follower: StoredTable) -> DataFrame:
-        """The rows that a ``follower``, which takes this table's version numbers as batch ids, does not cover yet."""
-        return self.read_after(max(follower.version().last_batch, 0))
+    def read_after(self, version_number: int, up_to: int | None = None) -> DataFrame:
+        """The rows appended after an earlier version, ``up_to`` a later one or the current."""
+        earlier, later = (Version.load(self.folder, number) for number in (version_number, up_to))
+        return self._read(later.folders[len(earlier.folders) :])
+
+    def unseen_by(self, follower: StoredTable) -> tuple[DataFrame, int]:
+        """The rows that a table derived from this one does not cover yet, and the batch id to apply them under."""
+        current = self.version().number
+        return self.read_after(max(follower.version().last_batch, 0), up_to=current), current
 
     def _catalog_statements(self, version: Version) -> list[str]:
         create = (

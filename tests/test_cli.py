@@ -92,6 +92,14 @@ def test_missing_settings_tokens_and_tables_are_explained(run, monkeypatch, caps
     assert "there is no table" in capsys.readouterr().err
 
 
+def test_a_query_refuses_a_table_with_a_misnamed_column(spark, run, awkward_dir, tmp_path, capsys):
+    sales = read_table(spark, awkward_dir, "sales_fact").withColumnRenamed("qtd_venda", "quantity")
+    sales.write.parquet(str(tmp_path / "data" / "sales_fact.parquet"))
+    with pytest.raises(SystemExit):
+        run("query", "sales_by_month", data="data")
+    assert "lacks the columns qtd_venda" in capsys.readouterr().err
+
+
 def test_help_lists_every_query(run, capsys):
     with pytest.raises(SystemExit):
         run("query", "--help")
