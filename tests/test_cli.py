@@ -1,5 +1,6 @@
 """The command line, from files in an ordinary folder and a made-up service to stored tables."""
 
+import shutil
 from datetime import date
 from functools import partial
 
@@ -11,7 +12,7 @@ from shelfcast.session import unique_name
 from shelfcast.sources.datasets import read_table
 from shelfcast.sources.service import CatalogService
 from tests.support.service import BASE_URL, GOOD_TOKEN, transport
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, write_tables
 from tests.support.workbooks import HEADER, workbook
 
 
@@ -67,6 +68,29 @@ def test_workbooks_load_alike_through_csv_and_as_a_stream(spark, run, tmp_path):
         assert_rows(loaded, [(date(2017, 1, 2), 1), (date(2017, 1, 2), 11)])
 
 
+@pytest.mark.parametrize(
+    ("stream", "source", "table"),
+    [
+        ("rollups", "sales_fact", "month_totals"),
+        ("daily-totals", "sales_fact", "daily_totals"),
+        ("phrase", "episode_loads", "phrase_versions"),
+        ("new-episodes", "episode_loads", "episode_feed"),
+    ],
+)
+def test_streams_of_parquet_files_fill_their_tables(spark, run, awkward_dir, tmp_path, stream, source, table):
+    (tmp_path / "feed").mkdir()
+    shutil.copy(f"{awkward_dir}/{source}.parquet", tmp_path / "feed")
+    assert run("stream", stream, source="feed", tables="tables") == 0
+    assert not read_table(spark, str(tmp_path / "tables"), table).isEmpty()
+
+
+def test_the_gate_releases_only_the_delivery_that_has_landed(spark, run, tmp_path):
+    write_tables(tmp_path, expected_files=[(1, "2018", "Vendas_2018.xlsx"), (2, "2019", "Vendas_2019.xlsx")])
+    run("land", "workbooks", source="drop", landing="landing")
+    run("stream", "delivery-gate", source="landing", tables="tables", **{"expected-files": "expected_files.parquet"})
+    assert_rows(read_table(spark, str(tmp_path / "tables"), "released_deliveries"), [(1, 0)])
+
+
 def test_a_search_is_fetched_watched_and_loaded(spark, run, zone, tmp_path, monkeypatch):
     monkeypatch.setenv(commands.TOKEN_VARIABLE, GOOD_TOKEN)
     monkeypatch.setattr(commands, "CatalogService", partial(CatalogService, transport=transport()))
