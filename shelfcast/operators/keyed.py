@@ -1,13 +1,19 @@
 """Joining on, and picking one row per, a key that may be hot."""
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
-from shelfcast.session import measured_checkpoint
+from shelfcast.session import measured_checkpoint, shuffle_tasks, unique_name
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Keys are counted in this many hash buckets per task, and a hot bucket is cut into pieces of an eighth of a task.
+BUCKETS_PER_TASK = 32
+PIECES_PER_TASK = 8
+NARROW_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,25 +33,54 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(renamed, condition, how).drop(*aliases.values())
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` that deals the rows of hot keys out over many tasks, however well they compress.
+
+    A first pass counts the rows in a fixed number of key buckets. The rows of a bucket that would fill half
+    a task get a salt, and the lookup's rows in that bucket are repeated for each salt. The salt follows from
+    a row's numbers, times and input partition, so a repeated task sends every row the same way again.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    keys = (F.col(f"`{field.name}`").cast(field.dataType) for field in rows.select(*on).schema)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * BUCKETS_PER_TASK))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    total = sum(counts.values())
+    hot = {key: count * tasks * PIECES_PER_TASK // total for key, count in counts.items() if 2 * count * tasks > total}
+    if not hot:
+        return lookup_join(rows, lookup, on, how)
+    pieces = F.coalesce(F.expr(f"map({', '.join(f'{n}L' for n in chain(*hot.items()))})")[bucket], F.lit(1))
+    narrow = (rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, NARROW_TYPES))
+    salt = unique_name("salt")
+    salted = rows.withColumn(salt, F.pmod(F.pmod(F.xxhash64(bucket, *narrow), pieces) + F.spark_partition_id(), pieces))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup_join(salted, repeated, [*on, salt], how).drop(salt)
+
+
 class SizedLookup:
-    """A lookup of flat columns that is computed and measured before it is joined to a far larger frame.
+    """A lookup of flat columns and arrays of numbers, computed and measured before it is joined to a larger frame.
 
     Left to itself, Spark learns that an aggregate is small only after it has shuffled the large side too.
     Further ``metrics`` are measured in the same pass.
     """
 
     def __init__(self, lookup: DataFrame, **metrics: str):
-        widths = (
-            f"16L + coalesce(octet_length(`{name}`), 0)" if sql_type in ("string", "binary") else "8L"
-            for name, sql_type in lookup.dtypes
-        )
-        size = f"coalesce(sum(8L + {' + '.join(widths)}), 0)"
+        size = f"coalesce(sum(8L + {' + '.join(map(_width, lookup.schema))}), 0)"
         self.rows, self.metrics = measured_checkpoint(lookup, size_in_bytes=size, **metrics)
 
     def join_onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """A ``lookup_join`` that broadcasts up to ``MAX_BROADCAST_BYTES`` and shuffles beyond."""
-        strategy = "broadcast" if self.metrics["size_in_bytes"] <= MAX_BROADCAST_BYTES else "merge"
-        return lookup_join(rows, self.rows.hint(strategy), on, how)
+        """Broadcast the lookup up to ``MAX_BROADCAST_BYTES``, and use a ``salted_join`` beyond."""
+        if self.metrics["size_in_bytes"] <= MAX_BROADCAST_BYTES:
+            return lookup_join(rows, F.broadcast(self.rows), on, how)
+        return salted_join(rows, self.rows.hint("merge"), on, how)
+
+
+def _width(field: StructField) -> str:
+    """SQL for the bytes that a value of ``field`` takes in a broadcast row."""
+    if isinstance(field.dataType, ArrayType):
+        return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
+    if field.dataType.typeName() in ("string", "binary"):
+        return f"16L + coalesce(octet_length(`{field.name}`), 0)"
+    return "8L"
 
 
 def latest(rows: DataFrame, per: Sequence[str], by: Sequence[str]) -> DataFrame:

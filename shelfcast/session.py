@@ -81,6 +81,11 @@ def unique_name(stem: str) -> str:
     return f"{stem}_{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
     """A few ``rows``, such as log entries, as a frame that needs no Python tasks to be read."""
     schema = StructType.fromDDL(ddl(columns))

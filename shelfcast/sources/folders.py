@@ -48,12 +48,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
+    def write_new(self, name: str, content: str | bytes) -> None:
         """Create a file that appears whole or not at all; fail if it is there already."""
         draft, target = self._child(unique_name("_draft")), self._child(name)
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
