@@ -1,0 +1,24 @@
+-- Every column of the query but its spans.
+WITH worded AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark) t(is_item, id, text)
+), widths AS (
+    SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
+    FROM worded JOIN widths ON NOT is_item OR width = least(len(words), 10)
+), hits AS (
+    SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.place, d.place + d.width)) AS word
+    FROM windows d JOIN windows i ON d.passage = i.passage AND i.is_item AND NOT d.is_item
+), found AS (
+    SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hits GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, found.n_hit IS NOT NULL AS contaminated
+FROM worded LEFT JOIN found USING (id)
+WHERE NOT is_item
