@@ -16,12 +16,14 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [queries.url_verdicts, queries.benchmark_overlap])
-def test_a_query_matches_its_sql(spark, sample_dir, query):
+@pytest.mark.parametrize(
+    "query, statement", [(queries.url_verdicts, "url_verdicts"), (queries.benchmark_overlap, "benchmark_overlap_counts")]
+)
+def test_a_query_matches_its_sql(spark, sample_dir, query, statement):
     database = duckdb.connect()
     for name in ("documents", "benchmark", "pages"):
         database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-    expected = database.sql((files("shelfcast.llm") / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8"))
+    expected = database.sql((files("shelfcast.llm") / "sql" / f"{statement}.sql").read_text(encoding="utf-8"))
     found = query(spark, sample_dir).select(*expected.columns).collect()
     assert sorted(map(tuple, found)) == sorted(expected.fetchall())
 
