@@ -34,7 +34,8 @@ SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end:
 JOINED_SPANS = f"""aggregate(array_sort(spans), CAST(array() AS {SPANS}), (done, span) -> if(
     span.first_word <= try_element_at(done, -1).end_word,
     array_append(slice(done, 1, size(done) - 1), named_struct(
-        'first_word', element_at(done, -1).first_word, 'end_word', greatest(element_at(done, -1).end_word, span.end_word),
+        'first_word', element_at(done, -1).first_word,
+        'end_word', greatest(element_at(done, -1).end_word, span.end_word),
         'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, span.end))),
     array_append(done, span)))"""
 

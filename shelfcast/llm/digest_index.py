@@ -7,13 +7,12 @@ the digests, and then compared with the stored keys, so a collision of digests c
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.llm.texts import digests, offsets_of
 from shelfcast.operators.keyed import SizedLookup
@@ -32,7 +31,7 @@ class DigestIndex:
     files: dict[int, str]
 
     @classmethod
-    def build(cls, entries: SizedLookup, max_bytes: int = MAX_INDEX_BYTES, part_bytes: int = PART_BYTES) -> "DigestIndex":
+    def build(cls, entries: SizedLookup, max_bytes: int = MAX_INDEX_BYTES, part_bytes: int = PART_BYTES) -> Self:
         """Index ``entries``, which have distinct ``key`` texts, and have Spark send the files to every executor.
 
         Tasks sort and encode parts of about ``part_bytes``, which go one by one to the shared folder; an executor

@@ -43,7 +43,8 @@ def fit_logistic(sample: Sample, width: int, penalty: float, steps: int = 60) ->
     fitted = _regress(_blocks(sample.features[spare:]), labels[spare:], weights[spare:], width, penalty, steps)
     slope, shift = 1.0, 0.0
     if spare:
-        slope, shift = platt_scaling(_margins(_blocks(sample.features[:spare]), fitted), labels[:spare], weights[:spare])
+        unseen = _margins(_blocks(sample.features[:spare]), fitted)
+        slope, shift = platt_scaling(unseen, labels[:spare], weights[:spare])
     return LogisticModel((slope * fitted[:-1]).astype(np.float32), slope * fitted[-1] + shift)
 
 

@@ -69,7 +69,7 @@ class Mix:
         self._draw = F.xxhash64(F.lit(settings.seed).cast("bigint"), named(key), named(text))
         size = word_count(named(text)) if size is None else F.greatest(size, F.lit(0)).cast("bigint")
         sizes, measured = measured_checkpoint(
-            docs.select(named(key).alias("key"), self._source.alias("source"), self._draw.alias("draw"), size.alias("size")),
+            docs.select(named(key), self._source, self._draw, size).toDF("key", "source", "draw", "size"),
             tokens="coalesce(sum(size), 0)",
         )
         sources = _with_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), settings.weights)
@@ -91,7 +91,9 @@ class Mix:
         """
         origin = "(ring_start + lap * source_size)"
         piece = f"""named_struct(
-            'shard', shard, 'start', greatest(cuts[shard] - {origin}, 0), 'end', least(cuts[shard + 1] - {origin}, size))"""
+            'shard', shard,
+            'start', greatest(cuts[shard] - {origin}, 0),
+            'end', least(cuts[shard + 1] - {origin}, size))"""
         in_lap = f"transform(sequence(0, {self.settings.shards - 1}), shard -> {piece})"
         in_laps = f"flatten(transform(sequence(0, {ceil(self.settings.max_repeats)}), lap -> {in_lap}))"
         pieces = F.expr(f"filter({in_laps}, piece -> piece.start < piece.end)")
@@ -101,7 +103,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix in whole, unchanged rows: each as often as ``plan`` takes its middle token, or its place if it has none.
+        """The mix in whole, unchanged rows: each as often as ``plan`` takes its middle, even if it has no tokens.
 
         The ends of a source's blocks become two thresholds on the seeded order, so that the texts need no shuffle.
         Rows equal in key and text have one place in that order, and are all taken as often as the first of them.
@@ -130,12 +132,13 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
 
 
 def _with_quotas(targets: DataFrame, settings: MixSettings) -> DataFrame:
-    """Add each source's ``blocks_before`` each shard and after the last, and the ``cuts`` that they make in its ring."""
+    """Add each source's ``blocks_before`` each shard and after the last, and the ``cuts`` they make in its ring."""
     count, total, smallest = targets.selectExpr("count(*)", "sum(target)", "min(nullif(target, 0))").first()
     block = int(max(min(settings.block_tokens, (smallest or 0) // settings.least_blocks), 1))
     shares = targets.select("source", (F.col("target") / (total or 1)).alias("share"))
     quotas = cumulative_quotas(shares, count, round((total or 0) / block), settings.shards)
-    listed = quotas.groupBy("source").agg(F.expr("array_prepend(sort_array(collect_list(blocks)), 0L) AS blocks_before"))
+    rising = F.expr("array_prepend(sort_array(collect_list(blocks)), 0L) AS blocks_before")
+    listed = quotas.groupBy("source").agg(rising)
     first_block = f"pmod(xxhash64({settings.seed}L, source), greatest(source_size DIV {block}, 1))"
     cuts = f"transform(blocks_before, blocks -> {first_block} * {block} + least(blocks * {block}, floor(capacity)))"
     return lookup_join(targets, listed, ["source"]).selectExpr(

@@ -102,7 +102,9 @@ def _count_of_kind(kind: str) -> Column:
     return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
 
-def _scores(spark: SparkSession, data_dir: str, label: str, held_out: Column, fit: Callable, score: Callable) -> DataFrame:
+def _scores(
+    spark: SparkSession, data_dir: str, label: str, held_out: Column, fit: Callable, score: Callable
+) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", label))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

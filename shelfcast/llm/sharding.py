@@ -59,7 +59,7 @@ def gather_shards(assigned: DataFrame) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Write one Parquet folder per shard under a new ``path``, and list each ``file`` with its ``shard`` and ``n_rows``."""
+    """Write a Parquet folder per shard under a new ``path``; list each ``file`` with its ``shard`` and ``n_rows``."""
     gather_shards(assigned).write.partitionBy("shard").parquet(path)
     written = assigned.sparkSession.read.schema("slot int, shard int").parquet(path)
     return written.groupBy("shard", F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n_rows"))

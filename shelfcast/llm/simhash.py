@@ -61,7 +61,8 @@ def drop_near_duplicates(
     """Keep exactly one row, unchanged, of each of the ``near_duplicate_groups``: one with its smallest key.
 
     If several rows of a group have that key, the one with the least text hash stays, and any one of rows equal in
-    that too. Documents without duplicates pass without a shuffle while the list of the others fits a broadcast.
+    that too. Null, empty and blank texts are one group. Other columns are carried whatever their names, and an empty
+    frame stays empty. Documents without duplicates are not shuffled while the list of the others fits a broadcast.
     """
     own_key, text_hash, root, leads = map(unique_name, ("key", "text_hash", "root", "leads"))
     keyed = docs.withColumns({own_key: named(key), text_hash: F.xxhash64(named(text))})
@@ -76,7 +77,7 @@ def drop_near_duplicates(
 
 
 def _with_groups(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Replace ``text`` by its fingerprint and group. The ``root``, the group's least fingerprint, tells groups apart."""
+    """Replace ``text`` by its fingerprint and group. The ``root``, a group's least fingerprint, tells groups apart."""
 
     def fingerprints(texts: Texts) -> dict[str, list[int]]:
         whole_texts = (texts.data[start:end] for start, end in pairwise(texts.offsets))
@@ -93,5 +94,5 @@ def _with_groups(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     )
     groups = members.groupBy("root").agg(F.min("key").alias("component_id"), F.sum("copies").alias("component_size"))
     grouped = SizedLookup(groups).join_onto(members.select("fingerprint", "root"), ["root"])
-    alone = {"component_id": F.coalesce("component_id", "key"), "component_size": F.coalesce("component_size", F.lit(1))}
+    alone = {"component_id": F.coalesce("component_id", "key"), "component_size": F.expr("coalesce(component_size, 1)")}
     return SizedLookup(grouped).join_onto(marks, ["fingerprint"], "left").withColumns(alone)

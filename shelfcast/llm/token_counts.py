@@ -111,7 +111,8 @@ def count_tokens(
         tokens, crossing = _attribute(texts, offsets_of(np.concatenate(lengths)), starts, ends, rule)
         origins = np.repeat(texts.character_offsets[:-1], np.diff(offsets))
         counted = pa.StructArray.from_arrays(
-            [names, starts - origins, ends - origins, tokens, crossing], ["name", "start", "end", "n_tokens", "n_crossing"]
+            [names, starts - origins, ends - origins, tokens, crossing],
+            ["name", "start", "end", "n_tokens", "n_crossing"],
         )
         return {"n_tokens": np.array(list(map(len, lengths))), "sections": pa.ListArray.from_arrays(offsets, counted)}
 
@@ -130,7 +131,8 @@ def _given_sections(texts: Texts, given: pa.Array) -> tuple[pa.Array, np.ndarray
     """The same as ``_lines``, for one array of sections per text."""
     counts = pc.list_value_length(given).fill_null(0).to_numpy()
     names, starts, ends = given.flatten().flatten()
-    origins, sizes = np.repeat(texts.character_offsets[:-1], counts), np.repeat(np.diff(texts.character_offsets), counts)
+    origins = np.repeat(texts.character_offsets[:-1], counts)
+    sizes = np.repeat(np.diff(texts.character_offsets), counts)
     starts = np.clip(starts.fill_null(0).to_numpy(), 0, sizes)
     ends = np.clip(ends.fill_null(len(texts.data)).to_numpy(), starts, sizes)
     return names, origins + starts, origins + ends, offsets_of(counts)

@@ -52,7 +52,8 @@ def test_pairs_of_terms_are_learnt_that_no_sum_of_weights_can_tell(spark):
     def examples(seeds):
         pairs = [(random.Random(seed).randrange(2), random.Random(-seed - 0.5).randrange(2)) for seed in seeds]
         words = [(["vermin", "tame"][a], ["villagers", "rats"][b]) * 2 for a, b in pairs]
-        return [sprinkled(seed, *extra) for seed, extra in zip(seeds, words, strict=True)], [int(a == b) for a, b in pairs]
+        texts = [sprinkled(seed, *extra) for seed, extra in zip(seeds, words, strict=True)]
+        return texts, [int(a == b) for a, b in pairs]
 
     docs, labels = labelled(spark, *examples(range(2000)))
     texts, truth = examples(range(5000, 5300))
@@ -63,7 +64,8 @@ def test_pairs_of_terms_are_learnt_that_no_sum_of_weights_can_tell(spark):
 def test_abuse_is_found_in_any_case_and_inflection_and_at_the_end_of_a_text(spark):
     texts = [sprinkled(seed, *["wretch", "wretches"] * (seed % 5 == 0)) for seed in range(500)]
     model = fit_toxicity(*labelled(spark, texts, [int(seed % 5 == 0) for seed in range(500)]))
-    unseen = [sprinkled(900, "WRETCHED!", "Wretch,"), prose(901, 3000) + " wretch" * 200, prose(902), prose(903, 3000), ""]
+    abusive = [sprinkled(900, "WRETCHED!", "Wretch,"), prose(901, 3000) + " wretch" * 200]
+    unseen = [*abusive, prose(902), prose(903, 3000), ""]
     assert (model.scores(Texts(pa.array(unseen))) >= 0.5).tolist() == [True, True, False, False, False]
 
 
@@ -83,7 +85,7 @@ def test_texts_without_words_can_be_learnt_from(spark, column):
 
 
 def test_odd_labels_are_left_out_and_a_repeated_key_counts_once(spark):
-    docs = frame(spark, TEXTS, [(1, "b"), (1, "a"), (2, None), (3, "both"), (4, "null"), (5, "seven"), (None, "keyless")])
+    docs = frame(spark, TEXTS, [(1, "b"), (1, "a"), (2, None), (3, "both"), (4, "null"), (5, "7"), (None, "keyless")])
     labels = frame(spark, LABELS, [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (6, 1), (None, 1)])
     sample = sample_of(docs.selectExpr("*", "9 AS label", "9 AS key"), labels, SampleBound(10, 100))
     assert sorted(zip(sample.features["seen"].to_pylist(), sample.labels, strict=True)) == [("", 0), ("a", 1)]
@@ -122,7 +124,8 @@ def test_flat_trees_learn_a_curved_border_and_agree_with_a_walk_down_each_tree()
     def leaf(tree, row, node=0):
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        exceeds = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + (2 if exceeds else 1))
 
     walked = [forest.intercept + sum(leaf(tree, row) for tree in range(len(forest.leaves))) for row in rows[:30]]
     assert forest.probabilities(rows[:30]) == pytest.approx(sigmoid(np.array(walked)))

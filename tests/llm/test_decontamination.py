@@ -42,7 +42,8 @@ def test_hits_items_and_spans_agree_with_brute_force_in_one_automaton_or_several
     items = [(key, text(chance.randint(3, 7), common)) for key in range(8, 20)]
     items += [(20, " ".join(rare)), (21, "w7"), (21, "w8 w9"), (None, "w11"), (22, None), (23, "?!"), (24, items[0][1])]
     texts = [*(text(40, common * 30 + rare + ["b", "é", "new"]) for _ in range(120)), *ODD_TEXTS, *["W7!"] * 50]
-    found = find_contamination(numbered(spark, texts), frame(spark, ITEMS, items * 2), window_words=4, max_windows=max_windows)
+    benchmark = frame(spark, ITEMS, items * 2)
+    found = find_contamination(numbered(spark, texts), benchmark, window_words=4, max_windows=max_windows)
     expected = [plain_contamination(one, items, 4) for one in texts]
     assert in_order(found, "n_words", "n_hit", "contaminated", "items", "spans") == expected
 
@@ -53,7 +54,8 @@ def test_questions_and_answers_are_found_where_they_stand_in_a_very_long_text(sp
     quoted = "Which RIVER runs,\nthrough the old town -- and past the"
     text = f"{prose(1, 100_000)} {quoted} bridge? the  Ölbach."
     docs = numbered(spark, [text, question[:30], question[30:]])
-    found = in_order(find_contamination(docs, items, item_key="name", item_texts=["question", "answer"]), "items", "spans")
+    marked = find_contamination(docs, items, item_key="name", item_texts=["question", "answer"])
+    found = in_order(marked, "items", "spans")
     assert [text[span.start : span.end] for span in found[0][1]] == [quoted, "the  Ölbach"]
     assert [items for items, _ in found] == [["q1"], [], []]
 

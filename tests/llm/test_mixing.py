@@ -85,12 +85,14 @@ def test_the_seed_decides_and_not_the_layout_of_the_rows(spark, mix, rows):
     docs = frame(spark, SOURCED, reversed(rows)).repartition(5).withColumns(clashing)
     again = Mix(docs, MIX)
     assert in_order(again.plan(), "pieces") == in_order(mix.plan(), "pieces")
-    assert again.documents().columns == docs.columns and set(in_order(again.documents(), *clashing)) == {tuple(clashing)}
+    mixed = again.documents()
+    assert mixed.columns == docs.columns and set(in_order(mixed, *clashing)) == {tuple(clashing)}
     assert in_order(Mix(docs, replace(MIX, seed=1)).plan(), "taken") != in_order(mix.plan(), "taken")
 
 
 def test_named_weights_with_null_and_repeated_rows(spark):
-    docs = frame(spark, SOURCED, [(1, "a b", "x")] * 30 + [(None, "a b", None)] * 30 + [(2, "a " * 40, "other"), (3, None, "z")])
+    repeated = [(1, "a b", "x"), (None, "a b", None)] * 30
+    docs = frame(spark, SOURCED, [*repeated, (2, "a " * 40, "other"), (3, None, "z")])
     taken = Counter()
     for row in Mix(docs, MixSettings({"x": 3, None: 1, "z": 5, "absent": 9}, scale=0.25)).plan().collect():
         taken[row.source] += row.taken

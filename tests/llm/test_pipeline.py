@@ -74,6 +74,24 @@ def test_a_second_run_goes_on_after_the_finished_stages(spark, folders, after, m
     assert ids(corpus_pipeline.run(spark, folders[0], str(folders[1])).collect()) == ids(after["sharding"])
 
 
+@pytest.mark.parametrize(
+    "name, copies",
+    [
+        ("quality_rules", {3: 2}),
+        ("near_dedup", {1: 1, 3: 1}),
+        ("decontamination", {1: 1, 2: 1, None: 1, 3: 2}),
+        ("mixing", {3: 4}),
+        ("sharding", {1: 1, 2: 1, None: 1, 3: 2}),
+    ],
+)
+def test_each_stage_takes_null_empty_long_and_repeated_rows_with_clashing_columns(spark, folders, name, copies):
+    rows = [(1, None, None, None, None), (2, "", "en", "b", 0), (None,) * 5, *[(3, LONG, "en", "a", len(LONG))] * 2]
+    docs = frame(spark, DOCUMENTS, rows).withColumns({column: F.lit(column) for column in (*EXTRA, "slot", "shard")})
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folders[0])
+    assert result.columns == docs.columns and ids(result.collect()) == copies
+
+
 def test_empty_tables_pass_through_every_stage(spark, corpus, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, **{name: rows.limit(0) for name, rows in corpus.items()}))
+    empty = write_corpus(tmp_path, **{name: rows.limit(0) for name, rows in corpus.items()})
+    result = corpus_pipeline.run(spark, empty)
     assert result.isEmpty() and result.columns == [*corpus["documents"].columns, "slot", "shard"]

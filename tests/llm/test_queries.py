@@ -17,7 +17,8 @@ def plan_of(result):
 
 
 @pytest.mark.parametrize(
-    "query, statement", [(queries.url_verdicts, "url_verdicts"), (queries.benchmark_overlap, "benchmark_overlap_counts")]
+    "query, statement",
+    [(queries.url_verdicts, "url_verdicts"), (queries.benchmark_overlap, "benchmark_overlap_counts")],
 )
 def test_a_query_matches_its_sql(spark, sample_dir, query, statement):
     database = duckdb.connect()
@@ -47,7 +48,13 @@ def test_held_out_labels_are_predicted_but_never_learnt(spark, sample_dir, tmp_p
 
 @pytest.mark.parametrize(
     "query",
-    [queries.url_verdicts, queries.secret_spans, queries.quality_verdicts, queries.benchmark_overlap, queries.line_token_counts],
+    [
+        queries.url_verdicts,
+        queries.secret_spans,
+        queries.quality_verdicts,
+        queries.benchmark_overlap,
+        queries.line_token_counts,
+    ],
 )
 def test_a_scan_runs_python_once_and_shuffles_nothing_even_under_a_filter(spark, sample_dir, query):
     result = query(spark, sample_dir)

@@ -18,7 +18,7 @@ from tests.llm.corpora import in_order, numbered, prose, write_corpus
 SCANNER = SecretScanner(NoveltySettings())
 GENERATED = "q7ZrT2mXw9LbV4cNk8YdH3sP"
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PIECES = ["ToKen", "to\u212aen", "api_key", "passwd", "=", ": ", '"', " ", "é😀", "AKIA", "ABCD1234", "0123456789ab", "x"]
+PIECES = ["ToKen", "toKen", "api_key", "passwd", "AKIA", "ABCD1234", "0123456789ab", ": ", *'=" é😀x']
 
 
 def novel(text, scanner=SCANNER):

@@ -32,14 +32,16 @@ def test_each_section_gets_the_tokens_whose_chosen_character_it_holds(spark, tok
         rows.append((key, text, [("part", part.start, part.stop) for part in parts]))
         held = [sum(place in part for place in chosen) for part in parts]
         crossing = [sum(0 < len(set(token) & set(part)) < len(token) for token in tokens) for part in parts]
-        expected.append((len(tokens), [(*part, *counts) for part, *counts in zip(rows[-1][2], held, crossing, strict=True)]))
+        sections = [(*part, *counts) for part, *counts in zip(rows[-1][2], held, crossing, strict=True)]
+        expected.append((len(tokens), sections))
     counted = count_tokens(frame(spark, SECTIONED, rows), Tokenizer.load(), sections=F.col("parts"), rule=rule)
     assert in_order(counted, "n_tokens", "sections") == expected
 
 
 @pytest.mark.parametrize("rule", RULES)
 def test_lines_tile_their_text_and_add_up_to_its_tokens(spark, token_spans, rule):
-    found = in_order(count_tokens(numbered(spark, SAMPLES), Tokenizer.load(), rule=rule), "text", "n_tokens", "sections")
+    counted = count_tokens(numbered(spark, SAMPLES), Tokenizer.load(), rule=rule)
+    found = in_order(counted, "text", "n_tokens", "sections")
     for text, n_tokens, lines in found:
         assert "".join(text[line.start : line.end] for line in lines) == (text or "")
         assert all("\n" not in text[line.start : line.end - 1] for line in lines)
@@ -47,7 +49,8 @@ def test_lines_tile_their_text_and_add_up_to_its_tokens(spark, token_spans, rule
 
 
 @pytest.mark.parametrize(
-    "rule, expected", [("first", [1, 0, 0]), ("middle", [0, 0, 1]), ("last", [0, 0, 1]), ("proportional", [0.4, 0, 0.6])]
+    "rule, expected",
+    [("first", [1, 0, 0]), ("middle", [0, 0, 1]), ("last", [0, 0, 1]), ("proportional", [0.4, 0, 0.6])],
 )
 def test_a_token_across_two_fields_goes_by_the_rule(spark, rule, expected):
     docs = frame(spark, "doc_id bigint, title string, note string, body string", [(1, "he", None, "llo")])
@@ -58,7 +61,8 @@ def test_a_token_across_two_fields_goes_by_the_rule(spark, rule, expected):
 
 
 def test_odd_sections_are_cut_to_their_text(spark):
-    rows = [(1, "a b", [("wide", -5, 99), (None, None, None), ("backwards", 2, 1), None]), (2, "a", None), (3, None, [])]
+    odd = [("wide", -5, 99), (None, None, None), ("backwards", 2, 1), None]
+    rows = [(1, "a b", odd), (2, "a", None), (3, None, [])]
     counted = count_tokens(frame(spark, SECTIONED, rows), Tokenizer.load(), sections=F.col("parts"))
     whole = (None, 0, 3, 2, 0)
     assert in_order(counted, "sections") == [[("wide", 0, 3, 2, 0), whole, ("backwards", 2, 2, 0, 0), whole], [], []]

@@ -59,7 +59,7 @@ def test_an_index_of_many_parts_agrees_with_a_scan_of_all_rules(spark):
 
 def test_odd_rules_have_defined_meanings(spark):
     rules = [("allow", "a.io", "/"), ("block", "A.io", "/"), ("block", "b.io", None), ("block", "c.io", "x")]
-    ignored = [(None, "d.io", "/"), ("maybe", "d.io", "/"), ("block", None, "/"), ("block", "", ""), ("block", "d.io/", "")]
+    ignored = [(None, "d.io", "/"), ("maybe", "d.io", "/"), *(("block", host, "") for host in (None, "", "d.io/"))]
     urls = ["x://a.io/", "x://b.io", "x://c.io/xy", "x://d.io/", None]
     assert judged(spark, rules * 2 + ignored, urls, "verdict") == ["block", "block", "block", "allow", "allow"]
     assert judged(spark, [], urls, "verdict") == ["allow"] * 5
