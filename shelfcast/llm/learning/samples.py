@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import named, with_text_fields
@@ -58,7 +58,7 @@ def draw_sample(
     zeros, ones = (known.where(F.col("label") == label).orderBy("draw", "key").limit(bound.rows) for label in (0, 1))
     drawn = texts.join(F.broadcast(zeros.union(ones)), "key").where(F.octet_length("text") <= bound.text_bytes)
     drawn = checkpoint(drawn.groupBy("key", "label", "draw").agg(F.min("text").alias("text")))
-    fitting = drawn.join(F.broadcast(_within_bytes(drawn, bound.text_bytes)), "key")
+    fitting = drawn.where(_within_bytes(drawn, bound.text_bytes))
     table = with_text_fields(fitting, features, fields, F.col("text")).select("draw", "key", "label", *fields).toArrow()
     table = table.sort_by([("draw", "ascending"), ("key", "ascending")])
     classes = table["label"].to_numpy()
@@ -78,6 +78,13 @@ def _agreed(labels: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _within_bytes(drawn: DataFrame, most: int) -> DataFrame:
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw", "key"))
-    return drawn.select("key", so_far.alias("so_far")).where(F.col("so_far") <= most).select("key")
+def _within_bytes(drawn: DataFrame, most: int) -> Column:
+    """Whether a row is drawn before its class's texts exceed ``most`` bytes. The row bound limits what is collected."""
+    rows = drawn.select("label", "draw", F.octet_length("text").alias("size")).toArrow().sort_by("draw")
+    labels, draws, sizes = (column.to_numpy() for column in rows.columns)
+    fits = F.lit(True)
+    for label in (0, 1):
+        beyond = draws[labels == label][np.cumsum(sizes[labels == label], dtype=np.int64) > most]
+        if len(beyond):
+            fits &= (F.col("label") != label) | (F.col("draw") < int(beyond[0]))
+    return fits
