@@ -26,8 +26,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Few symbols keep the automaton's nodes narrow; ten of them still tell windows apart by 50 bits.
 SYMBOLS = 32
-# A window takes about 1 KB in each Python worker.
+# A window takes about 1 KB in each Python worker. One of very long words counts as several.
 MAX_AUTOMATON_WINDOWS = 400_000
+WINDOW_COUNT = "coalesce(sum(1 + octet_length(concat_ws('', item, words)) DIV 256), 0)"
 
 SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 # Joins the spans that touch or overlap, given in any order.
@@ -62,7 +63,7 @@ def find_contamination(
     many, with one automaton and one scan each, and the result is the same. Null and empty texts have no words.
     Every row is kept, repeated ones too; columns with the added names are replaced; an empty frame stays empty.
     """
-    windows, measured = measured_checkpoint(_windows(items, item_key, item_texts, window_words), windows="count(*)")
+    windows, measured = measured_checkpoint(_windows(items, item_key, item_texts, window_words), windows=WINDOW_COUNT)
     blocks = max(-(-measured["windows"] // max_windows), 1)
 
     def scan(frame: DataFrame, block: int) -> DataFrame:

@@ -24,6 +24,7 @@ from shelfcast.llm.columns import named, with_text_fields
 from shelfcast.llm.texts import Texts, offsets_of
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
+MAX_RANK_FILE_BYTES = 32 * 1024 * 1024
 # How byte-level BPE vocabularies of this family cut a text into pieces before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "middle", "last", "proportional")
@@ -42,6 +43,10 @@ class Tokenizer:
     rank_file: bytes
     pattern: str = SPLIT_PATTERN
 
+    def __post_init__(self):
+        if len(self.rank_file) > MAX_RANK_FILE_BYTES:
+            raise ValueError(f"the rank file goes to every task, and may take {MAX_RANK_FILE_BYTES} bytes")
+
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
         """Read a rank file; by default ``DEFAULT_RANK_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
