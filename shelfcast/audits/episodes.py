@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.keys import shortened
 from shelfcast.functions.text import WATCHED_PHRASE, fold, names_phrase
 from shelfcast.operators.episodes import current_rows
-from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, latest
 from shelfcast.schemas import EPISODE_DETAILS, SHOW
 from shelfcast.sources.replies import parse_searches, typed_items
 
@@ -52,15 +52,20 @@ def phrase_near_misses(loads: DataFrame, phrase: str = WATCHED_PHRASE) -> DataFr
 def stale_phrase_episodes(phrase_table: DataFrame, loads: DataFrame, phrase: str = WATCHED_PHRASE) -> DataFrame:
     """Ids in the phrase table that no merge will refresh: 'renamed', 'removed' or a 'null_id'."""
     stored = phrase_table.groupBy("id").agg(F.count("*").alias("stored_rows"))
-    last_runs = loads.groupBy("show_id").agg(F.max("run_no").alias("current_run_no"))
-    of_stored_ids = lookup_join(loads.where("id IS NOT NULL"), stored.select("id"), ["id"], "left_semi")
+    last_runs = SizedLookup(loads.groupBy("show_id").agg(F.max("run_no").alias("current_run_no")))
+    stored_ids = SizedLookup(stored.select("id").where("id IS NOT NULL"))
+    listings = (
+        stored_ids.join_onto(loads.select("id", "show_id", "run_no", "row_id", "name"), ["id"], "left_semi")
+        .groupBy("id", "show_id", "run_no")
+        .agg(F.bool_or(names_phrase(phrase)).alias("names_phrase"), F.max(F.struct("row_id", "name")).alias("last_row"))
+    )
     is_current = F.col("run_no") == F.col("current_run_no")
     episodes = (
-        lookup_join(of_stored_ids, last_runs, ["show_id"])
+        last_runs.join_onto(listings, ["show_id"])
         .groupBy("id")
         .agg(
-            F.bool_or(is_current & names_phrase(phrase)).alias("is_live"),
-            F.max(F.when(is_current, F.struct("row_id", "name"))).alias("current_row"),
+            F.bool_or(is_current & F.col("names_phrase")).alias("is_live"),
+            F.max(F.when(is_current, F.col("last_row"))).alias("current_row"),
             F.max("run_no").alias("last_run_no"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
+from shelfcast.operators.keyed import SizedLookup, latest
 from shelfcast.schemas import EPISODE_DETAILS
 
 
@@ -39,4 +39,4 @@ def episode_timeline(loads: DataFrame) -> DataFrame:
         )
         for side, shift in (("prev", F.lag), ("next", F.lead))
     }
-    return lookup_join(rows, runs, ["show_id", "run_no"]).withColumns(neighbours)
+    return SizedLookup(runs).join_onto(rows, ["show_id", "run_no"]).withColumns(neighbours)

@@ -9,7 +9,8 @@ The rules are those of the SQL statement:
 * a stored key that meets several source rows is a conflict.
 
 A full outer join would state this in one step, but Spark can neither broadcast it nor split a hot key
-in it. Here each side is joined to a summary of the other that has one row per key.
+in it. Here each side is joined to a summary of the other that has one row per key, and rows that
+cannot match go round the joins.
 """
 
 from collections.abc import Sequence
@@ -58,27 +59,30 @@ class MergeResult:
 def merge_into(table: Table, source: DataFrame, rule: MergeRule) -> MergeResult:
     """Merge ``source`` into ``table``. One conflict refuses the whole merge and leaves the table as it was.
 
-    The merged rows are counted while they are written, and published only if none was in conflict. Of a
-    partitioned table, whose partition column must follow from the key, only the source's partitions are
-    read and written. ``source`` is read twice, so checkpoint a costly one.
+    Conflicts are sought first, from the keys alone, so a refused merge writes nothing. Of a partitioned table,
+    whose partition column must follow from the key, only the source's partitions are read and written.
+    ``source`` is read several times, so checkpoint a costly one.
     """
     require_columns(dict(source.dtypes), table.columns, f"source for {table.folder.path}")
     stored = rows_in_touched_partitions(table, source)
-    updated = _apply_updates(stored, source, rule)
+    conflicts = _conflicts(stored, source, rule)
+    if table.paths():
+        if not conflicts.isEmpty():
+            return MergeResult(True, 0, 0, stored.count(), conflicts)
+        updated, inserted = _apply_updates(stored, source, rule), _unmatched(source, stored, rule)
+        merged = updated.unionByName(inserted, allowMissingColumns=True)
+    else:
+        merged = source.selectExpr("*", "bigint(NULL) AS _source_rows")
     # Counted in the writing tasks, after the last shuffle, a row counts once even if a stage is repeated.
     merged, observation = observed(
-        table.clustered(updated.unionByName(_unmatched(source, stored, rule), allowMissingColumns=True)),
-        stored="count(_source_rows)",
+        table.clustered(merged),
         updated="count_if(_source_rows = 1)",
-        contested="count_if(_source_rows > 1)",
         inserted="count_if(_source_rows IS NULL)",
+        kept="count_if(_source_rows = 0)",
     )
-    draft = table.draft(merged.drop("_source_rows"), keep_other_partitions=True)
-    rows, conflicts = observation.get, _conflicts(updated, rule)
-    if rows["contested"]:
-        return MergeResult(True, 0, 0, rows["stored"], conflicts)
-    draft.publish()
-    return MergeResult(False, rows["updated"], rows["inserted"], rows["stored"] - rows["updated"], conflicts)
+    table.draft(merged.drop("_source_rows"), keep_other_partitions=True).publish()
+    rows = observation.get
+    return MergeResult(False, rows["updated"], rows["inserted"], rows["kept"], conflicts)
 
 
 def merge_outcomes(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
@@ -89,7 +93,7 @@ def merge_outcomes(stored: DataFrame, source: DataFrame, rule: MergeRule) -> Dat
     """
     require_columns(dict(source.dtypes), dict(stored.dtypes), "merge source")
     updated = _apply_updates(stored, source, rule)
-    held = lookup_join(source, _conflicts(updated, rule), rule.on, "left_semi")
+    held = lookup_join(source.where(rule.can_match()), _conflicts(stored, source, rule), rule.on, "left_semi")
     return (
         updated.select(F.expr("if(_source_rows = 1, 'updated', 'kept') AS outcome"), *stored.columns)
         .unionByName(_unmatched(source, stored, rule).withColumn("outcome", F.lit("inserted")))
@@ -108,15 +112,20 @@ def _apply_updates(stored: DataFrame, source: DataFrame, rule: MergeRule) -> Dat
         f"if(_source_rows = 1, `_new_{name}`, `{name}`) AS `{name}`" if name in rule.update else f"`{name}`"
         for name in stored.columns
     )
-    met = lookup_join(stored, updates, rule.on, "left")
-    return met.selectExpr(*values, "coalesce(_source_rows, 0) AS _source_rows")
+    met = lookup_join(stored.where(rule.can_match()), updates, rule.on, "left")
+    keyless = stored.where(~rule.can_match()).selectExpr("*", "0L AS _source_rows")
+    return met.selectExpr(*values, "coalesce(_source_rows, 0) AS _source_rows").union(keyless)
 
 
 def _unmatched(source: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
     stored_keys = stored.where(rule.can_match()).select(*rule.on).distinct()
-    return lookup_join(source, stored_keys, rule.on, "left_anti")
+    new = lookup_join(source.where(rule.can_match()), stored_keys, rule.on, "left_anti")
+    return new.union(source.where(~rule.can_match()))
 
 
-def _conflicts(updated: DataFrame, rule: MergeRule) -> DataFrame:
-    contested = updated.where("_source_rows > 1").groupBy(*rule.on)
-    return contested.agg(F.expr("count(*) AS stored_rows"), F.expr("max(_source_rows) AS source_rows"))
+def _conflicts(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    stored_keys, source_keys = (
+        rows.where(rule.can_match()).groupBy(*rule.on).agg(F.expr(f"count(*) AS {name}"))
+        for rows, name in ((stored, "stored_rows"), (source, "source_rows"))
+    )
+    return lookup_join(stored_keys, source_keys.where("source_rows > 1"), rule.on)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.keyed import SizedLookup, lookup_join
+from shelfcast.operators.keyed import SizedLookup
 
 # A label's anchor is its first characters: the greatest of these numbers that it has.
 ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
@@ -17,10 +17,10 @@ def contained_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     lengths of the labels that could start at each position of a text; the second looks up the piece of
     that length. However many labels share an anchor, a position gives one candidate per length.
     """
-    labels = labels.select("label").where("label <> ''").distinct()
+    known = SizedLookup(labels.select("label").where("label <> ''").distinct())
     cases = " ".join(f"WHEN length(label) >= {length} THEN {length}" for length in ANCHOR_LENGTHS)
     anchors = SizedLookup(
-        labels.selectExpr(f"left(label, CASE {cases} END) AS _anchor", "length(label) AS _length").distinct(),
+        known.rows.selectExpr(f"left(label, CASE {cases} END) AS _anchor", "length(label) AS _length").distinct(),
         anchor_lengths="concat_ws(', ', collect_set(string(length(_anchor))))",
         longest_label="coalesce(max(_length), 1)",
     )
@@ -34,7 +34,7 @@ def contained_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     )
     candidates = anchors.join_onto(positions, ["_anchor"]).where("_start + _length - 1 <= length(text)")
     pieces = candidates.selectExpr(*others, "substr(text, _start, _length) AS label")
-    return lookup_join(pieces, labels, ["label"])
+    return known.join_onto(pieces, ["label"])
 
 
 def _stretches(rows: DataFrame, overlap: int) -> DataFrame:

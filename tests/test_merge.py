@@ -41,6 +41,14 @@ def test_a_stored_key_that_meets_two_source_rows_refuses_everything(spark, names
     assert (result.status, result.updated_rows, result.kept_rows, result.inserted_rows) == ("refused", 0, 10, 0)
     assert_rows(result.conflicts, [(9, 2, 2)])
     assert_rows(table.read(), MERGED)
+    assert not table.unused_paths()
+
+
+def test_rows_without_a_key_are_not_gathered_in_one_task(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(600, numPartitions=6).selectExpr("if(id % 3 = 0, NULL, id) AS id", "'a' AS label", "1L AS units")
+    outcomes = merge_outcomes(rows, rows, ON_ID).selectExpr("id", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in outcomes if row.id is None}) == 12
 
 
 def test_null_keys_can_be_made_to_match(spark, namespace):
