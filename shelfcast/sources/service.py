@@ -25,7 +25,7 @@ from shelfcast.schemas import ddl
 NO_ANSWER = 599
 WORTH_RETRYING = (429, 500, 502, 503, 504, NO_ANSWER)
 TIMEOUT_SECONDS = 30
-LONGEST_PAUSE_SECONDS = 60
+LONGEST_OWN_PAUSE_SECONDS = 60
 REPLIES_PER_BATCH = 256
 
 
@@ -88,14 +88,14 @@ class CatalogService:
         return requests.repartition(self.connections, "url").mapInPandas(partial(self._answer, follow_links), schema)
 
     def get(self, url: str) -> str:
-        """The body at ``url``, after pausing and trying again while the service is busy."""
+        """The body at ``url``, trying again while the service is busy, after as long a pause as it asks for."""
         if not url.startswith(urljoin(self.base_url, "/")):
             return error_reply(421, "the link leaves the service, so it was not sent the token").body
         reply = self.transport(url, self.token)
         for retry in range(self.attempts - 1):
             if reply.status not in WORTH_RETRYING:
                 break
-            time.sleep(min(2**retry if reply.retry_after is None else reply.retry_after, LONGEST_PAUSE_SECONDS))
+            time.sleep(min(2**retry, LONGEST_OWN_PAUSE_SECONDS) if reply.retry_after is None else reply.retry_after)
             reply = self.transport(url, self.token)
         return reply.body
 
