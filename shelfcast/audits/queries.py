@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.audits import crawls, episodes, files, replies, sales
 from shelfcast.functions.text import WATCHED_PHRASE
-from shelfcast.sources.datasets import read_episode_loads, read_file_table, read_sales, read_table
+from shelfcast.sources.datasets import read_episode_loads, read_sales, read_table
 
 
 def expected_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +21,17 @@ def misnamed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why workbooks cannot load, down to the cell, for their senders."""
-    return files.workbook_error_report(read_file_table(spark, data_dir, "workbook_files"))
+    return files.workbook_error_report(read_table(spark, data_dir, "workbook_files"))
 
 
 def repeated_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks that hold the same sales as an earlier upload and would double the totals."""
-    return files.repeated_workbook_uploads(read_file_table(spark, data_dir, "workbook_files"))
+    return files.repeated_workbook_uploads(read_table(spark, data_dir, "workbook_files"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each sales CSV file suggests, and where they drift from the sales table's."""
-    return files.csv_schema_inference(read_file_table(spark, data_dir, "sales_csv_files"))
+    return files.csv_schema_inference(read_table(spark, data_dir, "sales_csv_files"))
 
 
 def rollup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,37 +71,37 @@ def daily_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many results each search loses because only its first page is fetched."""
-    return replies.search_truncation_audit(read_file_table(spark, data_dir, "search_replies"))
+    return replies.search_truncation_audit(read_table(spark, data_dir, "search_replies"))
 
 
 def episode_item_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed episode items and fields that do not meet the declared schema."""
-    return replies.episode_item_validation(read_file_table(spark, data_dir, "episode_pages"))
+    return replies.episode_item_validation(read_table(spark, data_dir, "episode_pages"))
 
 
 def episode_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fields and JSON types in the landed episodes, to show what the declared schema drops."""
-    return replies.episode_field_profile(read_file_table(spark, data_dir, "episode_pages"))
+    return replies.episode_field_profile(read_table(spark, data_dir, "episode_pages"))
 
 
 def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawl landed all of its pages and as many episodes as were announced."""
-    return crawls.page_chain_check(read_file_table(spark, data_dir, "episode_pages"))
+    return crawls.page_chain_check(read_table(spark, data_dir, "episode_pages"))
 
 
 def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's pages in the order of their links, and how the chain ends."""
-    return crawls.page_chain_walk(read_file_table(spark, data_dir, "episode_pages"))
+    return crawls.page_chain_walk(read_table(spark, data_dir, "episode_pages"))
 
 
 def crawl_resume_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page addresses that each crawl still owes, from which fetching can resume."""
-    return crawls.crawl_resume_requests(read_file_table(spark, data_dir, "episode_pages"))
+    return crawls.crawl_resume_requests(read_table(spark, data_dir, "episode_pages"))
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and for how long page requests failed, by error status, to tune token renewal and request rates."""
-    return crawls.fetch_outages(read_file_table(spark, data_dir, "episode_pages"))
+    return crawls.fetch_outages(read_table(spark, data_dir, "episode_pages"))
 
 
 def repeated_episode_ids(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:
@@ -122,5 +122,5 @@ def stale_phrase_episodes(spark: SparkSession, data_dir: str, phrase: str = WATC
 
 def show_episode_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each show's announced episode count against the episodes that were loaded."""
-    searches = read_file_table(spark, data_dir, "search_replies")
+    searches = read_table(spark, data_dir, "search_replies")
     return episodes.show_episode_reconciliation(searches, read_episode_loads(spark, data_dir))

@@ -12,7 +12,6 @@ from shelfcast.operators.rollups import ROLLUPS
 from shelfcast.schemas import SchemaMismatchError
 from shelfcast.session import build_session
 from shelfcast.sources.tables import MissingTableError
-from shelfcast.streaming.catalog import DEFAULT_BUCKETS
 
 PATH_OPTIONS = {
     "settings": "a TOML file with the folders and table names",
@@ -79,10 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(commands.stream, "source", "tables")
     stream.add_argument("name", choices=commands.STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch this often, as in '1 minute'")
-    stream.add_argument("--max-files", type=int, metavar="N", help="further files wait for the next batch")
-    stream.add_argument("--expected-files", metavar="PATH", help=f"for delivery-gate: {EXPECTED_FILES_HELP}")
+    stream.add_argument("--max-files", type=int, metavar="N", help="further files of rows or receipts wait")
+    stream.add_argument("--expected-files", metavar="PATH", help=f"for deliveries: {EXPECTED_FILES_HELP}")
     stream.add_argument("--phrase", default=WATCHED_PHRASE, help="for phrase: the text to look for in episode names")
-    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for phrase and crawls: table partitions")
 
     queries = commands.named_queries()
     summaries = (f"  {name}\n      {function.__doc__.splitlines()[0]}" for name, function in queries.items())

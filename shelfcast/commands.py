@@ -20,11 +20,11 @@ from shelfcast.plans.totals import ProcedureCall
 from shelfcast.reports import queries as reports
 from shelfcast.schemas import EPISODE, EPISODE_LOADS, EXPECTED_FILES, SALES_FACT, SHOW
 from shelfcast.session import small_frame
-from shelfcast.sources.datasets import require_declared_columns
 from shelfcast.sources.landing import CSV_FILES, WORKBOOKS, Landing
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.service import CatalogService
 from shelfcast.streaming.catalog import CrawlStream, NewEpisodeStream, PhraseStream
+from shelfcast.streaming.deliveries import DeliveryStream
 from shelfcast.streaming.jobs import StreamJob, parquet_stream
 from shelfcast.streaming.sales import DailyTotalsStream, RollupStream
 from shelfcast.streaming.uploads import DeliveryGateStream, WorkbookStream
@@ -34,7 +34,7 @@ TOKEN_VARIABLE = "CATALOG_TOKEN"
 
 FILE_KINDS = {"workbooks": WORKBOOKS, "csv": CSV_FILES}
 CATALOG_FIELDS = {"shows": SHOW, "episodes": EPISODE}
-STREAMS = ("workbooks", "delivery-gate", "rollups", "daily-totals", "phrase", "new-episodes", "crawls")
+STREAMS = ("workbooks", "delivery-gate", "deliveries", "rollups", "daily-totals", "phrase", "new-episodes", "crawls")
 
 
 class UsageError(Exception):
@@ -118,7 +118,6 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named job, report, audit or model on the tables of a data folder."""
-    require_declared_columns(spark, arguments.data)
     result = named_queries()[arguments.name](spark, arguments.data)
     if arguments.out:
         result.write.parquet(arguments.out)
@@ -129,7 +128,7 @@ def query(spark: SparkSession, arguments: Arguments) -> None:
 def _settings[Settings](path: str, section: str, kind: Callable[..., Settings], **further: str) -> Settings:
     try:
         return kind(**tomllib.loads(Path(path).read_text(encoding="utf-8")).get(section, {}), **further)
-    except (OSError, tomllib.TOMLDecodeError, TypeError) as error:
+    except (OSError, TypeError, ValueError) as error:
         raise UsageError(f"cannot use [{section}] of {path}: {error}") from error
 
 
@@ -148,21 +147,21 @@ def _stream_job(namespace: Namespace, arguments: Arguments) -> tuple[StreamJob,
     match arguments.name:
         case "workbooks":
             return WorkbookStream(namespace), Landing(spark, source, WORKBOOKS).watch(limit)
-        case "delivery-gate":
+        case "delivery-gate" | "deliveries":
             if not arguments.expected_files:
                 raise UsageError("the delivery gate needs --expected-files")
-            gate = DeliveryGateStream(namespace, spark.read.parquet(arguments.expected_files))
-            return gate, Landing(spark, source, WORKBOOKS).watch_receipts()
+            expected, landing = spark.read.parquet(arguments.expected_files), Landing(spark, source, WORKBOOKS)
+            if arguments.name == "deliveries":
+                return DeliveryStream(namespace, expected, landing), landing.watch_receipts()
+            return DeliveryGateStream(namespace, expected), landing.watch_receipts(limit)
         case "rollups":
             return RollupStream(namespace), parquet_stream(spark, source, SALES_FACT, limit)
         case "daily-totals":
             return DailyTotalsStream(namespace), parquet_stream(spark, source, SALES_FACT, limit)
         case "phrase":
-            job = PhraseStream(namespace, arguments.phrase, arguments.buckets)
-            return job, parquet_stream(spark, source, EPISODE_LOADS, limit)
+            return PhraseStream(namespace, arguments.phrase), parquet_stream(spark, source, EPISODE_LOADS, limit)
         case "new-episodes":
             return NewEpisodeStream(namespace), parquet_stream(spark, source, EPISODE_LOADS, limit)
         case "crawls":
-            pages = ReplyLanding(spark, source).pages
-            return CrawlStream(namespace, arguments.buckets, pages), pages.watch_receipts()
+            return CrawlStream(namespace), ReplyLanding(spark, source).pages.watch(limit)
     raise UsageError(f"there is no stream job {arguments.name}")

@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this many stored bytes per core, a scan has too few splits to give every core an even share.
-SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
-
-
-def dealt_out_if_small(files: DataFrame, id_column: str, stored_bytes: int) -> DataFrame:
-    """Spread a small set of ``files`` evenly over all cores. A large one has enough splits and is not shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, id_column) if stored_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else files
+from shelfcast.session import shuffle_tasks
 
 
 def explode_spread(rows: DataFrame, id_column: str, array: str, element: str, chunk_size: int) -> DataFrame:
@@ -19,11 +12,10 @@ def explode_spread(rows: DataFrame, id_column: str, array: str, element: str, ch
     The arrays are shuffled in chunks, so the work on a very long one falls to many tasks.
     """
     kept = [name for name in rows.columns if name != array]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn("_start", F.expr(f"explode(sequence(0, greatest(size({array}) - 1, 0), {chunk_size}))"))
         .withColumn(array, F.expr(f"slice({array}, _start + 1, {chunk_size})"))
-        .repartition(tasks, id_column, "_start")
+        .repartition(shuffle_tasks(rows.sparkSession), id_column, "_start")
         .select(*kept, "_start", F.posexplode_outer(array).alias("_index", element))
         .selectExpr(*kept, "_start + _index AS offset", element)
     )

@@ -7,25 +7,11 @@ for every link. Everything here works on counts per address, so no task ever hol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.keyed import latest
 from shelfcast.operators.ordered import running_sums
 
 CRAWL = ["show_id", "crawl_id"]
 START_SUFFIX = "offset=0"
 
-ADDRESSES = {
-    "show_id": "string",
-    "crawl_id": "bigint",
-    "url": "string",
-    "attempts": "bigint",
-    "usable_pages": "bigint",
-    "item_count": "bigint",
-    "announced_total": "bigint",
-    "last_attempt": "struct<fetched_at:timestamp_ntz,page_id:bigint,status:bigint>",
-    "usable_at": "timestamp_ntz",
-    "ended_at": "timestamp_ntz",
-    "linked_at": "timestamp_ntz",
-}
 CRAWL_STATUS = {
     "show_id": "string",
     "crawl_id": "bigint",
@@ -48,13 +34,13 @@ def is_start_address() -> Column:
 
 
 def crawl_addresses(pages: DataFrame) -> DataFrame:
-    """One row per crawl and address that parsed ``pages`` request or link to, as ``ADDRESSES`` declares.
+    """One row per crawl and address that parsed ``pages`` request or link to, with counts of its attempts.
 
     ``usable_at``, ``ended_at`` and ``linked_at`` are when the address first gave a usable page, first
     gave one without a link, and was first linked to.
     """
     mentions = pages.selectExpr("*", "explode(if(link IS NULL, array(true), array(true, false))) AS requested")
-    return combine_addresses(
+    return _combined(
         mentions.selectExpr(
             *CRAWL,
             "if(requested, url, link) AS url",
@@ -70,7 +56,7 @@ def crawl_addresses(pages: DataFrame) -> DataFrame:
     )
 
 
-def combine_addresses(addresses: DataFrame) -> DataFrame:
+def _combined(addresses: DataFrame) -> DataFrame:
     """Add up rows about the same address, in whatever order their pages arrived."""
     return addresses.groupBy(*CRAWL, "url").agg(
         *(F.sum(name).alias(name) for name in ("attempts", "usable_pages", "item_count")),
@@ -95,12 +81,6 @@ def crawl_status(addresses: DataFrame) -> DataFrame:
     return crawls.withColumn("is_complete", F.expr("has_start AND has_end AND missing_links = 0"))
 
 
-def latest_complete_crawls(status: DataFrame) -> DataFrame:
-    """For each show, the complete crawl that was fetched from last."""
-    complete = status.where("is_complete").select(*CRAWL, "last_fetched_at")
-    return latest(complete, ["show_id"], ["last_fetched_at", "crawl_id"]).select(*CRAWL)
-
-
 def owed_requests(addresses: DataFrame) -> DataFrame:
     """The addresses that have not given a usable page yet, with their last attempt if there was one."""
     return addresses.where("usable_at IS NULL").selectExpr(

@@ -91,11 +91,11 @@ def rollups_named(names: Iterable[str]) -> list[Rollup]:
     return [known[name] for name in wanted]
 
 
-def group_sales(sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFrame:
+def group_sales(sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS, further: Sequence[Column] = ()) -> DataFrame:
     """The groups of all ``rollups`` from one scan and one shuffle of partial sums.
 
-    Gives the ``GROUPS`` columns and ``sale_rows``. Ids are formed after summing, so the string
-    work is done per group and not per sale.
+    Gives the ``GROUPS`` columns, ``sale_rows`` and any ``further`` aggregates. Ids are formed after summing, so
+    the string work is done per group and not per sale.
     """
     used = [name for name in GROUP_COLUMNS if any(name in rollup.group_by for rollup in rollups)]
     dated = sales.select("*", *sale_period())
@@ -109,7 +109,7 @@ def group_sales(sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> DataFr
         id_text = F.coalesce(*(F.when(F.expr(rollup.owns_row), rollup.id_text()) for rollup in rollups))
     unused = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in GROUP_COLUMNS.items() if name not in used)
     return (
-        grouped.agg(F.expr(f"{rollup_name} AS rollup_name"), units(), sale_rows())
+        grouped.agg(F.expr(f"{rollup_name} AS rollup_name"), units(), sale_rows(), *further)
         .withColumn("id_text", id_text)
         .selectExpr("*", "try_cast(id_text AS bigint) AS id", *unused)
     )

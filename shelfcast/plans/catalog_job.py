@@ -1,29 +1,29 @@
 """The whole catalogue job: from landed replies to the shows, episodes and phrase tables."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.text import WATCHED_PHRASE
-from shelfcast.operators.crawls import CRAWL, CRAWL_STATUS, crawl_addresses, crawl_status, latest_complete_crawls
-from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
 from shelfcast.operators.merge import MergeResult
+from shelfcast.plans.catalog_lists import EpisodeLoader, ShowLoader
+from shelfcast.plans.episode_files import EpisodeFiles
 from shelfcast.plans.phrase_episodes import PhraseTable
-from shelfcast.schemas import EPISODE, PAGE_REQUEST, SEARCH_REQUEST, SHOW
-from shelfcast.session import cached, run_together
+from shelfcast.schemas import EPISODE, SHOW
+from shelfcast.session import run_together
 from shelfcast.sources.landing import EPISODE_PAGES, SEARCH_REPLIES, Landing
 from shelfcast.sources.namespaces import Namespace
-from shelfcast.sources.replies import parse_pages, parse_searches, typed_items
 from shelfcast.sources.tables import Table
 
-FOUND_SHOW = {"search_text": "string", "result_rank": "bigint", **SHOW}
-CRAWLED_EPISODE = {"show_id": "string", "crawl_id": "bigint", "page_id": "bigint", "item_no": "bigint", **EPISODE}
-
 
 @dataclass(frozen=True)
 class CatalogSettings:
-    """Where the catalogue job reads and writes. The namespace is a folder of its name in the warehouse."""
+    """Where the catalogue job reads and writes. The namespace is a folder of its name in the warehouse.
+
+    A ``staging_folder`` gets one CSV file of episodes per show. With ``refuse_vanished_fields``, a list in which a
+    declared field is missing from every item is not loaded, so that its nulls replace no stored values.
+    """
 
     landing_folder: str
     warehouse_folder: str
@@ -32,6 +32,8 @@ class CatalogSettings:
     episodes_table: str = "episodes"
     phrase_table: str = "phrase_episodes"
     phrase: str = WATCHED_PHRASE
+    staging_folder: str | None = None
+    refuse_vanished_fields: bool = False
 
 
 class ReplyLanding:
@@ -45,9 +47,9 @@ class ReplyLanding:
 class CatalogJob:
     """Creates its namespace and tables if absent. A failed fetch never replaces good rows.
 
-    It remembers its ``chosen_searches`` and ``judged_crawls``, so a run parses the new and the current
-    replies, not all that ever landed. What it cannot use of them is kept in the reports ``unusable_searches``,
-    ``bad_show_items``, ``unusable_pages``, ``incomplete_crawls`` and ``bad_episode_items``.
+    A run opens the new replies and those of the lists that it newly chooses, not all that ever landed. What it cannot
+    use is kept in the reports ``unusable_searches``, ``bad_show_items``, ``unusable_pages``, ``incomplete_crawls``
+    and ``bad_episode_items``, and lists that lack a field in ``<table>_vanished_fields``.
     """
 
     def __init__(self, spark: SparkSession, settings: CatalogSettings):
@@ -56,54 +58,35 @@ class CatalogJob:
         self.landing = ReplyLanding(spark, settings.landing_folder)
         self.namespace = Namespace(spark, f"{settings.warehouse_folder}/{settings.namespace}", settings.namespace)
 
-    def run(self) -> MergeResult:
-        """Run the search branch and the episode branch side by side; return what the phrase merge did."""
+    @cached_property
+    def shows(self) -> ShowLoader:
+        """The search branch."""
+        settings = self.settings
+        return ShowLoader(self.namespace, self.landing.searches, settings.shows_table, settings.refuse_vanished_fields)
 
-        def episode_branch() -> MergeResult:
-            phrases = PhraseTable(self.namespace, self.settings.phrase, self.settings.phrase_table)
-            return phrases.merge(self.load_episodes().read())
+    @cached_property
+    def episodes(self) -> EpisodeLoader:
+        """The episode branch."""
+        settings, pages = self.settings, self.landing.pages
+        files = EpisodeFiles(self.spark, settings.staging_folder) if settings.staging_folder else None
+        return EpisodeLoader(self.namespace, pages, settings.episodes_table, settings.refuse_vanished_fields, files)
 
-        return run_together(self.spark, episode_branch, self.load_shows)[0]
+    def run(self) -> MergeResult:
+        """Run the search branch and the episode branch side by side; return what the phrase merge did."""
+        return run_together(self.spark, self.refresh_episodes, self.load_shows)[0]
 
     def load_shows(self) -> Table:
-        """Replace the shows table and its export ``<table>_csv`` from each search's latest usable reply."""
-        name, report = self.settings.shows_table, self.namespace.report
-        table, export = self.namespace.table(name, FOUND_SHOW), self.namespace.csv_table(f"{name}_csv", FOUND_SHOW)
-        chosen = self.namespace.table("chosen_searches", SEARCH_REQUEST)
-        with cached(parse_searches(self._searches_since(chosen.read()))) as replies:
-            usable = replies.where("usable").select(*SEARCH_REQUEST)
-            chosen.replace(latest(usable, ["search_text"], ["fetched_at", "reply_id"]))
-            listings = replies.join(chosen.read().select("reply_id"), "reply_id", "left_semi")
-            with cached(typed_items(listings.select("reply_id", "search_text", "items"), SHOW)) as items:
-                table.replace(items.where("is_good").withColumnRenamed("item_no", "result_rank").select(*FOUND_SHOW))
-                run_together(
-                    self.spark,
-                    lambda: export.replace(table.read()),
-                    lambda: report("bad_show_items", items.where("NOT is_good").select("reply_id", "item_no")),
-                    lambda: report("unusable_searches", replies.where("NOT usable").select(*SEARCH_REQUEST, "status")),
-                )
-        return table
+        """Make the shows table and its export ``<table>_csv`` hold each search's latest usable reply."""
+        return self.shows.load()
 
     def load_episodes(self) -> Table:
-        """Replace the episodes table from all usable pages of each show's latest complete crawl."""
-        table, report = self.namespace.table(self.settings.episodes_table, CRAWLED_EPISODE), self.namespace.report
-        judged = self.namespace.table("judged_crawls", CRAWL_STATUS)
-        receipts = self.landing.pages.receipts()
-        ruled_out = _ruled_out_crawls(judged.read(), receipts)
-        due = lookup_join(receipts, ruled_out, CRAWL, "left_anti")
-        with cached(parse_pages(self.landing.pages.read(due))) as pages:
-            judged.replace(crawl_status(crawl_addresses(pages)).unionByName(ruled_out))
-            crawls = judged.read()
-            listings = SizedLookup(latest_complete_crawls(crawls)).join_onto(pages.where("usable"), CRAWL, "left_semi")
-            with cached(typed_items(listings.select(*CRAWL, "page_id", "items"), EPISODE)) as items:
-                table.replace(items.where("is_good").select(*CRAWLED_EPISODE))
-                run_together(
-                    self.spark,
-                    lambda: report("bad_episode_items", items.where("NOT is_good").select("page_id", "item_no")),
-                    lambda: report("incomplete_crawls", crawls.where("NOT is_complete")),
-                    lambda: report("unusable_pages", pages.where("NOT usable").select(*PAGE_REQUEST, "status")),
-                )
-        return table
+        """Make the episodes table hold all usable pages of each show's latest complete crawl."""
+        return self.episodes.load()
+
+    def refresh_episodes(self) -> MergeResult:
+        """Load the episodes, and merge the phrase table from the stored ones."""
+        phrases = PhraseTable(self.namespace, self.settings.phrase, self.settings.phrase_table)
+        return phrases.merge(self.load_episodes().read())
 
     def stacked(self) -> DataFrame:
         """The three stored tables in one frame; ``source_key`` is the search or the show that a row came from."""
@@ -115,17 +98,3 @@ class CatalogJob:
         ]
         stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
         return stacked.select("table_name", "source_key", *EPISODE, "total_episodes")
-
-    def _searches_since(self, chosen: DataFrame) -> DataFrame:
-        """The landed replies to each search, from the one ``chosen`` last time on."""
-        starts = chosen.selectExpr("search_text", "struct(fetched_at, reply_id) AS start")
-        receipts = lookup_join(self.landing.searches.receipts(), starts, ["search_text"], "left")
-        due = receipts.where("start IS NULL OR struct(fetched_at, reply_id) >= start")
-        return self.landing.searches.read(due.drop("start"))
-
-
-def _ruled_out_crawls(judged: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The ``judged`` crawls that have got no new page, and are incomplete or superseded by another such crawl."""
-    page_counts = receipts.groupBy(*CRAWL).count().withColumnRenamed("count", "fetched_pages")
-    unchanged = judged.join(page_counts, page_counts.columns, "left_semi")
-    return lookup_join(unchanged, latest_complete_crawls(unchanged), CRAWL, "left_anti")

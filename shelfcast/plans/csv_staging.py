@@ -10,11 +10,20 @@ from shelfcast.operators.episodes import current_rows
 from shelfcast.operators.keyed import SizedLookup, latest, lookup_join
 from shelfcast.schemas import EPISODE, SALE, UPLOAD, Columns
 from shelfcast.session import run_together
-from shelfcast.sources.csv_files import catalog_csv_records, sales_csv_records, split_records
+from shelfcast.sources.appends import AppendTable
+from shelfcast.sources.csv_files import (
+    CATALOG_LAYOUT,
+    SALES_LAYOUT,
+    VERBATIM_LAYOUT,
+    catalog_csv_records,
+    sales_csv_records,
+    split_records,
+)
+from shelfcast.sources.csv_pieces import read_csv_pieces
 from shelfcast.sources.landing import Landing
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.sales_files import judged_whole
-from shelfcast.sources.tables import AppendTable, CsvTable, Table
+from shelfcast.sources.tables import CsvTable, Table
 from shelfcast.sources.workbooks import workbook_csv_text
 
 STAGED_SALE = {"file_id": "bigint", **SALE}
@@ -33,29 +42,38 @@ def convert_workbooks(landing: Landing, staging: Landing, reports: Namespace) ->
     reports.report("unopened_workbooks", staging.not_landed(due))
 
 
-def staged_records(staging: Landing) -> DataFrame:
-    """Each record of the staged files as it was written: ``file_id``, ``record_no`` from 0, ``csv_record``."""
-    records = staging.read().select("file_id", F.posexplode(split_records(F.col("body"))).alias("offset", "csv_record"))
-    return records.selectExpr("file_id", "bigint(offset) AS record_no", "csv_record")
+def staged_records(staging: Landing, receipts: DataFrame | None = None, key: str = "file_id") -> DataFrame:
+    """Each record of the staged files as it was written: its file's ``key``, ``record_no`` from 0, ``csv_record``."""
+    pieces = read_csv_pieces(staging, VERBATIM_LAYOUT, receipts)
+    records = pieces.select("*", F.posexplode(split_records(F.col("body"))).alias("offset", "csv_record"))
+    own = records.where("offset > 0 OR is_first_piece")
+    return own.selectExpr(key, "records_before + offset AS record_no", "csv_record")
 
 
-def append_sales_csv(namespace: Namespace, files: DataFrame, table_name: str = "staged_sales") -> AppendTable:
-    """Append the sound sales ``files``. The append is blind: a file given twice is loaded twice."""
+def append_sales_csv(
+    namespace: Namespace, staging: Landing, receipts: DataFrame | None = None, table_name: str = "staged_sales"
+) -> AppendTable:
+    """Append the sound sales files of ``receipts``, by default all. The append is blind: a rerun loads them again."""
     table = namespace.append_table(table_name, STAGED_SALE)
-    with judged_whole(sales_csv_records(files)) as (sound_rows, refused):
-        run_together(
-            namespace.spark,
-            lambda: table.append(sound_rows.select(*STAGED_SALE)),
-            lambda: namespace.report(f"{table_name}_refused_files", refused),
-        )
+    sound_rows, refused = judged_whole(sales_csv_records(read_csv_pieces(staging, SALES_LAYOUT, receipts)))
+    run_together(
+        namespace.spark,
+        lambda: table.append(sound_rows.select(*STAGED_SALE)),
+        lambda: namespace.report(f"{table_name}_refused_files", refused),
+    )
     return table
 
 
 def append_new_sales_csv(namespace: Namespace, staging: Landing, table_name: str = "staged_sales") -> AppendTable:
-    """Append the sound staged files of which the table holds no rows yet, so that a rerun doubles nothing."""
-    loaded = namespace.append_table(table_name, STAGED_SALE).read().select("file_id").distinct()
-    due = lookup_join(staging.receipts(), loaded, ["file_id"], "left_anti")
-    return append_sales_csv(namespace, staging.read(due), table_name)
+    """Append the sound staged files of which the table holds no rows yet, so that a rerun doubles nothing.
+
+    Their ids are kept as ``<table>_files``, so that old appends are not read again.
+    """
+    loaded = namespace.append_table(f"{table_name}_files", {"file_id": "bigint"})
+    new_rows, batch_id = namespace.append_table(table_name, STAGED_SALE).unseen_by(loaded)
+    loaded.append(new_rows.select("file_id").distinct(), batch_id)
+    due = lookup_join(staging.receipts(), loaded.read(), ["file_id"], "left_anti")
+    return append_sales_csv(namespace, staging, due, table_name)
 
 
 def replace_from_csv(
@@ -73,17 +91,17 @@ def replace_from_csv(
     """
     table = namespace.table(table_name, {"object_path": "string", "file_id": "bigint", **fields})
     receipts = staging.receipts() if receipts is None else receipts
-    with judged_whole(catalog_csv_records(staging.read(receipts), fields)) as (sound_rows, refused):
+    sound_rows, refused = judged_whole(catalog_csv_records(read_csv_pieces(staging, CATALOG_LAYOUT, receipts), fields))
 
-        def load() -> None:
-            sound = lookup_join(receipts.select(*UPLOAD), refused, ["file_id"], "left_anti")
-            versions = SizedLookup(latest(sound, ["object_path"], ["landed_at", "file_id"]))
-            rows = versions.join_onto(sound_rows, ["file_id"]).select(*table.columns)
-            if keep_other_paths:
-                rows = rows.union(versions.join_onto(table.read(), ["object_path"], "left_anti"))
-            table.replace(rows)
+    def load() -> None:
+        sound = lookup_join(receipts.select(*UPLOAD), refused, ["file_id"], "left_anti")
+        versions = SizedLookup(latest(sound, ["object_path"], ["landed_at", "file_id"]))
+        rows = versions.join_onto(sound_rows, ["file_id"]).select(*table.columns)
+        if keep_other_paths:
+            rows = rows.union(versions.join_onto(table.read(), ["object_path"], "left_anti"))
+        table.replace(rows)
 
-        run_together(namespace.spark, load, lambda: namespace.report(f"{table_name}_refused_files", refused))
+    run_together(namespace.spark, load, lambda: namespace.report(f"{table_name}_refused_files", refused))
     return table
 
 

@@ -19,7 +19,7 @@ from shelfcast.plans.totals import TotalsTables
 from shelfcast.plans.workbook_loads import WorkbookLoader, salvage_rows
 from shelfcast.schemas import SALE, SALES_FACT
 from shelfcast.session import scratch_folder, small_frame, unique_name
-from shelfcast.sources.datasets import read_episode_loads, read_file_table, read_sales, read_table
+from shelfcast.sources.datasets import read_episode_loads, read_sales, read_table
 from shelfcast.sources.namespaces import Namespace
 
 FIRST_CUTOFF = "2019-07-01"
@@ -158,7 +158,7 @@ def sales_job_restart(spark: SparkSession, data_dir: str, stopped_on: str = "202
     The first run sees the uploads before ``stopped_on``. A new loader then restarts from stored state
     over all uploads, and a third run finds nothing to do.
     """
-    uploads = read_file_table(spark, data_dir, "workbook_files")
+    uploads = read_table(spark, data_dir, "workbook_files")
     namespace = Namespace.scratch(spark, "sales")
     WorkbookLoader(namespace).append_new(uploads.where(before("landed_at", stopped_on)))
     restarted = WorkbookLoader(namespace)
@@ -169,7 +169,7 @@ def sales_job_restart(spark: SparkSession, data_dir: str, stopped_on: str = "202
 
 def workbook_rows_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good sale rows of every readable workbook, even of those that a strict load would refuse."""
-    return salvage_rows(Namespace.scratch(spark, "sales"), read_file_table(spark, data_dir, "workbook_files"))
+    return salvage_rows(Namespace.scratch(spark, "sales"), read_table(spark, data_dir, "workbook_files"))
 
 
 def phrase_episodes_merge(spark: SparkSession, data_dir: str, phrase: str = WATCHED_PHRASE) -> DataFrame:

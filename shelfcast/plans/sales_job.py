@@ -4,29 +4,30 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.deliveries import delivery_status, expected_paths, path_arrivals
-from shelfcast.operators.keyed import latest, lookup_join
+from shelfcast.operators.keyed import lookup_join
 from shelfcast.operators.rollups import GROUPS, ROLLUPS, add_up, group_sales, rollups_named
+from shelfcast.plans.sales_loads import SalesLoads
 from shelfcast.plans.totals import FreshTotals, ProcedureCall, TotalsTables
-from shelfcast.schemas import SALE, SALES_FACT, UPLOAD
-from shelfcast.session import checkpoint, run_together
+from shelfcast.session import checkpoint, require_ansi_mode, run_together
+from shelfcast.sources.appends import AppendTable
 from shelfcast.sources.landing import WORKBOOKS, Landing
 from shelfcast.sources.namespaces import Namespace
-from shelfcast.sources.sales_files import judged_whole
-from shelfcast.sources.tables import AppendTable
-from shelfcast.sources.workbooks import workbook_records
 
-# Every upload is one load of the sales table.
-LOAD_COLUMNS = {"file_id": "load_id", "object_path": "source_file", "landed_at": "loaded_at"}
+# Rows and filled quantities are counted, so that a group or its sum can vanish again when rows are taken away.
+MEASURES = ("qtd_venda", "all_rows", "filled_rows")
+GROUP_SUMS = GROUPS | dict.fromkeys(MEASURES, "bigint")
 
 
 @dataclass(frozen=True)
 class SalesSettings:
     """Where the sales job reads and writes. Each namespace is a folder of its name in the warehouse.
 
-    A path that the sales table already holds is not loaded again. With ``reload_paths`` every run
-    appends all ready workbooks, so a second run doubles the totals.
+    A further upload of a path that the sales table already holds is reported but not loaded. With
+    ``replace_corrected`` it replaces the path's rows if it is sound, and the totals are replaced instead of merged.
+    With ``reload_paths`` every run appends all ready workbooks, so a second run doubles the totals.
     """
 
     landing_folder: str
@@ -36,15 +37,22 @@ class SalesSettings:
     sales_table: str = "sales_fact"
     totals_tables: Mapping[str, str] = field(default_factory=dict)
     reload_paths: bool = False
+    replace_corrected: bool = False
+
+    def __post_init__(self):
+        if self.reload_paths and self.replace_corrected:
+            raise ValueError("a path's workbook is either loaded again or replaces its rows, not both")
 
 
 class SalesJob:
     """Creates its namespaces and tables if absent; ``run`` can be repeated after a stop at any point.
 
-    The processing namespace also gets the reports ``held_deliveries`` and ``unsound_workbooks``.
+    The processing namespace also gets the reports ``held_deliveries``, ``unsound_workbooks`` and
+    ``corrected_workbooks``.
     """
 
     def __init__(self, spark: SparkSession, settings: SalesSettings):
+        require_ansi_mode(spark)
         self.spark = spark
         self.settings = settings
         self.landing = Landing(spark, settings.landing_folder, WORKBOOKS)
@@ -54,58 +62,55 @@ class SalesJob:
         )
         self.totals = TotalsTables(self.refined, settings.totals_tables)
 
-    def run(self, expected_files: DataFrame) -> list[ProcedureCall]:
-        """Load the deliveries whose ``expected_files`` have all landed, then merge the totals."""
-        sales = self.processing.append_table(self.settings.sales_table, SALES_FACT)
+    def run(self, expected_files: DataFrame | None = None) -> list[ProcedureCall]:
+        """Load the deliveries whose ``expected_files`` have all landed, or without any every path; then the totals."""
         receipts = self.landing.receipts()
-        deliveries = checkpoint(delivery_status(expected_files, path_arrivals(receipts)))
-        ready = deliveries.where("ready_at IS NOT NULL").select("delivery_id")
-        ready_paths = lookup_join(expected_paths(expected_files), ready, ["delivery_id"], "left_semi")
-        run_together(
-            self.spark,
-            lambda: self._load(sales, self._due_uploads(sales, receipts, ready_paths)),
-            lambda: self.processing.report("held_deliveries", deliveries.where("ready_at IS NULL").drop("ready_at")),
-        )
+        if expected_files is None:
+            self._load(receipts)
+        else:
+            deliveries = checkpoint(delivery_status(expected_files, path_arrivals(receipts)))
+            ready = deliveries.where("ready_at IS NOT NULL").select("delivery_id")
+            held = deliveries.where("ready_at IS NULL").drop("ready_at")
+            paths = lookup_join(expected_paths(expected_files), ready, ["delivery_id"], "left_semi")
+            run_together(
+                self.spark,
+                lambda: self._load(lookup_join(receipts, paths, ["object_path"], "left_semi")),
+                lambda: self.processing.report("held_deliveries", held),
+            )
         return self.call(rollup.name for rollup in ROLLUPS)
 
     def call(self, procedure_names: Iterable[str]) -> list[ProcedureCall]:
-        """Merge the totals chosen by name from the stored sales table, which must exist.
+        """Bring the totals chosen by name up to date from the stored sales table, which must exist.
 
-        The table only grows, so its sums are kept as ``<table>_sums`` and only the later appends are read.
+        Its sums are kept as ``<table>_group_sums``, so only the folders that have changed since are read.
         """
         rollups, name = rollups_named(procedure_names), self.settings.sales_table
         sales = AppendTable.open(self.spark, self.processing.folder / name)
-        sums = self.processing.table(f"{name}_sums", GROUPS)
-        new_sales, batch_id = sales.unseen_by(sums)
-        fresh = FreshTotals(add_up(sums.read(), group_sales(new_sales).drop("sale_rows")))
-        calls, _ = run_together(
-            self.spark,
-            lambda: self.totals.merge_fresh(fresh, rollups),
-            lambda: sums.replace(fresh.groups, batch_id),
-        )
-        return calls
-
-    def _due_uploads(self, sales: AppendTable, receipts: DataFrame, ready_paths: DataFrame) -> DataFrame:
-        """The latest upload of each path to load, chosen before any workbook is opened."""
-        paths = ready_paths.select("object_path").distinct()
-        if not self.settings.reload_paths:
-            paths = paths.join(self._loaded_paths(sales), "object_path", "left_anti")
-        uploads = latest(receipts, ["object_path"], ["landed_at", "file_id"])
-        return uploads.join(paths, "object_path", "left_semi")
-
-    def _loaded_paths(self, sales: AppendTable) -> DataFrame:
-        """The paths that the sales table holds, kept as ``<table>_paths`` so that old appends are not read again."""
-        paths = self.processing.append_table(f"{self.settings.sales_table}_paths", {"object_path": "string"})
-        new_sales, batch_id = sales.unseen_by(paths)
-        paths.append(new_sales.selectExpr("source_file AS object_path").distinct(), batch_id)
-        return paths.read()
-
-    def _load(self, sales: AppendTable, uploads: DataFrame) -> None:
-        records = workbook_records(self.landing.read(uploads)).select(*UPLOAD, "record_no", "problem", *SALE)
-        with judged_whole(records, "object_path") as (sound_rows, unsound):
-            rows = sound_rows.withColumnsRenamed(LOAD_COLUMNS).select(*SALES_FACT)
-            run_together(
-                self.spark,
-                lambda: sales.append(rows),
-                lambda: self.processing.report("unsound_workbooks", unsound),
-            )
+        sums = self.processing.table(f"{name}_group_sums", GROUP_SUMS)
+        batch_id = sales.version().number
+        fresh = FreshTotals(_updated_sums(sums.read(), *sales.changes_after(sums.version().last_batch)))
+
+        def update_totals() -> list[ProcedureCall]:
+            if self.settings.replace_corrected:
+                return self.totals.replace_fresh(fresh, rollups, batch_id)
+            return self.totals.merge_fresh(fresh, rollups)
+
+        return run_together(self.spark, update_totals, lambda: sums.replace(fresh.groups, batch_id))[0]
+
+    def _load(self, receipts: DataFrame) -> None:
+        loads = SalesLoads(self.processing, self.settings.sales_table, self.landing)
+        if self.settings.replace_corrected:
+            loads.keep_latest_sound(receipts)
+        else:
+            loads.append_latest(receipts, again=self.settings.reload_paths)
+
+
+def _updated_sums(sums: DataFrame, added: DataFrame, removed: DataFrame | None) -> DataFrame:
+    def summed(sales: DataFrame, sign: int) -> DataFrame:
+        groups = group_sales(sales, further=[F.count("qtd_venda").alias("filled_rows")])
+        signed = (f"{sign} * {name} AS {name}" if name in MEASURES else name for name in GROUP_SUMS)
+        return groups.withColumnRenamed("sale_rows", "all_rows").selectExpr(*signed)
+
+    changes = summed(added, 1) if removed is None else summed(added, 1).union(summed(removed, -1))
+    remaining = add_up(sums, changes, MEASURES).where("all_rows > 0")
+    return remaining.withColumn("qtd_venda", F.expr("if(filled_rows > 0, qtd_venda, NULL)"))

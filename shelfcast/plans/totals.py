@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.merge import MergeRule, merge_into, merge_outcomes
+from shelfcast.operators.partitions import in_partitions, touched_partitions
 from shelfcast.operators.rollups import IS_REJECTED, ROLLUPS, Rollup, group_sales, rejected_groups, rollups_named, stack
 from shelfcast.session import checkpoint, measured_checkpoint, run_together
 from shelfcast.sources.namespaces import Namespace
@@ -21,7 +22,7 @@ class TotalsDisagreeError(RuntimeError):
 
 
 class ProcedureCall(NamedTuple):
-    """What one merge into one totals table did. ``status`` is 'merged' or 'refused'."""
+    """What one merge into one totals table did. ``status`` is 'merged', 'refused' or 'replaced'."""
 
     rollup_name: str
     status: str
@@ -116,13 +117,29 @@ class TotalsTables:
         require_equal_grand_totals(written.unionByName(fresh.groups.where(IS_REJECTED).drop("id_text")))
         run_together(self.spark, *(draft.publish for draft in drafts))
 
+    def replace_fresh(self, fresh: FreshTotals, rollups: Sequence[Rollup], batch_id: int) -> list[ProcedureCall]:
+        """Make the tables hold just the ``fresh`` totals, which no merge can do, unless they have taken this batch."""
+
+        def replace(rollup: Rollup) -> ProcedureCall:
+            table, groups, rejected = self.table(rollup), fresh.group_count(rollup), fresh.rejected_count(rollup)
+            written = 0
+            if not table.has_batch(batch_id):
+                self._report_rejected(rollup, fresh)
+                table.replace(rollup.table_rows(fresh.groups), batch_id)
+                written = groups - rejected
+            return ProcedureCall(rollup.name, "replaced", groups, rejected, 0, written, groups - rejected)
+
+        return run_together(self.spark, *(partial(replace, rollup) for rollup in rollups))
+
     def _merge(self, rollup: Rollup, fresh: FreshTotals) -> ProcedureCall:
+        table = self.table(rollup)
         result, _ = run_together(
             self.spark,
-            lambda: merge_into(self.table(rollup), rollup.table_rows(fresh.groups), ON_ID),
-            lambda: self._report_rejected(rollup, fresh),
+            lambda: merge_into(table, rollup.table_rows(fresh.groups), ON_ID),
+            lambda: self._report_rejected(rollup, fresh, keep_other_years=bool(table.partition_by)),
         )
         self._report(rollup, "refused_ids", result.conflicts, known_empty=not result.refused)
+        merged_rows = result.updated_rows + result.inserted_rows + result.kept_rows
         return ProcedureCall(
             rollup_name=rollup.name,
             status=result.status,
@@ -130,16 +147,22 @@ class TotalsTables:
             rejected_groups=fresh.rejected_count(rollup),
             updated_rows=result.updated_rows,
             inserted_rows=result.inserted_rows,
-            stored_rows=result.updated_rows + result.inserted_rows + result.kept_rows,
+            stored_rows=table.read().count() if table.partition_by else merged_rows,
         )
 
     def _draft(self, rollup: Rollup, fresh: FreshTotals) -> Draft:
         self._report_rejected(rollup, fresh)
         return self.table(rollup).draft(rollup.table_rows(fresh.groups))
 
-    def _report_rejected(self, rollup: Rollup, fresh: FreshTotals) -> None:
+    def _report_rejected(self, rollup: Rollup, fresh: FreshTotals, keep_other_years: bool = False) -> None:
+        name = f"{self.table_names[rollup.name]}_rejected_groups"
         rejected = rejected_groups(fresh.groups).where(rollup.owns_row)
-        self._report(rollup, "rejected_groups", rejected, known_empty=fresh.rejected_count(rollup) == 0)
+        if keep_other_years and self.namespace.has(name):
+            years = touched_partitions(fresh.groups.where(rollup.owns_row), "ano_venda")
+            of_other_years = self.namespace.read(name).where(~in_partitions("ano_venda", years))
+            self.namespace.report(name, of_other_years.union(rejected))
+        else:
+            self.namespace.report(name, rejected, known_empty=fresh.rejected_count(rollup) == 0)
 
     def _report(self, rollup: Rollup, subject: str, findings: DataFrame, known_empty: bool = False) -> None:
         self.namespace.report(f"{self.table_names[rollup.name]}_{subject}", findings, known_empty)

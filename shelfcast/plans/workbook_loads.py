@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import units
 from shelfcast.operators.keyed import SizedLookup, earliest, lookup_join
 from shelfcast.schemas import SALE, UPLOAD
-from shelfcast.session import cached, checkpoint
+from shelfcast.session import checkpoint
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.workbooks import workbook_records
 
@@ -40,11 +40,11 @@ class WorkbookLoader:
         if not pending.metrics["uploads"]:
             return None
         workbooks = pending.join_onto(uploads.select("file_id", "file_bytes"), ["file_id"], "left_semi")
-        with cached(workbook_records(workbooks).select(*UPLOADED_SALE, "problem")) as records:
-            outcomes = checkpoint(self._outcomes(pending.rows, records, handled))
-            due = SizedLookup(outcomes.where("status = 'loaded' AND is_new").select("file_id"))
-            rows = due.join_onto(records.where("sheet_row IS NOT NULL"), ["file_id"], "left_semi")
-            self.sales.append(rows.drop("problem"))
+        records = checkpoint(workbook_records(workbooks).select(*UPLOADED_SALE, "problem"))
+        outcomes = checkpoint(self._outcomes(pending.rows, records, handled))
+        due = SizedLookup(outcomes.where("status = 'loaded' AND is_new").select("file_id"))
+        rows = due.join_onto(records.where("sheet_row IS NOT NULL"), ["file_id"], "left_semi")
+        self.sales.append(rows.drop("problem"))
         return outcomes.drop("is_new")
 
     def account(self) -> DataFrame:

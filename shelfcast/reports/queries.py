@@ -7,7 +7,7 @@ from shelfcast.operators.episodes import current_rows
 from shelfcast.operators.rollups import BRAND_MONTH, IS_REJECTED, LINE_BRAND, LINE_MONTH, MONTH, STACKED, group_sales
 from shelfcast.reports import brands, catalog, mentions, totals
 from shelfcast.schemas import EPISODE
-from shelfcast.sources.datasets import read_episode_loads, read_file_table, read_sales
+from shelfcast.sources.datasets import read_episode_loads, read_sales, read_table
 from shelfcast.sources.namespaces import Namespace
 
 
@@ -106,7 +106,7 @@ def show_release_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows that enter, leave or move within a search's first page from one fetch to the next."""
-    return catalog.search_rank_changes(read_file_table(spark, data_dir, "search_replies"))
+    return catalog.search_rank_changes(read_table(spark, data_dir, "search_replies"))
 
 
 def brand_mentions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

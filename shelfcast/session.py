@@ -26,10 +26,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Landed files are small and many; the default cost would give a task only 32 of them.
+    # Receipts and small appends make many small files; the default cost would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
-    # A reply that repeats a key is still JSON: the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Sketches are kept per line and month; with the default of 128 groups a task would sort its sales instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Stream state grows with the catalogue, so it is kept off the heap.
@@ -55,6 +53,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def require_ansi_mode(spark: SparkSession) -> None:
+    """Refuse a session in which a sum beyond bigint would wrap around unnoticed."""
+    if spark.conf.get("spark.sql.ansi.enabled").lower() != "true":
+        raise RuntimeError("set spark.sql.ansi.enabled to true, so that an overflowing sum fails")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -3,10 +3,13 @@
 Spark's CSV source cannot give that verdict: it assumes one column order for all files, closes an open
 quote silently and rewrites line ends inside quotes. Files are therefore read as text and cut into
 records and fields by patterns, still in the JVM. All repetitions in the patterns are possessive, so their
-time is linear and a long field needs no stack. Only the cutting into records takes one task per file;
-fields are split and typed by many.
+time is linear and a long field needs no stack.
+
+The readers take rows with a ``file_id`` and a ``body``, which is a whole file or one of ``read_csv_pieces``.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,9 @@ from shelfcast.sources.sales_files import header_positions, misfit_problem, raw_
 # A quote is special only at the start of a field. A backslash and a CR without LF are ordinary text.
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-RECORD = rf"(?:{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 FIELD_AFTER_COMMA = rf",({_FIELD})"
-EMPTY_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
+EMPTY_RECORD = '(?:"")?+(?:,(?:"")?+)*+'
 ENDS_IN_OPEN_QUOTE = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 
 RECORDS_PER_CHUNK = 4096
@@ -34,9 +36,22 @@ CATALOG_PARSERS = {
 }
 
 
+class CsvLayout(NamedTuple):
+    """Patterns for the records that are passed over on the way to the header, and after it."""
+
+    no_header: str
+    no_data: str
+
+
+SALES_LAYOUT = CsvLayout(no_header=EMPTY_RECORD, no_data=EMPTY_RECORD)
+# A catalogue file's header is skipped unread, so even one of nothing but commas is a header.
+CATALOG_LAYOUT = CsvLayout(no_header="", no_data=EMPTY_RECORD)
+VERBATIM_LAYOUT = CsvLayout(no_header="(?!)", no_data="(?!)")
+
+
 def split_records(body: Column) -> Column:
-    """The records of a file as written, without line ends, blank lines or byte order mark."""
-    return F.array_remove(F.regexp_extract_all(body, F.lit(RECORD)), "")
+    """Every record of a file as written, blank ones too, without line ends."""
+    return F.regexp_extract_all(body, F.lit(RECORD))
 
 
 def split_fields(record: Column) -> Column:
@@ -56,32 +71,47 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
 
 
-def csv_files(files: DataFrame) -> DataFrame:
-    """One row per file (``file_id``, ``body``) with its ``header`` cells and its data ``records``.
+def csv_files(files: DataFrame, layout: CsvLayout = SALES_LAYOUT) -> DataFrame:
+    """One row per file or piece with its ``header`` cells, its data ``records`` and the ``records_before`` them.
 
-    Wholly empty records are left out. ``open_record_no`` is the record in which a quote stays open,
-    which can only be the last; the header is record 0.
+    ``open_record_no`` is the record in which a quote stays open, which can only be the last; the header is
+    record 0. A body that is null, because it could not be held, is ``too_large``.
     """
-    records = F.filter(split_records(F.col("body")), lambda record: ~record.rlike(EMPTY_RECORD))
-    stays_open = F.try_element_at("records", F.lit(-1)).rlike(ENDS_IN_OPEN_QUOTE)
-    return files.select("file_id", once(records).alias("records")).select(
+
+    def is_like(record: Column, pattern: str) -> Column:
+        return record.rlike(rf"\A(?:{pattern})\z")
+
+    lead = F.regexp_extract("body", rf"\A\x{{FEFF}}?+(?:(?:{layout.no_header})(?:\r?\n|\z))*+", 0)
+    records = split_records(F.substr("body", F.length(lead) + 1))
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0).alias("records_before")
+    data = F.filter("records", lambda record, index: (index > 0) & ~is_like(record, layout.no_data))
+    parted = files.select("file_id", before, once(records).alias("records")).select(
         "file_id",
+        "records_before",
+        F.isnull("records").alias("too_large"),
         split_fields(F.get("records", 0)).alias("header"),
-        F.when(stays_open, F.size("records") - 1).alias("open_record_no"),
-        F.slice("records", 2, F.size("records")).alias("records"),
+        F.try_element_at("records", F.lit(-1)).rlike(ENDS_IN_OPEN_QUOTE).alias("stays_open"),
+        data.alias("records"),
     )
+    open_record_no = F.expr("if(stays_open, records_before + size(records), NULL)")
+    return parted.withColumn("open_record_no", open_record_no).drop("stays_open")
 
 
-def csv_rows(files: DataFrame) -> DataFrame:
+def csv_rows(files: DataFrame, spread: bool = False) -> DataFrame:
     """One row per data record of ``csv_files``, with ``record_no``, ``cells`` and ``quote_stays_open``.
 
-    A file without data records gives one row with a null ``record_no``.
+    A file or piece without data records gives one row with a null ``record_no``. With ``spread``, which pieces
+    do not need, the records of a large file are shuffled to many tasks.
     """
     kept = [name for name in files.columns if name != "records"]
-    return explode_spread(files, "file_id", "records", "record", RECORDS_PER_CHUNK).select(
+    if spread:
+        records = explode_spread(files, "file_id", "records", "record", RECORDS_PER_CHUNK)
+    else:
+        records = files.select(*kept, F.posexplode_outer("records").alias("offset", "record"))
+    return records.select(
         *kept,
-        F.expr("offset + 1L AS record_no"),
-        F.expr("open_record_no <=> coalesce(offset + 1, 0) AS quote_stays_open"),
+        F.expr("records_before + offset + 1L AS record_no"),
+        F.expr("open_record_no <=> coalesce(records_before + offset + 1, 0) AS quote_stays_open"),
         once(split_fields(F.col("record"))).alias("cells"),
     )
 
@@ -89,7 +119,8 @@ def csv_rows(files: DataFrame) -> DataFrame:
 def sales_csv_records(files: DataFrame) -> DataFrame:
     """Sales files as checked records (see ``sales_files``). Columns are found by each file's own header."""
     rows = csv_rows(csv_files(files).select("*", header_positions(), F.size("header").alias("width")).drop("header"))
-    problem = F.when(F.isnull("positions"), "header").otherwise(_record_problem(F.col("width"), SALE))
+    lacks_header = F.expr("positions IS NULL AND NOT too_large")
+    problem = F.when(lacks_header, "header").otherwise(_record_problem(F.col("width"), SALE))
     typed = rows.select("*", raw_sale_cells()).withColumns(typed_sale_cells())
     return typed.select("file_id", "record_no", *SALE, problem.alias("problem"))
 
@@ -97,7 +128,7 @@ def sales_csv_records(files: DataFrame) -> DataFrame:
 def catalog_csv_records(files: DataFrame, columns: Columns) -> DataFrame:
     """Show or episode files as checked records. The header is skipped and ``columns`` go by position."""
     return (
-        csv_rows(csv_files(files).drop("header"))
+        csv_rows(csv_files(files, CATALOG_LAYOUT).drop("header"))
         .select("*", raw_cells({name: index for index, name in enumerate(columns)}))
         .withColumns({name: CATALOG_PARSERS[sql_type](F.col(f"raw.{name}")) for name, sql_type in columns.items()})
         .select("file_id", "record_no", *columns, _record_problem(F.lit(len(columns)), columns).alias("problem"))
@@ -106,7 +137,8 @@ def catalog_csv_records(files: DataFrame, columns: Columns) -> DataFrame:
 
 def _record_problem(width: Column, columns: Columns) -> Column:
     return (
-        F.when(F.col("quote_stays_open"), "open_quote")
+        F.when(F.col("too_large"), "record_too_large")
+        .when(F.col("quote_stays_open"), "open_quote")
         .when(F.array_size("cells") != width, "field_count")
         .otherwise(misfit_problem(columns))
     )

@@ -2,26 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.balance import dealt_out_if_small
 from shelfcast.schemas import INPUT_TABLES, SchemaMismatchError, ddl
-from shelfcast.sources.folders import Folder
+from shelfcast.session import require_ansi_mode
+from shelfcast.sources.folders import stored_columns
 from shelfcast.sources.tables import StoredTable
 
 
-def require_declared_columns(spark: SparkSession, data_dir: str) -> None:
-    """Refuse a data folder in which a table lacks a declared column, which would otherwise be read as null."""
-    for file in Folder(spark, data_dir).find("*.parquet"):
-        if declared := INPUT_TABLES.get(file.removesuffix(".parquet")):
-            found = {name.lower() for name in spark.read.parquet(f"{data_dir}/{file}").columns}
-            if missing := [name for name in declared if name not in found]:
-                raise SchemaMismatchError(f"{data_dir}/{file} lacks the columns {', '.join(missing)}")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table that a job keeps at ``data_dir/name``, or else the Parquet data at ``data_dir/name.parquet``."""
+    """The table that a job keeps at ``data_dir/name``, or else the Parquet data at ``data_dir/name.parquet``.
+
+    Data that lacks a declared column is refused, since the column would be read as null.
+    """
+    require_ansi_mode(spark)
     if stored := StoredTable.find(spark, f"{data_dir}/{name}"):
         return stored.read()
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    path, declared = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
+    rows = spark.read.schema(ddl(declared)).parquet(path)
+    found = {column.lower() for column in stored_columns(rows)}
+    if missing := [column for column in declared if column not in found]:
+        raise SchemaMismatchError(f"{path} lacks the columns {', '.join(missing)}")
+    return rows
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,3 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_episode_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``episode_loads``."""
     return read_table(spark, data_dir, "episode_loads")
-
-
-def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet data at ``data_dir/name.parquet``, with one whole file to parse in each row, on all cores."""
-    files = read_table(spark, data_dir, name)
-    return dealt_out_if_small(files, files.columns[0], Folder(spark, data_dir).byte_count(f"{name}.parquet"))

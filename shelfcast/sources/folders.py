@@ -1,6 +1,8 @@
 """Small bookkeeping files on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import unique_name
 
@@ -31,10 +33,17 @@ class Folder:
         """The sorted paths that match a glob, relative to this folder."""
         return [self._relative(status) for status in self._system.globStatus(self._child(pattern)) or ()]
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last of ``find``, without fetching the others."""
-        found = self._system.globStatus(self._child(pattern))
-        return self._relative(found[-1]) if found else None
+    def has(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._system.exists(self._child(name))
+
+    def fill_new(self, stem: str, fill: Callable[[str], bool]) -> str | None:
+        """Let ``fill`` make a subfolder of a new name and return that name, or remove it if ``fill`` returns false."""
+        name = unique_name(stem)
+        if fill(self / name):
+            return name
+        self._system.delete(self._child(name), True)
+        return None
 
     def byte_count(self, name: str) -> int:
         """The size of a file, or of everything in a subfolder."""
@@ -64,3 +73,14 @@ class Folder:
 
     def _relative(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.path}/")
+
+
+def stored_columns(scan: DataFrame) -> list[str]:
+    """The columns that the first file of a Parquet ``scan`` holds. Reading its footer here saves Spark a job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not files:
+        return scan.columns
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]

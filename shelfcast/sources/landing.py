@@ -2,40 +2,57 @@
 
 ``files/<month of arrival>/`` holds one file per upload or reply, named by its id. ``receipts/`` is a Parquet
 table that says where each came from and when. A receipt is committed only after its file is complete.
+
+Reading starts from the receipts: they are dealt out to tasks, and each task opens just the files that its receipts
+name. So no folder of files is ever listed, and no file's bytes are shuffled.
 """
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import batched, groupby
+from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.balance import dealt_out_if_small
-from shelfcast.operators.keyed import SizedLookup, lookup_join
+from shelfcast.operators.keyed import lookup_join
 from shelfcast.schemas import PAGE_REQUEST, SEARCH_REQUEST, UPLOAD, Columns, ddl
+from shelfcast.session import measured_checkpoint
 from shelfcast.sources.folders import Folder
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-RECEIPTS_PER_BATCH = 1024
+# Arrow and the JVM hold less than 2 GB in one value, and copy it on the way.
+MAX_VALUE_BYTES = 1 << 30
+BATCH_ROWS, BATCH_BYTES = 1024, 8 << 20
+# A task reads between these amounts, and opening a file counts as reading some more bytes.
+LEAST_TASK_BYTES, MOST_TASK_BYTES, OPENING_BYTES = 1 << 20, 64 << 20, 32 << 10
+
+Open = Callable[[], pa.NativeFile]
+"""Opens the file of one receipt, inside a task."""
+
+
+class UnreachableFolderError(OSError):
+    """Tasks could not open the files of a folder that Spark itself can reach."""
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """What a folder holds. The columns it is ``described_by`` begin with a unique bigint id and end with a time."""
+    """What a folder holds. The columns it is ``described_by`` begin with the id that names a file.
+
+    Files lie in the given ``subfolder``, or else in that of the month, YYYY-MM, of the last column.
+    """
 
     extension: str
     described_by: Columns
     content_column: str = "body"
     content_type: str = "string"
+    subfolder: str | None = None
 
     @property
     def id_column(self) -> str:
@@ -43,14 +60,15 @@ class FileKind:
         return next(iter(self.described_by))
 
     @property
-    def month_folder(self) -> str:
-        """SQL for the name of a file's subfolder: its month of arrival as YYYY-MM."""
-        return f"left(string({list(self.described_by)[-1]}), 7)"
+    def location(self) -> str:
+        """SQL for a file's path below ``files``."""
+        subfolder = f"'{self.subfolder}'" if self.subfolder else f"left(string({list(self.described_by)[-1]}), 7)"
+        return f"concat({subfolder}, '/', {self.id_column}, '.{self.extension}')"
 
     @property
-    def receipt_schema(self) -> str:
-        """The schema of the receipts."""
-        return ddl({**self.described_by, "byte_count": "bigint"})
+    def receipt(self) -> dict[str, str]:
+        """The columns of the receipts."""
+        return {**self.described_by, "byte_count": "bigint"}
 
 
 WORKBOOKS = FileKind("xlsx", UPLOAD, "file_bytes", "binary")
@@ -60,7 +78,11 @@ EPISODE_PAGES = FileKind("json", PAGE_REQUEST)
 
 
 class Landing:
-    """A folder of files of one kind, created if absent."""
+    """A folder of files of one kind, created if absent.
+
+    Tasks reach the files through pyarrow, which does not see Hadoop's settings. A folder whose scheme or
+    credentials only Hadoop knows is therefore refused at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, kind: FileKind):
         self.spark = spark
@@ -68,35 +90,32 @@ class Landing:
         self.folder = Folder(spark, path)
         self.folder.make("files")
         self.folder.make("receipts")
+        self._files_uri = re.sub(r"^s3a:", "s3:", f"{self.folder.uri}/files")
+        _require_reachable(self._files_uri)
 
     def put(self, files: DataFrame) -> None:
-        """Write ``files``, whose ids must be new, from the tasks that hold them.
+        """Write ``files`` from the tasks that hold them. An id given again replaces its file, with a further receipt.
 
         A file may come in pieces: neighbouring rows with the same id are written one after another.
         """
-        receipt = StructType.fromDDL(self.kind.receipt_schema)
-        write = partial(_write_files, f"{self.folder.uri}/files", self.kind, to_arrow_schema(receipt))
-        month = f"{self.kind.month_folder} AS month"
-        pieces = files.selectExpr(*self.kind.described_by, self.kind.content_column, month)
-        pieces.mapInArrow(write, receipt).write.parquet(self.folder / "receipts", mode="append")
+        pieces = files.selectExpr(*self.kind.described_by, self.kind.content_column)
+        written = self._in_tasks(pieces, partial(_write_files, self.kind.content_column), self.kind.receipt)
+        written.write.parquet(self.folder / "receipts", mode="append")
 
     def take_in(self, path: str) -> int:
         """Land the workbooks or CSV files that senders have newly left under an ordinary folder; return how many.
 
         ``object_path`` is the path below that folder. The id follows from it and the modification time, so
         a file that is overwritten counts as a new upload. Files that are still empty are not picked up.
+        Only the new files are opened, and each is copied as a stream, whatever its size.
         """
-        dropped = self._dropped_files(Folder(self.spark, path))
-        new = SizedLookup(
-            self.not_landed(dropped.select("file_id", "modificationTime")),
-            files="count(*)",
-            oldest="min(unix_micros(modificationTime))",
-        )
-        if new.metrics["files"]:
-            # The scan opens no file that is older than this.
-            recent = dropped.where(f"modificationTime >= timestamp_micros({new.metrics['oldest']})")
-            self.put(new.join_onto(recent, ["file_id"], "left_semi"))
-        return new.metrics["files"]
+        drop = Folder(self.spark, path)
+        new, measured = self._measured(self.not_landed(self._dropped_files(drop)))
+        if measured["files"]:
+            copy = partial(_copy_files, re.sub(r"^s3a:", "s3:", drop.uri))
+            copied = self._in_tasks(new.repartition(measured["tasks"], "file_id"), copy, self.kind.receipt)
+            copied.write.parquet(self.folder / "receipts", mode="append")
+        return measured["files"]
 
     def not_landed(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` that have no receipt here yet."""
@@ -104,42 +123,68 @@ class Landing:
 
     def receipts(self) -> DataFrame:
         """One row per landed file, without opening any."""
-        return self.spark.read.schema(self.kind.receipt_schema).parquet(self.folder / "receipts")
+        return self.spark.read.schema(ddl(self.kind.receipt)).parquet(self.folder / "receipts")
 
     def read(self, receipts: DataFrame | None = None) -> DataFrame:
-        """The files of the given ``receipts``, by default all, with their content. Other months are not listed."""
-        wanted = SizedLookup(
-            self.receipts() if receipts is None else receipts,
-            months=f"concat_ws(' ', collect_set({self.kind.month_folder}))",
-            stored_bytes="coalesce(sum(byte_count), 0)",
-        )
-        folders = [self.folder / f"files/{month}" for month in wanted.metrics["months"].split()]
-        contents = self._contents(self.spark.read.format("binaryFile").schema(BINARY_FILE).load(folders))
-        files = wanted.join_onto(contents, [self.kind.id_column]).drop("byte_count")
-        files = self._with_empty_files(files, wanted.rows)
-        return dealt_out_if_small(files, self.kind.id_column, wanted.metrics["stored_bytes"])
+        """The files of the given ``receipts``, by default all, with their content.
+
+        The content of a file beyond ``MAX_VALUE_BYTES`` is null, so that it gets its own verdict and harms no
+        other. ``read_csv_pieces`` reads CSV files of any size.
+        """
+        return self._with_content(self.dealt_out(receipts)[0])
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the id and the content of each file that lands."""
-        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE)
-        files = reader.load(self.folder / "files", recursiveFileLookup=True, **file_stream_options(max_files_per_batch))
-        return self._with_empty_files(self._contents(files), self.watch_receipts())
+        """A stream of the files that land, as ``read`` gives them. The limit counts files of receipts."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return self._with_content(self.watch_receipts(max_files_per_batch).repartition(cores, self.kind.id_column))
 
-    def watch_receipts(self) -> DataFrame:
+    def watch_receipts(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the receipts."""
-        return self.spark.readStream.schema(self.kind.receipt_schema).parquet(self.folder / "receipts")
+        reader = self.spark.readStream.schema(ddl(self.kind.receipt))
+        return reader.options(**file_stream_options(max_files_per_batch)).parquet(self.folder / "receipts")
+
+    def dealt_out(self, receipts: DataFrame | None = None) -> tuple[DataFrame, int]:
+        """The ``receipts``, by default all, spread over as many tasks as their bytes call for, and that number."""
+        wanted, measured = self._measured(self.receipts() if receipts is None else receipts)
+        return wanted.repartition(measured["tasks"], self.kind.id_column), measured["tasks"]
+
+    def map_files(self, receipts: DataFrame, read: Callable[[dict, Open], Iterable], columns: Columns) -> DataFrame:
+        """The rows of ``columns`` that ``read`` makes of each of the ``receipts`` and a way to open its file."""
+
+        def read_all(system: pyarrow.fs.FileSystem, rows: Iterable[dict]) -> Iterator[dict]:
+            for row in rows:
+                yield from read(row, partial(system.open_input_file, row["_path"]))
 
-    def _contents(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            F.regexp_extract("path", r"/(-?[0-9]+)\.\w+\z", 1).try_cast("bigint").alias(self.kind.id_column),
-            F.col("content").cast(self.kind.content_type).alias(self.kind.content_column),
-        ).where(F.isnotnull(self.kind.id_column))
+        return self._in_tasks(receipts, read_all, columns)
 
-    def _with_empty_files(self, files: DataFrame, receipts: DataFrame) -> DataFrame:
-        """Spark's scans pass over files of no bytes, but an empty upload needs a verdict too."""
-        nothing = F.lit("").cast(self.kind.content_type)
-        empty = receipts.where("byte_count = 0").withColumn(self.kind.content_column, nothing)
-        return files.unionByName(empty.select(*files.columns))
+    def _with_content(self, receipts: DataFrame) -> DataFrame:
+        name = self.kind.content_column
+
+        def read_whole(receipt: dict, open_file: Open) -> list[dict]:
+            with open_file() as file:
+                return [receipt | {name: file.read() if file.size() <= MAX_VALUE_BYTES else None}]
+
+        files = self.map_files(receipts, read_whole, dict(receipts.dtypes) | {name: "binary"})
+        return files.selectExpr(*receipts.columns, f"CAST({name} AS {self.kind.content_type}) AS {name}")
+
+    def _measured(self, receipts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        work = f"coalesce(sum(byte_count + {OPENING_BYTES}), 1)"
+        frozen, measured = measured_checkpoint(receipts, files="count(*)", work=work)
+        per_core = measured["work"] / self.spark.sparkContext.defaultParallelism
+        per_task = min(max(per_core, LEAST_TASK_BYTES), MOST_TASK_BYTES)
+        return frozen, measured | {"tasks": ceil(measured["work"] / per_task)}
+
+    def _in_tasks(self, files: DataFrame, step: Callable[..., Iterator[dict]], columns: Columns) -> DataFrame:
+        """Run ``step`` on the file system and each task's rows, which have their file's ``_path`` added."""
+        uri, schema = self._files_uri, StructType.fromDDL(ddl(columns))
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = pyarrow.fs.FileSystem.from_uri(uri)
+            rows = (row | {"_path": f"{root}/{row['_path']}"} for batch in batches for row in batch.to_pylist())
+            return _in_batches(step(system, rows), arrow_schema)
+
+        return files.selectExpr("*", f"{self.kind.location} AS _path").mapInArrow(run, schema)
 
     def _dropped_files(self, folder: Folder) -> DataFrame:
         any_case = "".join(f"[{letter}{letter.upper()}]" for letter in self.kind.extension)
@@ -149,8 +194,7 @@ class Landing:
             f"shiftrightunsigned(xxhash64({object_path}, modificationTime), 1) AS file_id",
             f"{object_path} AS object_path",
             "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
-            f"CAST(content AS {self.kind.content_type}) AS {self.kind.content_column}",
-            "modificationTime",
+            "length AS byte_count",
         )
 
 
@@ -162,25 +206,49 @@ def file_stream_options(max_files_per_batch: int | None = None) -> dict[str, str
     return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {})
 
 
-def _write_files(
-    uri: str, kind: FileKind, receipt: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Runs in a task. Each file gets its name only when it is whole, so a repeated task does no harm."""
-    system, root = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
-    make_folder = cache(system.create_dir)
+def _require_reachable(uri: str) -> None:
+    try:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        found = system.get_file_info(root).type
+    except (pa.ArrowException, OSError) as error:
+        raise UnreachableFolderError(f"pyarrow cannot open {uri}: {error}") from error
+    if found != pyarrow.fs.FileType.Directory:
+        raise UnreachableFolderError(f"pyarrow does not find the folder {uri} that Spark has made")
 
-    def write(month: str, file_id: int, pieces: Iterable[dict]) -> dict:
-        make_folder(f"{root}/{month}")
-        draft = f"{root}/{month}/_draft_{uuid.uuid4().hex}"
-        byte_count = 0
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    waiting, waiting_bytes = [], 0
+    for row in rows:
+        waiting.append(row)
+        waiting_bytes += sum(len(value) for value in row.values() if isinstance(value, bytes))
+        if len(waiting) == BATCH_ROWS or waiting_bytes >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, waiting_bytes = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def _write_files(content_column: str, system: pyarrow.fs.FileSystem, rows: Iterable[dict]) -> Iterator[dict]:
+    """Each file gets its name only when it is whole, so a repeated task does no harm."""
+    make_folder = cache(system.create_dir)
+    for path, pieces in groupby(rows, itemgetter("_path")):
+        folder = path.rpartition("/")[0]
+        make_folder(folder)
+        draft, byte_count = f"{folder}/_draft_{uuid.uuid4().hex}", 0
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             for piece in pieces:
-                content = piece.pop(kind.content_column)
+                content = piece.pop(content_column)
                 byte_count += stream.write(content.encode() if isinstance(content, str) else content)
-        system.move(draft, f"{root}/{month}/{file_id}.{kind.extension}")
-        return piece | {"byte_count": byte_count}
+        system.move(draft, path)
+        yield piece | {"byte_count": byte_count}
+
+
+def _copy_files(source_uri: str, system: pyarrow.fs.FileSystem, rows: Iterable[dict]) -> Iterator[dict]:
+    source, root = pyarrow.fs.FileSystem.from_uri(source_uri)
+
+    def pieces(row: dict) -> Iterator[dict]:
+        with source.open_input_file(f"{root}/{row['object_path']}") as file:
+            while content := file.read(BATCH_BYTES):
+                yield row | {"content": content}
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    receipts = (write(*name, pieces) for name, pieces in groupby(rows, itemgetter("month", kind.id_column)))
-    for some in batched(receipts, RECEIPTS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), receipt)
+    return _write_files("content", system, (piece for row in rows for piece in pieces(row)))

@@ -2,15 +2,16 @@
 
 import logging
 from collections.abc import Sequence
-from urllib.parse import unquote
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schemas import Columns
 from shelfcast.session import observed, scratch_folder
+from shelfcast.sources.appends import AppendTable, KeyedLog
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.tables import AppendTable, CsvTable, StoredTable, Table, sql_text
+from shelfcast.sources.tables import CsvTable, StoredTable, Table, sql_text
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,10 @@ class Namespace:
         table = AppendTable(self.spark, self.folder / name, columns, catalog_name=self._catalog_name(name))
         return table.create_if_absent()
 
+    def keyed_log(self, name: str, columns: Columns, key: Sequence[str], order: Sequence[str]) -> KeyedLog:
+        """A table to upsert into by appending; of the rows of one ``key``, the last in ``order`` counts."""
+        return KeyedLog(self.spark, self.folder / name, columns, key, order).create_if_absent()
+
     def csv_table(self, name: str, columns: Columns) -> CsvTable:
         """A table to export as CSV."""
         return CsvTable(self.spark, self.folder / name, columns).create_if_absent()
@@ -56,19 +61,23 @@ class Namespace:
         """The current rows of a Parquet table or a report."""
         return StoredTable.open(self.spark, self.folder / name).read()
 
-    def report(self, name: str, findings: DataFrame, known_empty: bool = False) -> None:
+    def has(self, name: str) -> bool:
+        """Whether there is a table or a report of this name."""
+        return StoredTable.find(self.spark, self.folder / name) is not None
+
+    def report(self, name: str, findings: DataFrame, known_empty: bool = False, batch_id: int | None = None) -> None:
         """Keep what the latest run could not use as the table ``name``, and warn if there is any.
 
-        ``findings`` that are ``known_empty`` are not computed.
+        ``findings`` are not computed if they are ``known_empty``, or have been reported for this ``batch_id``.
         """
         table = Table(self.spark, self.folder / name, dict(findings.dtypes)).create_if_absent()
         if known_empty:
             table.clear()
-            return
-        findings, observation = observed(findings, findings="count(*)")
-        table.replace(findings)
-        if count := observation.get["findings"]:
-            log.warning("%s: %d, listed in %s", name.replace("_", " "), count, table.folder.path)
+        elif batch_id is None or not table.has_batch(batch_id):
+            findings, observation = observed(findings, findings="count(*)")
+            table.replace(findings, batch_id)
+            if count := observation.get["findings"]:
+                log.warning("%s: %d, listed in %s", name.replace("_", " "), count, table.folder.path)
 
     def _catalog_name(self, table: str) -> str | None:
         return f"{_quoted(self.name)}.{_quoted(table)}" if self.name else None

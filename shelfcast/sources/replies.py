@@ -4,6 +4,7 @@ A reply is *usable* if it is valid JSON with an array of items in the expected p
 if it is an object whose declared fields all fit their types; blank fields are null and always fit.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -15,11 +16,9 @@ from shelfcast.functions.parsing import once
 from shelfcast.schemas import SHOW, Columns
 
 # Values are declared as variants and typed afterwards, so one bad item cannot spoil its whole reply.
-LISTING_FIELDS = "items: array<variant>, next: variant, total: variant"
-EPISODE_PAGE = f"struct<{LISTING_FIELDS}, error: variant>"
-SEARCH_REPLY = f"struct<shows: struct<{LISTING_FIELDS}>, error: variant>"
-
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+LISTING = "struct<items: variant, next: variant, total: variant>"
+# A reply that repeats a key is still JSON: the last value counts.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -28,12 +27,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Adds ``usable``, ``items``, ``item_count``, ``link`` (the next address, if any), ``total`` and the
     error ``status``.
     """
-    return _parse(pages, EPISODE_PAGE, "reply")
+    return _parse(pages, "")
 
 
 def parse_searches(replies: DataFrame) -> DataFrame:
     """Replace the ``body`` of search replies by the same columns as ``parse_pages`` adds."""
-    return _parse(replies, SEARCH_REPLY, "reply.shows")
+    return _parse(replies, ".shows")
 
 
 def raw_items(replies: DataFrame, columns: Columns) -> DataFrame:
@@ -47,13 +46,32 @@ def raw_items(replies: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
-def typed_items(replies: DataFrame, columns: Columns) -> DataFrame:
-    """One row per element of ``items``, with ``item_no``, the typed ``columns`` and ``is_good``."""
+def typed_items(replies: DataFrame, columns: Columns, also_as_text: Sequence[str] = ()) -> DataFrame:
+    """One row per element of ``items``, with ``item_no``, the typed ``columns`` and ``is_good``.
+
+    Each field that is wanted ``also_as_text`` gives ``<field>_text``, as the service wrote it.
+    """
     raw = F.col("raw")
-    items = raw_items(replies, columns).select("*", once(_typed_fields(raw, columns)).alias("typed"))
+    texts = (json_as(raw[name], "string").alias(f"{name}_text") for name in also_as_text)
+    items = raw_items(replies, columns).select("*", *texts, once(_typed_fields(raw, columns)).alias("typed"))
     return items.select("*", "typed.*", _is_good(raw, F.col("typed"), columns).alias("is_good")).drop("raw", "typed")
 
 
+def present_fields(columns: Columns) -> Column:
+    """A bit for each of the ``columns``, the first lowest: whether any of the ``items`` has that key, even if null."""
+
+    def bit(place: int, name: str) -> Column:
+        return F.when(F.exists("items", lambda item: json_field(item, name).isNotNull()), 1 << place).otherwise(0)
+
+    return sum(bit(place, name) for place, name in enumerate(columns))
+
+
+def vanished_fields(present: Column, columns: Columns) -> Column:
+    """The ``columns`` whose bits are not ``present``, joined by commas; null if there are none."""
+    names = (F.when(present.bitwiseAND(1 << place) == 0, name) for place, name in enumerate(columns))
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
+
 def listed_show_ids() -> Column:
     """``show_ids``: for each of a search's ``items`` in order, its id if it is good, else null."""
 
@@ -76,22 +94,24 @@ def _is_good(raw: Column, typed: Column, columns: Columns) -> Column:
     return reduce(and_, (typed[name].isNotNull() | is_json_blank(raw[name]) for name in columns), raw.isNotNull())
 
 
-def _parse(replies: DataFrame, schema: str, listing: str) -> DataFrame:
-    # Spark reads on after some errors, which it notes as damage, and stops after the first JSON value.
-    # So the body is put in an array before a marker, which is reached only if nothing trails the body.
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"marker":true}'))
-    parsed = F.from_json(wrapped, f"values array<{schema}>, marker boolean, damage string", STRICT_JSON)
-    reply = "if(parsed.marker AND parsed.damage IS NULL AND size(parsed.values) = 1, parsed.values[0], NULL) AS reply"
-    usable = F.isnotnull(f"{listing}.items")
-    content = F.when(usable, F.col(listing))
+def _parse(replies: DataFrame, listing_path: str) -> DataFrame:
+    replies.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    # The parser stops after the first JSON value. So the body goes into an array, before its own hash, which it
+    # cannot hold itself: the hash is the second element only if the body is one value and nothing more.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), "seal", F.lit("]")))
     kept = [name for name in replies.columns if name != "body"]
-    whole = replies.select(*kept, once(parsed).alias("parsed")).selectExpr(*kept, reply)
-    return whole.select(
+    parsed = replies.withColumn("seal", F.xxhash64("body")).select(*kept, "seal", once(wrapped).alias("parsed"))
+    reply = F.when(F.try_variant_get("parsed", "$[1]", "bigint") == F.col("seal"), F.col("parsed"))
+    status = json_as(F.try_variant_get(reply, "$[0].error.status", "variant"), "bigint")
+    listing = F.try_variant_get(reply, f"$[0]{listing_path}", LISTING)
+    listed = parsed.select(*kept, status.alias("status"), once(listing).alias("listing"))
+    usable = F.isnotnull("items")
+    return listed.select("*", once(F.col("listing.items").try_cast("array<variant>")).alias("items")).select(
         *kept,
         usable.alias("usable"),
-        content["items"].alias("items"),
-        F.array_size(content["items"]).cast("bigint").alias("item_count"),
-        json_as(content["next"], "string").alias("link"),
-        json_as(content["total"], "bigint").alias("total"),
-        json_as(json_field(F.col("reply.error"), "status"), "bigint").alias("status"),
+        "items",
+        F.array_size("items").cast("bigint").alias("item_count"),
+        F.when(usable, json_as(F.col("listing.next"), "string")).alias("link"),
+        F.when(usable, json_as(F.col("listing.total"), "bigint")).alias("total"),
+        "status",
     )

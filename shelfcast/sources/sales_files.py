@@ -5,8 +5,7 @@ typed columns and ``problem``, which is null for a good row. A file without data
 with a null ``record_no``, so that every file gets a verdict. A file is sound if it has no problem.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.parsing import parse_day, parse_integer
 from shelfcast.operators.keyed import SizedLookup, earliest
 from shelfcast.schemas import SALE
-from shelfcast.session import cached
+from shelfcast.session import checkpoint
 
 HEADER_NAMES = [name.upper() for name in SALE]
 
@@ -67,14 +66,13 @@ class Verdicts(NamedTuple):
     refused_files: DataFrame
 
 
-@contextmanager
-def judged_whole(records: DataFrame, *reported: str) -> Iterator[Verdicts]:
-    """Accept or refuse each file among checked ``records`` whole. Within the block, no file is parsed twice.
+def judged_whole(records: DataFrame, *reported: str) -> Verdicts:
+    """Accept or refuse each file among checked ``records`` whole. They go to the shared folder, to be parsed only once.
 
     ``reported`` names further columns to keep for the refused files.
     """
-    with cached(records):
-        problems = records.where("problem IS NOT NULL").select("file_id", *reported, "record_no", "problem")
-        refused = SizedLookup(earliest(problems, ["file_id"], ["record_no"]))
-        data_rows = records.where("record_no IS NOT NULL")
-        yield Verdicts(refused.join_onto(data_rows, ["file_id"], "left_anti"), refused.rows)
+    records = checkpoint(records)
+    problems = records.where("problem IS NOT NULL").select("file_id", *reported, "record_no", "problem")
+    refused = SizedLookup(earliest(problems, ["file_id"], ["record_no"]))
+    data_rows = records.where("record_no IS NOT NULL")
+    return Verdicts(refused.join_onto(data_rows, ["file_id"], "left_anti"), refused.rows)

@@ -3,13 +3,14 @@
 Spark can neither merge into a Parquet folder nor overwrite one that it is reading, and a stop during
 an overwrite loses the table. So each change is written to a new subfolder, and a small numbered
 pointer file then names the subfolders that make up the table. A stop before the pointer leaves the old
-table; nothing is deleted, so running readers are never disturbed. A table has one writer at a time.
+table; no rows are deleted, so running readers are never disturbed. A table has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Self
 
@@ -28,13 +29,18 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """What a pointer file says. ``last_batch`` is the greatest batch id applied so far."""
+    """What a pointer file says. ``last_batch`` is the greatest batch id applied so far.
+
+    Of an append table it also describes each folder's ``contents``, and names the last version that removed rows.
+    """
 
     number: int
     columns: dict[str, str]
     partition_by: list[str]
     folders: list[str]
     last_batch: int
+    contents: dict[str, list[int]] = field(default_factory=dict)
+    last_removal: int = 0
 
     @staticmethod
     def file_name(number: int) -> str:
@@ -42,14 +48,30 @@ class Version:
         return f"_version_{number:09d}.json"
 
     @classmethod
-    def load(cls, folder: Folder, number: int | None = None) -> Self | None:
-        """A version of the table in ``folder``, by default the newest; None if there is no table."""
-        name = folder.find_last("_version_*.json") if number is None else cls.file_name(number)
-        return cls(**json.loads(folder.read_text(name))) if name else None
+    def load(cls, folder: Folder, number: int) -> Self:
+        """A version of the table in ``folder``."""
+        return cls(**json.loads(folder.read_text(cls.file_name(number))))
+
+    @classmethod
+    def newest(cls, folder: Folder, known: Self | None = None) -> Self | None:
+        """The current version, or None if there is no table.
+
+        Versions are numbered without gaps, so the last is found from a ``known`` one in a few probes, not by a listing.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not folder.has(cls.file_name(number))
+
+        first, stride = known.number + 1 if known else 0, 1
+        if is_missing(first):
+            return known
+        while not is_missing(first + stride):
+            first, stride = first + stride, 2 * stride
+        return cls.load(folder, first + bisect_left(range(first + 1, first + stride), True, key=is_missing))
 
 
 class StoredTable:
-    """Creating and reading a table. ``Table`` and ``AppendTable`` add the ways to change one."""
+    """Creating and reading a table. Its subclasses add the ways to change one."""
 
     file_format = "parquet"
     file_options: dict[str, str] = {}
@@ -67,11 +89,12 @@ class StoredTable:
         self.columns = dict(columns)
         self.partition_by = list(partition_by)
         self.catalog_name = catalog_name
+        self._known: Version | None = None
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Self | None:
         """The table at ``path`` with the columns it was created with, or None."""
-        version = Version.load(Folder(spark, path))
+        version = Version.newest(Folder(spark, path))
         return cls(spark, path, version.columns, version.partition_by) if version else None
 
     @classmethod
@@ -83,19 +106,19 @@ class StoredTable:
 
     def create_if_absent(self) -> Self:
         """Create the empty table, or make sure that the existing one has the declared columns."""
-        version = Version.load(self.folder)
+        version = self._known = Version.newest(self.folder)
         if version is None:
             self._publish(Version(0, self.columns, self.partition_by, [], NO_BATCH))
         else:
             require_columns(version.columns, self.columns, f"table {self.folder.path}")
             if version.partition_by != self.partition_by:
                 raise ValueError(f"table {self.folder.path} is partitioned by {version.partition_by}")
-            self._show_in_catalog(version)
+            self._show_in_catalog(version, None)
         return self
 
     def version(self) -> Version:
         """The table's current version, read from storage."""
-        version = Version.load(self.folder)
+        version = self._known = Version.newest(self.folder, self._known)
         if version is None:
             raise MissingTableError(f"there is no table at {self.folder.path}")
         return version
@@ -132,34 +155,29 @@ class StoredTable:
         parts = [self._reader().option("basePath", write).load(paths) for write, paths in by_write.items()]
         return reduce(DataFrame.unionByName, parts).select(*self.columns)
 
-    def _write(self, rows: DataFrame) -> str:
-        """Write ``rows`` to a subfolder that is not yet part of the table, and return its name."""
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         require_columns(dict(rows.dtypes), self.columns, f"rows for {self.folder.path}")
-        if rows.columns != list(self.columns):
-            rows = rows.select(*self.columns)
-        name = unique_name("rows")
-        writer = rows.write.format(self.file_format).options(**self.file_options)
-        writer.save(self.folder / name, partitionBy=self.partition_by or None)
-        return name
+        return rows if rows.columns == list(self.columns) else rows.select(*self.columns)
 
-    def _change(self, batch_id: int | None, new_folders: Callable[[list[str]], list[str]]) -> None:
-        """Point to the folders that ``new_folders`` makes of the current ones, unless the batch is a replay."""
+    def _change(self, batch_id: int | None, changed: Callable[[Version], Version]) -> None:
+        """Publish what ``changed`` makes of the next version, a copy of the current, unless the batch is a replay."""
         old = self.version()
         if batch_id is None or batch_id > old.last_batch:
             last_batch = old.last_batch if batch_id is None else batch_id
-            self._publish(Version(old.number + 1, old.columns, old.partition_by, new_folders(old.folders), last_batch))
+            self._publish(changed(replace(old, number=old.number + 1, last_batch=last_batch)), old)
 
-    def _publish(self, version: Version) -> None:
+    def _publish(self, version: Version, previous: Version | None = None) -> None:
         self.folder.write_new(Version.file_name(version.number), json.dumps(asdict(version)))
-        self._show_in_catalog(version)
+        self._known = version
+        self._show_in_catalog(version, previous)
 
-    def _show_in_catalog(self, version: Version) -> None:
+    def _show_in_catalog(self, version: Version, previous: Version | None) -> None:
         if self.catalog_name:
-            for statement in self._catalog_statements(version):
+            for statement in self._catalog_statements(version, previous):
                 self.spark.sql(statement)
 
-    def _catalog_statements(self, version: Version) -> list[str]:
-        """Statements that make the catalog's table show ``version``; repeating them is harmless."""
+    def _catalog_statements(self, version: Version, previous: Version | None) -> Iterable[str]:
+        """Statements that make the catalog's table show ``version`` instead of the ``previous`` or an unknown one."""
         raise NotImplementedError
 
 
@@ -179,32 +197,42 @@ class Table(StoredTable):
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._change(batch_id, lambda _: [self._write(self.clustered(rows))])
+        self._point_to(batch_id, lambda _: [self._write(self.clustered(rows))])
 
     def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others as they are.
 
         An unpartitioned table is one partition.
         """
-        self._change(batch_id, lambda folders: self._overlay(folders, self._write(self.clustered(rows))))
+        self._point_to(batch_id, lambda folders: self._overlay(folders, self._write(self.clustered(rows))))
 
     def clear(self) -> None:
         """Make the table empty."""
         if self.version().folders:
-            self._change(None, lambda _: [])
+            self._point_to(None, lambda _: [])
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """``rows`` arranged to give few files per partition, while a large partition is still written by many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def draft(self, rows: DataFrame, keep_other_partitions: bool = False) -> Draft:
+    def draft(self, rows: DataFrame, keep_other_partitions: bool = False, batch_id: int | None = None) -> Draft:
         """Write ``clustered`` rows as a replacement that can be checked before any reader sees it."""
         name = self._write(rows)
 
         def new_folders(folders: list[str]) -> list[str]:
             return self._overlay(folders, name) if keep_other_partitions else [name]
 
-        return Draft(read=lambda: self._read([name]), publish=lambda: self._change(None, new_folders))
+        return Draft(read=lambda: self._read([name]), publish=lambda: self._point_to(batch_id, new_folders))
+
+    def _write(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a subfolder that is not yet part of the table, and return its name."""
+        name = unique_name("rows")
+        writer = self._conformed(rows).write.format(self.file_format).options(**self.file_options)
+        writer.save(self.folder / name, partitionBy=self.partition_by or None)
+        return name
+
+    def _point_to(self, batch_id: int | None, new_folders: Callable[[list[str]], list[str]]) -> None:
+        self._change(batch_id, lambda version: replace(version, folders=new_folders(version.folders)))
 
     def _overlay(self, folders: list[str], written: str) -> list[str]:
         """The partition folders of ``written``, and those among ``folders`` for which it has none."""
@@ -216,7 +244,7 @@ class Table(StoredTable):
     def _partition_folders(self, name: str) -> list[str]:
         return [name] if "/" in name else self.folder.find(name + "/*=*" * len(self.partition_by))
 
-    def _catalog_statements(self, version: Version) -> list[str]:
+    def _catalog_statements(self, version: Version, previous: Version | None) -> Iterable[str]:
         location = sql_text(self.folder / (version.folders[0] if version.folders else "no_rows"))
         if not version.folders:
             self.folder.make("no_rows")
@@ -244,35 +272,6 @@ class CsvTable(Table):
     }
 
 
-class AppendTable(StoredTable):
-    """A table that only grows."""
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add all of ``rows`` or, after a stop, none. A ``batch_id`` applied before is skipped."""
-        self._change(batch_id, lambda folders: [*folders, self._write(rows)])
-
-    def read_after(self, version_number: int, up_to: int | None = None) -> DataFrame:
-        """The rows appended after an earlier version, ``up_to`` a later one or the current."""
-        earlier, later = (Version.load(self.folder, number) for number in (version_number, up_to))
-        return self._read(later.folders[len(earlier.folders) :])
-
-    def unseen_by(self, follower: StoredTable) -> tuple[DataFrame, int]:
-        """The rows that a table derived from this one does not cover yet, and the batch id to apply them under."""
-        current = self.version().number
-        return self.read_after(max(follower.version().last_batch, 0), up_to=current), current
-
-    def _catalog_statements(self, version: Version) -> list[str]:
-        create = (
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({ddl(self.columns)}, append_no bigint) "
-            f"USING parquet PARTITIONED BY (append_no) LOCATION {sql_text(self.folder.path)}"
-        )
-        appends = " ".join(
-            f"PARTITION (append_no = {number}) LOCATION {sql_text(self.folder / name)}"
-            for number, name in enumerate(version.folders, start=1)
-        )
-        return [create, f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {appends}"] if appends else [create]
-
-
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

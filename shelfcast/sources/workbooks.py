@@ -3,7 +3,7 @@
 The readers take uploads with a ``file_id`` and ``file_bytes``. All columns but the bytes are passed through.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -16,30 +16,26 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.parsing import parse_day_number
 from shelfcast.schemas import SALE, ddl
 from shelfcast.sources.csv_files import csv_field
-from shelfcast.sources.sales_files import (
-    header_faults,
-    header_positions,
-    misfit_problem,
-    raw_sale_cells,
-    typed_sale_cells,
-)
-from shelfcast.sources.xlsx import DAMAGE, first_sheet
+from shelfcast.sources.sales_files import header_faults, header_positions, misfit_problem, raw_cells, typed_sale_cells
+from shelfcast.sources.xlsx import DAMAGE, SheetRow, first_sheet
 
 ROWS_PER_CHUNK = 4096
 CHUNKS_PER_BATCH = 64
 
 CHUNK = {
     "header": "array<string>",
+    "header_columns": "array<bigint>",
     "from_1904": "boolean",
     "records_before": "bigint",
-    "rows": "array<struct<sheet_row: bigint, cells: array<string>, is_number: array<boolean>>>",
+    "rows": "array<struct<sheet_row: bigint, columns: array<bigint>, cells: array<string>, is_number: array<boolean>>>",
 }
 
 
 def sheet_chunks(uploads: DataFrame) -> DataFrame:
     """The first sheet of each upload, as consecutive chunks of data rows beside its header.
 
-    Every upload gives at least one chunk. Its ``header`` is null if it does not open.
+    Every upload gives at least one chunk. Its ``header`` is null if it does not open. Only filled cells are
+    listed, beside their columns.
     """
     schema = StructType.fromDDL(ddl(_passed_through(uploads) | CHUNK))
     return uploads.mapInArrow(partial(_unpack, to_arrow_schema(schema)), schema)
@@ -55,7 +51,8 @@ def workbook_records(uploads: DataFrame) -> DataFrame:
     )
     typed = typed_sale_cells()
     day_number = parse_day_number(F.col("raw.data_venda"), F.col("from_1904"))
-    is_day_number = F.expr("get(is_number, positions.data_venda)")
+    places = {name: f"int(array_position(columns, header_columns[positions.{name}])) - 1" for name in SALE}
+    is_day_number = F.expr(f"get(is_number, {places['data_venda']})")
     typed["data_venda"] = F.when(is_day_number, day_number).otherwise(typed["data_venda"])
     problem = (
         F.when(F.isnull("header_faults"), "cannot_open")
@@ -64,7 +61,7 @@ def workbook_records(uploads: DataFrame) -> DataFrame:
         .alias("problem")
     )
     return (
-        rows.select("*", raw_sale_cells())
+        rows.select("*", raw_cells(places))
         .withColumns(typed)
         .select(*_passed_through(uploads), "record_no", "sheet_row", *SALE, problem, "raw", "header_faults")
     )
@@ -76,22 +73,32 @@ def workbook_csv_text(uploads: DataFrame) -> DataFrame:
     All columns up to the header's last are kept as they are, except that day numbers under DATA_VENDA
     become dates. An empty sheet gives an empty body.
     """
+    last_column = F.try_element_at("header_columns", F.lit(-1))
 
-    def line(fields: Column) -> Column:
-        return F.concat(F.array_join(fields, ",", ""), F.lit("\n"))
+    def line(columns: Column, field: Callable[[Column, Column], Column]) -> Column:
+        """Each filled cell follows as many commas as it lies beyond the one before."""
+
+        def commas(start: Column, end: Column) -> Column:
+            return F.repeat(F.lit(","), (end - F.coalesce(start, F.lit(0))).cast("int"))
+
+        shown = F.filter(columns, lambda column: column <= last_column)
+        fields = F.transform(shown, lambda own, at: F.concat(commas(F.get(columns, at - 1), own), field(own, at)))
+        return F.concat_ws("", fields, commas(F.array_max(shown), last_column), F.lit("\n"))
 
     def data_line(row: Column) -> Column:
-        def field(name: Column, index: Column) -> Column:
-            cell = F.get(row["cells"], index)
-            is_day_number = (name == "DATA_VENDA") & F.get(row["is_number"], index)
+        def field(column: Column, at: Column) -> Column:
+            cell, is_day_number = row["cells"][at], row["is_number"][at] & F.array_contains("day_columns", column)
             day = F.when(is_day_number, parse_day_number(cell, F.col("from_1904")).cast("string"))
             return csv_field(F.coalesce(day, cell))
 
-        return line(F.transform("header", field))
+        return line(row["columns"], field)
 
-    header_line = F.when(F.expr("records_before = 0 AND size(header) > 0"), line(F.transform("header", csv_field)))
+    names = line(F.col("header_columns"), lambda _, at: csv_field(F.col("header")[at]))
+    header_line = F.when(F.expr("records_before = 0 AND size(header) > 0"), names)
     body = F.concat_ws("", header_line, F.transform("rows", data_line))
-    return sheet_chunks(uploads).where("header IS NOT NULL").select(*_passed_through(uploads), body.alias("body"))
+    day_columns = F.expr("filter(header_columns, (column, at) -> header[at] = 'DATA_VENDA')")
+    chunks = sheet_chunks(uploads).where("header IS NOT NULL").withColumn("day_columns", day_columns)
+    return chunks.select(*_passed_through(uploads), body.alias("body"))
 
 
 def _passed_through(uploads: DataFrame) -> dict[str, str]:
@@ -111,12 +118,13 @@ def _chunks(upload: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
         return pa.RecordBatch.from_pylist([upload | {"records_before": 0, "rows": []} | content], schema)
 
     try:
-        rows, from_1904 = first_sheet(upload["file_bytes"])
-        header = next((row.cells for row in rows), [])
+        rows, from_1904 = first_sheet(upload["file_bytes"] or b"")
+        first = next(rows, SheetRow(0, [], [], []))
+        header = {"header": first.cells, "header_columns": first.columns}
         chunks = [
-            chunk(header=header, from_1904=from_1904, records_before=number * ROWS_PER_CHUNK, rows=some)
+            chunk(**header, from_1904=from_1904, records_before=number * ROWS_PER_CHUNK, rows=some)
             for number, some in enumerate(batched(rows, ROWS_PER_CHUNK))
         ]
     except DAMAGE:
         return [chunk(header=None)]
-    return chunks or [chunk(header=header)]
+    return chunks or [chunk(**header)]

@@ -14,10 +14,6 @@ from functools import cache
 from typing import NamedTuple
 from xml.etree import ElementTree
 
-# The size limits of the file format.
-MAX_ROWS = 1_048_576
-MAX_COLUMNS = 16_384
-
 XML_BLOCK_BYTES = 1 << 16
 
 # What damaged bytes raise. They are in memory, so even an OSError comes from a decompressor.
@@ -33,14 +29,15 @@ DAMAGE = (
     RuntimeError,
     ValueError,
 )
-ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 class SheetRow(NamedTuple):
-    """A row's number as the sheet shows it, its cells from column A, and which of them are numbers."""
+    """A row's number as the sheet shows it, and of each filled cell its column from 0, its text and its kind."""
 
     sheet_row: int
-    cells: list[str | None]
+    columns: list[int]
+    cells: list[str]
     is_number: list[bool]
 
 
@@ -93,30 +90,24 @@ def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Elemen
 def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[SheetRow]:
     column_index = cache(_column_index)
     number = 0
-    for count, row in enumerate(_children(archive, part, "*/{*}sheetData"), start=1):
+    for row in _children(archive, part, "*/{*}sheetData"):
         number = int(row.get("r", number + 1))
-        if not 0 < number <= MAX_ROWS or count > MAX_ROWS:
-            raise ValueError("no sheet has such a row")
         namespace = row.tag.removesuffix("row")
         value_tag = namespace + "v"
-        cells, is_number, column = [], [], -1
+        filled, column = {}, -1
         for cell in row.findall(namespace + "c"):
             address, kind, stored = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
             column = column_index(address.rstrip("0123456789")) if address else column + 1
             if value := stored if kind == "n" else _cell_text(cell, kind, stored, strings):
-                while len(cells) <= column:
-                    cells.append(None)
-                    is_number.append(False)
-                cells[column], is_number[column] = value, kind == "n"
-        if cells:
-            yield SheetRow(number, cells, is_number)
+                filled[column] = column, value, kind == "n"
+        if filled:
+            yield SheetRow(number, *map(list, zip(*sorted(filled.values()), strict=True)))
 
 
 def _column_index(letters: str) -> int:
-    index = sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters))) - 1
-    if not 0 <= index < MAX_COLUMNS:
-        raise ValueError("no sheet has such a column")
-    return index
+    if not letters.isalpha():
+        raise ValueError("a cell's address names no column")
+    return sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters))) - 1
 
 
 def _cell_text(cell: ElementTree.Element, kind: str, stored: str | None, strings: list[str]) -> str | None:
@@ -138,4 +129,10 @@ def _text(item: ElementTree.Element) -> str:
     text = item.findtext(namespace + "t", "")
     for run in item.findall(namespace + "r"):
         text += run.findtext(namespace + "t", "")
-    return ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    return _unescaped(text) if "_x" in text else text
+
+
+def _unescaped(text: str) -> str:
+    """Escapes stand for UTF-16 units, so two of them may make one character."""
+    units = ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

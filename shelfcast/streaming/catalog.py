@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import WATCHED_PHRASE, names_phrase
-from shelfcast.operators.crawls import ADDRESSES, CRAWL, combine_addresses, crawl_addresses, crawl_progress
-from shelfcast.operators.keyed import SizedLookup, earliest, latest
-from shelfcast.schemas import EPISODE, EPISODE_LOADS
-from shelfcast.session import cached, checkpoint, run_together
-from shelfcast.sources.landing import Landing
+from shelfcast.operators.crawls import CRAWL, crawl_addresses, crawl_progress
+from shelfcast.operators.keyed import earliest, latest
+from shelfcast.schemas import EPISODE, EPISODE_LOADS, PAGE_REQUEST
+from shelfcast.session import checkpoint, run_together
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.replies import parse_pages
-from shelfcast.streaming.jobs import BucketedTable, StreamJob
+from shelfcast.streaming.jobs import StreamJob, history_of_touched
 
-DEFAULT_BUCKETS = 4
+BY_POSITION = ["run_no", "row_id"]
 BY_LOADING = ["loaded_at", "row_id"]
 
 PHRASE_VERSION = {**EPISODE, "run_no": "bigint", "row_id": "bigint"}
@@ -32,25 +31,26 @@ CRAWL_PROGRESS = {
 class PhraseStream(StreamJob):
     """Keeps one row per episode that has named the phrase: its version from the greatest run, then row.
 
-    Each stored row remembers that position, so an older list that arrives later overwrites nothing.
-    Matching rows without an id go to ``phrase_rows_without_id``.
+    A batch only appends its own newest versions, and reading picks among them by that position, so an older list
+    that arrives later overwrites nothing. Matching rows without an id go to ``phrase_rows_without_id``.
     """
 
     name = "phrase"
 
-    def __init__(self, namespace: Namespace, phrase: str = WATCHED_PHRASE, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, namespace: Namespace, phrase: str = WATCHED_PHRASE):
         super().__init__(namespace)
         self.phrase = phrase
-        self.versions = BucketedTable(namespace, "phrase_versions", PHRASE_VERSION, ["id"], buckets)
+        self.versions = namespace.keyed_log("phrase_versions", PHRASE_VERSION, ["id"], BY_POSITION)
         self.without_id = namespace.append_table("phrase_rows_without_id", EPISODE_LOADS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return latest(stored.unionByName(changes), ["id"], ["run_no", "row_id"])
-
-        with cached(batch.where(names_phrase(self.phrase))) as rows:
-            self.without_id.append(rows.where("id IS NULL"), batch_id)
-            self.versions.fold(rows.where("id IS NOT NULL").select(*PHRASE_VERSION), newest, batch_id)
+        rows = checkpoint(batch.where(names_phrase(self.phrase)))
+        newest = latest(rows.where("id IS NOT NULL").select(*PHRASE_VERSION), ["id"], BY_POSITION)
+        run_together(
+            self.spark,
+            lambda: self.versions.append(newest, batch_id),
+            lambda: self.without_id.append(rows.where("id IS NULL"), batch_id),
+        )
 
     def episodes(self) -> DataFrame:
         """The stored episodes, each with the run it is from."""
@@ -99,26 +99,24 @@ class NewEpisodeStream(StreamJob):
 class CrawlStream(StreamJob):
     """Keeps ``crawl_progress``, which tells when each crawl first became complete, so that its load can start.
 
-    Pages are parsed once and only counts per address are kept. A batch recomputes the crawls it touches.
-    The stream holds pages with their ``body`` or, if a ``landing`` folder is given, its receipts.
+    The stream holds pages with their ``body``. Each is parsed once, and a few facts about it stay in the stream's
+    state. A batch judges anew the crawls that it touches, and appends their rows.
     """
 
     name = "crawls"
 
-    def __init__(self, namespace: Namespace, buckets: int = DEFAULT_BUCKETS, landing: Landing | None = None):
+    def __init__(self, namespace: Namespace):
         super().__init__(namespace)
-        self.landing = landing
-        self.addresses = namespace.append_table("crawl_addresses", ADDRESSES)
-        self.progress = BucketedTable(namespace, "crawl_progress", CRAWL_PROGRESS, CRAWL, buckets)
+        self.log = namespace.keyed_log("crawl_progress", {**CRAWL_PROGRESS, "batch_id": "bigint"}, CRAWL, ["batch_id"])
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return history_of_touched(parse_pages(stream.select(*PAGE_REQUEST, "body")).drop("items"), CRAWL)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, CRAWL, "left_anti").unionByName(changes)
-
-        if self.progress.table.has_batch(batch_id):
-            return
-        pages = self.landing.read(batch) if self.landing else batch
-        self.addresses.append(crawl_addresses(parse_pages(pages)), batch_id)
-        touched = self.addresses.read_after(self.addresses.version().number - 1).select(*CRAWL).distinct()
-        addresses = combine_addresses(SizedLookup(touched).join_onto(self.addresses.read(), CRAWL, "left_semi"))
-        self.progress.fold(checkpoint(crawl_progress(addresses)), overwrite, batch_id)
+        # The state moves on only if the batch is computed, even in a replay that the table skips.
+        addresses = checkpoint(crawl_addresses(batch))
+        self.log.append(crawl_progress(addresses).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+
+    def progress(self) -> DataFrame:
+        """The current row of each crawl."""
+        return self.log.read().drop("batch_id")

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.keys import hash_bucket
@@ -13,6 +14,9 @@ from shelfcast.sources.landing import file_stream_options
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.tables import Table
 
+# Part of the saved state's layout: it may be raised for a stream that has run, but never lowered.
+STATE_SLICES = 8
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Makes a table's new rows from its stored rows and a batch's changes."""
 
@@ -66,21 +70,16 @@ def fold_into(table: Table, changes: DataFrame, combine: Combine, batch_id: int)
         table.replace_partitions(combine(rows_in_touched_partitions(table, changes), changes), batch_id)
 
 
-class BucketedTable:
-    """A table split by a hash of its key, so that a small batch rewrites a small part of it.
+def history_of_touched(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream whose batches hold all rows so far of each ``key`` that has got rows, and whether each ``is_new``.
 
-    The number of buckets is part of the table's schema, and another number is refused.
+    The rows wait in Spark's keyed state, so a batch reads those of no other key. Each key's rows are hashed into
+    several slices, to share a hot one among tasks, and a new row wakes all slices of its key.
     """
-
-    def __init__(self, namespace: Namespace, name: str, columns: Columns, key: Sequence[str], buckets: int):
-        self._column = f"bucket_of_{buckets}"
-        self._bucket = hash_bucket(key, buckets)
-        self.table = namespace.table(name, {**columns, self._column: "bigint"}, [self._column])
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.table.read().drop(self._column)
-
-    def fold(self, changes: DataFrame, combine: Combine, batch_id: int) -> None:
-        """As ``fold_into``; ``combine`` must keep the columns it is given."""
-        fold_into(self.table, changes.withColumn(self._column, self._bucket), combine, batch_id)
+    others = [name for name in stream.columns if name not in key]
+    # In a stream the current time is that of the batch, also when it is replayed, and so tells batches apart.
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    woken = timed.withColumn("slice", F.expr(f"explode(sequence(0, {STATE_SLICES - 1}))"))
+    own = F.when(F.col("slice") == hash_bucket(others, STATE_SLICES), F.struct(*others, "batch_time"))
+    rows = woken.groupBy(*key, "slice").agg(F.collect_list(own).alias("rows")).select(*key, F.inline("rows"))
+    return rows.withColumn("is_new", F.expr("batch_time = current_timestamp()")).drop("batch_time")

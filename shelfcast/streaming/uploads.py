@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.deliveries import delivery_status, path_arrivals
-from shelfcast.operators.keyed import SizedLookup, lookup_join
+from shelfcast.operators.deliveries import expected_paths
+from shelfcast.operators.keyed import lookup_join
 from shelfcast.plans.workbook_loads import UPLOADED_SALE
-from shelfcast.session import run_together
+from shelfcast.session import checkpoint, run_together
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.sales_files import judged_whole
 from shelfcast.sources.workbooks import workbook_records
-from shelfcast.streaming.jobs import StreamJob
+from shelfcast.streaming.jobs import StreamJob, history_of_touched
 
 UNSOUND_UPLOAD = {"file_id": "bigint", "record_no": "bigint", "problem": "string"}
-ARRIVAL = {"object_path": "string", "landed_at": "timestamp_ntz"}
+STATUS = {
+    "delivery_id": "bigint",
+    "landed_paths": "bigint",
+    "first_arrival_at": "timestamp_ntz",
+    "ready_at": "timestamp_ntz",
+    "batch_id": "bigint",
+}
 RELEASE = {"delivery_id": "bigint", "batch_id": "bigint"}
 
 
@@ -32,36 +38,68 @@ class WorkbookStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = workbook_records(batch).select(*UPLOADED_SALE, "record_no", "problem")
-        with judged_whole(records) as (sound_rows, unsound):
-            run_together(
-                self.spark,
-                lambda: self.sales.append(sound_rows.select(*UPLOADED_SALE), batch_id),
-                lambda: self.unsound.append(unsound, batch_id),
-            )
+        sound_rows, unsound = judged_whole(records)
+        run_together(
+            self.spark,
+            lambda: self.sales.append(sound_rows.select(*UPLOADED_SALE), batch_id),
+            lambda: self.unsound.append(unsound, batch_id),
+        )
 
 
 class DeliveryGateStream(StreamJob):
     """Adds each delivery to ``released_deliveries`` once, in the batch that brings its last expected path.
 
-    It reads ``Landing.watch_receipts`` and opens no workbook. Both of its tables only grow, and a batch
-    judges only the deliveries that are still waiting.
+    It reads ``Landing.watch_receipts`` and opens no workbook. The uploads of each delivery wait in the stream's state,
+    and a batch judges only the deliveries that it touches. So a delivery must be listed before its uploads land.
     """
 
     name = "delivery_gate"
+    remembered: tuple[str, ...] = ("object_path", "landed_at")
 
     def __init__(self, namespace: Namespace, expected_files: DataFrame):
         super().__init__(namespace)
-        self.expected_files = expected_files
-        self.arrivals = namespace.append_table("path_arrivals", ARRIVAL)
+        self.expected = expected_paths(expected_files)
+        self.statuses = namespace.keyed_log("delivery_statuses", STATUS, ["delivery_id"], ["batch_id"])
         self.releases = namespace.append_table("released_deliveries", RELEASE)
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """All uploads of the touched deliveries, with their ``expected_paths`` and whether a path ``is_shared``."""
+        sharing = self.expected.groupBy("object_path").agg(F.expr("count(*) > 1 AS is_shared"))
+        listed = lookup_join(lookup_join(self.expected, self._sizes(), ["delivery_id"]), sharing, ["object_path"])
+        uploads = stream.select(*self.remembered).join(checkpoint(listed), "object_path")
+        return history_of_touched(uploads, ["delivery_id"])
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.arrivals.append(path_arrivals(batch).select(*ARRIVAL), batch_id)
-        waiting = SizedLookup(lookup_join(self.expected_files, self.releases.read(), ["delivery_id"], "left_anti"))
-        arrivals = path_arrivals(waiting.join_onto(self.arrivals.read(), ["object_path"], "left_semi"))
-        ready = delivery_status(waiting.rows, arrivals).where("ready_at IS NOT NULL")
-        self.releases.append(ready.select("delivery_id", F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
+        # The state moves on only if the batch is computed, even in a replay that all tables skip.
+        uploads = checkpoint(batch)
+        deliveries = checkpoint(_judged(uploads).selectExpr("*", f"{batch_id}L AS batch_id"))
+        run_together(
+            self.spark,
+            lambda: self.statuses.append(deliveries.select(*STATUS), batch_id),
+            lambda: self.releases.append(deliveries.where("is_released_now").select(*RELEASE), batch_id),
+            lambda: self.on_judged(uploads, deliveries, batch_id),
+        )
+
+    def on_judged(self, uploads: DataFrame, deliveries: DataFrame, batch_id: int) -> None:
+        """What else is done with the touched ``deliveries`` and their ``uploads``; here nothing."""
 
     def status(self) -> DataFrame:
         """One row per expected delivery: how many of its paths have landed, and when it became ready."""
-        return delivery_status(self.expected_files, path_arrivals(self.arrivals.read()))
+        statuses = self.statuses.read().drop("batch_id")
+        return self._sizes().join(statuses, "delivery_id", "left").fillna({"landed_paths": 0})
+
+    def _sizes(self) -> DataFrame:
+        return self.expected.groupBy("delivery_id").agg(F.count("*").alias("expected_paths"))
+
+
+def _judged(uploads: DataFrame) -> DataFrame:
+    """A delivery ``is_released_now`` if it is complete and one of its paths has only new uploads."""
+    paths = uploads.groupBy("delivery_id", "expected_paths", "object_path").agg(
+        F.min("landed_at").alias("landed_at"), F.bool_and("is_new").alias("is_new")
+    )
+    return paths.groupBy("delivery_id").agg(
+        F.expr("count(*) AS landed_paths"),
+        F.expr("min(landed_at) AS first_arrival_at"),
+        F.expr("if(count(*) = max(expected_paths), max(landed_at), NULL) AS ready_at"),
+        F.expr("count(*) = max(expected_paths) AND any(is_new) AS is_released_now"),
+    )

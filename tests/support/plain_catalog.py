@@ -1,8 +1,10 @@
 """What the catalogue jobs must return, worked out row by row without Spark."""
 
+import csv
+import io
 import json
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -85,12 +87,54 @@ def found_shows(data_dir):
     return [(text, n, *show.values()) for text, reply in newest.items() for n, show in good_items(reply, SHOW).items()]
 
 
+def chosen_crawls(data_dir, fetched_before=datetime.max):
+    """The usable pages of each show's latest complete crawl."""
+    so_far = ([page for page in crawl if page.fetched_at < fetched_before] for crawl in crawls(data_dir).values())
+    in_order = sorted(filter(None, so_far), key=lambda crawl: (crawl[-1].fetched_at, crawl[-1].crawl_id))
+    return {crawl[0].show_id: [page for page in crawl if page.usable] for crawl in in_order if chain_state(crawl)[-1]}
+
+
+def episode_csv_records(data_dir):
+    def record(values):
+        text = io.StringIO()
+        csv.writer(text).writerow(values)
+        return text.getvalue().removesuffix("\r\n")
+
+    for show_id, crawl in chosen_crawls(data_dir).items():
+        rows = [
+            (episode | {"release_date": page.items[number - 1].get("release_date")}).values()
+            for page in crawl
+            for number, episode in good_items(page, EPISODE).items()
+        ]
+        yield from ((show_id, number, record(values)) for number, values in enumerate([EPISODE, *rows]))
+
+
+def changed_shows(data_dir):
+    runs = chosen_crawls(data_dir, datetime(2020, 1, 6, 12)), chosen_crawls(data_dir)
+    for show_id in {page.show_id for page in pages(data_dir)}:
+        old, new = sources = [run.get(show_id, []) for run in runs]
+        action = "waiting" if not new else "new" if not old else "kept" if old == new else "replaced"
+        counts = (sum(len(good_items(page, EPISODE)) for page in source) for source in sources)
+        yield show_id, action, *(source[0].crawl_id if source else None for source in sources), *counts
+
+
+def guarded_lists(data_dir):
+    lists = [("shows", reply.search_text, reply.reply_id, [reply]) for reply in searches(data_dir) if reply.usable]
+    lists += [("episodes", *key, crawl) for key, crawl in crawls(data_dir).items() if chain_state(crawl)[-1]]
+    loaded = set()
+    for table, key, list_id, parts in sorted(lists, key=lambda one: (one[3][-1].fetched_at, one[2]), reverse=True):
+        columns, items = SHOW if table == "shows" else EPISODE, [item for part in parts for item in part.items]
+        vanished = [name for name in columns if not any(isinstance(item, dict) and name in item for item in items)]
+        status = "refused" if vanished else "superseded" if (table, key) in loaded else "loaded"
+        stored = sum(len(good_items(part, columns)) for part in parts) if status == "loaded" else 0
+        loaded |= set() if vanished else {(table, key)}
+        yield table, key, list_id, len(items), ",".join(vanished) or None, status, stored
+
+
 def crawled_episodes(data_dir):
-    in_order = sorted(crawls(data_dir).values(), key=lambda crawl: (crawl[-1].fetched_at, crawl[-1].crawl_id))
-    newest = {crawl[0].show_id: crawl for crawl in in_order if chain_state(crawl)[-1]}
     return [
         (page.show_id, page.crawl_id, page.page_id, number, *episode.values())
-        for crawl in newest.values()
+        for crawl in chosen_crawls(data_dir).values()
         for page in crawl
         for number, episode in good_items(page, EPISODE).items()
     ]

@@ -142,20 +142,60 @@ def sales_job_restart(data_dir):
             yield file_id, path, "loaded", len(rows), total(row[-1] for row in rows)
 
 
-def totals_of_ready_deliveries(data_dir):
-    newest = {upload["object_path"]: [] if problems else rows for upload, rows, problems in checked_uploads(data_dir)}
+def delivery_paths(data_dir):
     deliveries = defaultdict(set)
     for expected in table_rows(data_dir, "expected_files"):
         deliveries[expected["delivery_id"]].add(expected["object_path"])
+    return deliveries.values()
+
+
+def totals_of_ready_deliveries(data_dir):
+    newest = {upload["object_path"]: [] if problems else rows for upload, rows, problems in checked_uploads(data_dir)}
+    ready = {path for paths in delivery_paths(data_dir) if paths <= newest.keys() for path in paths}
+    return totals(row for path in ready for row in newest[path])
+
+
+def totals_of_released_deliveries(data_dir):
+    uploads, releases, loaded = checked_uploads(data_dir), defaultdict(list), {}
+    arrivals = {upload["object_path"]: upload["landed_at"] for upload, _, _ in reversed(uploads)}
+    for paths in delivery_paths(data_dir):
+        for path in paths if paths <= arrivals.keys() else ():
+            releases[path].append(max(map(arrivals.get, paths)))
+    for upload, rows, problems in uploads:
+        if upload["landed_at"] <= min(releases[upload["object_path"]], default=datetime.min):
+            loaded[upload["object_path"]] = [] if problems else rows
+    return totals(row for rows in loaded.values() for row in rows)
+
+
+def restated_brand_months(data_dir):
+    uploads = checked_uploads(data_dir)
+    firsts = {checked[0]["object_path"]: checked for checked in reversed(uploads)}.values()
+    before, after = (
+        dict({upload["object_path"]: (upload["file_id"], rows) for upload, rows, bad in run if not bad}.values())
+        for run in (firsts, uploads)
+    )
+
+    def sums(rows):
+        return {tuple(group[4:8]): group[8] for group in totals(rows) if group[0] == "brand_month"}
+
+    old, new = (sums(row for rows in files.values() for row in rows) for files in (before, after))
+    removed, added = (
+        sums((*row[:-1], 1) for file_id in files.keys() - other.keys() for row in files[file_id])
+        for files, other in ((before, after), (after, before))
+    )
+    return [(*key, old.get(key), new.get(key), removed.get(key, 0), added.get(key, 0)) for key in old | new]
+
+
+def totals(rows):
+    """The four totals tables, stacked, of rows as ``checked_workbook`` gives them."""
     groups = defaultdict(list)
-    for path in {path for paths in deliveries.values() if paths <= newest.keys() for path in paths}:
-        for _, brand, marca, line, linha, sold_on, quantity in newest[path]:
-            month, year = (sold_on.month, sold_on.year) if sold_on else (None, None)
-            period = sold_on and f"{month:02d}{year:04d}"
-            groups["month", (period,), None, None, None, None, month, year].append(quantity)
-            groups["line_brand", (line, brand), line, linha, brand, marca, None, None].append(quantity)
-            groups["brand_month", (brand, period), None, None, brand, marca, month, year].append(quantity)
-            groups["line_month", (line, period), line, linha, None, None, month, year].append(quantity)
+    for _, brand, marca, line, linha, sold_on, quantity in rows:
+        month, year = (sold_on.month, sold_on.year) if sold_on else (None, None)
+        period = sold_on and f"{month:02d}{year:04d}"
+        groups["month", (period,), None, None, None, None, month, year].append(quantity)
+        groups["line_brand", (line, brand), line, linha, brand, marca, None, None].append(quantity)
+        groups["brand_month", (brand, period), None, None, brand, marca, month, year].append(quantity)
+        groups["line_month", (line, period), line, linha, None, None, month, year].append(quantity)
     for (name, pieces, *keys), quantities in groups.items():
         group_id = None if None in pieces else integer("".join(map(str, pieces)))
         if group_id is not MISFIT:
@@ -176,10 +216,11 @@ def converted_workbooks(data_dir):
 
 
 def csv_records(body):
-    """The non-empty records of a file, read character by character, and whether a quote stays open."""
+    """The records of a file without its blank lines, read character by character, and whether a quote stays open."""
     text = body.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
-    records, state = [[""]], "start"
+    records, state, blank = [[""]], "start", [True]
     for position, character in enumerate(text):
+        blank[-1] &= text.startswith(("\n", "\r\n"), position)
         if state == "quoted":
             state = "closing" if character == '"' else state
             records[-1][-1] += "" if character == '"' else character
@@ -191,11 +232,12 @@ def csv_records(body):
             state = "start"
         elif character == "\n":
             records.append([""])
+            blank.append(True)
             state = "start"
         elif not text.startswith("\r\n", position):
             records[-1][-1] += character
             state = "plain"
-    return [record for record in records if any(record)], state == "quoted"
+    return [record for record, is_blank in zip(records, blank, strict=True) if not is_blank], state == "quoted"
 
 
 def typed_records(records, width, parsers):
@@ -209,6 +251,7 @@ def typed_records(records, width, parsers):
 def sound_sales_csv_rows(data_dir):
     for file in table_rows(data_dir, "sales_csv_files"):
         records, stays_open = csv_records(file["body"])
+        records = list(filter(any, records))
         if records and not stays_open and all(records[0].count(name) == 1 for name in HEADER):
             parsers = [(records[0].index(name), parse) for name, parse in SALE_PARSERS.items()]
             yield from ((file["file_id"], *row) for row in typed_records(records[1:], len(records[0]), parsers) or [])
@@ -221,7 +264,7 @@ def latest_sound_catalog_rows(data_dir, kind, columns):
     paths = {}
     for file in sorted(table_rows(data_dir, "catalog_csv_files"), key=BY_LANDING):
         records, stays_open = csv_records(file["body"])
-        rows = typed_records(records[1:], len(columns), parsers)
+        rows = typed_records(list(filter(any, records[1:])), len(columns), parsers)
         if file["kind"] == kind and rows is not None and not stays_open:
             paths[file["object_path"]] = [(file["object_path"], file["file_id"], *row) for row in rows]
     return [row for rows in paths.values() for row in rows]

@@ -47,6 +47,16 @@ def kept_folders(old_paths, table):
     return sorted(path.rpartition("/")[2] for path in table.paths() if path.startswith(tuple(old_paths)))
 
 
+def pointer_files(folder):
+    """The pointers of all tables below ``folder``; every change to a table adds one."""
+    return set(Path(folder).rglob("_version_*.json"))
+
+
+def stop(*arguments, **options):
+    """Put in the place of any step, this stops a job there."""
+    raise InterruptedError
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -84,6 +84,15 @@ def workbook(rows, from_1904=False, addresses=True):
     return zipped(parts)
 
 
+def edited(content, replacements):
+    """The workbook with pieces of its XML replaced."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    for old, new in replacements.items():
+        parts = {name: text.replace(old, new) for name, text in parts.items()}
+    return zipped(parts)
+
+
 def zipped(parts):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

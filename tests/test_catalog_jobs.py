@@ -1,20 +1,23 @@
 """The catalogue jobs over several runs. All replies and files, the broken ones included, are made up."""
 
+import json
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
 import pytest
 
 from shelfcast.audits.replies import episode_field_profile
-from shelfcast.plans.catalog_job import FOUND_SHOW, CatalogJob, CatalogSettings
+from shelfcast.plans.catalog_job import CatalogJob, CatalogSettings
+from shelfcast.plans.catalog_lists import FOUND_SHOW
 from shelfcast.plans.csv_staging import export_episodes, replace_from_csv
-from shelfcast.plans.phrase_episodes import RunReplay
-from shelfcast.schemas import EPISODE_LOADS, INPUT_TABLES, SHOW
+from shelfcast.plans.phrase_episodes import PhraseTable, RunReplay
+from shelfcast.schemas import EPISODE, EPISODE_LOADS, INPUT_TABLES, SHOW
 from shelfcast.session import small_frame, unique_name
 from shelfcast.sources.landing import CSV_FILES, Landing
-from shelfcast.sources.replies import parse_pages
+from shelfcast.sources.replies import REPEATED_KEYS_SETTING, parse_pages, parse_searches
 from tests.support.service import page, search_reply
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, stop
 
 MONDAY, TUESDAY = datetime(2020, 1, 6), datetime(2020, 1, 7)
 BUSY = '{"error": {"status": 429}}'
@@ -26,6 +29,12 @@ def episode_loads(spark, *described):
     return small_frame(spark, EPISODE_LOADS, rows)
 
 
+def land(job, *described):
+    """One start page for each (page_id, crawl_id, show_id, body)."""
+    pages = [(*key, "?offset=0", MONDAY, body) for *key, body in described]
+    job.landing.pages.put(small_frame(job.spark, INPUT_TABLES["episode_pages"], pages))
+
+
 @pytest.fixture
 def job(spark, tmp_path):
     folders = str(tmp_path / "landing"), str(tmp_path / "warehouse")
@@ -54,8 +63,8 @@ def test_failed_fetches_are_reported_and_replace_nothing(spark, job):
     assert_rows(read("unusable_searches").select("reply_id", "status"), [(2, 429)])
     assert_rows(read("unusable_pages").select("page_id", "status"), [(5, 429)])
     assert_rows(read("incomplete_crawls").select("show_id", "crawl_id", "missing_links"), [("two", 2, 1)])
-    assert_rows(read("bad_show_items"), [(1, 1)])
-    assert_rows(read("bad_episode_items"), [(2, 2)])
+    assert_rows(read("bad_show_items"), [("data", 1, 1)])
+    assert_rows(read("bad_episode_items"), [("two", 2, 2)])
     assert_rows(job.namespace.csv_table("shows_csv", FOUND_SHOW).read(), [("data", 2, None, None, "one", None)])
 
 
@@ -82,10 +91,6 @@ def test_a_superseded_crawl_rests_until_a_late_page_breaks_its_successor(spark,
 def test_a_replay_logs_refusals_and_repeats_no_merge_after_a_stop_before_its_log(spark, namespace, monkeypatch):
     loads = episode_loads(spark, (1, None, "hit"), (1, "a", "hit 1"), *[(2, "a", "hit 2")] * 2, (5, "a", "hit 5"))
     stopping = RunReplay(namespace, "hit")
-
-    def stop(rows):
-        raise InterruptedError
-
     monkeypatch.setattr(stopping.log, "append", stop)
     with pytest.raises(InterruptedError):
         stopping.run(loads)
@@ -126,11 +131,81 @@ def test_a_page_that_is_only_nearly_json_is_unusable(spark):
         '{"items": [], "next": "\\u", "total": 2}',
         '{"items": [], "next": "never closed\n, "total": 2}',
         '{"items": [1',
+        '{"items":[{"id":"b"}]}],"x":[1',
+        '{"items": []}, 0]',
+        "{'items': []}",
+        '{"items": [NaN]}',
+        '{"items": "[]"}',
+        "",
     ]
     pages = parse_pages(small_frame(spark, {"body": "string"}, zip(bodies)))
     assert_rows(pages.select("usable", "total"), [(False, None)] * len(bodies))
 
 
+def test_repeated_keys_and_mistyped_lists_are_still_json(spark):
+    spark.conf.unset(REPEATED_KEYS_SETTING)
+    bodies = [
+        '{"items":[{"id":"a","name":"n","x":1,"x":2}],"next":null,"total":9,"total":1}',
+        '{"items":"none","shows":5,"error":{"status":429}}',
+    ]
+    replies = small_frame(spark, {"body": "string"}, zip(bodies))
+    assert_rows(parse_pages(replies).select("usable", "total", "status"), [(True, 1, None), (False, None, 429)])
+    assert_rows(parse_searches(replies).select("usable", "status"), [(False, None), (False, 429)])
+
+
+def test_a_refused_phrase_merge_reports_its_ids_until_one_goes_through(spark, namespace):
+    phrases = PhraseTable(namespace, "hit")
+    for copies, refused in ((1, []), (2, [("a", 1, 2)]), (1, [])):
+        phrases.merge(episode_loads(spark, *[(1, "a", "hit")] * copies))
+        assert_rows(namespace.read("phrase_episodes_refused_ids"), refused)
+
+
+def test_a_vanished_field_is_always_reported_and_refused_on_request(spark, job):
+    whole = dict.fromkeys(EPISODE) | {"id": "a", "name": "Episode a", "language": "pt"}
+    lacking = {name: value for name, value in whole.items() if name not in ("language", "type")}
+    land(job, (1, 1, "one", json.dumps({"items": [whole, {}]})), (2, 2, "one", json.dumps({"items": [lacking, 5]})))
+    for refusing, language in ((False, None), (True, "pt")):
+        CatalogJob(spark, replace(job.settings, refuse_vanished_fields=refusing)).refresh_episodes()
+        assert_rows(job.namespace.read("episodes_vanished_fields"), [("one", 2, 2, "language,type", refusing)])
+        assert_rows(job.namespace.read("phrase_episodes").select("language"), [(language,)])
+
+
+def test_only_changed_shows_are_read_again_and_a_stop_leaves_their_old_rows(spark, job, monkeypatch):
+    land(job, (1, 1, "kept", page("a")), (2, 1, "changed", page("b")))
+    job.load_episodes()
+    opened, read = [], job.landing.pages.read
+
+    def noting(receipts):
+        opened.extend(row.page_id for row in receipts.collect())
+        return read(receipts)
+
+    monkeypatch.setattr(job.landing.pages, "read", noting)
+    land(job, (3, 2, "changed", page("cd")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.episodes.table, "draft", stop)
+        job.load_episodes()
+    assert_rows(job.episodes.table.read().select("id"), zip("ab"))
+    assert_rows(job.load_episodes().read().select("id"), zip("acd"))
+    version = job.episodes.table.version()
+    assert job.load_episodes().version() == version and set(opened) == {3}
+
+
+def test_each_show_has_one_csv_file_that_follows_its_stored_episodes(spark, job, tmp_path):
+    def files():
+        staging.load_episodes()
+        return sorted(path.read_bytes().decode() for path in (tmp_path / "staging").rglob("*.csv"))
+
+    episode = {"id": "a", "name": 'x, "y"\r\n', "release_date": "2019-03", "duration_ms": 5, "explicit": False}
+    land(job, (1, 1, "../one", json.dumps({"items": [episode, 5]})), (2, 1, "one", page("")))
+    job.load_episodes()
+    staging = CatalogJob(spark, replace(job.settings, staging_folder=str(tmp_path / "staging")))
+    header = "id,name,description,release_date,duration_ms,language,explicit,type\n"
+    assert files() == [header, f'{header}a,"x, ""y""\r\n",,2019-03,5,,False,\n']
+    land(job, (3, 2, "one", page("b")), (4, 1, "../one", page("c", "never lands")))
+    assert files() == ["", f"{header}b,Episode b,,,,,,\n"]
+    assert_rows(staging.episodes.table.read().select("id"), zip("b"))
+
+
 def test_fields_are_profiled_at_any_depth(spark):
     depth = 11
     body = '{"items": [' + '{"flat": 1, "in": ' * depth + "null" + "}" * depth + "]}"

@@ -91,6 +91,13 @@ def test_the_gate_releases_only_the_delivery_that_has_landed(spark, run, tmp_pat
     assert_rows(read_table(spark, str(tmp_path / "tables"), "released_deliveries"), [(1, 0)])
 
 
+def test_the_waiting_job_totals_only_the_delivery_that_has_landed(spark, run, tmp_path):
+    write_tables(tmp_path, expected_files=[(1, "2018", "Vendas_2018.xlsx"), (2, "2019", "Vendas_2019.xlsx")])
+    run("land", "workbooks", source="drop", landing="landing")
+    run("stream", "deliveries", source="landing", tables="tables", **{"expected-files": "expected_files.parquet"})
+    assert_rows(read_table(spark, str(tmp_path / "tables"), "month_totals"), [(12017, 11, 1, 2017)])
+
+
 def test_a_search_is_fetched_watched_and_loaded(spark, run, zone, tmp_path, monkeypatch):
     monkeypatch.setenv(commands.TOKEN_VARIABLE, GOOD_TOKEN)
     monkeypatch.setattr(commands, "CatalogService", partial(CatalogService, transport=transport()))

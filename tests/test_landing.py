@@ -1,19 +1,23 @@
 """Landing folders give back exactly the files that were put in, and the readers cope with large and odd ones."""
 
 import os
+import random
 from datetime import date, datetime
 
 import pytest
 
-from shelfcast.plans.csv_staging import append_sales_csv, convert_workbooks
+from shelfcast.plans.csv_staging import append_sales_csv, convert_workbooks, staged_records
+from shelfcast.plans.workbook_loads import salvage_rows
 from shelfcast.schemas import INPUT_TABLES, SHOW
 from shelfcast.session import small_frame
-from shelfcast.sources.csv_files import catalog_csv_records
-from shelfcast.sources.landing import CSV_FILES, WORKBOOKS, Landing
+from shelfcast.sources import csv_pieces, landing
+from shelfcast.sources.csv_files import CATALOG_LAYOUT, SALES_LAYOUT, catalog_csv_records, csv_files, csv_rows
+from shelfcast.sources.folders import Folder
+from shelfcast.sources.landing import CSV_FILES, WORKBOOKS, Landing, UnreachableFolderError
 from shelfcast.sources.workbooks import ROWS_PER_CHUNK
 from shelfcast.sources.xlsx import DAMAGE, first_sheet
-from tests.support.tables import assert_rows
-from tests.support.workbooks import HEADER, Cell, formula, inline, rich, workbook
+from tests.support.tables import assert_rows, rows_of
+from tests.support.workbooks import HEADER, Cell, edited, formula, inline, rich, workbook
 
 JANUARY, FEBRUARY = datetime(2020, 1, 31, 23, 59), datetime(2020, 2, 1)
 FILES = [(1, "a.csv", JANUARY, "ç,🌿\r\n"), (-2, "a.csv", FEBRUARY, "later"), (3, "empty.csv", FEBRUARY, "")]
@@ -24,12 +28,99 @@ def staging(spark, tmp_path):
     return Landing(spark, str(tmp_path / "staged files"), CSV_FILES)
 
 
-def test_files_come_back_unchanged_and_other_months_are_not_listed(spark, staging):
+def staged(staging, bodies):
+    files = [(n, f"{n}.csv", JANUARY, body) for n, body in enumerate(bodies)]
+    staging.put(small_frame(staging.spark, INPUT_TABLES["sales_csv_files"], files))
+    return staging
+
+
+def converted(staging, namespace, tmp_path, content):
+    uploads = Landing(staging.spark, str(tmp_path / "landing"), WORKBOOKS)
+    uploads.put(small_frame(staging.spark, INPUT_TABLES["workbook_files"], [(1, "a.xlsx", JANUARY, content)]))
+    convert_workbooks(uploads, staging, namespace)
+    return staged_records(staging).drop("file_id")
+
+
+def test_files_come_back_unchanged(spark, staging):
     columns = INPUT_TABLES["sales_csv_files"]
     staging.put(small_frame(spark, columns, FILES))
     assert_rows(staging.read().select(*columns), FILES)
-    first = staging.read(staging.receipts().where("file_id = 1"))
-    assert [path.partition("/files/")[2] for path in first.inputFiles()] == ["2020-01/1.csv"]
+
+
+def test_reading_one_of_a_thousand_files_opens_one_and_shuffles_only_its_receipt(staging, spark_settings, tmp_path):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    receipts = staged(staging, ["wanted"]).receipts()
+    others = receipts.selectExpr("explode(sequence(1L, 999L)) AS file_id", *receipts.columns[1:])
+    others.write.parquet(staging.folder / "receipts", mode="append")
+    # Opening one of these links, which lead to themselves, would fail.
+    for number in range(1, 1_000):
+        (tmp_path / "staged files/files/2020-01" / f"{number}.csv").symlink_to(f"{number}.csv")
+    one = staging.read(staging.receipts().where("file_id = 0"))
+    assert staging.receipts().count() == 1_000 and one.select("body").collect() == [("wanted",)]
+    above, _, below = one._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
+    assert "Exchange" not in above and "body" not in below.partition("Exchange")[2]
+
+
+def test_a_file_too_large_to_hold_is_null_and_harms_no_other(staging, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_VALUE_BYTES", 5)
+    assert_rows(staged(staging, ["small", "too large"]).read().select("file_id", "body"), [(0, "small"), (1, None)])
+
+
+def test_a_folder_that_only_hadoop_can_reach_is_refused_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", "swift://container/landing")
+    with pytest.raises(UnreachableFolderError, match="swift"):
+        Landing(spark, str(tmp_path), CSV_FILES)
+
+
+@pytest.mark.parametrize("layout", [SALES_LAYOUT, CATALOG_LAYOUT], ids=["sales", "catalog"])
+def test_any_file_gives_the_same_records_in_pieces_as_whole(staging, monkeypatch, layout):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 6)
+    chance, parts = random.Random(1), ["a", "é", ",", ",", '"', '""', '"x\n"', "\n", "\n", "\r\n", "\r", "\ufeff"]
+    staged(staging, ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(400)])
+    pieces = csv_pieces.read_csv_pieces(staging, layout)
+
+    def records(files):
+        rows = csv_rows(csv_files(files, layout)).where("record_no IS NOT NULL OR quote_stays_open")
+        return rows.select("file_id", "header", "record_no", "quote_stays_open", "cells")
+
+    assert pieces.count() > 1_000
+    assert_rows(records(pieces), rows_of(records(staging.read())))
+
+
+def test_a_huge_csv_file_loads_and_an_endless_record_refuses_only_its_file(staging, namespace, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 200)
+    monkeypatch.setattr(csv_pieces, "MAX_VALUE_BYTES", 1_000)
+    header, records = ",".join(HEADER), [f"1,a,2,b,,{units}" for units in range(300)]
+    staged(staging, ["\n".join([header, *lines]) for lines in (records, ['1,"a', *records], records[:1])])
+    loaded = append_sales_csv(namespace, staging).read().select("file_id", "qtd_venda")
+    assert_rows(loaded, [*((0, units) for units in range(300)), (2, 0)])
+    assert_rows(namespace.read("staged_sales_refused_files"), [(1, None, "record_too_large")])
+    assert_rows(staged_records(staging).where("file_id = 0").drop("file_id"), enumerate([header, *records]))
+
+
+def test_a_header_of_nothing_but_commas_is_a_catalogue_file_s_header(spark):
+    files = small_frame(spark, {"file_id": "bigint", "body": "string"}, [(1, "\ufeff\n,,,\nA,d,i1,1\n,,,\nB,d,i2,2")])
+    assert_rows(catalog_csv_records(files, SHOW), [(1, 1, "A", "d", "i1", 1, None), (1, 2, "B", "d", "i2", 2, None)])
+
+
+def test_converted_records_keep_blank_lines_and_a_leading_byte_order_mark(staging, namespace, tmp_path):
+    content = workbook([["\ufeffonly"], [None, "beyond the header"], ["last"], [None, "again"]])
+    assert_rows(converted(staging, namespace, tmp_path, content), [(0, "\ufeffonly"), (1, ""), (2, "last"), (3, "")])
+
+
+def test_gaps_between_cells_become_empty_fields(staging, namespace, tmp_path):
+    header = [None, "a", None, "DATA_VENDA", "z"]
+    content = workbook([header, [1, None, None, 42737], [None, None, "x,", None, 42737, 9]])
+    expected = [",a,,DATA_VENDA,z", "1,,,2017-01-02,", ',,"x,",,42737']
+    assert_rows(converted(staging, namespace, tmp_path, content), enumerate(expected))
+
+
+def test_rows_and_columns_beyond_the_usual_sheet_load_and_bad_rows_are_quarantined(spark, namespace):
+    content = workbook([HEADER, [1, "a", 2, "b", None, "many"], [1, "a", 2, "b", None, 3, "note"]])
+    far = edited(content, {'<row r="3">': '<row r="1048577">', 'r="G3"': 'r="ZZZZZZZ3"', 'r="F': 'r="XFE'})
+    good = salvage_rows(namespace, small_frame(spark, {"file_id": "bigint", "file_bytes": "binary"}, [(7, far)]))
+    assert_rows(good, [(7, 1_048_577, 1, "a", 2, "b", None, 3)])
+    assert_rows(namespace.read("bad_workbook_rows"), [(7, 2, "misfit qtd_venda", "1", "a", "2", "b", None, "many")])
 
 
 def test_only_new_and_overwritten_files_are_taken_in(staging, tmp_path):
@@ -55,14 +146,14 @@ def test_only_new_and_overwritten_files_are_taken_in(staging, tmp_path):
 def test_a_workbook_of_many_chunks_survives_the_way_through_csv(spark, staging, namespace, tmp_path):
     rows = [[n, f'brand "{n}",\r\n', n % 7, " line ", 42737, n % 3 or None] for n in range(2 * ROWS_PER_CHUNK + 1)]
     uploads = [(1, "large.xlsx", JANUARY, workbook([HEADER, *rows])), (2, "text.xlsx", JANUARY, b"no workbook")]
-    landing = Landing(spark, str(tmp_path / "landing"), WORKBOOKS)
-    landing.put(small_frame(spark, INPUT_TABLES["workbook_files"], uploads))
+    landed = Landing(spark, str(tmp_path / "landing"), WORKBOOKS)
+    landed.put(small_frame(spark, INPUT_TABLES["workbook_files"], uploads))
     for _ in range(2):
-        convert_workbooks(landing, staging, namespace)
+        convert_workbooks(landed, staging, namespace)
     assert_rows(staging.receipts().select("object_path"), [("large.csv",)])
     assert_rows(namespace.read("unopened_workbooks").select("file_id"), [(2,)])
     expected = [(1, *row[:4], date(2017, 1, 2), row[5]) for row in rows]
-    assert_rows(append_sales_csv(namespace, staging.read()).read(), expected)
+    assert_rows(append_sales_csv(namespace, staging).read(), expected)
 
 
 def test_a_csv_field_of_a_megabyte_is_read_whole(spark):
@@ -75,11 +166,13 @@ def test_a_csv_field_of_a_megabyte_is_read_whole(spark):
 @pytest.mark.parametrize("addresses", [True, False])
 def test_every_kind_of_cell_gives_its_text(addresses):
     hinted = Cell("inlineStr", "<is><t>name</t><rPh><t>hint</t></rPh></is>")
-    cells = ["a_x000D_b", None, inline(" in "), rich("rich"), hinted, 1.5, formula(2), Cell("b", "<v>1</v>")]
+    escaped = "a_x000D_b_x2013__xD83C__xDF3F__x005F_x0041__xD800_"
+    cells = [escaped, None, inline(" in "), rich("rich"), hinted, 1.5, formula(2), Cell("b", "<v>1</v>")]
     (row,) = first_sheet(workbook([[], cells], addresses=addresses)).rows
     assert row.sheet_row == 2
-    assert row.cells == ["a\rb", None, " in ", "rich", "name", "1.5", "2", "TRUE"]
-    assert [index for index, is_number in enumerate(row.is_number) if is_number] == [5, 6]
+    assert row.cells == ["a\rb–🌿_x0041_\ufffd", " in ", "rich", "name", "1.5", "2", "TRUE"]
+    assert row.columns == [0, *range(2, 8)]
+    assert [column for column, is_number in zip(row.columns, row.is_number, strict=True) if is_number] == [5, 6]
 
 
 def test_a_damaged_workbook_does_not_open_or_is_read_unharmed():

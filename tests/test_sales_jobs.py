@@ -4,8 +4,9 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from shelfcast.operators.rollups import LINE_BRAND, MONTH, STACKED, group_sales
+from shelfcast.operators.rollups import BRAND_MONTH, LINE_BRAND, MONTH, STACKED, group_sales
 from shelfcast.plans import sales_job, sales_upkeep, totals_upkeep
 from shelfcast.plans.csv_staging import append_sales_csv
 from shelfcast.plans.pair_totals import PAIR_TOTALS, merge_by_pair
@@ -14,8 +15,11 @@ from shelfcast.plans.totals import TotalsDisagreeError, TotalsTables, require_eq
 from shelfcast.plans.workbook_loads import WorkbookLoader
 from shelfcast.schemas import BRAND_MONTH_TOTALS, EXPECTED_FILES, INPUT_TABLES, SALES_FACT
 from shelfcast.session import small_frame, unique_name
+from shelfcast.sources.landing import CSV_FILES, WORKBOOKS, Landing
+from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.tables import MissingTableError, Table
-from tests.support.tables import assert_rows, kept_folders
+from shelfcast.streaming.deliveries import DeliveryStream
+from tests.support.tables import assert_rows, kept_folders, pointer_files, stop
 from tests.support.workbooks import HEADER, workbook
 
 JANUARY_2017 = 42737
@@ -66,22 +70,113 @@ def test_a_delivery_loads_once_when_its_workbooks_are_all_there(spark, settings)
 
 
 def test_sales_are_summed_once_even_if_the_job_stops_before_merging(spark, settings, monkeypatch):
-    def stop(fresh, rollups):
-        raise InterruptedError
-
     job = SalesJob(spark, settings)
     job.landing.put(uploads(spark, (1, "a", 1, 5)))
     monkeypatch.setattr(job.totals, "merge_fresh", stop)
     with pytest.raises(InterruptedError):
         job.run(small_frame(spark, EXPECTED_FILES, [(1, "x", "a")]))
 
+    def counting(rows, **options):
+        summed.append(rows.count())
+        return group_sales(rows, **options)
+
     summed = []
-    monkeypatch.setattr(sales_job, "group_sales", lambda rows: summed.append(rows.count()) or group_sales(rows))
+    monkeypatch.setattr(sales_job, "group_sales", counting)
     SalesJob(spark, settings).call(["month"])
     assert summed == [0]
     assert_rows(job.refined.read("monthly"), [(12017, 5, 1, 2017)])
 
 
+def test_a_corrected_workbook_is_reported_and_applied_only_on_request(spark, settings):
+    expected, job = small_frame(spark, EXPECTED_FILES, [(1, "x", "a")]), SalesJob(spark, settings)
+    for upload in ((1, "a", 1, 5), (2, "a", 2, 50)):
+        job.landing.put(uploads(spark, upload))
+        job.run(expected)
+    assert_rows(job.refined.read("monthly"), [(12017, 5, 1, 2017)])
+    assert_rows(job.processing.read("corrected_workbooks").select("file_id", "status"), [(2, "ignored")])
+
+    SalesJob(spark, replace(settings, replace_corrected=True)).run(expected)
+    assert_rows(job.refined.read("monthly"), [(12017, 50, 1, 2017)])
+    assert_rows(job.processing.read("corrected_workbooks").select("file_id", "status"), [(2, "applied")])
+    assert_rows(spark.table(f"{settings.processing_namespace}.sales_fact").select("load_id"), [(2,)])
+
+
+def test_corrections_survive_a_stop_touch_no_other_append_and_can_empty_a_group(spark, settings, tmp_path, monkeypatch):
+    job = SalesJob(spark, replace(settings, replace_corrected=True))
+    for upload in ((1, "a", 1, 5), (2, "b", 1, None)):
+        job.landing.put(uploads(spark, upload))
+        job.run()
+    files_of_b = set(job.processing.read("sales_fact").where("load_id = 2").select("_metadata.file_path").collect())
+
+    job.landing.put(uploads(spark, (3, "a", 2, 7), (4, "a", 3, 50), (5, "a", 4, "many")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Namespace, "report", stop)
+        job.run()
+    assert_rows(job.processing.read("sales_fact").select("load_id"), [(2,), (4,)])
+    job.run()
+    assert_rows(job.refined.read("monthly"), [(12017, 50, 1, 2017)])
+    statuses = [(3, "superseded"), (4, "applied"), (5, "refused")]
+    assert_rows(job.processing.read("corrected_workbooks").select("file_id", "status"), statuses)
+    assert files_of_b <= set(job.processing.read("sales_fact").select("_metadata.file_path").collect())
+    pointers = pointer_files(tmp_path)
+    job.run()
+    assert pointer_files(tmp_path) == pointers
+
+    for file_id, path, left in ((6, "a", [(12017, None, 1, 2017)]), (7, "b", [])):
+        header_only = (file_id, path, datetime(2020, 1, 9), workbook([HEADER]))
+        job.landing.put(small_frame(spark, INPUT_TABLES["workbook_files"], [header_only]))
+        job.run()
+        assert_rows(job.refined.read("monthly"), left)
+
+
+def test_the_waiting_job_loads_each_path_once_on_release_across_a_stop(spark, namespace, tmp_path, monkeypatch):
+    listed = [(1, "a"), (1, "shared"), (2, "shared"), (2, "b"), (2, "bad"), (3, "c"), (3, "never")]
+    expected = small_frame(spark, EXPECTED_FILES, [(key, path, path) for key, path in listed])
+    landing = Landing(spark, str(tmp_path / "landing"), WORKBOOKS)
+
+    def job_after(*wave):
+        if wave:
+            landing.put(uploads(spark, *wave))
+        return DeliveryStream(namespace, expected, landing)
+
+    first_delivery = [(1, "a", 1, 9), (2, "a", 2, 1), (3, "shared", 3, 10), (4, "a", 4, 9)]
+    job_after(*first_delivery, (5, "c", 4, 9), (6, "b", 4, 9)).catch_up()
+    assert_rows(namespace.read("month_totals"), [(12017, 11, 1, 2017)])
+    stopping = job_after((7, "b", 5, 100), (8, "bad", 6, "many"), (9, "bad", 7, 9))
+    monkeypatch.setattr(stopping.totals, "apply", stop)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        stopping.catch_up()
+    assert_rows(namespace.read("sales_fact").select("load_id"), [(2,), (3,), (7,)])
+
+    job_after().catch_up()
+    pointers = pointer_files(tmp_path)
+    job_after().catch_up()
+    assert pointer_files(tmp_path) == pointers
+    assert_rows(namespace.read("sales_fact").select("load_id"), [(2,), (3,), (7,)])
+    assert_rows(namespace.read("month_totals"), [(12017, 111, 1, 2017)])
+    assert_rows(namespace.read("released_deliveries"), [(1, 0), (2, 1)])
+    assert_rows(namespace.read("waiting_deliveries").select("delivery_id", "landed_paths"), [(3, 1)])
+    assert_rows(namespace.read("unsound_workbooks"), [(8, 1, "misfit qtd_venda", "bad")])
+    assert_rows(namespace.read("late_uploads").selectExpr("file_id", "day(released_at)"), [(4, 3), (9, 6)])
+
+
+def test_held_rows_are_quarantined(spark, namespace):
+    totals = TotalsTables(namespace)
+    totals.merge(sales(spark, (1, 11, 2017, 1)), [LINE_BRAND])
+    totals.merge_holding_conflicts(sales(spark, (1, 11, 2017, 4), (11, 1, 2017, 2), (5, 5, 2017, 8)), LINE_BRAND)
+    assert_rows(namespace.read("line_brand_totals_held_rows").select("id", "qtd_venda"), [(111, 4), (111, 2)])
+    assert_rows(totals.table(LINE_BRAND).read().select("id", "qtd_venda"), [(111, 1), (55, 8)])
+
+
+def test_a_merge_of_one_year_counts_the_whole_table_and_keeps_other_years_rejections(spark, namespace):
+    totals, too_long = TotalsTables(namespace, by_year=True), 10**15
+    totals.merge(sales(spark, (1, 1, 2017, 1), (1, too_long, 2017, 2), (1, too_long, 2018, 4)), [BRAND_MONTH])
+    (call,) = totals.merge(sales(spark, (1, 1, 2018, 8), (1, too_long, 2018, 16)), [BRAND_MONTH])
+    assert call.stored_rows == 2
+    rejected = namespace.read("brand_month_totals_rejected_groups")
+    assert_rows(rejected.select("ano_venda", "qtd_venda"), [(2017, 2), (2018, 16)])
+
+
 def test_procedures_need_a_known_name_and_a_sales_table(spark, settings, namespace):
     with pytest.raises(MissingTableError):
         SalesJob(spark, settings).call(["month"])
@@ -173,12 +268,15 @@ def test_rows_appended_before_a_stop_keep_their_path_against_an_earlier_upload(s
     assert_rows(restarted.account(), expected)
 
 
-def test_refused_csv_files_are_reported_with_their_first_problem(spark, namespace):
+def test_refused_csv_files_are_reported_with_their_first_problem(spark, namespace, tmp_path):
     # The broken records are made up for the test.
     header, good = ",".join(HEADER), "1,a,2,b,2017-01-02,5.0"
     endings = ["", "1,a", '1,"a,2,b,,', "1,a,2,b,2017-02-30,x\n1,a"]
     bodies = [*(f"{header}\n{good}\n{ending}" for ending in endings), f"{header.lower()}\n{good}", ""]
-    table = append_sales_csv(namespace, small_frame(spark, {"file_id": "bigint", "body": "string"}, enumerate(bodies)))
+    files = [(n, f"{n}.csv", datetime(2020, 1, 1), body) for n, body in enumerate(bodies)]
+    staging = Landing(spark, str(tmp_path / "staging"), CSV_FILES)
+    staging.put(small_frame(spark, INPUT_TABLES["sales_csv_files"], files))
+    table = append_sales_csv(namespace, staging)
     assert_rows(table.read(), [(0, 1, "a", 2, "b", date(2017, 1, 2), 5)])
     bad_records = [(1, 2, "field_count"), (2, 2, "open_quote"), (3, 2, "misfit data_venda")]
     assert_rows(namespace.read("staged_sales_refused_files"), [*bad_records, (4, 1, "header"), (5, None, "header")])

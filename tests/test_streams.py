@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from datetime import datetime
 from itertools import count
 from typing import NamedTuple
 
@@ -9,7 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.functions.keys import hash_bucket
-from shelfcast.schemas import INPUT_TABLES, SchemaMismatchError
+from shelfcast.schemas import INPUT_TABLES
+from shelfcast.session import small_frame
+from shelfcast.sources.appends import AppendTable
 from shelfcast.sources.datasets import read_table
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.namespaces import Namespace
@@ -17,7 +20,12 @@ from shelfcast.streaming.catalog import CrawlStream, NewEpisodeStream, PhraseStr
 from shelfcast.streaming.jobs import parquet_stream
 from shelfcast.streaming.sales import DailyTotalsStream, RollupStream
 from shelfcast.streaming.uploads import DeliveryGateStream, WorkbookStream
-from tests.support.tables import assert_rows, rows_of
+from tests.support.awkward import PHRASE
+from tests.support.plain_files import checked_uploads
+from tests.support.service import page
+from tests.support.tables import assert_rows, rows_of, stop, table_rows
+
+MONDAY = datetime(2020, 1, 6)
 
 
 class Case(NamedTuple):
@@ -35,7 +43,7 @@ CASES = [
     Case(WorkbookStream, "workbook_files", lambda job: [job.sales.read(), job.unsound.read()]),
     Case(PhraseStream, "episode_loads", lambda job: [job.episodes(), job.without_id.read()]),
     Case(NewEpisodeStream, "episode_loads", lambda job: [job.register(), job.feed.read().select("id")]),
-    Case(CrawlStream, "episode_pages", lambda job: [job.progress.read()]),
+    Case(CrawlStream, "episode_pages", lambda job: [job.progress()]),
     Case(
         DeliveryGateStream,
         "workbook_files",
@@ -80,11 +88,11 @@ def test_stops_and_replays_change_nothing(spark, awkward_dir, tmp_path, monkeypa
         job.catch_up(parquet_stream(spark, feed, INPUT_TABLES[case.source]))
         return job
 
-    for wave, stop in enumerate([stop_after_the_batch, stop_between_tables]):
+    for wave, arrange_stop in enumerate([stop_after_the_batch, stop_between_tables]):
         rows.where(hash_bucket(rows.columns, 2) == wave).write.parquet(f"{feed}/wave_{wave}")
         job = open_job("broken")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            stop(patch, job)
+            arrange_stop(patch, job)
             catch_up(job)
         resumed = catch_up(open_job("broken"))
 
@@ -105,7 +113,50 @@ def test_a_file_with_an_old_modification_time_still_counts(spark, namespace, awk
     assert job.undated.read().count() == 2 * sales.where("data_venda IS NULL").count()
 
 
-def test_a_bucketed_table_refuses_another_number_of_buckets(namespace):
-    PhraseStream(namespace, buckets=4)
-    with pytest.raises(SchemaMismatchError):
-        PhraseStream(namespace, buckets=8)
+def test_quarantines_hold_just_the_rows_that_were_set_aside(spark, namespace, awkward_dir):
+    sources = {WorkbookStream: "workbook_files", DailyTotalsStream: "sales_fact", PhraseStream: "episode_loads"}
+    for job, source in sources.items():
+        job(namespace).apply(read_table(spark, awkward_dir, source), 0)
+    unsound = [[upload["file_id"]] for upload, _, problems in checked_uploads(awkward_dir) if problems]
+    undated = [row.values() for row in table_rows(awkward_dir, "sales_fact") if row["data_venda"] is None]
+    loads = table_rows(awkward_dir, "episode_loads")
+    without_id = [row.values() for row in loads if row["id"] is None and PHRASE in (row["name"] or "")]
+    assert unsound and undated and without_id
+    assert_rows(namespace.read("unsound_uploads").select("file_id"), unsound)
+    assert_rows(namespace.read("undated_sales"), undated)
+    assert_rows(namespace.read("phrase_rows_without_id"), without_id)
+
+
+def test_groups_whose_id_is_no_number_are_summed_apart(spark, namespace):
+    sale = (1, "a.xlsx", MONDAY, -2, "brand", 1, "line", None, 4)
+    for batch_id in range(2):
+        RollupStream(namespace).apply(small_frame(spark, INPUT_TABLES["sales_fact"], [sale]), batch_id)
+    assert_rows(namespace.read("rejected_groups"), [("line_brand", "1-2", 1, "line", -2, "brand", None, None, 8)])
+
+
+NAMING_PHRASE = (PHRASE, *[None] * 6)
+ONE_ROW_PER_KEY = {
+    "phrase_versions": (PhraseStream, "episode_loads", lambda n, key: (n, n, "s", MONDAY, f"{key}", *NAMING_PHRASE)),
+    "crawl_progress": (CrawlStream, "episode_pages", lambda n, key: (n, key, "s", "?offset=0", MONDAY, page("a"))),
+    "delivery_statuses": (DeliveryGateStream, "workbook_files", lambda n, key: (n, f"{key}", MONDAY, b"")),
+}
+
+
+@pytest.mark.parametrize("table_name", ONE_ROW_PER_KEY)
+def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, namespace, tmp_path, monkeypatch, table_name):
+    kind, source, row = ONE_ROW_PER_KEY[table_name]
+    expected = small_frame(spark, INPUT_TABLES["expected_files"], [(key, "x", f"{key}") for key in range(500)])
+    job = kind(namespace, expected) if kind is DeliveryGateStream else kind(namespace)
+
+    def stream(wave, keys):
+        rows = small_frame(spark, INPUT_TABLES[source], [row(wave * 1_000 + key, key) for key in range(keys)])
+        rows.write.parquet(str(tmp_path / f"feed/{wave}"))
+        job.catch_up(parquet_stream(spark, str(tmp_path / "feed"), INPUT_TABLES[source]))
+
+    stream(0, keys=500)
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendTable, "_read", stop)
+        patch.setattr(AppendTable, "_numbered", stop)
+        stream(1, keys=12)
+    paths = AppendTable.open(spark, namespace.folder / table_name).paths()
+    assert [spark.read.parquet(path).count() for path in paths] == [500, 12]

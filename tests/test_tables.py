@@ -1,9 +1,13 @@
 """Stored tables change all or nothing, once per batch, and only under their declared columns."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfcast.schemas import SchemaMismatchError
 from shelfcast.session import small_frame, unique_name
+from shelfcast.sources import appends
+from shelfcast.sources.datasets import read_table
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.tables import MissingTableError
@@ -83,3 +87,82 @@ def test_a_pointer_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.write_new("pointer", "second")
     assert folder.read_text("pointer") == "first"
+
+
+@pytest.fixture
+def zone(spark, tmp_path, monkeypatch):
+    """A named namespace whose append tables are compacted three folders at a time."""
+    monkeypatch.setattr(appends, "FOLDERS_PER_COMPACTION", 3)
+    return Namespace(spark, str(tmp_path), unique_name("zone"))
+
+
+def test_an_empty_append_adds_no_folder_but_counts_as_applied(spark, zone, tmp_path):
+    table = zone.append_table("numbers", NUMBERS)
+    table.append(spark.range(5).where("id > 9"), batch_id=4)
+    assert table.has_batch(4) and not table.paths() and not list(Path(tmp_path, "numbers").glob("rows_*"))
+
+
+def test_folders_and_pointers_stay_few_and_small_while_old_versions_and_replays_work(spark, zone, tmp_path):
+    table, versions = zone.append_table("numbers", NUMBERS), []
+    for batch_id in range(28):
+        versions.append(table.version().number)
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(table.paths()) <= 6
+    assert max(pointer.stat().st_size for pointer in Path(tmp_path, "numbers").glob("_version_*")) < 600
+    reopened = zone.append_table("numbers", NUMBERS)
+    reopened.append(spark.range(99), batch_id=27)
+    assert reopened.version() == table.version() and len(reopened.paths()) == 2
+    for batch_id in (0, 1, 13, 26, 27):
+        assert_rows(reopened.read_after(versions[batch_id]), zip(range(batch_id, 28)))
+    assert_rows(spark.table(f"{zone.name}.numbers").select("id"), zip(range(28)))
+
+
+def test_large_folders_are_never_rewritten(spark, zone, monkeypatch):
+    monkeypatch.setattr(appends, "LARGE_FOLDER_BYTES", 10_000)
+    table = zone.append_table("numbers", NUMBERS)
+    for size in (1, 50_000, 2):
+        table.append(spark.range(size, numPartitions=1))
+    large = table.paths()[1]
+    table.append(spark.range(3, numPartitions=1))
+    assert len(table.paths()) == 2 and large in table.paths()
+    assert [table.read_after(number).count() for number in range(5)] == [50_006, 50_005, 5, 3, 0]
+
+
+def test_an_append_registers_only_its_own_partition(spark, zone, monkeypatch):
+    table, statements, run = zone.append_table("numbers", NUMBERS), [], spark.sql
+    table.append(spark.range(1))
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    table.append(spark.range(1))
+    assert "".join(statements).count("PARTITION") == 1
+
+
+def test_a_restatement_rewrites_only_the_named_appends_and_a_stale_catalog_catches_up(spark, zone):
+    table = zone.append_table("numbers", NUMBERS)
+    table.append(spark.range(0, 3))
+    table.append(spark.range(10, 12))
+    untouched = table.paths()[1]
+    appends.AppendTable.open(spark, table.folder.path).restate([1], lambda rows: rows.where("id <> 1"), spark.range(0))
+    assert untouched in table.paths()
+    added, removed = table.changes_after(2)
+    assert_rows(added, [(0,), (2,)])
+    assert_rows(removed, [(0,), (1,), (2,)])
+    zone.append_table("numbers", NUMBERS)
+    assert_rows(spark.table(f"{zone.name}.numbers"), [(0, 1), (2, 1), (10, 2), (11, 2)])
+
+
+def test_a_keyed_log_gives_each_key_s_last_row_and_compacts_the_others_away(spark, zone):
+    columns = {"id": "bigint", "position": "bigint"}
+    log = zone.keyed_log("versions", columns, ["id"], ["position"])
+    for rows in ([(1, 5), (None, 1)], [(1, 4), (2, 1)], [(None, 2)], [(2, 0)]):
+        log.append(small_frame(spark, columns, rows))
+    assert_rows(log.read(), [(1, 5), (2, 1), (None, 2)])
+    assert zone.read("versions").count() == 4
+
+
+def test_an_input_table_needs_its_declared_columns_and_a_strict_session(spark, spark_settings, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "sales_fact").drop("qtd_venda").write.parquet(str(tmp_path / "sales_fact.parquet"))
+    with pytest.raises(SchemaMismatchError, match="qtd_venda"):
+        read_table(spark, str(tmp_path), "sales_fact")
+    spark_settings({"spark.sql.ansi.enabled": "false"})
+    with pytest.raises(RuntimeError, match="ansi"):
+        read_table(spark, awkward_dir, "sales_fact")
