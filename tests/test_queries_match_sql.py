@@ -8,7 +8,8 @@ import pytest
 import shelfcast
 from tests.support.tables import assert_matches_sql
 
-STATEMENTS = sorted(Path(shelfcast.__file__).parent.glob("*/sql/*.sql"))
+FOLDERS = [Path(shelfcast.__file__).parent / package / "sql" for package in ("audits", "models", "plans", "reports")]
+STATEMENTS = sorted(statement for folder in FOLDERS for statement in folder.glob("*.sql"))
 
 
 def query_beside(statement):

@@ -65,8 +65,8 @@ def stop_after_the_batch(patch, job):
 
 
 def stop_between_tables(patch, job):
-    """Only one of the job's tables takes the batch."""
-    write_new, earlier_writes = Folder.write_new, count()
+    """Only one of the job's tables takes the batch, or none if it has just that one."""
+    write_new, earlier_writes = Folder.write_new, count(1 if isinstance(job, CrawlStream) else 0)
 
     def write_once(folder, name, text):
         if next(earlier_writes):
