@@ -92,27 +92,25 @@ def rollups_named(names: Iterable[str]) -> list[Rollup]:
 
 
 def group_sales(sales: DataFrame, rollups: Sequence[Rollup] = ROLLUPS, further: Sequence[Column] = ()) -> DataFrame:
-    """The groups of all ``rollups`` from one scan and one shuffle of partial sums.
+    """The groups of all ``rollups`` from one scan, of which only partial sums are shuffled.
 
-    Gives the ``GROUPS`` columns, ``sale_rows`` and any ``further`` aggregates. Ids are formed after summing, so
-    the string work is done per group and not per sale.
+    Gives the ``GROUPS`` columns, ``sale_rows`` and any ``further`` sums or counts. For several rollups, the sales are
+    first summed to the finest group that these need, so that only those sums are repeated for each. Ids are formed
+    last, so the string work is done per group and not per sale.
     """
     used = [name for name in GROUP_COLUMNS if any(name in rollup.group_by for rollup in rollups)]
-    dated = sales.select("*", *sale_period())
+    groups = sales.select("*", *sale_period()).groupBy(*used).agg(units(), sale_rows(), *further)
     if len(rollups) == 1:
-        grouped, rollup_name, id_text = dated.groupBy(*used), f"'{rollups[0].name}'", rollups[0].id_text()
+        groups, id_text = groups.withColumn("rollup_name", F.lit(rollups[0].name)), rollups[0].id_text()
     else:
         # Real keys may be null too, so only the grouping id tells which rollup a row belongs to.
-        grouped = dated.groupingSets([rollup.group_by for rollup in rollups], *used)
         names = " ".join(f"WHEN {_grouping_id(rollup, used)} THEN '{rollup.name}'" for rollup in rollups)
-        rollup_name = f"CASE grouping_id() {names} END"
+        sums = [F.sum(name).alias(name) for name in groups.columns[len(used) :]]
+        sets = groups.groupingSets([rollup.group_by for rollup in rollups], *used)
+        groups = sets.agg(F.expr(f"CASE grouping_id() {names} END AS rollup_name"), *sums)
         id_text = F.coalesce(*(F.when(F.expr(rollup.owns_row), rollup.id_text()) for rollup in rollups))
     unused = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in GROUP_COLUMNS.items() if name not in used)
-    return (
-        grouped.agg(F.expr(f"{rollup_name} AS rollup_name"), units(), sale_rows(), *further)
-        .withColumn("id_text", id_text)
-        .selectExpr("*", "try_cast(id_text AS bigint) AS id", *unused)
-    )
+    return groups.withColumn("id_text", id_text).selectExpr("*", "try_cast(id_text AS bigint) AS id", *unused)
 
 
 def add_up(totals: DataFrame, additions: DataFrame, measures: Sequence[str] = ("qtd_venda",)) -> DataFrame:
