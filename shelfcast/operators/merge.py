@@ -124,8 +124,6 @@ def _unmatched(source: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFra
 
 
 def _conflicts(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    stored_keys, source_keys = (
-        rows.where(rule.can_match()).groupBy(*rule.on).agg(F.expr(f"count(*) AS {name}"))
-        for rows, name in ((stored, "stored_rows"), (source, "source_rows"))
-    )
-    return lookup_join(stored_keys, source_keys.where("source_rows > 1"), rule.on)
+    keys = stored.selectExpr(*rule.on, "true AS _is_stored").union(source.selectExpr(*rule.on, "false"))
+    counts = F.expr("count_if(_is_stored) AS stored_rows"), F.expr("count_if(NOT _is_stored) AS source_rows")
+    return keys.where(rule.can_match()).groupBy(*rule.on).agg(*counts).where("stored_rows > 0 AND source_rows > 1")

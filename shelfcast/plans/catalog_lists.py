@@ -125,7 +125,7 @@ class ListLoader(ABC):
         """Write the CSV form of the table, given its new ``rows`` and the good ``items`` of the ``due`` keys."""
 
     def _lists(self, judged: DataFrame) -> DataFrame:
-        vanished = vanished_fields(F.col("present_fields"), self.fields)
+        vanished = vanished_fields(self.fields)
         return judged.where("is_complete").select(
             F.col(self.key).alias("source_key"),
             F.col(self.list_id).alias("list_id"),

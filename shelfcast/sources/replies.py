@@ -11,12 +11,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.json_values import is_json_blank, json_as, json_field
+from shelfcast.functions.json_values import is_json_blank, json_as
 from shelfcast.functions.parsing import once
 from shelfcast.schemas import SHOW, Columns
 
 # Values are declared as variants and typed afterwards, so one bad item cannot spoil its whole reply.
-LISTING = "struct<items: variant, next: variant, total: variant>"
+LISTING = {"items": "array<variant>", "next": "variant", "total": "variant"}
 # A reply that repeats a key is still JSON: the last value counts.
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
@@ -59,17 +59,17 @@ def typed_items(replies: DataFrame, columns: Columns, also_as_text: Sequence[str
 
 def present_fields(columns: Columns) -> Column:
     """A bit for each of the ``columns``, the first lowest: whether any of the ``items`` has that key, even if null."""
-
-    def bit(place: int, name: str) -> Column:
-        return F.when(F.exists("items", lambda item: json_field(item, name).isNotNull()), 1 << place).otherwise(0)
-
-    return sum(bit(place, name) for place, name in enumerate(columns))
+    bits = (
+        f"if(exists(items, item -> try_variant_get(item, '$.{name}') IS NOT NULL), {1 << place}, 0)"
+        for place, name in enumerate(columns)
+    )
+    return F.expr(" + ".join(bits))
 
 
-def vanished_fields(present: Column, columns: Columns) -> Column:
-    """The ``columns`` whose bits are not ``present``, joined by commas; null if there are none."""
-    names = (F.when(present.bitwiseAND(1 << place) == 0, name) for place, name in enumerate(columns))
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+def vanished_fields(columns: Columns) -> Column:
+    """The ``columns`` whose bits are missing from ``present_fields``, joined by commas; null if there are none."""
+    names = ", ".join(f"if(present_fields & {1 << place} = 0, '{name}', NULL)" for place, name in enumerate(columns))
+    return F.expr(f"nullif(concat_ws(',', {names}), '')")
 
 
 def listed_show_ids() -> Column:
@@ -103,15 +103,14 @@ def _parse(replies: DataFrame, listing_path: str) -> DataFrame:
     parsed = replies.withColumn("seal", F.xxhash64("body")).select(*kept, "seal", once(wrapped).alias("parsed"))
     reply = F.when(F.try_variant_get("parsed", "$[1]", "bigint") == F.col("seal"), F.col("parsed"))
     status = json_as(F.try_variant_get(reply, "$[0].error.status", "variant"), "bigint")
-    listing = F.try_variant_get(reply, f"$[0]{listing_path}", LISTING)
-    listed = parsed.select(*kept, status.alias("status"), once(listing).alias("listing"))
+    listing = {name: F.try_variant_get(reply, f"$[0]{listing_path}.{name}", to) for name, to in LISTING.items()}
     usable = F.isnotnull("items")
-    return listed.select("*", once(F.col("listing.items").try_cast("array<variant>")).alias("items")).select(
+    return parsed.select("*", once(listing["items"]).alias("items")).select(
         *kept,
         usable.alias("usable"),
         "items",
         F.array_size("items").cast("bigint").alias("item_count"),
-        F.when(usable, json_as(F.col("listing.next"), "string")).alias("link"),
-        F.when(usable, json_as(F.col("listing.total"), "bigint")).alias("total"),
-        "status",
+        F.when(usable, json_as(listing["next"], "string")).alias("link"),
+        F.when(usable, json_as(listing["total"], "bigint")).alias("total"),
+        status.alias("status"),
     )
