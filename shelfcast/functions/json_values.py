@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.parsing import parse_release_date
 
 
-def json_field(value: Column, name: str) -> Column:
-    """A field of a JSON object: SQL null if the key is absent, a variant null if the JSON says null."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
 def is_json_blank(value: Column) -> Column:
     """Whether the value is absent, JSON null or empty text."""
     return F.coalesce(value.try_cast("string"), F.lit("")) == ""
