@@ -42,6 +42,13 @@ class SparseRows:
         """Each row's value, repeated for each of its entries."""
         return np.repeat(row_values, np.diff(self.offsets))
 
+    def holds(self, wanted: np.ndarray) -> np.ndarray:
+        """A table of whether each row has each of the ``wanted`` buckets, which are sorted and distinct."""
+        found = np.isin(self.buckets, wanted)
+        table = np.zeros((len(self), len(wanted)), bool)
+        table[self.per_entry(np.arange(len(self)))[found], np.searchsorted(wanted, self.buckets[found])] = True
+        return table
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Per row, the sum of its amounts times the ``weights`` of their buckets."""
         return reduce_parts(weights.take(self.buckets) * self.amounts, self.offsets)

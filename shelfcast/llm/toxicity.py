@@ -25,9 +25,11 @@ TERM_LENGTHS = (None, 4, 6)
 BUCKETS_PER_LENGTH = 1 << 20
 # A text counts as this many words longer, so that one word of a very short text does not weigh without limit.
 PADDING_WORDS = 50
-# The G statistic at which half of a term's observed log-odds are believed, and the least scale of any term.
-HALF_BELIEF = 20
-LEAST_SCALE = 0.3
+# The G statistic at which half of a term's observed log-odds are believed.
+HALF_BELIEF = 60
+# The least scale of any term, which is too small to learn a wrong label by heart, and that of a term in a telling pair.
+LEAST_SCALE = 0.03
+PAIRED_SCALE = 1.0
 SAMPLE_BOUND = SampleBound(rows=3000, text_bytes=16 * 1024 * 1024)
 
 
@@ -80,13 +82,13 @@ def fit_toxicity(
     bound: SampleBound = SAMPLE_BOUND,
     terms: int = 2048,
     rank: int = 4,
-    penalty: float = 0.01,
+    penalty: float = 0.001,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (a key, and 1 for toxic or 0) marks, up to ``bound`` of each class.
 
-    The machine gets ``rank`` factors for each of the ``terms`` terms that tell most by themselves, and for an
-    eighth as many of the most common ones, which may tell only in pairs. ``draw_sample`` says how odd labels
-    count. Without both classes every text scores the smoothed share of toxic labels, 0.5 if there are no labels.
+    The machine gets ``rank`` factors for each of the ``terms`` terms that tell most by themselves, and for those
+    among the ``terms // 2`` most common ones that tell in pairs. ``draw_sample`` says how odd labels count.
+    Without both classes every text scores the smoothed share of toxic labels, 0.5 if there are no labels.
     """
     sample = draw_sample(docs, labels, _term_counts, SPARSE_FIELDS, bound, key, text)
     batch = pa.record_batch([column.combine_chunks() for column in sample.features.columns], list(SPARSE_FIELDS))
@@ -125,14 +127,31 @@ def _term_counts(texts: Texts) -> dict[str, pa.Array]:
 
 
 def _choose_terms(counts: SparseRows, labels: np.ndarray, terms: int) -> Vocabulary:
-    """Rank the terms by the G statistic of the toxic and other texts that hold them."""
+    """Rank the terms by the G statistic of the toxic and other texts that hold them, and add the telling pairs."""
     buckets, holders = np.unique(counts.buckets, return_counts=True)
     in_toxic = np.searchsorted(buckets, counts.buckets[counts.per_entry(labels == 1)])
     toxic = np.bincount(in_toxic, minlength=len(buckets))
     observed = np.array([holders - toxic, toxic])
     shares = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / (holders * shares))).sum(axis=0)
-    chosen = np.union1d(np.argsort(-evidence, stable=True)[:terms], np.argsort(-holders, stable=True)[: terms // 8])
+    common = np.sort(np.argsort(-holders, stable=True)[: terms // 2])
+    paired = common[_tell_in_pairs(counts.holds(buckets[common]), labels)]
+    chosen = np.union1d(np.argsort(-evidence, stable=True)[:terms], paired)
     lift = np.log(observed[:, chosen] / shares + 2)
     belief = evidence[chosen] / (evidence[chosen] + HALF_BELIEF)
-    return Vocabulary(buckets[chosen], np.maximum(np.abs(lift[1] - lift[0]) * belief, LEAST_SCALE))
+    least = np.where(np.isin(chosen, paired), PAIRED_SCALE, LEAST_SCALE)
+    return Vocabulary(buckets[chosen], np.maximum(np.abs(lift[1] - lift[0]) * belief, least))
+
+
+def _tell_in_pairs(holds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For a table of texts by terms, whether each term has a partner with which it tells more than chance explains.
+
+    This is a score test of the product of two centred terms against the labels. Among ``n`` pairs that tell nothing
+    its statistic seldom exceeds ``2 ln n``.
+    """
+    texts, terms = holds.shape
+    centred = (holds - holds.sum(axis=0) / max(texts, 1)).astype(np.float32)
+    weighted = centred * (labels - labels.sum() / max(texts, 1)).astype(np.float32)[:, None]
+    statistics = (centred.T @ weighted) ** 2 / ((centred**2).T @ weighted**2 + 1)
+    np.fill_diagonal(statistics, 0)
+    return statistics.max(axis=0, initial=0) > 2 * np.log(terms**2 + 1)

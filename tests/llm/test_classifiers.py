@@ -61,6 +61,18 @@ def test_pairs_of_terms_are_learnt_that_no_sum_of_weights_can_tell(spark):
     assert accuracy(paired, truth) >= 0.95 and accuracy(additive, truth) <= 0.8
 
 
+def test_pairs_are_found_among_hundreds_of_more_common_terms_that_tell_nothing(spark):
+    def example(seed):
+        chance = random.Random(seed)
+        insult, target = chance.randrange(2), chance.randrange(2)
+        filler = [f"w{number}" for number in chance.sample(range(200), 150)]
+        return " ".join([*filler, ["vermin", "tame"][insult], ["villagers", "rats"][target]]), int(insult == target)
+
+    model = fit_toxicity(*labelled(spark, *zip(*map(example, range(600)), strict=True)))
+    texts, truth = zip(*map(example, range(5000, 5300)), strict=True)
+    assert accuracy(model.scores(Texts(pa.array(texts))), truth) >= 0.95
+
+
 def test_abuse_is_found_in_any_case_and_inflection_and_at_the_end_of_a_text(spark):
     texts = [sprinkled(seed, *["wretch", "wretches"] * (seed % 5 == 0)) for seed in range(500)]
     model = fit_toxicity(*labelled(spark, texts, [int(seed % 5 == 0) for seed in range(500)]))
@@ -108,6 +120,11 @@ def test_the_machine_adds_up_all_pairs():
     assert found == pytest.approx(sigmoid(0.3 + np.array([0, machine.weights @ x + pairs, 0])))
 
 
+def test_sparse_rows_tell_which_wanted_buckets_they_hold():
+    rows = SparseRows(np.array([0, 2, 2, 4]), np.array([3, 9, 1, 7]), np.ones(4))
+    assert rows.holds(np.array([3, 5, 7])).astype(int).tolist() == [[1, 0, 0], [0, 0, 0], [0, 0, 1]]
+
+
 def test_calibration_undoes_overconfidence():
     chance = np.random.default_rng(2)
     truth = chance.normal(size=20_000)
