@@ -1,12 +1,11 @@
-"""Sizes of unions of sets, where one large set may belong to very many owners."""
+"""Sizes of unions of sets, where any number of large sets may belong to very many owners."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.aggregates import heaviest
-from shelfcast.operators.keyed import lookup_join
+from shelfcast.operators.keyed import SizedLookup
 from shelfcast.session import checkpoint
 
 
@@ -14,17 +13,32 @@ def union_sizes(members: DataFrame, owners: DataFrame, per: Sequence[str]) -> Da
     """For each ``owner`` and group of the columns ``per``, the exact ``size`` of the union of its sets.
 
     ``members`` has ``set_name``, ``member`` and the ``per`` columns; ``owners`` has distinct pairs of
-    ``set_name`` and ``owner``. Joining the two would pair every member of a set with every owner. So
-    an owner's largest set enters by its size alone, and only its other sets are searched for more members.
+    ``set_name``, which is never null, and ``owner``. Joining the two would pair every member of a set with every
+    owner. So owners meet only the counted ``set_parts``, and add up those that lie in none of their larger sets.
+    """
+    owned = SizedLookup(owners.withColumn("is_owned", F.lit(True)))
+    parts = owned.join_onto(set_parts(members, per), ["set_name"])
+    rivals = parts.selectExpr(
+        "owner", *per, "struct(set_name, larger_sets, size) AS part", "explode_outer(larger_sets) AS set_name"
+    )
+    return (
+        owned.join_onto(rivals, ["set_name", "owner"], "left")
+        .groupBy("owner", *per, "part")
+        .agg(F.count("is_owned").alias("larger_owned"))
+        .where("larger_owned = 0")
+        .groupBy("owner", *per)
+        .agg(F.sum("part.size").alias("size"))
+    )
+
+
+def set_parts(members: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Cut each set into parts whose members lie in the same ``larger_sets``, and give each part's ``size``.
+
+    The larger a set, the fewer its parts in a group: the largest has one, the next at most two, the third four.
     """
     members = checkpoint(members.select("set_name", *per, "member").distinct())
-    sizes = members.groupBy("set_name", *per).agg(F.count("*").alias("size"))
-    owned = lookup_join(owners, members.groupBy("set_name").count(), ["set_name"])
-    largest = checkpoint(owned.groupBy("owner").agg(heaviest("set_name", "count").alias("largest")))
-
-    other_sets = lookup_join(owners, largest, ["owner"]).where("set_name <> largest")
-    in_other_sets = lookup_join(members, other_sets, ["set_name"])
-    candidates = in_other_sets.selectExpr("owner", "largest AS set_name", *per, "member").distinct()
-    further = lookup_join(candidates, members, members.columns, "left_anti").withColumn("size", F.lit(1))
-    of_largest = lookup_join(largest.withColumnRenamed("largest", "set_name"), sizes, ["set_name"])
-    return of_largest.unionByName(further.drop("member")).groupBy("owner", *per).agg(F.sum("size").alias("size"))
+    sized = SizedLookup(members.groupBy("set_name").count()).join_onto(members, ["set_name"])
+    by_size = Window.partitionBy(*per, "member").orderBy(F.desc("count"), "set_name")
+    larger_sets = F.collect_list("set_name").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    parts = sized.withColumn("larger_sets", larger_sets).groupBy("set_name", *per, "larger_sets")
+    return parts.agg(F.count("*").alias("size"))

@@ -13,7 +13,7 @@ from shelfcast.operators.chains import walk_chains
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.ordered import running_sums, with_previous
 from shelfcast.operators.substrings import contained_labels
-from shelfcast.operators.unions import union_sizes
+from shelfcast.operators.unions import set_parts, union_sizes
 from shelfcast.session import small_frame
 from tests.support.tables import assert_rows
 
@@ -105,6 +105,15 @@ def test_union_sizes_count_a_member_of_several_sets_once(spark, rng):
     assert_rows(sizes, [(*key, len(union)) for key, union in unions.items()])
 
 
+def test_owners_of_several_large_sets_meet_a_few_parts_and_not_the_members(spark):
+    """Pairing these owners with the members of any one of their sets would make 400 million rows or more."""
+    multiples = spark.range(120_000).selectExpr("id AS member", "explode(array(2, 3, 5)) AS set_name")
+    members = multiples.where("member % set_name = 0")
+    owners = spark.range(20_000).selectExpr("explode(array(2, 3, 5)) AS set_name", "id AS owner")
+    assert set_parts(members, per=[]).count() == 1 + 2 + 4
+    assert_rows(union_sizes(members, owners, per=[]).groupBy("size").count(), [(88_000, 20_000)])
+
+
 def test_a_long_array_is_exploded_by_many_tasks(spark):
     arrays = {1: list(range(100, 0, -1)), 2: [7] * 4, 3: []}
     rows = small_frame(spark, {"id": "bigint", "numbers": "array<bigint>"}, arrays.items())
