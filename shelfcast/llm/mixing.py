@@ -5,7 +5,7 @@ apportionment gives each source a whole number of blocks in every shard. The see
 block, and the shards take their quotas from there on, round the ring again if the source is to be repeated. So all
 documents of a source are used equally often, give or take one, and only those at the end of a quota are cut.
 
-Only keys and sizes are shuffled, in ranges of equal size, so that a hot source is spread over many tasks.
+Only keys and sizes are shuffled, in ranges of equal size, so that a hot source or row is spread over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +19,13 @@ from shelfcast.llm.apportionment import cumulative_quotas, with_targets
 from shelfcast.llm.columns import named, word_count
 from shelfcast.operators.keyed import SizedLookup, lookup_join
 from shelfcast.operators.ordered import running_sums
-from shelfcast.session import measured_checkpoint, small_frame, unique_name
+from shelfcast.session import checkpoint, measured_checkpoint, small_frame, unique_name
+
+# A document is taken once for each lap that ends within its source's blocks, less one if they start after its middle,
+# and once more if their last, partial lap passes its middle.
+WHOLE_LAPS = "element_at(cuts, -1) DIV source_size"
+BEFORE_START = "(ring_start + size DIV 2 < cuts[0])"
+BEFORE_END = "(ring_start + size DIV 2 < element_at(cuts, -1) % source_size)"
 
 
 @dataclass(frozen=True)
@@ -67,15 +73,15 @@ class Mix:
         self.docs, self.settings, self._key = docs, settings, key
         self._source = named(source).cast("string")
         self._draw = F.xxhash64(F.lit(settings.seed).cast("bigint"), named(key), named(text))
-        size = word_count(named(text)) if size is None else F.greatest(size, F.lit(0)).cast("bigint")
+        self._size = word_count(named(text)) if size is None else F.greatest(size, F.lit(0)).cast("bigint")
+        sizes = docs.select(named(key), self._source, self._draw, self._size, F.monotonically_increasing_id())
         sizes, measured = measured_checkpoint(
-            docs.select(named(key), self._source, self._draw, size).toDF("key", "source", "draw", "size"),
-            tokens="coalesce(sum(size), 0)",
+            sizes.toDF("key", "source", "draw", "size", "serial"), tokens="coalesce(sum(size), 0)"
         )
         sources = _with_weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), settings.weights)
         sources = sources.withColumn("capacity", F.col("source_size") * float(settings.max_repeats))
         self._sources = SizedLookup(_with_quotas(with_targets(sources, settings.scale * measured["tokens"]), settings))
-        ring = running_sums(sizes, ["source"], ["draw", "key", "size"], {"ring_end": F.col("size")})
+        ring = running_sums(sizes, ["source"], ["draw", "key", "size", "serial"], {"ring_end": F.col("size")})
         self._placed = self._sources.join_onto(ring.selectExpr("*", "ring_end - size AS ring_start"), ["source"])
 
     def quotas(self) -> DataFrame:
@@ -106,20 +112,48 @@ class Mix:
         """The mix in whole, unchanged rows: each as often as ``plan`` takes its middle, even if it has no tokens.
 
         The ends of a source's blocks become two thresholds on the seeded order, so that the texts need no shuffle.
-        Rows equal in key and text have one place in that order, and are all taken as often as the first of them.
+        Only rows that are equal in key and text and lie on both sides of a threshold are shuffled, to be counted off.
+        If such rows differ in other columns, it is left open which of them are taken once more than the rest.
         """
-        source, draw, laps, skipped, reached, copy = map(unique_name, ("source", "draw", "laps", "from", "to", "copy"))
-        middle, start, end = "ring_start + size DIV 2", "cuts[0]", "element_at(cuts, -1)"
-        limits = self._placed.where(f"{start} < {end}").groupBy(F.col("source").alias(source))
-        limits = limits.agg(
-            F.expr(f"max({end} DIV source_size) AS {laps}"),
-            F.expr(f"max(draw) FILTER (WHERE {middle} < {start}) AS {skipped}"),
-            F.expr(f"max(draw) FILTER (WHERE {middle} < {end} % source_size) AS {reached}"),
+        source, draw, laps, skipped, reached, divided, copies = map(
+            unique_name, ("source", "draw", "laps", "from", "to", "divided", "copies")
+        )
+        used = self._placed.where("cuts[0] < element_at(cuts, -1)")
+        limits = used.groupBy(F.col("source").alias(source)).agg(
+            F.expr(f"max({WHOLE_LAPS}) AS {laps}"),
+            F.expr(f"{_last_draw(BEFORE_START)} AS {skipped}"),
+            F.expr(f"{_last_draw(BEFORE_END)} AS {reached}"),
+            F.expr(f"array_compact(array({_divided_draw(BEFORE_START)}, {_divided_draw(BEFORE_END)})) AS {divided}"),
         )
-        copies = f"{laps} + if({draw} <= {reached}, 1, 0) - if({draw} <= {skipped}, 1, 0)"
-        drawn = SizedLookup(limits).join_onto(self.docs.withColumns({source: self._source, draw: self._draw}), [source])
-        repeated = drawn.withColumn(copy, F.expr(f"explode(array_repeat(0, CAST({copies} AS int)))"))
-        return repeated.drop(source, draw, laps, skipped, reached, copy)
+        limits = SizedLookup(limits, divided_sources=f"count_if(size({divided}) > 0)")
+        drawn = limits.join_onto(self.docs.withColumns({source: self._source, draw: self._draw}), [source])
+        by_thresholds = F.expr(f"{laps} + if({draw} <= {reached}, 1, 0) - if({draw} <= {skipped}, 1, 0)")
+        columns, is_divided = list(map(named, self.docs.columns)), F.array_contains(divided, F.col(draw))
+        counted = drawn.where(~is_divided).select(*columns, by_thresholds.alias(copies))
+        if limits.metrics["divided_sources"]:
+            places = limits.join_onto(used.withColumnsRenamed({"source": source, "draw": draw}), [source])
+            counted_off = self._count_off(drawn.where(is_divided), places.where(is_divided), [source, draw], copies)
+            counted = counted.union(counted_off.select(*columns, copies))
+        each_copy = F.expr(f"explode(array_repeat(0, CAST({copies} AS int)))")
+        return counted.withColumn(copies, each_copy).drop(copies)
+
+    def _count_off(self, rows: DataFrame, places: DataFrame, group: Sequence[str], copies: str) -> DataFrame:
+        """Give the n-th of the equal ``rows`` of each ``group`` the ``copies`` due to the n-th of its ``places``."""
+        size, serial, rank = map(unique_name, ("size", "serial", "rank"))
+        rows = checkpoint(rows.withColumns({size: self._size, serial: F.monotonically_increasing_id()}))
+        due = running_sums(places, group, ["size", "serial"], {rank: F.lit(1)}).selectExpr(
+            *group, rank, f"{WHOLE_LAPS} + if({BEFORE_END}, 1, 0) - if({BEFORE_START}, 1, 0) AS {copies}"
+        )
+        return lookup_join(running_sums(rows, group, [size, serial], {rank: F.lit(1)}), due, [*group, rank])
+
+
+def _last_draw(before: str) -> str:
+    return f"max(draw) FILTER (WHERE {before})"
+
+
+def _divided_draw(before: str) -> str:
+    """SQL for the draw that has rows both ``before`` a threshold and after it; null if there is none."""
+    return f"if({_last_draw(before)} = min(draw) FILTER (WHERE NOT {before}), {_last_draw(before)}, NULL)"
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

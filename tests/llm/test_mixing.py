@@ -99,6 +99,15 @@ def test_named_weights_with_null_and_repeated_rows(spark):
     assert taken == {"x": 30, None: 10, "other": 0, "z": 0}
 
 
+@pytest.mark.parametrize("scale, copies", [(0.5, 150), (1.5, 450)])
+def test_sources_of_one_repeated_row_meet_their_targets_in_whole_documents(spark, scale, copies):
+    repeated = [(1, "a b", "x"), (None, "c d", None)]
+    docs = frame(spark, SOURCED, repeated * 300).repartition(5).withColumn("serial", F.create_map(F.lit(1), F.lit(2)))
+    mixed = Mix(docs, MixSettings((1,), scale=scale, max_repeats=2)).documents()
+    assert mixed.columns == docs.columns
+    assert Counter(row[:3] for row in mixed.collect()) == dict.fromkeys(repeated, copies)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_without_words_nothing_is_taken(spark, rows):
     mix = Mix(frame(spark, SOURCED, rows), MIX)

@@ -80,8 +80,8 @@ def test_a_second_run_goes_on_after_the_finished_stages(spark, folders, after, m
         ("quality_rules", {3: 2}),
         ("near_dedup", {1: 1, 3: 1}),
         ("decontamination", {1: 1, 2: 1, None: 1, 3: 2}),
-        # Equal rows are taken as often as the first of them, whose middle the seeded blocks pass once.
-        ("mixing", {3: 2}),
+        # The mix holds 150% of all words, and all words are in the two equal rows.
+        ("mixing", {3: 3}),
         ("sharding", {1: 1, 2: 1, None: 1, 3: 2}),
     ],
 )
