@@ -34,10 +34,19 @@ class FactorizationMachine:
 
 
 def fit_factorization(
-    rows: SparseRows, labels: np.ndarray, weights: np.ndarray, width: int, rank: int, penalty: float, steps: int = 80
+    rows: SparseRows,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    width: int,
+    rank: int,
+    penalty: float,
+    factor_penalty: float,
+    steps: int = 80,
 ) -> FactorizationMachine:
-    """Fit ``rank`` factors for ``width`` inputs under an L2 ``penalty``, from a fixed random start.
+    """Fit ``width`` weights under an L2 ``penalty``, and ``rank`` factors beside each under ``factor_penalty``.
 
+    The weights are fitted alone first, and the factors then join them from a fixed random start. Otherwise pairs take
+    over what single inputs explain, and an input that always means label 1 can be left with a negative weight.
     Without both classes, every row gets the smoothed share of label 1.
     """
 
@@ -50,14 +59,16 @@ def fit_factorization(
         loss, slopes = logistic_loss(model.margins(rows, sums), labels, weights)
         own = squares.transposed_dot(slopes, width)
         by_factor = (rows.transposed_dot(slopes * sums[k], width) - own * model.factors[k] for k in range(rank))
-        gradient = np.concatenate([rows.transposed_dot(slopes, width), *by_factor]) + penalty * point[1:]
-        return loss + penalty * (point[1:] @ point[1:]) / 2, np.append(slopes.sum(), gradient)
+        gradient = np.concatenate([rows.transposed_dot(slopes, width), *by_factor]) + penalties * point[1:]
+        return loss + penalties @ point[1:] ** 2 / 2, np.append(slopes.sum(), gradient)
 
     start = np.append(prior_margin(labels, weights), np.zeros((rank + 1) * width))
     if len(set(labels)) < 2:
         return machine(start)
-    squares = _squared(rows)
-    start[width + 1 :] = np.random.default_rng(0).normal(0, 0.1, rank * width)
+    squares, penalties = _squared(rows), np.repeat([penalty, factor_penalty], [width, rank * width])
+    if rank:
+        additive = fit_factorization(rows, labels, weights, width, 0, penalty, factor_penalty, steps)
+        start = np.hstack([additive.intercept, additive.weights, np.random.default_rng(0).normal(0, 0.1, rank * width)])
     return machine(minimise(objective, start, steps))
 
 

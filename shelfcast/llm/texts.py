@@ -14,9 +14,9 @@ HASH_SEED = 42
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
-def digests(values: Iterable[bytes | str]) -> np.ndarray:
+def digests(values: Iterable[bytes | str], seed: int = HASH_SEED) -> np.ndarray:
     """The unsigned XXH64 of each value."""
-    return np.fromiter(map(xxh64_intdigest, values, repeat(HASH_SEED)), np.uint64)
+    return np.fromiter(map(xxh64_intdigest, values, repeat(seed)), np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

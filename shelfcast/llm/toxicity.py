@@ -6,7 +6,6 @@ mention of a group, each of which is harmless alone. Scoring is one pass without
 
 import string
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,10 @@ from shelfcast.llm.learning.sparse import SPARSE_FIELDS, SparseRows
 from shelfcast.llm.texts import WHITE_SPACE, Runs, Texts, digests, offsets_of, reduce_parts
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-# A word gives three terms: itself, and two stems that it shares with its inflected forms.
-TERM_LENGTHS = (None, 4, 6)
-BUCKETS_PER_LENGTH = 1 << 20
+# A word's terms are itself and its first characters, one count of which is the stem that its inflected forms share.
+TERM_LENGTHS = (None, 3, 4, 5, 6, 7)
+# A telling term that shares its bucket with a common one goes unseen, so buckets far outnumber the terms of a language.
+BUCKET_BITS = 31
 # A text counts as this many words longer, so that one word of a very short text does not weigh without limit.
 PADDING_WORDS = 50
 # The G statistic at which half of a term's observed log-odds are believed.
@@ -40,19 +40,13 @@ class Vocabulary:
     buckets: np.ndarray
     scales: np.ndarray
 
-    def __getstate__(self) -> dict:
-        return {"buckets": self.buckets, "scales": self.scales}
-
-    @cached_property
-    def positions(self) -> np.ndarray:
-        """For every bucket its position in ``buckets``, or -1. Each task builds this for itself."""
-        positions = np.full(len(TERM_LENGTHS) * BUCKETS_PER_LENGTH, -1, np.int32)
-        positions[self.buckets] = np.arange(len(self.buckets))
-        return positions
+    def positions(self, buckets: np.ndarray) -> np.ndarray:
+        """Where each of ``buckets`` stands in the vocabulary, or -1."""
+        return pc.index_in(buckets, pa.array(self.buckets)).fill_null(-1).to_numpy()
 
     def inputs(self, counts: SparseRows, word_counts: np.ndarray) -> SparseRows:
         """The scaled square root of each known term's share of its text."""
-        positions = self.positions[counts.buckets]
+        positions = self.positions(counts.buckets)
         known = positions >= 0
         kept = SparseRows(offsets_of(known)[counts.offsets], positions[known].astype(np.intp), counts.amounts[known])
         shares = kept.amounts / kept.per_entry(word_counts + PADDING_WORDS)
@@ -68,9 +62,8 @@ class ToxicityModel:
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic."""
-        words, rows, buckets = _terms(texts)
-        known = self.vocabulary.positions[buckets] >= 0
-        counts = SparseRows.summed(rows[known], buckets[known], np.ones(known.sum()), len(texts))
+        words, buckets = _terms(texts)
+        counts = _counted(words, buckets, self.vocabulary.positions(buckets.ravel()).reshape(buckets.shape) >= 0)
         return self.machine.probabilities(self.vocabulary.inputs(counts, words.counts))
 
 
@@ -83,6 +76,7 @@ def fit_toxicity(
     terms: int = 2048,
     rank: int = 4,
     penalty: float = 0.001,
+    factor_penalty: float = 0.02,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (a key, and 1 for toxic or 0) marks, up to ``bound`` of each class.
 
@@ -95,7 +89,8 @@ def fit_toxicity(
     counts = SparseRows.from_arrow(batch)
     vocabulary = _choose_terms(counts, sample.labels, terms)
     inputs = vocabulary.inputs(counts, reduce_parts(counts.amounts, counts.offsets) / len(TERM_LENGTHS))
-    machine = fit_factorization(inputs, sample.labels, sample.weights, len(vocabulary.buckets), rank, penalty)
+    width = len(vocabulary.buckets)
+    machine = fit_factorization(inputs, sample.labels, sample.weights, width, rank, penalty, factor_penalty)
     return ToxicityModel(vocabulary, machine)
 
 
@@ -108,34 +103,44 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     return with_text_fields(docs, lambda texts: {score: model.scores(texts)}, {score: "double"}, named(text))
 
 
-def _terms(texts: Texts) -> tuple[Runs, np.ndarray, np.ndarray]:
-    """The words, and the text and bucket of each of their terms. Only distinct words are hashed."""
+def _terms(texts: Texts) -> tuple[Runs, np.ndarray]:
+    """The words, and a table of buckets by distinct word and term length. Each length has a hash of its own."""
     words = Runs(texts, ~texts.among(SEPARATORS))
     lower = pc.utf8_lower(words.distinct)
     buckets = []
-    for index, length in enumerate(TERM_LENGTHS):
+    for seed, length in enumerate(TERM_LENGTHS):
         terms = pc.utf8_slice_codeunits(lower, 0, length).dictionary_encode()
-        hashes = digests(terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-        own = (hashes % BUCKETS_PER_LENGTH).astype(np.int32) + index * BUCKETS_PER_LENGTH
-        buckets.append(own[terms.indices.to_numpy()][words.codes])
-    return words, np.tile(words.rows, len(TERM_LENGTHS)), np.concatenate(buckets)
+        hashes = digests(terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), seed)
+        buckets.append((hashes >> (64 - BUCKET_BITS)).astype(np.int32)[terms.indices.to_numpy()])
+    return words, np.column_stack(buckets)
+
+
+def _counted(words: Runs, buckets: np.ndarray, wanted: np.ndarray) -> SparseRows:
+    """How often each text holds each of the ``buckets`` that are ``wanted``."""
+    word, length = np.nonzero(wanted[words.codes])
+    held = buckets[words.codes[word], length]
+    return SparseRows.summed(words.rows[word], held, np.ones(len(held)), len(words.counts))
 
 
 def _term_counts(texts: Texts) -> dict[str, pa.Array]:
-    _, rows, buckets = _terms(texts)
-    return SparseRows.summed(rows, buckets, np.ones(len(buckets)), len(texts)).to_arrow()
+    words, buckets = _terms(texts)
+    return _counted(words, buckets, np.ones(buckets.shape, bool)).to_arrow()
 
 
 def _choose_terms(counts: SparseRows, labels: np.ndarray, terms: int) -> Vocabulary:
     """Rank the terms by the G statistic of the toxic and other texts that hold them, and add the telling pairs."""
     buckets, holders = np.unique(counts.buckets, return_counts=True)
-    in_toxic = np.searchsorted(buckets, counts.buckets[counts.per_entry(labels == 1)])
-    toxic = np.bincount(in_toxic, minlength=len(buckets))
+    places = pc.index_in(counts.buckets, pa.array(buckets)).to_numpy()
+    toxic = np.bincount(places[counts.per_entry(labels == 1)], minlength=len(buckets))
     observed = np.array([holders - toxic, toxic])
     shares = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / (holders * shares))).sum(axis=0)
-    common = np.sort(np.argsort(-holders, stable=True)[: terms // 2])
-    paired = common[_tell_in_pairs(counts.holds(buckets[common]), labels)]
+    # Terms that the same texts hold, such as a word and its stems, share a signature and one place in the pair test.
+    signatures = np.bincount(places, counts.per_entry(np.random.default_rng(0).random(len(counts))))
+    distinct = np.unique(signatures, return_index=True)[1]
+    common = np.sort(distinct[np.argsort(-holders[distinct], stable=True)[: terms // 2]])
+    telling = common[_tell_in_pairs(counts.holds(buckets[common]), labels)]
+    paired = np.union1d(telling, np.flatnonzero(np.isin(signatures, signatures[telling]))[:terms])
     chosen = np.union1d(np.argsort(-evidence, stable=True)[:terms], paired)
     lift = np.log(observed[:, chosen] / shares + 2)
     belief = evidence[chosen] / (evidence[chosen] + HALF_BELIEF)

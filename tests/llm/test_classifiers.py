@@ -81,6 +81,13 @@ def test_abuse_is_found_in_any_case_and_inflection_and_at_the_end_of_a_text(spar
     assert (model.scores(Texts(pa.array(unseen))) >= 0.5).tolist() == [True, True, False, False, False]
 
 
+def test_an_insult_that_was_only_seen_beside_others_is_found_alone(spark):
+    insults = ["wretch", "knave", "dullard", "scoundrel", "lout", "nitwit", "rogue", "buffoon"]
+    texts = [sprinkled(seed, *random.Random(seed).sample(insults, 3 * (seed % 5 == 0))) for seed in range(600)]
+    model = fit_toxicity(*labelled(spark, texts, [int(seed % 5 == 0) for seed in range(600)]))
+    assert model.scores(Texts(pa.array([sprinkled(900, *[insult] * 6) for insult in insults]))).min() >= 0.5
+
+
 @pytest.mark.parametrize("column", SCORERS)
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([1, 1, 1, None], 0.875)])
 def test_without_both_classes_every_text_scores_the_smoothed_share(spark, column, labels, expected):
