@@ -1,9 +1,11 @@
 """Rows of hashed features in compressed sparse form."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfcast.llm.texts import offsets_of, reduce_parts
 
@@ -25,6 +27,12 @@ class SparseRows:
         offsets = np.searchsorted(keys >> 32, np.arange(row_count + 1))
         return cls(offsets, keys.astype(np.int32), np.bincount(places, amounts).astype(np.float32))
 
+    @classmethod
+    def stacked(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        """The rows of one or more ``parts``, in their order."""
+        offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
+        return cls(offsets, *(np.concatenate([getattr(part, name) for part in parts]) for name in SPARSE_FIELDS))
+
     @classmethod
     def from_arrow(cls, batch: pa.RecordBatch) -> "SparseRows":
         """A view of the ``SPARSE_FIELDS`` of ``batch``."""
@@ -43,10 +51,11 @@ class SparseRows:
         return np.repeat(row_values, np.diff(self.offsets))
 
     def holds(self, wanted: np.ndarray) -> np.ndarray:
-        """A table of whether each row has each of the ``wanted`` buckets, which are sorted and distinct."""
-        found = np.isin(self.buckets, wanted)
+        """A table of whether each row has each of the ``wanted`` buckets, which are distinct."""
+        places = pc.index_in(self.buckets, pa.array(wanted)).fill_null(-1).to_numpy()
+        found = places >= 0
         table = np.zeros((len(self), len(wanted)), bool)
-        table[self.per_entry(np.arange(len(self)))[found], np.searchsorted(wanted, self.buckets[found])] = True
+        table[self.per_entry(np.arange(len(self)))[found], places[found]] = True
         return table
 
     def dot(self, weights: np.ndarray) -> np.ndarray:

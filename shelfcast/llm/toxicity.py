@@ -5,6 +5,7 @@ mention of a group, each of which is harmless alone. Scoring is one pass without
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,10 @@ from shelfcast.llm.texts import WHITE_SPACE, Runs, Texts, digests, offsets_of, r
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # A word's terms are itself and its first characters, one count of which is the stem that its inflected forms share.
-TERM_LENGTHS = (None, 3, 4, 5, 6, 7)
+STEM_LENGTHS = np.arange(3, 8)
+TERMS_PER_WORD = 1 + len(STEM_LENGTHS)
+# A stem's hash is the sum of its characters times these, so one running sum hashes all stems of a word.
+MULTIPLIERS = digests(b"character %d" % place for place in range(STEM_LENGTHS[-1])) | 1
 # A telling term that shares its bucket with a common one goes unseen, so buckets far outnumber the terms of a language.
 BUCKET_BITS = 31
 # A text counts as this many words longer, so that one word of a very short text does not weigh without limit.
@@ -31,6 +35,8 @@ HALF_BELIEF = 60
 LEAST_SCALE = 0.03
 PAIRED_SCALE = 1.0
 SAMPLE_BOUND = SampleBound(rows=3000, text_bytes=16 * 1024 * 1024)
+# The sample's terms are tallied this many texts at a time, which keeps the working arrays small.
+TALLY_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -85,10 +91,12 @@ def fit_toxicity(
     Without both classes every text scores the smoothed share of toxic labels, 0.5 if there are no labels.
     """
     sample = draw_sample(docs, labels, _term_counts, SPARSE_FIELDS, bound, key, text)
-    batch = pa.record_batch([column.combine_chunks() for column in sample.features.columns], list(SPARSE_FIELDS))
-    counts = SparseRows.from_arrow(batch)
-    vocabulary = _choose_terms(counts, sample.labels, terms)
-    inputs = vocabulary.inputs(counts, reduce_parts(counts.amounts, counts.offsets) / len(TERM_LENGTHS))
+    batches = sample.features.to_batches(TALLY_ROWS) or [pa.RecordBatch.from_pylist([], sample.features.schema)]
+    parts = list(map(SparseRows.from_arrow, batches))
+    vocabulary = _choose_terms(parts, sample.labels, terms)
+    inputs = SparseRows.stacked(
+        [vocabulary.inputs(part, reduce_parts(part.amounts, part.offsets) / TERMS_PER_WORD) for part in parts]
+    )
     width = len(vocabulary.buckets)
     machine = fit_factorization(inputs, sample.labels, sample.weights, width, rank, penalty, factor_penalty)
     return ToxicityModel(vocabulary, machine)
@@ -104,15 +112,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
 
 def _terms(texts: Texts) -> tuple[Runs, np.ndarray]:
-    """The words, and a table of buckets by distinct word and term length. Each length has a hash of its own."""
+    """The words, and for each distinct one a row with the buckets of its terms."""
     words = Runs(texts, ~texts.among(SEPARATORS))
-    lower = pc.utf8_lower(words.distinct)
-    buckets = []
-    for seed, length in enumerate(TERM_LENGTHS):
-        terms = pc.utf8_slice_codeunits(lower, 0, length).dictionary_encode()
-        hashes = digests(terms.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), seed)
-        buckets.append((hashes >> (64 - BUCKET_BITS)).astype(np.int32)[terms.indices.to_numpy()])
-    return words, np.column_stack(buckets)
+    lower, longest = pc.utf8_lower(words.distinct), len(MULTIPLIERS)
+    whole = digests(lower.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    beginnings = Texts(pc.utf8_rpad(pc.utf8_slice_codeunits(lower, 0, longest), longest))
+    characters = np.frombuffer(beginnings.data.decode().encode("utf-32-le"), "<u4").reshape(-1, longest)
+    stems = np.cumsum(characters * MULTIPLIERS, axis=1)[:, STEM_LENGTHS - 1]
+    return words, (np.column_stack([whole, stems]) >> (64 - BUCKET_BITS)).astype(np.int32)
 
 
 def _counted(words: Runs, buckets: np.ndarray, wanted: np.ndarray) -> SparseRows:
@@ -127,19 +134,29 @@ def _term_counts(texts: Texts) -> dict[str, pa.Array]:
     return _counted(words, buckets, np.ones(buckets.shape, bool)).to_arrow()
 
 
-def _choose_terms(counts: SparseRows, labels: np.ndarray, terms: int) -> Vocabulary:
+def _tally(parts: Sequence[SparseRows], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted buckets, how many texts and how many toxic ones hold each, and a signature of which texts do."""
+    buckets = np.sort(pc.unique(pa.chunked_array([part.buckets for part in parts])).to_numpy())
+    by_text = np.array([np.ones(len(labels)), labels, np.random.default_rng(0).integers(1 << 36, size=len(labels))])
+    sums = np.zeros((len(by_text), len(buckets)))
+    for part, first in zip(parts, offsets_of(list(map(len, parts))), strict=False):
+        own = pa.array(part.buckets).dictionary_encode()
+        places = np.searchsorted(buckets, own.dictionary.to_numpy())
+        for total, values in zip(sums, by_text[:, first : first + len(part)], strict=True):
+            total[places] += np.bincount(own.indices.to_numpy(), part.per_entry(values))
+    return buckets, *sums
+
+
+def _choose_terms(parts: Sequence[SparseRows], labels: np.ndarray, terms: int) -> Vocabulary:
     """Rank the terms by the G statistic of the toxic and other texts that hold them, and add the telling pairs."""
-    buckets, holders = np.unique(counts.buckets, return_counts=True)
-    places = pc.index_in(counts.buckets, pa.array(buckets)).to_numpy()
-    toxic = np.bincount(places[counts.per_entry(labels == 1)], minlength=len(buckets))
+    buckets, holders, toxic, signatures = _tally(parts, labels)
     observed = np.array([holders - toxic, toxic])
     shares = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / (holders * shares))).sum(axis=0)
     # Terms that the same texts hold, such as a word and its stems, share a signature and one place in the pair test.
-    signatures = np.bincount(places, counts.per_entry(np.random.default_rng(0).random(len(counts))))
     distinct = np.unique(signatures, return_index=True)[1]
     common = np.sort(distinct[np.argsort(-holders[distinct], stable=True)[: terms // 2]])
-    telling = common[_tell_in_pairs(counts.holds(buckets[common]), labels)]
+    telling = common[_tell_in_pairs(np.vstack([part.holds(buckets[common]) for part in parts]), labels)]
     paired = np.union1d(telling, np.flatnonzero(np.isin(signatures, signatures[telling]))[:terms])
     chosen = np.union1d(np.argsort(-evidence, stable=True)[:terms], paired)
     lift = np.log(observed[:, chosen] / shares + 2)
