@@ -24,8 +24,13 @@ def logistic_loss(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return weights @ (np.logaddexp(0.0, margins) - labels * margins), weights * (sigmoid(margins) - labels)
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
-    """Descend from ``point`` for up to ``steps`` steps; ``objective`` gives a loss and its gradient."""
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int, convex: bool = True
+) -> np.ndarray:
+    """Descend from ``point`` for up to ``steps`` steps; ``objective`` gives a loss and its gradient.
+
+    A step that gains almost nothing ends the descent only if the loss is ``convex``; else it may be leaving a saddle.
+    """
     loss, gradient = objective(point)
     history = deque(maxlen=REMEMBERED_STEPS)
     for _ in range(steps):
@@ -39,7 +44,7 @@ def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
             history.append((step, change))
         settled = loss - new_loss <= TOLERANCE * loss and len(history) != 1
         point, loss, gradient = point + step, new_loss, new_gradient
-        if settled:
+        if settled and convex:
             break
     return point
 

@@ -25,7 +25,7 @@ class FactorizationMachine:
 
     def factor_sums(self, rows: SparseRows) -> np.ndarray:
         """For each factor and row, ``sum(v[i] x[i])``."""
-        return np.array([rows.dot(factor) for factor in self.factors]).reshape(-1, len(rows))
+        return np.array([rows.dot(factor) for factor in self.factors]).reshape(len(self.factors), len(rows))
 
     def margins(self, rows: SparseRows, factor_sums: np.ndarray) -> np.ndarray:
         """The log-odds. The sum over all pairs is half of the squared sum less the sum of squares."""
@@ -37,18 +37,17 @@ def fit_factorization(
     rows: SparseRows,
     labels: np.ndarray,
     weights: np.ndarray,
-    width: int,
     rank: int,
     penalty: float,
-    factor_penalty: float,
+    factor_penalties: np.ndarray,
     steps: int = 80,
 ) -> FactorizationMachine:
-    """Fit ``width`` weights under an L2 ``penalty``, and ``rank`` factors beside each under ``factor_penalty``.
+    """Fit each input's weight under an L2 ``penalty``, and its ``rank`` factors under its own of ``factor_penalties``.
 
-    The weights are fitted alone first, and the factors then join them from a fixed random start. Otherwise pairs take
-    over what single inputs explain, and an input that always means label 1 can be left with a negative weight.
+    The weights are fitted alone first, and the factors then join them from a fixed random start.
     Without both classes, every row gets the smoothed share of label 1.
     """
+    width = len(factor_penalties)
 
     def machine(point: np.ndarray) -> FactorizationMachine:
         return FactorizationMachine(point[0], point[1 : width + 1], point[width + 1 :].reshape(rank, width))
@@ -65,11 +64,11 @@ def fit_factorization(
     start = np.append(prior_margin(labels, weights), np.zeros((rank + 1) * width))
     if len(set(labels)) < 2:
         return machine(start)
-    squares, penalties = _squared(rows), np.repeat([penalty, factor_penalty], [width, rank * width])
+    squares, penalties = _squared(rows), np.append(np.full(width, penalty), np.tile(factor_penalties, rank))
     if rank:
-        additive = fit_factorization(rows, labels, weights, width, 0, penalty, factor_penalty, steps)
+        additive = fit_factorization(rows, labels, weights, 0, penalty, factor_penalties, steps)
         start = np.hstack([additive.intercept, additive.weights, np.random.default_rng(0).normal(0, 0.1, rank * width)])
-    return machine(minimise(objective, start, steps))
+    return machine(minimise(objective, start, steps, convex=not rank))
 
 
 def _squared(rows: SparseRows) -> SparseRows:

@@ -20,8 +20,8 @@ from shelfcast.llm.learning.sparse import SPARSE_FIELDS, SparseRows
 from shelfcast.llm.texts import WHITE_SPACE, Runs, Texts, digests, offsets_of, reduce_parts
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-# A word's terms are itself and its first characters, one count of which is the stem that its inflected forms share.
-STEM_LENGTHS = np.arange(3, 8)
+# A word gives three terms: itself, and two stems that it shares with its inflected forms.
+STEM_LENGTHS = np.array([4, 6])
 TERMS_PER_WORD = 1 + len(STEM_LENGTHS)
 # A stem's hash is the sum of its characters times these, so one running sum hashes all stems of a word.
 MULTIPLIERS = digests(b"character %d" % place for place in range(STEM_LENGTHS[-1])) | 1
@@ -34,6 +34,9 @@ HALF_BELIEF = 60
 # The least scale of any term, which is too small to learn a wrong label by heart, and that of a term in a telling pair.
 LEAST_SCALE = 0.03
 PAIRED_SCALE = 1.0
+# The factors of a term in no telling pair cost this many times more. Were they as cheap as weights, pairs would take
+# over what single words explain, and an insult seen only beside others would go unnoticed alone.
+UNPAIRED_FACTOR_COST = 1000
 SAMPLE_BOUND = SampleBound(rows=3000, text_bytes=16 * 1024 * 1024)
 # The sample's terms are tallied this many texts at a time, which keeps the working arrays small.
 TALLY_ROWS = 256
@@ -82,7 +85,6 @@ def fit_toxicity(
     terms: int = 2048,
     rank: int = 4,
     penalty: float = 0.001,
-    factor_penalty: float = 0.02,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (a key, and 1 for toxic or 0) marks, up to ``bound`` of each class.
 
@@ -93,13 +95,7 @@ def fit_toxicity(
     sample = draw_sample(docs, labels, _term_counts, SPARSE_FIELDS, bound, key, text)
     batches = sample.features.to_batches(TALLY_ROWS) or [pa.RecordBatch.from_pylist([], sample.features.schema)]
     parts = list(map(SparseRows.from_arrow, batches))
-    vocabulary = _choose_terms(parts, sample.labels, terms)
-    inputs = SparseRows.stacked(
-        [vocabulary.inputs(part, reduce_parts(part.amounts, part.offsets) / TERMS_PER_WORD) for part in parts]
-    )
-    width = len(vocabulary.buckets)
-    machine = fit_factorization(inputs, sample.labels, sample.weights, width, rank, penalty, factor_penalty)
-    return ToxicityModel(vocabulary, machine)
+    return _fit(parts, sample.labels, sample.weights, terms, rank, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:
@@ -147,33 +143,52 @@ def _tally(parts: Sequence[SparseRows], labels: np.ndarray) -> tuple[np.ndarray,
     return buckets, *sums
 
 
-def _choose_terms(parts: Sequence[SparseRows], labels: np.ndarray, terms: int) -> Vocabulary:
-    """Rank the terms by the G statistic of the toxic and other texts that hold them, and add the telling pairs."""
+def _fit(
+    parts: Sequence[SparseRows], labels: np.ndarray, weights: np.ndarray, terms: int, rank: int, penalty: float
+) -> ToxicityModel:
+    """Fit the terms that tell alone, find the pairs that explain what these leave, and then fit all together."""
     buckets, holders, toxic, signatures = _tally(parts, labels)
-    observed = np.array([holders - toxic, toxic])
-    shares = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / (holders * shares))).sum(axis=0)
+    evidence, scales = _evidence_and_scales(holders, toxic)
+    chosen = np.sort(np.argsort(-evidence, stable=True)[:terms])
+
+    def fitted(paired: np.ndarray, factors: int) -> tuple[ToxicityModel, np.ndarray]:
+        places = np.union1d(chosen, paired)
+        vocabulary = Vocabulary(buckets[places], scales[places])
+        inputs = SparseRows.stacked(
+            [vocabulary.inputs(part, reduce_parts(part.amounts, part.offsets) / TERMS_PER_WORD) for part in parts]
+        )
+        factor_penalties = penalty * np.where(np.isin(places, paired), 1, UNPAIRED_FACTOR_COST)
+        machine = fit_factorization(inputs, labels, weights, factors, penalty, factor_penalties)
+        return ToxicityModel(vocabulary, machine), labels - machine.probabilities(inputs)
+
+    _, residuals = fitted(np.empty(0, int), 0)
     # Terms that the same texts hold, such as a word and its stems, share a signature and one place in the pair test.
     distinct = np.unique(signatures, return_index=True)[1]
-    common = np.sort(distinct[np.argsort(-holders[distinct], stable=True)[: terms // 2]])
-    telling = common[_tell_in_pairs(np.vstack([part.holds(buckets[common]) for part in parts]), labels)]
+    common = distinct[np.argsort(-holders[distinct], stable=True)[: terms // 2]]
+    telling = common[_tell_in_pairs(np.vstack([part.holds(buckets[common]) for part in parts]), residuals)]
     paired = np.union1d(telling, np.flatnonzero(np.isin(signatures, signatures[telling]))[:terms])
-    chosen = np.union1d(np.argsort(-evidence, stable=True)[:terms], paired)
-    lift = np.log(observed[:, chosen] / shares + 2)
-    belief = evidence[chosen] / (evidence[chosen] + HALF_BELIEF)
-    least = np.where(np.isin(chosen, paired), PAIRED_SCALE, LEAST_SCALE)
-    return Vocabulary(buckets[chosen], np.maximum(np.abs(lift[1] - lift[0]) * belief, least))
+    scales[paired] = np.maximum(scales[paired], PAIRED_SCALE)
+    return fitted(paired, rank)[0]
+
+
+def _evidence_and_scales(holders: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's G statistic of the toxic and other texts that hold it, and as much of its log-odds as is believed."""
+    observed = np.array([holders - toxic, toxic])
+    shares = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
+    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / (holders * shares))).sum(axis=0)
+    lift = np.log(observed / shares + 2)
+    return evidence, np.maximum(np.abs(lift[1] - lift[0]) * evidence / (evidence + HALF_BELIEF), LEAST_SCALE)
 
 
-def _tell_in_pairs(holds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _tell_in_pairs(holds: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     """For a table of texts by terms, whether each term has a partner with which it tells more than chance explains.
 
-    This is a score test of the product of two centred terms against the labels. Among ``n`` pairs that tell nothing
-    its statistic seldom exceeds ``2 ln n``.
+    This is a score test of the product of two centred terms against the texts' ``residuals``. Among ``n`` pairs that
+    tell nothing its statistic seldom exceeds ``2 ln n``.
     """
     texts, terms = holds.shape
     centred = (holds - holds.sum(axis=0) / max(texts, 1)).astype(np.float32)
-    weighted = centred * (labels - labels.sum() / max(texts, 1)).astype(np.float32)[:, None]
+    weighted = centred * residuals.astype(np.float32)[:, None]
     statistics = (centred.T @ weighted) ** 2 / ((centred**2).T @ weighted**2 + 1)
     np.fill_diagonal(statistics, 0)
     return statistics.max(axis=0, initial=0) > 2 * np.log(terms**2 + 1)
