@@ -5,7 +5,7 @@ mention of a group, each of which is harmless alone. Scoring is one pass without
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +64,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted scorer. Its size depends only on ``terms`` and ``rank``: some 100 KB by default."""
+    """A fitted scorer. It takes some 100 KB by default, and about 50 bytes more for each term in a telling pair."""
 
     vocabulary: Vocabulary
     machine: FactorizationMachine
@@ -88,8 +88,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (a key, and 1 for toxic or 0) marks, up to ``bound`` of each class.
 
-    The machine gets ``rank`` factors for each of the ``terms`` terms that tell most by themselves, and for those
-    among the ``terms // 2`` most common ones that tell in pairs. ``draw_sample`` says how odd labels count.
+    The machine gets ``rank`` factors for each of the ``terms`` terms that tell most by themselves, and for every
+    term of the sample, however rare, that tells in a pair with any other. ``draw_sample`` says how odd labels count.
     Without both classes every text scores the smoothed share of toxic labels, 0.5 if there are no labels.
     """
     sample = draw_sample(docs, labels, _term_counts, SPARSE_FIELDS, bound, key, text)
@@ -134,13 +134,18 @@ def _tally(parts: Sequence[SparseRows], labels: np.ndarray) -> tuple[np.ndarray,
     """The sorted buckets, how many texts and how many toxic ones hold each, and a signature of which texts do."""
     buckets = np.sort(pc.unique(pa.chunked_array([part.buckets for part in parts])).to_numpy())
     by_text = np.array([np.ones(len(labels)), labels, np.random.default_rng(0).integers(1 << 36, size=len(labels))])
+    return buckets, *_sums_over_holders(parts, buckets, by_text)
+
+
+def _sums_over_holders(parts: Sequence[SparseRows], buckets: np.ndarray, by_text: np.ndarray) -> np.ndarray:
+    """Each row of ``by_text`` summed over the texts that hold each of ``buckets``, the sorted ones of all ``parts``."""
     sums = np.zeros((len(by_text), len(buckets)))
     for part, first in zip(parts, offsets_of(list(map(len, parts))), strict=False):
         own = pa.array(part.buckets).dictionary_encode()
         places = np.searchsorted(buckets, own.dictionary.to_numpy())
         for total, values in zip(sums, by_text[:, first : first + len(part)], strict=True):
             total[places] += np.bincount(own.indices.to_numpy(), part.per_entry(values))
-    return buckets, *sums
+    return sums
 
 
 def _fit(
@@ -159,14 +164,15 @@ def _fit(
         )
         factor_penalties = penalty * np.where(np.isin(places, paired), 1, UNPAIRED_FACTOR_COST)
         machine = fit_factorization(inputs, labels, weights, factors, penalty, factor_penalties)
-        return ToxicityModel(vocabulary, machine), labels - machine.probabilities(inputs)
+        # Residuals sum to 0 only if weighted as in the fit; else any terms that go together would seem to tell.
+        return ToxicityModel(vocabulary, machine), weights * (labels - machine.probabilities(inputs))
 
     _, residuals = fitted(np.empty(0, int), 0)
     # Terms that the same texts hold, such as a word and its stems, share a signature and one place in the pair test.
     distinct = np.unique(signatures, return_index=True)[1]
-    common = distinct[np.argsort(-holders[distinct], stable=True)[: terms // 2]]
-    telling = common[_tell_in_pairs(np.vstack([part.holds(buckets[common]) for part in parts]), residuals)]
-    paired = np.union1d(telling, np.flatnonzero(np.isin(signatures, signatures[telling]))[:terms])
+    ceilings = _pair_ceilings(parts, buckets, holders, residuals)
+    telling = distinct[_tell_in_pairs(parts, buckets[distinct], ceilings[distinct], residuals)]
+    paired = np.flatnonzero(np.isin(signatures, signatures[telling]))
     scales[paired] = np.maximum(scales[paired], PAIRED_SCALE)
     return fitted(paired, rank)[0]
 
@@ -180,15 +186,67 @@ def _evidence_and_scales(holders: np.ndarray, toxic: np.ndarray) -> tuple[np.nda
     return evidence, np.maximum(np.abs(lift[1] - lift[0]) * evidence / (evidence + HALF_BELIEF), LEAST_SCALE)
 
 
-def _tell_in_pairs(holds: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """For a table of texts by terms, whether each term has a partner with which it tells more than chance explains.
+def _pair_ceilings(
+    parts: Sequence[SparseRows], buckets: np.ndarray, holders: np.ndarray, residuals: np.ndarray
+) -> np.ndarray:
+    """For each term, a value that the statistic of ``_tell_in_pairs`` cannot exceed with any partner.
+
+    The centred term times the residuals has positive and negative entries. A centred partner spans a range of 1
+    around 0, so the score is at most the larger of their two totals, and its square is divided by 1 or more.
+    """
+    by_sign = np.maximum([residuals, -residuals], 0)
+    held, shares = _sums_over_holders(parts, buckets, by_sign), holders / max(len(residuals), 1)
+    not_held = by_sign.sum(axis=1, keepdims=True) - held
+    return ((1 - shares) * held + shares * not_held[::-1]).max(axis=0) ** 2
+
+
+def _chance_level(ceilings: np.ndarray) -> float:
+    """The statistic that a pair must exceed. Among ``n`` pairs that tell nothing it seldom exceeds ``2 ln n``.
+
+    Pairs that cannot reach the level cannot do so by chance either, and need not count in ``n`` (Tarone, 1990).
+    """
+    levels = 2 * np.log(np.arange(len(ceilings) + 1) ** 2 + 1)
+    able = len(ceilings) - np.searchsorted(np.sort(ceilings), levels, "right")
+    return levels[np.argmax(able <= np.arange(len(levels)))]
+
+
+def _tell_in_pairs(
+    parts: Sequence[SparseRows], buckets: np.ndarray, ceilings: np.ndarray, residuals: np.ndarray
+) -> np.ndarray:
+    """Whether each of ``buckets`` has a partner among them with which it tells more than chance explains.
+
+    This is a score test of the product of two centred terms against the texts' ``residuals``. The answer is that of
+    testing all pairs: only those are not computed whose ``ceilings`` prove that they fail.
+    """
+    level, telling = _chance_level(ceilings), np.zeros(len(buckets), bool)
+    able = np.flatnonzero(ceilings > level)
+    if len(able) > 1:
+        held = [np.flatnonzero(text) for part in parts for text in part.holds(buckets[able])]
+        for term, statistics in enumerate(_pair_statistics(held, residuals)):
+            if len(partners := able[term + 1 :][statistics > level]):
+                telling[able[term]] = telling[partners] = True
+    return telling
+
+
+def _pair_statistics(held: Sequence[np.ndarray], residuals: np.ndarray) -> Iterator[np.ndarray]:
+    """Given the sorted term numbers that each text holds, each term's statistics with all later terms.
 
-    This is a score test of the product of two centred terms against the texts' ``residuals``. Among ``n`` pairs that
-    tell nothing its statistic seldom exceeds ``2 ln n``.
+    The score sums the residuals times two centred terms, and its variance their squares. A centred term, like its
+    square, is a base value plus a step in the texts that hold it, so only terms that share a text need be visited.
     """
-    texts, terms = holds.shape
-    centred = (holds - holds.sum(axis=0) / max(texts, 1)).astype(np.float32)
-    weighted = centred * residuals.astype(np.float32)[:, None]
-    statistics = (centred.T @ weighted) ** 2 / ((centred**2).T @ weighted**2 + 1)
-    np.fill_diagonal(statistics, 0)
-    return statistics.max(axis=0, initial=0) > 2 * np.log(terms**2 + 1)
+    terms, texts = np.concatenate(held), np.repeat(np.arange(len(held), dtype=np.int32), list(map(len, held)))
+    holders, powers = np.bincount(terms), np.array([[1], [2]])
+    by_text, bases = residuals**powers, (-holders / len(held)) ** powers
+    steps = (1 - holders / len(held)) ** powers - bases
+    alone = np.array([np.bincount(terms, values[texts]) for values in by_text])
+    centred = steps * alone + bases * by_text.sum(axis=1, keepdims=True)
+    unvisited = list(held)
+    for term, own in enumerate(np.split(texts[np.argsort(terms, stable=True)], np.cumsum(holders)[:-1])):
+        together, later = np.zeros_like(alone), slice(term + 1, None)
+        for text in own.tolist():
+            partners = unvisited[text] = unvisited[text][1:]
+            np.add.at(together[0], partners, by_text[0, text])
+            np.add.at(together[1], partners, by_text[1, text])
+        in_holders = steps[:, later] * together[:, later] + bases[:, later] * alone[:, [term]]
+        scores, variances = steps[:, [term]] * in_holders + bases[:, [term]] * centred[:, later]
+        yield scores**2 / (variances + 1)

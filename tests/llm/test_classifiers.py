@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm import toxicity
 from shelfcast.llm.learning.boosting import BoostingSettings, fit_forest
 from shelfcast.llm.learning.descent import sigmoid
 from shelfcast.llm.learning.factorization import FactorizationMachine
@@ -73,6 +74,52 @@ def test_pairs_are_found_among_hundreds_of_more_common_terms_that_tell_nothing(s
     assert accuracy(model.scores(Texts(pa.array(texts))), truth) >= 0.95
 
 
+def test_a_rare_insult_and_group_word_are_paired_among_thousands_of_more_common_terms(spark):
+    """Each word of a pair is in 3% of the texts and tells nothing alone; each of 5,200 others is in about 5%."""
+
+    # The abuse is made up for the test.
+    def example(seed, is_pair):
+        filler = [f"w{number}" for number in random.Random(seed).sample(range(5200), 260)]
+        insult, target = divmod(seed % 4, 2)
+        pair = [["vermin", "tame"][insult], ["villagers", "rats"][target]]
+        return " ".join(filler + (pair if is_pair else ["wretch"] * (insult == target))), int(insult == target)
+
+    model = fit_toxicity(*labelled(spark, *zip(*(example(seed, seed < 240) for seed in range(4000)), strict=True)))
+    texts, truth = zip(*(example(seed, True) for seed in range(5000, 5300)), strict=True)
+    assert accuracy(model.scores(Texts(pa.array(texts))), truth) >= 0.95
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_sparse_pair_test_agrees_with_a_table_of_all_pairs(seed):
+    chance, buckets = np.random.default_rng(seed), np.arange(150)
+    holds = chance.random((2000, 150)) < np.geomspace(0.002, 0.95, 150)
+    centred = holds - holds.mean(axis=0)
+    planted = centred[:, 80] * centred[:, 135] - centred[:, 110] * centred[:, 120]
+    residuals = planted + chance.normal(0.01, 0.1, 2000)
+    statistics = ((centred.T * residuals) @ centred) ** 2 / ((centred.T * residuals) ** 2 @ centred**2 + 1)
+    np.fill_diagonal(statistics, 0)
+    found = toxicity._pair_statistics(list(map(np.flatnonzero, holds)), residuals)
+    assert np.concatenate(list(found)) == pytest.approx(statistics[np.triu_indices(150, 1)])
+
+    parts = [SparseRows.summed(*np.nonzero(half), np.ones(half.sum()), len(half)) for half in np.split(holds, 2)]
+    ceilings = toxicity._pair_ceilings(parts, buckets, holds.sum(axis=0), residuals)
+    best, level = statistics.max(axis=0), toxicity._chance_level(ceilings)
+    assert (best <= ceilings).all() and (best > level).any() and (ceilings <= level).any()
+    assert toxicity._tell_in_pairs(parts, buckets, ceilings, residuals).tolist() == (best > level).tolist()
+
+
+def test_words_that_only_share_a_topic_are_not_paired_when_one_class_is_sampled_thinly(spark):
+    # The abuse is made up for the test, and every eleventh label is deliberately wrong.
+    def example(seed):
+        topic = [f"{'ab'[seed % 2]}{number}" for number in random.Random(seed).sample(range(100), 80)]
+        return " ".join(topic + ["wretch"] * (seed % 9 == 0))
+
+    labels = [int((seed % 9 == 0) != (seed % 11 == 0)) for seed in range(4000)]
+    model = fit_toxicity(*labelled(spark, list(map(example, range(4000))), labels), bound=SampleBound(700, 10**6))
+    unseen = range(5000, 5300)
+    assert accuracy(model.scores(Texts(pa.array(map(example, unseen)))), [seed % 9 == 0 for seed in unseen]) >= 0.99
+
+
 def test_abuse_is_found_in_any_case_and_inflection_and_at_the_end_of_a_text(spark):
     texts = [sprinkled(seed, *["wretch", "wretches"] * (seed % 5 == 0)) for seed in range(500)]
     model = fit_toxicity(*labelled(spark, texts, [int(seed % 5 == 0) for seed in range(500)]))
