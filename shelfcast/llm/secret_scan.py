@@ -7,6 +7,7 @@ already hold, so a compressor primed with both needs few bytes for it. A generat
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow.compute as pc
@@ -26,8 +27,13 @@ NOVEL = "novel"
 KINDS = (*SHAPES, NOVEL)
 SENSITIVE = "(?i:passw|passphrase|pwd|secret|token|key|auth|bearer|credential|private|signature|session|cookie)"
 CANDIDATE_CHARACTER = "[A-Za-z0-9+/_-]"
-# Long words of prose, hyphenated or not, are new to any dictionary of identifiers but are no candidates.
-PLAIN_WORD = re.compile("[A-Z]?[a-z-]+|[A-Z-]+")
+# Long capitalised words are new to any dictionary of identifiers, but generated strings are not written that way.
+CAPITALISED_WORD = re.compile("[A-Z][a-z-]+")
+# A PEM or OpenPGP block, whose label speaks for all of it. If the end is missing, it lasts as long as the text.
+ARMOURED_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----.*?(?=-----(?:END|BEGIN) |\Z)", re.DOTALL)
+# What stands between the lines or items of one value: no word, but perhaps quotes, commas and escaped line ends.
+CONTINUATION = re.compile(r"(?:\\[nr]|\W)*+")
+WHITE_RUN = re.compile(r"\s{2,}")
 
 # Words that identifiers and placeholders are commonly made of.
 IDENTIFIER_WORDS = """
@@ -44,6 +50,9 @@ IDENTIFIER_WORDS = """
     system target template test timeout token type update user validate validation value variable verify version
     with write your
 """.split()
+NAME_WORD = "|".join([*sorted(IDENTIFIER_WORDS, key=len, reverse=True), SENSITIVE])
+# Two ways to divide a secret from a name that it is joined to: at the name's words, and at its separators.
+NAME_DIVIDERS = (re.compile(f"[/_-]?(?:{NAME_WORD})[/_-]?", re.ASCII | re.IGNORECASE), re.compile("[/_-]"))
 MAX_DICTIONARY_BYTES = 64 * 1024
 # Below 64 bytes zstandard stores unmatched text as it is, so a random piece costs a byte per character in any alphabet.
 PIECE_BYTES = 56
@@ -67,9 +76,12 @@ class Span(NamedTuple):
 class NoveltySettings:
     """What is reported beside the known shapes.
 
-    A candidate has ``least_length`` characters or more, and a sensitive word up to ``reach`` characters before it on
-    its line. It is reported if it takes ``least_novelty`` compressed bytes per character, given the ``context``
-    characters on each side, the ``IDENTIFIER_WORDS`` and a project's own ``identifiers`` (up to 64 KB).
+    A candidate has ``least_length`` characters or more and a sensitive word: in itself, in the label of its armoured
+    block, or up to ``reach`` characters before it on any line, a run of white space counting as one. A string that
+    follows a candidate with no word between them, as the lines of an encoded value do, is a candidate too.
+
+    It is reported if it takes ``least_novelty`` compressed bytes per character, given the ``context`` characters on
+    each side, the ``IDENTIFIER_WORDS`` and a project's own ``identifiers`` (up to 64 KB).
     """
 
     least_length: int = 16
@@ -126,12 +138,35 @@ class SecretScanner:
         covered = bytearray(len(text))
         for span in known:
             covered[span.start : span.end] = b"\1" * (span.end - span.start)
+        for match in self._candidates(text):
+            for start, end in self._possible_secrets(text, *match.span()):
+                if not CAPITALISED_WORD.fullmatch(text, start, end) and not all(covered[start:end]):
+                    if (novelty := self.novelty(text, start, end)) >= self.settings.least_novelty:
+                        yield Span(NOVEL, *match.span(), novelty)
+                        break
+
+    def _candidates(self, text: str) -> Iterator[re.Match]:
+        """The long strings in a sensitive context, as ``NoveltySettings`` describes it."""
+        armoured = bytearray(len(text))
+        for block in ARMOURED_BLOCK.finditer(text):
+            if self._sensitive.search(block[1]):
+                armoured[block.start() : block.end()] = b"\1" * len(block[0])
+        before, last_end, is_sensitive = "", 0, False
         for match in self._candidate.finditer(text):
-            start, end = match.span()
-            before = text[max(start - self.settings.reach, 0) : start].rpartition("\n")[2]
-            if self._sensitive.search(before) and not PLAIN_WORD.fullmatch(match[0]) and not all(covered[start:end]):
-                if (novelty := self.novelty(text, start, end)) >= self.settings.least_novelty:
-                    yield Span(NOVEL, start, end, novelty)
+            between = text[last_end : match.start()]
+            before += WHITE_RUN.sub(" ", between)
+            before, last_end = before[max(len(before) - self.settings.reach, 0) :] + match[0], match.end()
+            continues = is_sensitive and CONTINUATION.fullmatch(between)
+            if is_sensitive := continues or armoured[match.start()] or self._sensitive.search(before):
+                yield match
+
+    def _possible_secrets(self, text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+        """A candidate, and its long parts if it holds a sensitive word: a name compresses well and would hide them."""
+        yield start, end
+        if self._sensitive.search(text, start, end):
+            for divider in NAME_DIVIDERS:
+                edges = [start, *(edge for match in divider.finditer(text, start, end) for edge in match.span()), end]
+                yield from (part for part in batched(edges, 2) if part[1] - part[0] >= self.settings.least_length)
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", settings: NoveltySettings = NoveltySettings()) -> DataFrame:
@@ -139,7 +174,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", settings: NoveltySettings
 
     Each kind of ``SHAPES`` gives its leftmost matches that do not overlap, whole, and less those whose secret is too
     short. Kinds may overlap each other; spans with one start come in the order of ``KINDS``. A ``novel`` span is a
-    candidate that no other span covers and that is no ``PLAIN_WORD``.
+    candidate that no other span covers and that is no ``CAPITALISED_WORD``.
 
     Null and empty texts have no spans. Every row is kept, repeated ones too, and an empty frame stays empty.
     """

@@ -1,5 +1,6 @@
 """Known shapes against their plain patterns, and what the novelty measure adds. Every credential here is made up."""
 
+import base64
 import hashlib
 import random
 import re
@@ -51,7 +52,11 @@ def test_generated_strings_after_a_sensitive_word_are_reported(alphabet, length)
         "Bearer X1X1X1X1X1X1X1X1X1X1X1X1",
         "the author of Donaudampfschifffahrt",
         f"checksum {GENERATED}",
-        f"the key is below\n{GENERATED}",
+        f"the key is elsewhere\n{prose(1)}\n{GENERATED}",
+        f"-----BEGIN CERTIFICATE-----\n{GENERATED}\n-----END CERTIFICATE-----",
+        "/api/session/refresh_access_token",
+        "auth: replace-with-your-password",
+        "secret_0a1b2c3d4e5f69788796a5b4c3d2",
         f"token = {GENERATED}",
     ],
 )
@@ -59,6 +64,39 @@ def test_names_placeholders_far_strings_and_known_shapes_add_nothing(line):
     assert novel(line) == []
 
 
+# The credentials in these tests are made up for them.
+@pytest.mark.parametrize("lead", ["the key is below\n", "api_key: >-\r\n  ", '"secret":\n' + " " * 60 + '"'])
+def test_a_value_on_a_later_line_than_its_name_is_reported(lead):
+    assert novel(lead + GENERATED) == [GENERATED]
+
+
+@pytest.mark.parametrize("form", ["secret_live_{}", "/token/{}", "/session/production/{}", "sessionToken{}", "{}_key"])
+def test_a_string_that_holds_its_sensitive_word_is_reported(form):
+    for secret in (GENERATED, f"{GENERATED[:12]}-{GENERATED[12:]}"):
+        assert novel(f"see {form.format(secret)} here") == [form.format(secret)]
+
+
+@pytest.mark.parametrize(
+    "lead, line_end, close",
+    [
+        ("-----BEGIN PRIVATE KEY-----\n", "\n", "\n-----END PRIVATE KEY-----"),
+        (f"-----BEGIN PGP PRIVATE KEY BLOCK-----\r\nComment: {'made up ' * 9}\r\n\r\n", "\r\n", "\r\n-----END PGP"),
+        ("credential: |\n    ", "\n    ", ""),
+        ('signing_key = (\n    "', '"\n    "', '")'),
+    ],
+)
+def test_every_line_of_an_encoded_value_is_reported_and_nothing_after_it(lead, line_end, close):
+    lines = [base64.b64encode(random.Random(seed).randbytes(48)).decode() for seed in range(50)]
+    assert novel(f"{lead}{line_end.join(lines)}{close}\n{prose(1)} checksum {GENERATED}") == lines
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_generated_strings_of_one_case_are_reported(alphabet):
+    for seed in range(20):
+        secret = "".join(random.Random(seed).choices(alphabet, k=24))
+        assert novel(f"Bearer {secret}") == [secret]
+
+
 def test_surrounding_code_and_own_identifiers_explain_a_name():
     line = "auth = quxFrobnicateZylphWidget2"
     assert novel(line) == ["quxFrobnicateZylphWidget2"]
