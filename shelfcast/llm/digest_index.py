@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 
 from shelfcast.llm.texts import digests, offsets_of
 from shelfcast.operators.keyed import SizedLookup
-from shelfcast.session import scratch_folder, unique_name
+from shelfcast.session import scratch_folder
 from shelfcast.sources.folders import Folder
 
 PART_BYTES = 32 * 1024 * 1024
@@ -25,16 +25,16 @@ MAX_INDEX_BYTES = 8 * 1024**3
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The names of the index's files, by the remainder that their digests leave when divided by ``part_count``."""
+    """The names of the index's files. Each has the digests that leave one remainder when divided by ``part_count``."""
 
     part_count: int
-    files: dict[int, str]
+    files: list[str]
 
     @classmethod
     def build(cls, entries: SizedLookup, max_bytes: int = MAX_INDEX_BYTES, part_bytes: int = PART_BYTES) -> Self:
         """Index ``entries``, which have distinct ``key`` texts, and have Spark send the files to every executor.
 
-        Tasks sort and encode parts of about ``part_bytes``, which go one by one to the shared folder; an executor
+        Tasks sort and encode parts of about ``part_bytes``, and write them to the shared folder; an executor
         that starts later fetches them from there. Every executor's disk gets a copy, so more than ``max_bytes``
         are refused.
         """
@@ -43,12 +43,13 @@ class DigestIndex:
             raise ValueError(f"the index would take {size} bytes on every executor, and {max_bytes} are allowed")
         part_count = size // part_bytes + 1
         hashed = entries.rows.selectExpr("*", "xxhash64(key) AS digest", f"pmod(xxhash64(key), {part_count}) AS part")
-        encoded = hashed.groupBy("part").applyInArrow(_encode, "part bigint, content binary")
-        folder, files = Folder(spark, scratch_folder(spark, "digest_index")), {}
-        for part, content in encoded.coalesce(part_count).toLocalIterator(prefetchPartitions=True):
-            files[part] = f"{unique_name('digests')}.arrow"
-            folder.write_new(files[part], content)
-            spark.sparkContext.addFile(f"{folder.uri}/{files[part]}")
+        encoded = hashed.groupBy("part").applyInArrow(_encode, "content binary")
+        folder = Folder(spark, scratch_folder(spark, "digest_index"))
+        # The text writer stores a value's bytes unchanged, on any of Hadoop's file systems, and drops failed attempts.
+        encoded.selectExpr("string(content)").write.option("maxRecordsPerFile", 1).text(folder.path, compression="none")
+        files = [name for name in folder.find("part-*") if folder.byte_count(name)]
+        for name in files:
+            spark.sparkContext.addFile(f"{folder.uri}/{name}")
         return cls(part_count, files)
 
     def find(self, keys: Sequence[str], column: str) -> dict[int, object]:
@@ -63,8 +64,8 @@ class DigestIndex:
 
     @cached_property
     def _mapped(self) -> dict[int, pa.RecordBatch]:
-        maps = {part: pa.memory_map(SparkFiles.get(name)) for part, name in self.files.items()}
-        return {part: pa.ipc.open_file(mapped).get_batch(0) for part, mapped in maps.items()}
+        parts = (pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_next_batch() for name in self.files)
+        return {stored["digest"][0].as_py() % self.part_count: stored for stored in parts}
 
 
 def probe(stored: pa.RecordBatch, keys: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +80,8 @@ def probe(stored: pa.RecordBatch, keys: pa.Array, hashes: np.ndarray) -> tuple[n
 
 
 def _encode(entries: pa.Table) -> pa.Table:
+    """A part as an Arrow stream, which is read from its start and so is not harmed by a line end after it."""
     ordered, sink = entries.drop_columns("part").sort_by("digest").combine_chunks(), pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, ordered.schema) as writer:
+    with pa.ipc.new_stream(sink, ordered.schema) as writer:
         writer.write_table(ordered)
-    return pa.table({"part": entries["part"][:1], "content": [sink.getvalue().to_pybytes()]})
+    return pa.table({"content": [sink.getvalue().to_pybytes()]})

@@ -10,6 +10,7 @@ from shelfcast.llm.corpus import URL_RULES
 from shelfcast.llm.digest_index import probe
 from shelfcast.llm.url_filter import RULE, index_rules, judge_urls
 from shelfcast.session import small_frame
+from shelfcast.sources.folders import Folder
 from tests.llm.corpora import in_order, numbered
 
 
@@ -57,6 +58,18 @@ def test_an_index_of_many_parts_agrees_with_a_scan_of_all_rules(spark):
     assert found == [best(*url) for url in urls]
 
 
+def test_the_tasks_write_the_index_and_no_part_is_collected(spark, monkeypatch):
+    rules = small_frame(spark, RULE, [("block", f"h{number}.example", "/") for number in range(0, 400, 2)])
+    with monkeypatch.context() as patch:
+        for action in ("toLocalIterator", "collect", "toArrow", "toPandas"):
+            patch.setattr(type(rules), action, lambda *_, **__: pytest.fail("a part was collected"))
+        patch.setattr(Folder, "write_new", lambda *_: pytest.fail("a part was written outside a task"))
+        indexed = index_rules(rules, part_bytes=500)
+    assert len(indexed.index.files) > 8
+    urls = numbered(spark, [f"http://h{number}.example/" for number in range(400)])
+    assert in_order(judge_urls(urls, indexed, "text"), "verdict") == ["block", "allow"] * 200
+
+
 def test_odd_rules_have_defined_meanings(spark):
     rules = [("allow", "a.io", "/"), ("block", "A.io", "/"), ("block", "b.io", None), ("block", "c.io", "x")]
     ignored = [(None, "d.io", "/"), ("maybe", "d.io", "/"), *(("block", host, "") for host in (None, "", "d.io/"))]
