@@ -7,17 +7,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.batches import bound_batches
 from shelfcast.llm.texts import Texts, offsets_of
 from shelfcast.schemas import Columns, ddl
 from shelfcast.session import unique_name
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 1024 * 1024
 # Working arrays take some tens of bytes per byte of text; in slices of this size they stay near the processor.
 SLICE_BYTES = 256 * 1024
 
@@ -52,7 +51,7 @@ def with_text_fields(
         parts = (compute(Texts(batch[0][rows]), *(other[rows] for other in batch[1:])) for rows in _slices(batch[0]))
         return pa.concat_arrays([pa.record_batch(dict(part), arrow_schema).to_struct_array() for part in parts])
 
-    _bound_batches(frame.sparkSession)
+    bound_batches(frame.sparkSession)
     computed = F.arrow_udf(text_fields, schema)(F.make_valid_utf8(text.cast("string")), *others)
     names = {unique_name(name): name for name in fields}
     return frame.select("*", F.inline(F.array(computed)).alias(*names)).drop(*fields).withColumnsRenamed(names)
@@ -65,9 +64,3 @@ def _slices(strings: pa.Array) -> Iterator[slice]:
         end = max(int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1, start + 1)
         yield slice(start, end)
         start = end
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size, keep Arrow batches small: each is held several times outside the heap."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

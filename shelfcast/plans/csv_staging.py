@@ -38,7 +38,7 @@ def convert_workbooks(landing: Landing, staging: Landing, reports: Namespace) ->
     due = staging.not_landed(landing.receipts())
     csv_path = F.concat(F.regexp_replace("object_path", r"\.xlsx\z", ""), F.lit(".csv"))
     # Nothing is shuffled in between, so a file's pieces reach its writer together and in order.
-    staging.put(workbook_csv_text(landing.read(due)).withColumn("object_path", csv_path))
+    staging.put(workbook_csv_text(due, landing).withColumn("object_path", csv_path))
     reports.report("unopened_workbooks", staging.not_landed(due))
 
 

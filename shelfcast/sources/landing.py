@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.batches import HELD_BYTES, batched_by_size, bound_batches, python_rows
 from shelfcast.operators.keyed import lookup_join
 from shelfcast.schemas import PAGE_REQUEST, SEARCH_REQUEST, UPLOAD, Columns, ddl
 from shelfcast.session import measured_checkpoint
@@ -29,12 +30,14 @@ from shelfcast.sources.folders import Folder
 
 # Arrow and the JVM hold less than 2 GB in one value, and copy it on the way.
 MAX_VALUE_BYTES = 1 << 30
-BATCH_ROWS, BATCH_BYTES = 1024, 8 << 20
+BATCH_ROWS = 1024
 # A task reads between these amounts, and opening a file counts as reading some more bytes.
 LEAST_TASK_BYTES, MOST_TASK_BYTES, OPENING_BYTES = 1 << 20, 64 << 20, 32 << 10
 
 Open = Callable[[], pa.NativeFile]
 """Opens the file of one receipt, inside a task."""
+ToBatches = Callable[[pa.Schema, Iterable[dict]], Iterator[pa.RecordBatch]]
+"""Makes batches of the given schema from the rows of a task."""
 
 
 class UnreachableFolderError(OSError):
@@ -133,6 +136,15 @@ class Landing:
         """
         return self._with_content(self.dealt_out(receipts)[0])
 
+    def unpack(self, receipts: DataFrame, to_batches: ToBatches, columns: Columns) -> DataFrame:
+        """The rows of ``columns`` that ``to_batches`` makes of the ``receipts``, each with its content as bytes.
+
+        Files are opened one at a time by the Python worker that unpacks them, so their bytes never enter the JVM.
+        As in ``read``, the content of a file beyond ``MAX_VALUE_BYTES`` is null.
+        """
+        read_all = partial(_read_files, partial(_read_whole, self.kind.content_column))
+        return self._in_tasks(self.dealt_out(receipts)[0], read_all, columns, to_batches)
+
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
         """A stream of the files that land, as ``read`` gives them. The limit counts files of receipts."""
         cores = self.spark.sparkContext.defaultParallelism
@@ -150,21 +162,11 @@ class Landing:
 
     def map_files(self, receipts: DataFrame, read: Callable[[dict, Open], Iterable], columns: Columns) -> DataFrame:
         """The rows of ``columns`` that ``read`` makes of each of the ``receipts`` and a way to open its file."""
-
-        def read_all(system: pyarrow.fs.FileSystem, rows: Iterable[dict]) -> Iterator[dict]:
-            for row in rows:
-                yield from read(row, partial(system.open_input_file, row["_path"]))
-
-        return self._in_tasks(receipts, read_all, columns)
+        return self._in_tasks(receipts, partial(_read_files, read), columns)
 
     def _with_content(self, receipts: DataFrame) -> DataFrame:
         name = self.kind.content_column
-
-        def read_whole(receipt: dict, open_file: Open) -> list[dict]:
-            with open_file() as file:
-                return [receipt | {name: file.read() if file.size() <= MAX_VALUE_BYTES else None}]
-
-        files = self.map_files(receipts, read_whole, dict(receipts.dtypes) | {name: "binary"})
+        files = self.map_files(receipts, partial(_read_whole, name), dict(receipts.dtypes) | {name: "binary"})
         return files.selectExpr(*receipts.columns, f"CAST({name} AS {self.kind.content_type}) AS {name}")
 
     def _measured(self, receipts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
@@ -174,16 +176,19 @@ class Landing:
         per_task = min(max(per_core, LEAST_TASK_BYTES), MOST_TASK_BYTES)
         return frozen, measured | {"tasks": ceil(measured["work"] / per_task)}
 
-    def _in_tasks(self, files: DataFrame, step: Callable[..., Iterator[dict]], columns: Columns) -> DataFrame:
+    def _in_tasks(
+        self, files: DataFrame, step: Callable[..., Iterator[dict]], columns: Columns, pack: ToBatches | None = None
+    ) -> DataFrame:
         """Run ``step`` on the file system and each task's rows, which have their file's ``_path`` added."""
         uri, schema = self._files_uri, StructType.fromDDL(ddl(columns))
         arrow_schema = to_arrow_schema(schema)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = pyarrow.fs.FileSystem.from_uri(uri)
-            rows = (row | {"_path": f"{root}/{row['_path']}"} for batch in batches for row in batch.to_pylist())
-            return _in_batches(step(system, rows), arrow_schema)
+            rows = (row | {"_path": f"{root}/{row['_path']}"} for row in python_rows(batches))
+            return (pack or _in_batches)(arrow_schema, step(system, rows))
 
+        bound_batches(files.sparkSession)
         return files.selectExpr("*", f"{self.kind.location} AS _path").mapInArrow(run, schema)
 
     def _dropped_files(self, folder: Folder) -> DataFrame:
@@ -216,16 +221,23 @@ def _require_reachable(uri: str) -> None:
         raise UnreachableFolderError(f"pyarrow does not find the folder {uri} that Spark has made")
 
 
-def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    waiting, waiting_bytes = [], 0
+def _in_batches(schema: pa.Schema, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    def content_bytes(row: dict) -> int:
+        return sum(len(value) for value in row.values() if isinstance(value, bytes))
+
+    return (pa.RecordBatch.from_pylist(some, schema) for some in batched_by_size(rows, content_bytes, BATCH_ROWS))
+
+
+def _read_files(
+    read: Callable[[dict, Open], Iterable], system: pyarrow.fs.FileSystem, rows: Iterable[dict]
+) -> Iterator[dict]:
     for row in rows:
-        waiting.append(row)
-        waiting_bytes += sum(len(value) for value in row.values() if isinstance(value, bytes))
-        if len(waiting) == BATCH_ROWS or waiting_bytes >= BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(waiting, schema)
-            waiting, waiting_bytes = [], 0
-    if waiting:
-        yield pa.RecordBatch.from_pylist(waiting, schema)
+        yield from read(row, partial(system.open_input_file, row["_path"]))
+
+
+def _read_whole(content_column: str, receipt: dict, open_file: Open) -> list[dict]:
+    with open_file() as file:
+        return [receipt | {content_column: file.read() if file.size() <= MAX_VALUE_BYTES else None}]
 
 
 def _write_files(content_column: str, system: pyarrow.fs.FileSystem, rows: Iterable[dict]) -> Iterator[dict]:
@@ -248,7 +260,7 @@ def _copy_files(source_uri: str, system: pyarrow.fs.FileSystem, rows: Iterable[d
 
     def pieces(row: dict) -> Iterator[dict]:
         with source.open_input_file(f"{root}/{row['object_path']}") as file:
-            while content := file.read(BATCH_BYTES):
+            while content := file.read(HELD_BYTES):
                 yield row | {"content": content}
 
     return _write_files("content", system, (piece for row in rows for piece in pieces(row)))

@@ -1,10 +1,10 @@
 """Reading many xlsx workbooks at once. Each task unzips its own; nothing is shuffled.
 
-The readers take uploads with a ``file_id`` and ``file_bytes``. All columns but the bytes are passed through.
+The readers take uploads with a ``file_id`` and ``file_bytes``, or else receipts and the ``landing`` that holds their
+files. All columns but the bytes are passed through.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.batches import batched_by_size, bound_batches, python_rows
 from shelfcast.functions.parsing import parse_day_number
 from shelfcast.schemas import SALE, ddl
 from shelfcast.sources.csv_files import csv_field
+from shelfcast.sources.landing import Landing
 from shelfcast.sources.sales_files import header_faults, header_positions, misfit_problem, raw_cells, typed_sale_cells
 from shelfcast.sources.xlsx import DAMAGE, SheetRow, first_sheet
 
@@ -31,20 +33,25 @@ CHUNK = {
 }
 
 
-def sheet_chunks(uploads: DataFrame) -> DataFrame:
+def sheet_chunks(uploads: DataFrame, landing: Landing | None = None) -> DataFrame:
     """The first sheet of each upload, as consecutive chunks of data rows beside its header.
 
     Every upload gives at least one chunk. Its ``header`` is null if it does not open. Only filled cells are
     listed, beside their columns.
     """
-    schema = StructType.fromDDL(ddl(_passed_through(uploads) | CHUNK))
-    return uploads.mapInArrow(partial(_unpack, to_arrow_schema(schema)), schema)
+    columns = _passed_through(uploads) | CHUNK
+    if landing:
+        return landing.unpack(uploads, _unpack, columns)
+    schema = StructType.fromDDL(ddl(columns))
+    arrow_schema = to_arrow_schema(schema)
+    bound_batches(uploads.sparkSession)
+    return uploads.mapInArrow(lambda batches: _unpack(arrow_schema, python_rows(batches)), schema)
 
 
-def workbook_records(uploads: DataFrame) -> DataFrame:
+def workbook_records(uploads: DataFrame, landing: Landing | None = None) -> DataFrame:
     """The uploads as checked records (see ``sales_files``), with ``sheet_row``, ``raw`` and ``header_faults``."""
     rows = (
-        sheet_chunks(uploads)
+        sheet_chunks(uploads, landing)
         .select("*", header_positions(), header_faults().alias("header_faults"))
         .select("*", F.posexplode_outer("rows").alias("offset", "row"))
         .selectExpr("*", "records_before + offset + 1 AS record_no", "row.*")
@@ -67,7 +74,7 @@ def workbook_records(uploads: DataFrame) -> DataFrame:
     )
 
 
-def workbook_csv_text(uploads: DataFrame) -> DataFrame:
+def workbook_csv_text(uploads: DataFrame, landing: Landing | None = None) -> DataFrame:
     """The uploads that open as CSV text: consecutive rows whose ``body`` values make up one file each.
 
     All columns up to the header's last are kept as they are, except that day numbers under DATA_VENDA
@@ -97,7 +104,7 @@ def workbook_csv_text(uploads: DataFrame) -> DataFrame:
     header_line = F.when(F.expr("records_before = 0 AND size(header) > 0"), names)
     body = F.concat_ws("", header_line, F.transform("rows", data_line))
     day_columns = F.expr("filter(header_columns, (column, at) -> header[at] = 'DATA_VENDA')")
-    chunks = sheet_chunks(uploads).where("header IS NOT NULL").withColumn("day_columns", day_columns)
+    chunks = sheet_chunks(uploads, landing).where("header IS NOT NULL").withColumn("day_columns", day_columns)
     return chunks.select(*_passed_through(uploads), body.alias("body"))
 
 
@@ -105,9 +112,9 @@ def _passed_through(uploads: DataFrame) -> dict[str, str]:
     return {name: sql_type for name, sql_type in uploads.dtypes if name != "file_bytes"}
 
 
-def _unpack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = (chunk for batch in batches for upload in batch.to_pylist() for chunk in _chunks(upload, schema))
-    for some in batched(chunks, CHUNKS_PER_BATCH):
+def _unpack(schema: pa.Schema, uploads: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    chunks = (chunk for upload in uploads for chunk in _chunks(upload, schema))
+    for some in batched_by_size(chunks, pa.RecordBatch.get_total_buffer_size, CHUNKS_PER_BATCH):
         yield from pa.Table.from_batches(some).combine_chunks().to_batches()
 
 
