@@ -101,8 +101,10 @@ class Landing:
 
         A file may come in pieces: neighbouring rows with the same id are written one after another.
         """
-        pieces = files.selectExpr(*self.kind.described_by, self.kind.content_column)
-        written = self._in_tasks(pieces, partial(_write_files, self.kind.content_column), self.kind.receipt)
+        name = self.kind.content_column
+        # Text travels as its UTF-8 bytes: in a Python string, one emoji makes every character take four.
+        pieces = files.selectExpr(*self.kind.described_by, f"CAST({name} AS binary) AS {name}")
+        written = self._in_tasks(pieces, partial(_write_files, name), self.kind.receipt)
         written.write.parquet(self.folder / "receipts", mode="append")
 
     def take_in(self, path: str) -> int:
@@ -249,8 +251,7 @@ def _write_files(content_column: str, system: pyarrow.fs.FileSystem, rows: Itera
         draft, byte_count = f"{folder}/_draft_{uuid.uuid4().hex}", 0
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             for piece in pieces:
-                content = piece.pop(content_column)
-                byte_count += stream.write(content.encode() if isinstance(content, str) else content)
+                byte_count += stream.write(piece.pop(content_column))
         system.move(draft, path)
         yield piece | {"byte_count": byte_count}
 

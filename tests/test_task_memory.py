@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfcast.schemas import INPUT_TABLES
 from shelfcast.session import small_frame
 from shelfcast.sources import landing, workbooks
-from shelfcast.sources.landing import WORKBOOKS, Landing
+from shelfcast.sources.landing import EPISODE_PAGES, WORKBOOKS, Landing
 from tests.support.tables import assert_rows
 from tests.support.workbooks import HEADER, workbook
 
@@ -91,3 +91,14 @@ def test_the_cells_of_large_sheets_leave_a_task_in_small_batches(spark):
     batches = list(workbooks._unpack(to_arrow_schema(workbooks.sheet_chunks(empty).schema), files))
     assert [len(rows) for some in batches for rows in some["rows"]] == [64] * 40
     assert max(some.nbytes for some in batches) < 6 * MB
+
+
+def test_a_page_with_an_emoji_lands_unchanged_without_swelling_in_memory(spark, tmp_path, watch):
+    # The page is made up for the test.
+    body = '{"items": [], "note": "🌿' + "x" * 4 * MB + '"}'
+    page = (1, 1, "show", "https://podcasts.example/1", datetime(2020, 1, 31), body)
+    peak, folder = watch(landing, "_write_files"), Landing(spark, str(tmp_path / "pages"), EPISODE_PAGES)
+    folder.put(small_frame(spark, INPUT_TABLES["episode_pages"], [page]))
+    assert len(body) < peak() < 3 * len(body)
+    assert (tmp_path / "pages/files/2020-01/1.json").read_bytes() == body.encode()
+    assert_rows(folder.receipts().select("byte_count"), [(len(body.encode()),)])
