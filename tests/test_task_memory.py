@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shelfcast.plans.catalog_job import CatalogJob, CatalogSettings
 from shelfcast.schemas import INPUT_TABLES
 from shelfcast.session import small_frame
 from shelfcast.sources import landing, workbooks
@@ -102,3 +103,20 @@ def test_a_page_with_an_emoji_lands_unchanged_without_swelling_in_memory(spark,
     assert len(body) < peak() < 3 * len(body)
     assert (tmp_path / "pages/files/2020-01/1.json").read_bytes() == body.encode()
     assert_rows(folder.receipts().select("byte_count"), [(len(body.encode()),)])
+
+
+def test_the_search_branch_holds_few_replies_at_once_and_loads_them_all(spark, tmp_path, watch):
+    # The replies are made up for the test.
+    reply = '{"shows": {"items": [{"id": "show %d", "name": "🌿"}]}, "note": "%s"}'
+    replies = spark.range(FILES, numPartitions=1).selectExpr(
+        "id AS reply_id",
+        "string(id) AS search_text",
+        "TIMESTAMP_NTZ '2020-01-31' AS fetched_at",
+        f"format_string('{reply}', id, repeat('x', {FILE_BYTES // 2})) AS body",
+    )
+    peak = watch(landing, "_in_batches")
+    job = CatalogJob(spark, CatalogSettings(str(tmp_path / "landing"), str(tmp_path / "warehouse"), "long_replies"))
+    job.landing.searches.put(replies)
+    shows = job.load_shows().read().select("search_text", "result_rank", "id", "name")
+    assert_rows(shows, [(str(n), 1, f"show {n}", "🌿") for n in range(FILES)])
+    assert FILE_BYTES < peak() < 16 * MB
