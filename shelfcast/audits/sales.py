load_quality_profile: count repeats in tasks of bounded size

Symptom: The profile spills on large sales tables, because what a task holds grows with its scan split and with the table.
Evidence: On 6.3 million rows the aggregate before the shuffle still kept 6.2 million, with 134 MB in a scan task and 118 MB in each of a fixed 12 tasks after it.
Fix: Count the rows first, shuffle them ungrouped by load to as many tasks as they need, and cut large loads into pieces; very frequent rows are still combined before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 508 s, shuffle 3.19 -> 2.40 GB, spill 2.25 -> 0.00 GB, read 0.39 -> 0.41 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 738 -> 227 MB; at 6 GB of input CPU 2938 -> 1778 s, shuffle 20.99 -> 14.49 GB, spill 13.46 -> 0.00 GB, read 2.36 -> 2.47 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 1107 -> 839 MB; with hot keys, at 1 GB of input CPU 484 -> 456 s, shuffle 3.04 -> 2.50 GB, spill 2.05 -> 0.00 GB, read 0.41 -> 0.85 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 738 -> 202 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import heaviest, sale_rows, units
 from shelfcast.functions.nulls import filled
 from shelfcast.functions.periods import PERIOD
+from shelfcast.operators.grouping import group_in_pieces
 from shelfcast.operators.keyed import SizedLookup, lookup_join
 from shelfcast.operators.ordered import with_previous
 from shelfcast.operators.rollups import group_sales
@@ -126,10 +127,9 @@ def mistyped_sale_years(sales: DataFrame, max_years_late: int = 4) -> DataFrame:
 
 def load_quality_profile(sales: DataFrame) -> DataFrame:
     """Per load, how many rows are repeated, lack a key, label or quantity, are negative or lie in the future."""
-    distinct_rows = (
-        sales.groupBy("load_id", *SALE)
-        .agg(F.count("*").alias("copies"), F.expr("count_if(data_venda > date(loaded_at)) AS future_rows"))
-    )
+    rows = sales.selectExpr("load_id", *SALE, "data_venda > date(loaded_at) AS is_future")
+    counts = F.count("*").alias("copies"), F.count_if("is_future").alias("future_rows")
+    distinct_rows = group_in_pieces(rows, "load_id", list(SALE), *counts)
     flaws = {
         "null_key_rows": "id_marca IS NULL OR id_linha IS NULL OR data_venda IS NULL",
         "null_label_rows": "marca IS NULL OR linha IS NULL",
