@@ -129,7 +129,7 @@ def load_quality_profile(sales: DataFrame) -> DataFrame:
     """Per load, how many rows are repeated, lack a key, label or quantity, are negative or lie in the future."""
     rows = sales.selectExpr("load_id", *SALE, "data_venda > date(loaded_at) AS is_future")
     counts = F.count("*").alias("copies"), F.count_if("is_future").alias("future_rows")
-    distinct_rows = group_in_pieces(rows, "load_id", list(SALE), *counts)
+    distinct_rows = group_in_pieces(rows, ["load_id"], list(SALE), *counts)
     flaws = {
         "null_key_rows": "id_marca IS NULL OR id_linha IS NULL OR data_venda IS NULL",
         "null_label_rows": "marca IS NULL OR linha IS NULL",

@@ -11,27 +11,27 @@ MOST_ROWS_PER_TASK = 500_000
 PIECES_PER_TASK = 32
 
 
-def group_in_pieces(rows: DataFrame, per: str, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``rows.groupBy(per, *by).agg(*aggregates)``, where most groups have a single row.
+def group_in_pieces(rows: DataFrame, per: Sequence[str], by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(*per, *by).agg(*aggregates)``, where most groups have a single row.
 
     Left to itself, Spark holds all groups of a scan task before the shuffle, and a fixed share of all groups after it.
-    Here the rows are counted, and shuffled ungrouped to as many tasks as they need. Those of one ``per`` value stay
+    Here the rows are counted, and shuffled ungrouped to as many tasks as they need. Those of one key in ``per`` stay
     together unless they are many; then they are cut into pieces by a hash of the group.
     """
-    key = F.xxhash64(per)
+    key = F.xxhash64(*per)
     row_count, large_keys = _count_rows(rows, key)
     tasks = _tasks_for(rows.sparkSession, row_count)
     if not large_keys:
-        return rows.repartition(tasks, per).groupBy(per, *by).agg(*aggregates)
+        return rows.repartition(tasks, *per).groupBy(*per, *by).agg(*aggregates)
 
-    is_large, piece = key.isin(large_keys), F.pmod(F.xxhash64(per, *by), tasks * PIECES_PER_TASK)
+    is_large, piece = key.isin(large_keys), F.pmod(F.xxhash64(*per, *by), tasks * PIECES_PER_TASK)
     # A piece that is still large is mostly one group, which the scan tasks had better reduce before the shuffle.
     _, large_pieces = _count_rows(rows.where(is_large), piece)
     is_hot = is_large & piece.isin(large_pieces)
     pieces = rows.withColumn("_piece", F.when(is_large, piece))
     spread, hot = (
-        part.groupBy(per, "_piece", *by).agg(*aggregates).drop("_piece")
-        for part in (pieces.where(~is_hot).repartition(tasks, per, "_piece"), pieces.where(is_hot))
+        part.groupBy(*per, "_piece", *by).agg(*aggregates).drop("_piece")
+        for part in (pieces.where(~is_hot).repartition(tasks, *per, "_piece"), pieces.where(is_hot))
     )
     return spread.union(hot)
 

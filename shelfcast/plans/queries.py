@@ -147,7 +147,7 @@ def deduplicated_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and units before and after writing every distinct sale row once, whatever load brought it."""
     sales = read_sales(spark, data_dir)
     distinct = Namespace.scratch(spark, "sales").table("distinct_sales", SALE)
-    distinct.replace(sales.select(*SALE).distinct())
+    distinct.replace(sales_upkeep.distinct_sales(sales.select(*SALE)))
     months = sales_upkeep.compare_months(sales, distinct.read())
     return months.toDF(*PERIOD, "all_rows", "distinct_rows", "all_qtd", "distinct_qtd")
 

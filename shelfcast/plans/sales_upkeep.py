@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sale_rows, units
 from shelfcast.functions.periods import PERIOD, sale_period
+from shelfcast.operators.grouping import group_in_pieces
 from shelfcast.operators.keyed import SizedLookup, latest
+from shelfcast.operators.labels import UsualLabels
 from shelfcast.schemas import SALES_FACT
 from shelfcast.session import run_together
 from shelfcast.sources.namespaces import Namespace
@@ -50,6 +52,18 @@ def without_superseded_loads(sales: DataFrame) -> DataFrame:
     return winners.join_onto(sales, ["source_file", "load_id"], "left_semi")
 
 
+def distinct_sales(sales: DataFrame) -> DataFrame:
+    """Each row of ``sales`` once. Nulls equal nulls, and labels compare exactly.
+
+    Rows are shuffled without their usual labels, and beside those of the same line and day, where they compress best.
+    """
+    brands, lines = UsualLabels(sales, "id_marca", "marca"), UsualLabels(sales, "id_linha", "linha")
+    line_day = ["id_linha", "data_venda"]
+    others = [name for name in sales.columns if name not in line_day]
+    distinct = group_in_pieces(brands.swap(lines.swap(sales)), line_day, others, sale_rows())
+    return brands.swap(lines.swap(distinct)).select(*sales.columns)
+
+
 def compare_months(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Each sale month's rows and units before and after a rewrite."""
     old, new = (
