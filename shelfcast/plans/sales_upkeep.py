@@ -1,6 +1,8 @@
 """Rewriting the sales table that blind appends have built: compacting it and removing what came twice."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sale_rows, units
@@ -9,11 +11,14 @@ from shelfcast.operators.grouping import group_in_pieces
 from shelfcast.operators.keyed import SizedLookup, latest
 from shelfcast.operators.labels import UsualLabels
 from shelfcast.schemas import SALES_FACT
-from shelfcast.session import run_together
+from shelfcast.session import run_together, session_settings, setting_bytes
 from shelfcast.sources.namespaces import Namespace
 from shelfcast.sources.tables import Table
 
 SALES_BY_MONTH = {**SALES_FACT, "ano_venda": "bigint", "mes_venda": "bigint"}
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+OPEN_MONTHS = 16
 
 
 class LossyRewriteError(RuntimeError):
@@ -26,11 +31,13 @@ def compact_sales(namespace: Namespace, sales: DataFrame, table_name: str = "sal
     The new files replace the earlier ones only if their row count and units equal the input's.
     """
     table = namespace.table(table_name, SALES_BY_MONTH, partition_by=PERIOD)
-    draft, expected = run_together(
-        namespace.spark,
-        lambda: table.draft(table.clustered(sales.select(*SALES_FACT, *sale_period()))),
-        sales.agg(sale_rows(), units()).first,
-    )
+    swap = _label_swap(sales)
+    with session_settings(namespace.spark, _compaction_settings(namespace.spark)):
+        draft, expected = run_together(
+            namespace.spark,
+            lambda: table.draft(swap(table.clustered(swap(sales.select(*SALES_FACT, *sale_period()))))),
+            sales.agg(sale_rows(), units()).first,
+        )
     written = draft.read().agg(sale_rows(), units()).first()
     if written != expected:
         raise LossyRewriteError(f"wrote {written.asDict()} from an input of {expected.asDict()}")
@@ -38,6 +45,20 @@ def compact_sales(namespace: Namespace, sales: DataFrame, table_name: str = "sal
     return table
 
 
+def _label_swap(sales: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that takes the usual brand and line labels out of rows before a shuffle, and puts them back after it."""
+    brands, lines = UsualLabels(sales, "id_marca", "marca"), UsualLabels(sales, "id_linha", "linha")
+    return lambda rows: brands.swap(lines.swap(rows))
+
+
+def _compaction_settings(spark: SparkSession) -> dict[str, int]:
+    """A task writes its months side by side, and sorts the rest of its rows only once it has met ``OPEN_MONTHS``.
+
+    Spark sizes tasks by shuffled bytes, which lack the labels. Half the size leaves room for them in such a sort.
+    """
+    return {OPEN_FILES_SETTING: OPEN_MONTHS, TASK_BYTES_SETTING: (setting_bytes(spark, TASK_BYTES_SETTING) + 1) // 2}
+
+
 def month_folders(compacted: Table) -> DataFrame:
     """What each month folder of the compacted sales table holds."""
     load_count, last_loaded_at = F.expr("count(DISTINCT load_id)"), F.max("loaded_at")
@@ -57,11 +78,9 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
 
     Rows are shuffled without their usual labels, and beside those of the same line and day, where they compress best.
     """
-    brands, lines = UsualLabels(sales, "id_marca", "marca"), UsualLabels(sales, "id_linha", "linha")
-    line_day = ["id_linha", "data_venda"]
+    swap, line_day = _label_swap(sales), ["id_linha", "data_venda"]
     others = [name for name in sales.columns if name not in line_day]
-    distinct = group_in_pieces(brands.swap(lines.swap(sales)), line_day, others, sale_rows())
-    return brands.swap(lines.swap(distinct)).select(*sales.columns)
+    return swap(group_in_pieces(swap(sales), line_day, others, sale_rows())).select(*sales.columns)
 
 
 def compare_months(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -90,6 +90,27 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def setting_bytes(spark: SparkSession, name: str) -> int:
+    """A size that the session sets, such as '64m', in bytes."""
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session, for all its threads, until the block ends."""
+    earlier = {name: value for name, value in spark.conf.getAll.items() if name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in settings:
+            if name in earlier:
+                spark.conf.set(name, earlier[name])
+            else:
+                spark.conf.unset(name)
+
+
 def small_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
     """A few ``rows``, such as log entries, as a frame that needs no Python tasks to be read."""
     schema = StructType.fromDDL(ddl(columns))

@@ -1,14 +1,15 @@
 """Usual labels stay out of the shuffle, and every spelling comes back as it was."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 
 import pytest
 
 from shelfcast.operators import grouping, labels
 from shelfcast.plans import queries, sales_upkeep
-from shelfcast.schemas import SALE
+from shelfcast.schemas import SALE, SALES_FACT
 from shelfcast.session import small_frame
+from shelfcast.sources.tables import Table
 from tests.support.tables import assert_rows, write_tables
 
 
@@ -43,3 +44,30 @@ def test_month_totals_are_deduplicated_without_the_usual_labels(spark, tmp_path,
     totals = queries.deduplicated_month_totals(spark, write_tables(tmp_path, sales_fact=rows))
     assert_rows(totals, [(2019, 5, 3, 2, 9, 6)])
     assert_rows(shuffled[0].select("marca", "linha"), [(None, None), (None, None), ("FLOR", None)])
+
+
+@pytest.mark.parametrize("months", [2, 3 * sales_upkeep.OPEN_MONTHS])
+def test_a_compaction_writes_odd_rows_unchanged_into_one_file_a_month(spark, namespace, tmp_path, months):
+    loads, spellings = [(1, "a", datetime(2020, 1, 1)), (None, None, None)], [None, "", "Flor", "Flor", "flor "]
+    days = [None, *(date(1990 + years, 5, 2) for years in range(months))]
+    rows = [
+        (*load, key, brand, key, line, day, quantity)
+        for load, key, brand, line, quantity, day in product(loads, [None, 7], spellings, spellings, [None, 3], days)
+    ]
+    table = sales_upkeep.compact_sales(namespace, small_frame(spark, SALES_FACT, rows))
+    assert_rows(table.read(), [(*row, *((row[7].year, 5) if row[7] else (None, None))) for row in rows])
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == len(days)
+    assert_rows(sales_upkeep.compact_sales(namespace, small_frame(spark, SALES_FACT, [])).read(), [])
+
+
+def test_a_compaction_shuffles_rows_without_their_usual_labels(spark, namespace, monkeypatch):
+    shuffled, clustered = [], Table.clustered
+
+    def cluster(table, rows):
+        shuffled.append(rows)
+        return clustered(table, rows)
+
+    monkeypatch.setattr(Table, "clustered", cluster)
+    rows = [(1, "a", None, 7, label, 2, "Solar", date(2019, 5, 2), 3) for label in ("Flor", "Flor", "FLOR")]
+    sales_upkeep.compact_sales(namespace, small_frame(spark, SALES_FACT, rows))
+    assert_rows(shuffled[0].select("marca", "linha"), [(None, None), (None, None), ("FLOR", None)])

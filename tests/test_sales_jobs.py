@@ -249,6 +249,23 @@ def test_a_compaction_replaces_the_last_one_unless_it_loses_rows(spark, namespac
     assert_rows(table.read().select("ano_venda", "qtd_venda"), [(2017, 1), (None, 2)])
 
 
+def test_a_large_month_is_compacted_by_several_tasks(spark, namespace, tmp_path, spark_settings):
+    spark_settings({sales_upkeep.TASK_BYTES_SETTING: "200k"})
+    quantities = spark.range(80_000, numPartitions=8).toDF("qtd_venda")
+    sold = quantities.crossJoin(sales(spark, (1, 1, 2017, 1)).drop("qtd_venda").hint("broadcast"))
+    sales_upkeep.compact_sales(namespace, sold)
+    assert 4 <= len(list(tmp_path.rglob("part-*.parquet"))) <= 8
+
+
+def test_a_stopped_compaction_leaves_the_session_s_settings_as_they_were(spark, namespace, spark_settings, monkeypatch):
+    spark_settings({sales_upkeep.TASK_BYTES_SETTING: "10m"})
+    settings = spark.conf.getAll
+    monkeypatch.setattr(Table, "draft", stop)
+    with pytest.raises(InterruptedError):
+        sales_upkeep.compact_sales(namespace, sales(spark, (1, 1, 2017, 1)))
+    assert spark.conf.getAll == settings
+
+
 def test_totals_that_do_not_add_up_alike_are_noticed(spark):
     units = {"month": 5, "line_brand": 5, "brand_month": 5, "line_month": 4}
     stacked = small_frame(spark, STACKED, [(name, *[None] * 7, quantity) for name, quantity in units.items()])
